@@ -1,0 +1,37 @@
+"""A folder of input tables, one `<name>.parquet` each."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routeloom.schemas import INPUT_TABLES
+from routeloom.session import configure
+
+# The moment that the named queries treat as "now" unless they are given another.
+SNAPSHOT_TIME = datetime(2025, 12, 1, 18, tzinfo=UTC)
+
+
+class Snapshot:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = configure(spark)
+        self.folder = str(folder).rstrip("/")
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def read_for_parsing(self, name: str) -> DataFrame:
+        """Read a table of documents or archives, which take far longer to parse than to scan.
+
+        If it is stored in too few files to occupy every core, it is dealt out to them first.
+        """
+        rows = self.read(name)
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, "source_file") if len(rows.inputFiles()) < cores else rows
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Read a table as a stream, which also picks up files that are added to it later."""
+        reader = self.spark.readStream.schema(INPUT_TABLES[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A file stream takes a folder or a pattern. The braces let the table be a single file too.
+        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
