@@ -55,7 +55,7 @@ def intensity_score(departures: Column) -> Column:
 
 def _daily_counts(departures: DataFrame) -> DataFrame:
     hours = (
-        with_route_hour(departures)
+        with_route_hour(departures.where("stop_id IS NOT NULL AND route_id IS NOT NULL"))
         .withColumnRenamed("stop_id", "stop_global_id")
         .groupBy(*_STOP_DAY, "departure_hour")
         .agg(*name_and_last_update(), F.max("stop_name").alias("stop_name"), F.count("*").alias("departures"))

@@ -8,9 +8,10 @@ from routeloom.functions.agencies import ALL_AGENCIES, of_agency
 from routeloom.marts.reliability import reliability_mart
 from routeloom.marts.revenue import revenue_mart
 from routeloom.raw.current import Timetable, current_departures
-from routeloom.reports import delays, health, live, overview, reliability, routes
+from routeloom.reports import alerts, delays, health, live, overview, reliability, routes
 from routeloom.reports.network import Network
 from routeloom.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from routeloom.staging import models as staging
 from routeloom.storage.scratch import Scratch, materialize
 
 
@@ -151,6 +152,12 @@ def quick_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.mart_headlines(mart, revenue_mart(departures, mart))
 
 
+def active_alerts(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The twenty newest service alerts of the last seven days, classed by their effect."""
+    files = Snapshot(spark, data_dir).read_for_parsing("departure_files")
+    return alerts.newest_alerts(staging.ALERTS.rows(files.where(alerts.is_current(now))), now)
+
+
 def _timetable(spark: SparkSession, data_dir: str) -> Timetable:
     return Timetable.landed_in(Snapshot(spark, data_dir))
 
