@@ -11,11 +11,10 @@ from routeloom.functions.basics import first_non_empty, or_else
 from routeloom.functions.keys import event_key
 from routeloom.functions.service import known_delay
 from routeloom.ingest.rejects import report_files
-from routeloom.operators.dedup import greatest_per_key
 from routeloom.session import run_together
 from routeloom.sources import documents
-from routeloom.storage.merge import upsert
-from routeloom.storage.warehouse import TableSpec, Warehouse
+from routeloom.staging.sightings import PolledModel
+from routeloom.storage.warehouse import Warehouse
 
 UNKNOWN_AGENCY = "UNKNOWN"
 _SIGHTING_ORDER = ("load_timestamp", "ingestion_id", "place_in_file")
@@ -93,31 +92,22 @@ def stop_sightings(files: DataFrame) -> DataFrame:
     )
 
 
-def last_sightings(sightings: DataFrame, table: TableSpec, *columns: str) -> DataFrame:
-    """Some columns of what a table would hold after loading these sightings. Only they are shuffled."""
-    needed = dict.fromkeys((*table.key, *_SIGHTING_ORDER, *columns))
-    return greatest_per_key(sightings.select(*needed), table.key, _SIGHTING_ORDER).select(*columns)
+def _sighting_order(*place: str) -> tuple[Column, ...]:
+    load_timestamp = F.col("ingestion_timestamp").alias("load_timestamp")
+    return load_timestamp, F.col("ingestion_id"), F.array(*place).alias("place_in_file")
+
+
+DEPARTURES = PolledModel(tables.ARCHIVE_DEPARTURES, "departure_files", departure_sightings, _SIGHTING_ORDER)
+ROUTES = PolledModel(tables.ARCHIVE_ROUTES, "departure_files", route_sightings, _SIGHTING_ORDER)
+STOPS = PolledModel(tables.ARCHIVE_STOPS, "stop_files", stop_sightings, _SIGHTING_ORDER)
+ALL_MODELS = (DEPARTURES, ROUTES, STOPS)
 
 
 def load_departures(warehouse: Warehouse, files: DataFrame) -> None:
     """Insert or replace departures by id, and record the files that are not JSON."""
     broken = documents.parse_files(files).where("document IS NULL")
     steps = [
-        partial(upsert, warehouse.table(tables.ARCHIVE_DEPARTURES), departure_sightings(files), _SIGHTING_ORDER),
+        partial(DEPARTURES.merge, warehouse, files),
         partial(report_files, warehouse, "archive_backfill", broken, "ingestion_timestamp", "not valid JSON"),
     ]
     run_together(warehouse.spark, steps)
-
-
-def load_routes(warehouse: Warehouse, files: DataFrame) -> None:
-    """Insert or replace routes by id."""
-    upsert(warehouse.table(tables.ARCHIVE_ROUTES), route_sightings(files), _SIGHTING_ORDER)
-
-
-def load_stops(warehouse: Warehouse, stop_files: DataFrame) -> None:
-    """Insert or replace stops by id."""
-    upsert(warehouse.table(tables.ARCHIVE_STOPS), stop_sightings(stop_files), _SIGHTING_ORDER)
-
-
-def _sighting_order(*place: str) -> tuple[Column, ...]:
-    return F.col("ingestion_timestamp").alias("load_timestamp"), F.col("ingestion_id"), F.array(*place).alias("place_in_file")

@@ -1,4 +1,4 @@
-"""Named queries over polled files of every shape."""
+"""Named jobs that fill the archive from polled files of every shape, and named reports on it."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from routeloom import tables
 from routeloom.archive import backfill, reports
 from routeloom.functions.agencies import ALL_AGENCIES
-from routeloom.sources.snapshot import Snapshot
-from routeloom.storage.scratch import materialize
+from routeloom.sources.inputs import Inputs
 from routeloom.storage.warehouse import Warehouse
+from routeloom.views import open_tables
 
 WATCHED_AGENCIES = ("VELMAR", "QUINOR")
 _PROVENANCE = ("ingestion_id", "place_in_file")
@@ -17,64 +17,50 @@ _PROVENANCE = ("ingestion_id", "place_in_file")
 
 def departure_files_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per polled stop, whatever the shape of its file, with route and departure counts."""
-    return backfill.polled_stops(_departure_files(spark, data_dir))
+    return backfill.polled_stops(Inputs(spark, data_dir).documents("departure_files"))
 
 
-def archive_departures_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_departures_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Backfill the departures table; the last prediction of each departure."""
-    warehouse = Warehouse.temporary(spark)
-    backfill.load_departures(warehouse, _departure_files(spark, data_dir))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    backfill.load_departures(warehouse, Inputs(spark, data_dir).documents("departure_files"))
     return warehouse.read(tables.ARCHIVE_DEPARTURES).drop("city", "load_timestamp", *_PROVENANCE)
 
 
-def archive_routes_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_routes_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Backfill the routes table; each route's latest display name."""
-    warehouse = Warehouse.temporary(spark)
-    backfill.load_routes(warehouse, _departure_files(spark, data_dir))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    backfill.ROUTES.merge(warehouse, Inputs(spark, data_dir).documents("departure_files"))
     return warehouse.read(tables.ARCHIVE_ROUTES).drop(*_PROVENANCE)
 
 
+def archive_stop_activity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, agency: str = ALL_AGENCIES
+) -> DataFrame:
+    """Backfill the stops table; each stop with its number of observed departures."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    backfill.STOPS.merge(warehouse, Inputs(spark, data_dir).documents("stop_files"))
+    stops = warehouse.read(tables.ARCHIVE_STOPS).drop("city", "load_timestamp", *_PROVENANCE)
+    return reports.stop_activity(open_tables(spark, data_dir).read(tables.ARCHIVE_DEPARTURES), stops, agency)
+
+
 def archive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agency: routes, backfilled departures, punctuality and trimmed mean delay."""
-    files = _departure_files(spark, data_dir)
-    return reports.agency_figures(_departures(files, "agency", "delay_seconds"), _routes(files))
+    source = open_tables(spark, data_dir)
+    return reports.agency_figures(source.read(tables.ARCHIVE_DEPARTURES), source.read(tables.ARCHIVE_ROUTES))
 
 
 def archive_route_health(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
     """Each backfilled route rated by its observed departures."""
-    files = _departure_files(spark, data_dir)
-    return reports.route_ratings(materialize(_departures(files, "route_id", "delay_seconds")), _routes(files), agency)
-
-
-def archive_stop_activity(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
-    """Backfill the stops table; each stop with its number of observed departures."""
-    stops = _stored_stops(spark, data_dir).drop("city", "load_timestamp", *_PROVENANCE)
-    return reports.stop_activity(_departures(_departure_files(spark, data_dir), "stop_id"), stops, agency)
+    source = open_tables(spark, data_dir)
+    return reports.route_ratings(source.read(tables.ARCHIVE_DEPARTURES), source.read(tables.ARCHIVE_ROUTES), agency)
 
 
 def archive_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities of the backfilled stops, for the dashboard's city filter."""
-    return reports.cities(_stored_stops(spark, data_dir))
+    return reports.cities(open_tables(spark, data_dir).read(tables.ARCHIVE_STOPS))
 
 
 def stops_by_agency(spark: SparkSession, data_dir: str, watched: Sequence[str] = WATCHED_AGENCIES) -> DataFrame:
     """Polled stops by place and operator, matched loosely to the watched agencies."""
-    return reports.operators_by_place(Snapshot(spark, data_dir).read_for_parsing("stop_files"), watched)
-
-
-def _departure_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).read_for_parsing("departure_files")
-
-
-def _departures(files: DataFrame, *columns: str) -> DataFrame:
-    return backfill.last_sightings(backfill.departure_sightings(files), tables.ARCHIVE_DEPARTURES, *columns)
-
-
-def _routes(files: DataFrame) -> DataFrame:
-    return backfill.last_sightings(backfill.route_sightings(files), tables.ARCHIVE_ROUTES, "route_id", "route_name", "agency")
-
-
-def _stored_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
-    backfill.load_stops(warehouse, Snapshot(spark, data_dir).read_for_parsing("stop_files"))
-    return warehouse.read(tables.ARCHIVE_STOPS)
+    return reports.operators_by_place(Inputs(spark, data_dir).documents("stop_files"), watched)

@@ -12,6 +12,7 @@ from routeloom.functions.clock import MINUTE
 from routeloom.functions.service import MAX_TYPICAL_DELAY, is_punctual, score_band
 from routeloom.operators.ranking import overall
 from routeloom.sources.documents import nearby_stops
+from routeloom.storage.scratch import materialize
 
 
 def agency_figures(departures: DataFrame, routes: DataFrame) -> DataFrame:
@@ -28,13 +29,15 @@ def agency_figures(departures: DataFrame, routes: DataFrame) -> DataFrame:
 
 def route_ratings(departures: DataFrame, routes: DataFrame, agency: str | None = ALL_AGENCIES) -> DataFrame:
     """Each route's punctuality, its reliability by mean delay, and its load against the busiest route."""
-    observed = departures.groupBy("route_id").agg(
+    per_route = departures.groupBy("route_id").agg(
         F.count("*").alias("total_departures"),
         F.count_if(is_punctual()).alias("punctual"),
         F.avg("delay_seconds").alias("mean_delay"),
     )
+    observed = materialize(per_route)
     on_time = F.when(F.isnotnull("mean_delay"), percent("punctual", "total_departures")).otherwise(100.0)
-    return routes.where(of_agency(agency)).join(observed, "route_id", "left").select(
+    listed = routes.where(of_agency(agency)).join(observed, "route_id", "left")
+    return listed.select(
         "route_id",
         "route_name",
         "agency",
@@ -50,7 +53,8 @@ def route_ratings(departures: DataFrame, routes: DataFrame, agency: str | None =
 def stop_activity(departures: DataFrame, stops: DataFrame, agency: str | None = ALL_AGENCIES) -> DataFrame:
     """Each stop with its number of observed departures."""
     observed = departures.groupBy("stop_id").agg(F.count("*").alias("departures"), F.lit("active").alias("status"))
-    return stops.where(of_agency(agency)).join(observed, "stop_id", "left").fillna({"departures": 0, "status": "inactive"})
+    listed = stops.where(of_agency(agency)).join(observed, "stop_id", "left")
+    return listed.fillna({"departures": 0, "status": "inactive"})
 
 
 def cities(stops: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.forecasting.trend_model import TrendModel, predict
-from routeloom.forecasting.windows import HISTORY_DAYS, HORIZON_DAYS, MIN_BACKTEST_DAYS, MIN_TRAINING_POINTS, has_rows
-from routeloom.functions.clock import days_from, midnight_before
+from routeloom.forecasting.windows import HORIZON_DAYS, MIN_BACKTEST_DAYS, MIN_TRAINING_POINTS, has_rows, history_start
+from routeloom.functions.clock import days_from
 from routeloom.raw.current import routes_by_id
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,8 @@ def forecast_delays(series: DataFrame, routes: DataFrame, today: date) -> DataFr
 def backtest_delays(series: DataFrame, today: date) -> DataFrame:
     """The week before `today` as forecast from earlier days, beside what happened and the plain mean."""
     held_out = today - timedelta(HORIZON_DAYS)
-    week = predict(_fit(series.where(F.col("load_date") < held_out), MIN_BACKTEST_DAYS), days_from(held_out, HORIZON_DAYS))
+    models = _fit(series.where(F.col("load_date") < held_out), MIN_BACKTEST_DAYS)
+    week = predict(models, days_from(held_out, HORIZON_DAYS))
     actuals = series.where(F.col("load_date") >= held_out).withColumnRenamed("load_date", "forecast_date")
     return week.join(actuals, ["route_id", "forecast_date"]).selectExpr(
         "route_id",
@@ -74,7 +75,7 @@ def delay_baseline(departures: DataFrame, today: date) -> DataFrame:
 
 
 def _recent_delays(departures: DataFrame, today: date) -> DataFrame:
-    recent = F.col("load_timestamp") >= midnight_before(today, HISTORY_DAYS)
+    recent = F.col("load_timestamp") >= history_start(today)
     return departures.where(recent & F.isnotnull("delay_seconds")).withColumn("load_date", F.to_date("load_timestamp"))
 
 

@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.forecasting.trend_model import TrendModel, predict
-from routeloom.forecasting.windows import HISTORY_DAYS, HORIZON_DAYS, MIN_BACKTEST_DAYS, MIN_TRAINING_POINTS, has_rows
-from routeloom.functions.clock import days_from, epoch_date, midnight_before
+from routeloom.forecasting.windows import (
+    HORIZON_DAYS,
+    MIN_BACKTEST_DAYS,
+    MIN_TRAINING_POINTS,
+    has_rows,
+    history_days,
+    history_start,
+)
+from routeloom.functions.clock import days_from, epoch_date
+from routeloom.marts.performance import service_by_agency
 from routeloom.operators.joins import lookup
 from routeloom.raw.current import Timetable
+from routeloom.session import shuffle_width
 from routeloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -19,14 +28,19 @@ DEMAND_MODEL = TrendModel()
 _ROUTE = ("route_id", "route_short_name", "agency")
 
 
+def scheduled_totals(timetable: Timetable) -> DataFrame:
+    """Every route with the total departures that the route performance mart gives it, computed once."""
+    return materialize(service_by_agency(timetable).select(*_ROUTE, "total_departures"))
+
+
 def scheduled_history(service: DataFrame, today: date) -> DataFrame:
     """A series per served route. A timetable is the same every day, so the series is level."""
-    return service.where("total_departures > 0").select(
-        "route_id",
-        F.coalesce("route_short_name", "route_id").alias("route_short_name"),
-        "agency",
-        F.col("total_departures").alias("value"),
-    ).repartition(*_ROUTE).withColumn("day", F.explode(days_from(today - timedelta(HISTORY_DAYS), HISTORY_DAYS)))
+    served = service.where("total_departures > 0").selectExpr(
+        "route_id", "coalesce(route_short_name, route_id) AS route_short_name", "agency", "total_departures AS value"
+    )
+    # Routes are dealt out before they multiply into days, which then need no shuffle to be fitted.
+    dealt = served.repartition(shuffle_width(service.sparkSession), *_ROUTE)
+    return dealt.withColumn("day", F.explode(history_days(today)))
 
 
 def forecast_scheduled_demand(service: DataFrame, today: date) -> DataFrame:
@@ -37,7 +51,8 @@ def forecast_scheduled_demand(service: DataFrame, today: date) -> DataFrame:
         history = history.limit(0)
     week = predict(DEMAND_MODEL.fit(history, _ROUTE), days_from(today, HORIZON_DAYS), floor=0)
     figures = {"predicted": "predicted_departures", "lower_bound": "lower_bound", "upper_bound": "upper_bound"}
-    return week.select(*_ROUTE, "forecast_date", *(F.round(source).cast("long").alias(name) for source, name in figures.items()))
+    rounded = (F.round(source).cast("long").alias(name) for source, name in figures.items())
+    return week.select(*_ROUTE, "forecast_date", *rounded)
 
 
 def forecast_observed_demand(departures: DataFrame, today: date) -> DataFrame:
@@ -47,8 +62,8 @@ def forecast_observed_demand(departures: DataFrame, today: date) -> DataFrame:
     """
     held_out = today - timedelta(HORIZON_DAYS)
     counts = materialize(_daily_counts(departures, today, held_out))
-    history = counts.select("*", F.explode(days_from(today - timedelta(HISTORY_DAYS), HISTORY_DAYS)).alias("day"))
-    history = history.selectExpr("route_id", "day", "zeroifnull(by_day[day]) AS value")
+    all_days = counts.withColumn("day", F.explode(history_days(today)))
+    history = all_days.selectExpr("route_id", "day", "zeroifnull(by_day[day]) AS value")
 
     def week_from(start: date, phase: str) -> DataFrame:
         models = DEMAND_MODEL.fit(history.where(F.col("day") < start), ["route_id"])
@@ -70,7 +85,7 @@ def forecast_observed_demand(departures: DataFrame, today: date) -> DataFrame:
 
 def demand_baseline(timetable: Timetable, today: date) -> DataFrame:
     """Stop times per route and the date they were loaded, as a yardstick that fits no model."""
-    loaded = timetable.stop_times.where(F.col("loaded_at") >= midnight_before(today, HISTORY_DAYS))
+    loaded = timetable.stop_times.where(F.col("loaded_at") >= history_start(today))
     per_trip = loaded.groupBy("trip_id", F.to_date("loaded_at").alias("forecast_date")).count()
     per_route = (
         per_trip.join(timetable.trips.where("route_id IS NOT NULL").select("trip_id", "route_id"), "trip_id")
@@ -82,9 +97,9 @@ def demand_baseline(timetable: Timetable, today: date) -> DataFrame:
 
 
 def _daily_counts(departures: DataFrame, today: date, held_out: date) -> DataFrame:
-    """One row per regularly observed route, with a map of its at most `HISTORY_DAYS` days to counts."""
+    """One row per regularly observed route, with a map from its at most 90 days to their counts."""
     day = epoch_date("scheduled_departure_time")
-    in_history = day.between(today - timedelta(HISTORY_DAYS), today - timedelta(1))
+    in_history = day.between(history_start(today).date(), today - timedelta(1))
     days = departures.where(F.isnotnull("route_id") & in_history).groupBy("route_id", day.alias("day")).count()
     routes = days.groupBy("route_id").agg(
         F.count_if(F.col("day") < held_out).alias("days_seen"),

@@ -6,11 +6,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom import tables
 from routeloom.functions.agencies import ALL_AGENCIES, of_agency
 from routeloom.functions.clock import utc_date
-from routeloom.operators.dedup import greatest_per_key
+from routeloom.operators.dedup import last_per_key
 from routeloom.reports.health import least_punctual_first
-from routeloom.storage.warehouse import Table
+from routeloom.storage.warehouse import Table, TableSource, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,19 +33,51 @@ def publish(table: Table, forecast: DataFrame, now: datetime) -> int:
     return published
 
 
-def serve(stored: DataFrame, now: datetime, hours: int | None = 24, agency: str | None = ALL_AGENCIES) -> DataFrame:
-    """The newest forecast of each route for every date that the next `hours` can reach; None for all."""
-    today = utc_date(now)
-    wanted = stored.where((F.col("forecast_date") >= today) & of_agency(agency))
-    if hours is not None:
-        wanted = wanted.where(F.col("forecast_date") <= today + timedelta(hours // 24 + 1))
-    newest = greatest_per_key(wanted, ["route_id", "agency", "forecast_date"], ["generated_at"])
-    return newest.orderBy("forecast_date", "route_short_name", "agency", "route_id")
+def newest(stored: DataFrame) -> DataFrame:
+    """The last published forecast of each route and date."""
+    return last_per_key(stored, ["route_id", "agency", "forecast_date"], ["generated_at"]).drop("generated_at")
+
+
+def published_in(source: TableSource, spec: TableSpec) -> DataFrame | None:
+    """A warehouse's newest forecasts; None if none were ever published there, or it is no warehouse."""
+    return newest(source.read(spec)) if isinstance(source, Warehouse) and source.table(spec).exists() else None
+
+
+def all_published(warehouse: Warehouse) -> DataFrame:
+    """The stored demand and delay forecasts as one table."""
+
+    def stored(measure: str, spec: TableSpec, predicted: str) -> DataFrame:
+        return warehouse.read(spec).select(
+            F.lit(measure).alias("measure"),
+            "route_id",
+            "agency",
+            "route_short_name",
+            "forecast_date",
+            "generated_at",
+            F.col(predicted).cast("double").alias("predicted"),
+            F.col("lower_bound").cast("double"),
+            F.col("upper_bound").cast("double"),
+        )
+
+    demand = stored("demand", tables.DEMAND_FORECAST, "predicted_departures")
+    return demand.union(stored("delay", tables.DELAY_FORECAST, "predicted_avg_delay"))
+
+
+def within(forecast: DataFrame, now: datetime, hours: int | None, agency: str | None = ALL_AGENCIES) -> DataFrame:
+    """A forecast for the dates that the next `hours` can reach; for all dates from today on if that is None."""
+    today, day = utc_date(now), F.col("forecast_date")
+    ahead = day >= today if hours is None else day.between(today, today + timedelta(hours // 24 + 1))
+    return forecast.where(ahead & of_agency(agency))
+
+
+def by_date(forecast: DataFrame) -> DataFrame:
+    return forecast.orderBy("forecast_date", "route_short_name", "agency", "route_id")
 
 
 def delay_placeholders(health: DataFrame, today: date) -> DataFrame:
     """What stands in for a missing delay forecast: today's least punctual routes, with no figure."""
-    return least_punctual_first(health).limit(FALLBACK_ROUTES).select(
+    worst = least_punctual_first(health).limit(FALLBACK_ROUTES)
+    return worst.select(
         "route_id",
         F.col("route_name").alias("route_short_name"),
         "agency",

@@ -1,4 +1,4 @@
-"""Named queries for the forecasts. Published ones go to a temporary warehouse and are read back."""
+"""Named jobs that train models and publish their forecasts, and named reports on forecasts."""
 
 from datetime import datetime
 
@@ -7,120 +7,152 @@ from pyspark.sql import functions as F
 
 from routeloom import tables
 from routeloom.forecasting import delay, demand, hourly, profiles, publishing
+from routeloom.forecasting.windows import history_start
 from routeloom.functions.agencies import ALL_AGENCIES
 from routeloom.functions.clock import utc_date
-from routeloom.marts.performance import service_by_agency
-from routeloom.raw.current import Timetable, current_departures
+from routeloom.raw.current import Timetable
 from routeloom.reports.health import rate_routes
 from routeloom.reports.network import Network
-from routeloom.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from routeloom.sources.inputs import DEFAULT_NOW
 from routeloom.storage.scratch import materialize
-from routeloom.storage.warehouse import TableSpec, Warehouse
+from routeloom.storage.warehouse import TableSource, Warehouse
+from routeloom.views import open_tables
 
 DELAY_TRAINING_VIEW = "delay_training_series"
 
 
-def demand_forecast_7d(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Each route's scheduled departures for the next seven days, with bounds."""
-    return _published_demand(spark, data_dir, now).drop("generated_at")
+def demand_forecast_7d(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Publish each route's scheduled departures for the next seven days, with bounds."""
+    table = Warehouse.at(spark, warehouse_dir).table(tables.DEMAND_FORECAST)
+    publishing.publish(table, _demand_forecast(open_tables(spark, data_dir), now), now)
+    return table.read().where(F.col("generated_at") == now).drop("generated_at")
+
+
+def demand_outlook(
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 24, agency: str = ALL_AGENCIES
+) -> DataFrame:
+    """The demand forecast of every route for the dates that the next `hours` reach."""
+    return publishing.by_date(_served_demand(open_tables(spark, data_dir), now, hours, agency))
 
 
 def forecast_daily_totals(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, hours: int = 24, agency: str = ALL_AGENCIES
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 24, agency: str = ALL_AGENCIES
 ) -> DataFrame:
-    """The demand forecast for a horizon, totalled per agency and day."""
-    return publishing.daily_totals(publishing.serve(_published_demand(spark, data_dir, now), now, hours, agency))
+    """The demand forecast for a horizon, totalled per agency and day, with the peak day."""
+    return publishing.daily_totals(_served_demand(open_tables(spark, data_dir), now, hours, agency))
 
 
-def live_demand_forecast_7d(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def live_demand_forecast_7d(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Each route's observed departures forecast for the next week, beside a held-out week."""
     return demand.forecast_observed_demand(_departures(spark, data_dir), utc_date(now))
 
 
-def delay_training_series(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def delay_training_series(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Each route's mean delay per day; also registered as the view `delay_training_series`."""
-    series = delay.daily_delays(_departures(spark, data_dir), utc_date(now))
+    series = _delay_series(open_tables(spark, data_dir), now)
     series.createOrReplaceTempView(DELAY_TRAINING_VIEW)
     return series
 
 
-def delay_forecast_7d(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Each route's mean delay for the next seven days, with 95% bounds."""
-    return publishing.serve(_published_delays(spark, data_dir, now), now, hours=None).drop("generated_at")
+def delay_forecast_7d(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    hours: int | None = None,
+    agency: str = ALL_AGENCIES,
+) -> DataFrame:
+    """Publish each route's mean delay for the next seven days, with 95% bounds; all of it, or a horizon."""
+    table = Warehouse.at(spark, warehouse_dir).table(tables.DELAY_FORECAST)
+    publishing.publish(table, _delay_forecast(open_tables(spark, data_dir), now), now)
+    return publishing.within(publishing.newest(table.read()), now, hours, agency)
 
 
 def delay_outlook(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, hours: int = 6, agency: str = ALL_AGENCIES
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 6, agency: str = ALL_AGENCIES
 ) -> DataFrame:
     """The delay forecast for a horizon or, if there is none, the ten least punctual routes."""
-    outlook, source = publishing.serve(_published_delays(spark, data_dir, now), now, hours, agency), "forecast"
+    source = open_tables(spark, data_dir)
+    published = publishing.published_in(source, tables.DELAY_FORECAST)
+    forecast = materialize(_delay_forecast(source, now)) if published is None else published
+    outlook, basis = publishing.by_date(publishing.within(forecast, now, hours, agency)), "forecast"
     if outlook.isEmpty():
-        snapshot = Snapshot(spark, data_dir)
-        health = rate_routes(Network(Timetable.landed_in(snapshot), agency), snapshot.read("landing_departures"))
-        outlook, source = publishing.delay_placeholders(health, utc_date(now)), "route_health"
-    return outlook.drop("lower_bound", "upper_bound", "generated_at").withColumn("source", F.lit(source))
+        health = rate_routes(Network(Timetable.of(source), agency), source.read(tables.LANDING_DEPARTURES))
+        outlook, basis = publishing.delay_placeholders(health, utc_date(now)), "route_health"
+    return outlook.drop("lower_bound", "upper_bound").withColumn("source", F.lit(basis))
 
 
-def delay_forecast_backtest(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def delay_forecast_backtest(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The delay model's forecast of the last full week, beside what happened."""
-    today = utc_date(now)
-    return delay.backtest_delays(materialize(delay.daily_delays(_departures(spark, data_dir), today)), today)
+    return delay.backtest_delays(materialize(_delay_series(open_tables(spark, data_dir), now)), utc_date(now))
 
 
-def hourly_forecast_models(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Train the hourly models; demand per route and stop and crowding for 24 hours, delay for 48."""
-    warehouse = Warehouse.temporary(spark)
+def hourly_forecast_models(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Retrain the hourly models if they are due; demand and crowding for 24 hours, delay for 48."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
     hourly.retrain_if_due(warehouse, _departures(spark, data_dir), now)
     return hourly.forecast(warehouse.read(tables.HOURLY_MODELS), now)
 
 
-def hourly_forecast_backtest(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def hourly_forecast_backtest(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The error of each hourly model on hours that it was not trained on."""
     return hourly.backtest(_departures(spark, data_dir), now)
 
 
-def demand_baseline_forecast(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Scheduled stop times per route and load date over the last 90 days."""
-    baseline = demand.demand_baseline(Timetable.landed_in(Snapshot(spark, data_dir)), utc_date(now))
-    return Warehouse.temporary(spark).rebuild(tables.DEMAND_BASELINE_FORECAST, baseline)
+def demand_baseline_forecast(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Rebuild the table of scheduled stop times per route and load date over the last 90 days."""
+    source, today = open_tables(spark, data_dir), utc_date(now)
+    recent = Timetable.of(source)._replace(stop_times=source.read(tables.RAW_STOP_TIMES, history_start(today)))
+    baseline = demand.demand_baseline(recent, today)
+    return Warehouse.at(spark, warehouse_dir).rebuild(tables.DEMAND_BASELINE_FORECAST, baseline)
 
 
-def delay_baseline_forecast(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Mean and exact median delay per route and load date over the last 90 days."""
-    baseline = delay.delay_baseline(_departures(spark, data_dir), utc_date(now))
-    return Warehouse.temporary(spark).rebuild(tables.DELAY_BASELINE_FORECAST, baseline)
+def delay_baseline_forecast(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Rebuild the table of mean and exact median delay per route and load date over the last 90 days."""
+    source, today = open_tables(spark, data_dir), utc_date(now)
+    baseline = delay.delay_baseline(source.read(tables.RAW_DEPARTURES, history_start(today)), today)
+    return Warehouse.at(spark, warehouse_dir).rebuild(tables.DELAY_BASELINE_FORECAST, baseline)
 
 
 def demand_profile_forecast(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, hours: int = 24, agency: str | None = None
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 24, agency: str = ALL_AGENCIES
 ) -> DataFrame:
     """Fallback demand for the coming hours, from the last 30 days by hour and weekday."""
     return profiles.demand_by_profile(_departures(spark, data_dir), now, hours, agency)
 
 
 def delay_profile_forecast(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, hours: int = 24, route_id: str | None = None
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 24, route_id: str | None = None
 ) -> DataFrame:
     """Fallback delay of every route for the coming hours, from its usual lateness at each hour."""
     return profiles.delay_by_profile(_departures(spark, data_dir), now, hours, route_id)
 
 
 def _departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_departures(Snapshot(spark, data_dir).read("landing_departures"))
+    return open_tables(spark, data_dir).read(tables.RAW_DEPARTURES)
 
 
-def _published_demand(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
-    service = service_by_agency(Timetable.landed_in(Snapshot(spark, data_dir))).drop("total_trips", "total_stops")
-    return _published(tables.DEMAND_FORECAST, demand.forecast_scheduled_demand(materialize(service), utc_date(now)), now)
+def _demand_forecast(source: TableSource, now: datetime) -> DataFrame:
+    return demand.forecast_scheduled_demand(demand.scheduled_totals(Timetable.of(source)), utc_date(now))
 
 
-def _published_delays(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
-    series = materialize(delay.daily_delays(_departures(spark, data_dir), utc_date(now)))
-    routes = Timetable.landed_in(Snapshot(spark, data_dir)).routes
-    return _published(tables.DELAY_FORECAST, delay.forecast_delays(series, routes, utc_date(now)), now)
+def _served_demand(source: TableSource, now: datetime, hours: int, agency: str) -> DataFrame:
+    published = publishing.published_in(source, tables.DEMAND_FORECAST)
+    return publishing.within(_demand_forecast(source, now) if published is None else published, now, hours, agency)
+
+
+def _delay_series(source: TableSource, now: datetime) -> DataFrame:
+    today = utc_date(now)
+    return delay.daily_delays(source.read(tables.RAW_DEPARTURES, history_start(today)), today)
 
 
-def _published(spec: TableSpec, forecast: DataFrame, now: datetime) -> DataFrame:
-    table = Warehouse.temporary(forecast.sparkSession).table(spec)
-    publishing.publish(table, forecast, now)
-    return table.read()
+def _delay_forecast(source: TableSource, now: datetime) -> DataFrame:
+    return delay.forecast_delays(materialize(_delay_series(source, now)), source.read(tables.RAW_ROUTES), utc_date(now))

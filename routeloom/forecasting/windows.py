@@ -1,6 +1,10 @@
 """How far the daily forecasts look back and ahead, and how much data they need."""
 
-from pyspark.sql import DataFrame
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame
+
+from routeloom.functions.clock import days_from, midnight_before
 
 HISTORY_DAYS = 90
 HORIZON_DAYS = 7
@@ -8,6 +12,15 @@ MIN_TRAINING_POINTS = 10
 MIN_BACKTEST_DAYS = 14
 
 
+def history_start(today: date) -> datetime:
+    return midnight_before(today, HISTORY_DAYS)
+
+
+def history_days(today: date) -> Column:
+    """An array of the dates that a model may learn from."""
+    return days_from(history_start(today).date(), HISTORY_DAYS)
+
+
 def has_rows(rows: DataFrame, at_least: int) -> bool:
     """Whether there are this many rows, without counting the rest."""
     return rows.limit(at_least).count() == at_least

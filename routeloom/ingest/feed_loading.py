@@ -1,8 +1,8 @@
 """Load timetable archives into the landing tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,13 @@ from routeloom.functions.agencies import path_agency
 from routeloom.functions.clock import dashed_date
 from routeloom.functions.keys import feed_id
 from routeloom.ingest.rejects import report_files
-from routeloom.operators.dedup import greatest_per_key
+from routeloom.operators.dedup import last_per_key
 from routeloom.operators.joins import lookup, matching, not_matching
 from routeloom.session import run_together
 from routeloom.sources import feeds
 from routeloom.storage.merge import replace_matching
 from routeloom.storage.scratch import Scratch
-from routeloom.storage.warehouse import Warehouse
+from routeloom.storage.warehouse import Table, Warehouse
 
 INITIAL_LOAD_DATE = date(2025, 8, 1)
 # A nested feed row is a preview: it holds the other members whole, but only this many stop times.
@@ -29,8 +29,10 @@ _LANDING_TABLES = {
     feeds.ROUTES: tables.LANDING_ROUTES,
     feeds.TRIPS: tables.LANDING_TRIPS,
     feeds.STOP_TIMES: tables.LANDING_STOP_TIMES,
+    feeds.CALENDAR: tables.FEED_CALENDAR,
+    feeds.CALENDAR_DATES: tables.FEED_CALENDAR_DATES,
 }
-_DOWNLOAD_ORDER = ("fetched_at", "source_file")
+_DOWNLOAD_ORDER = ("loaded_at", "source_file")
 
 
 def plan_loads(
@@ -55,27 +57,27 @@ def load_new_agencies(warehouse: Warehouse, archives: DataFrame) -> None:
     An agency's archives load in the order of their download until one brings stops. The four
     landing tables and the history change together or not at all.
     """
-    for spec in (*_LANDING_TABLES.values(), tables.LOAD_HISTORY):
+    for spec in (*tables.LANDED_TIMETABLE, tables.LOAD_HISTORY):
         warehouse.table(spec).create()
-    # Agencies are matched on the narrow columns, so that archives are only ever shuffled by name.
-    wanted = not_matching(archives.select("source_file", "agency"), warehouse.read(tables.LANDING_STOPS).select("agency"))
-    with Scratch(warehouse.spark) as scratch:
-        readable = _readable(warehouse, matching(archives, wanted.select("source_file")), scratch)
-        order = F.struct(*_DOWNLOAD_ORDER)
-        first_stops = readable.where("stop_rows > 0").groupBy("agency").agg(F.min(order).alias("first_stops"))
-        loading = lookup(readable, first_stops, ["agency"]).where(order <= F.coalesce("first_stops", order))
-        chosen = scratch.keep(_latest_per_feed(loading.drop("first_stops")))
-        with warehouse.transaction() as together:
-            _replace_feeds(together, archives, chosen, feeds.CORE_MEMBERS)
-            replace_matching(together.table(tables.LOAD_HISTORY), chosen.select("feed_id"), _history_rows(chosen))
-
-
-def reload_feeds(warehouse: Warehouse, archives: DataFrame, members: Sequence[feeds.Member] = feeds.CORE_MEMBERS) -> None:
+    versions = [warehouse.table(spec).version() for spec in tables.LANDED_TIMETABLE]
+    with Scratch(warehouse.spark) as scratch, warehouse.transaction() as together:
+        # Once stored, the list has a known size, which spares the archives a shuffle if it is small.
+        landed_agencies = scratch.keep(warehouse.read(tables.LANDING_STOPS).select("agency").distinct())
+        unpacked = feeds.unpack(not_matching(archives, landed_agencies), feeds.CORE_MEMBERS)
+        unpacked = scratch.keep(unpacked, partition_by="member")
+        chosen = scratch.keep(_latest_per_feed(_up_to_first_stops(unpacked)))
+        _replace_feeds(together, unpacked, chosen, feeds.CORE_MEMBERS)
+        written = map(Table.written_since, map(together.table, tables.LANDED_TIMETABLE), versions)
+        replace_matching(together.table(tables.LOAD_HISTORY), chosen.select("feed_id"), _history(chosen, written))
+
+
+def reload_feeds(
+    warehouse: Warehouse, archives: DataFrame, members: Sequence[feeds.Member] = feeds.CORE_MEMBERS
+) -> None:
     """Replace every downloaded feed's landed rows by those of its latest readable archive, skipping none."""
-    with Scratch(warehouse.spark) as scratch:
-        chosen = _latest_per_feed(_readable(warehouse, archives, scratch))
-        with warehouse.transaction() as together:
-            _replace_feeds(together, archives, chosen, members)
+    with Scratch(warehouse.spark) as scratch, warehouse.transaction() as together:
+        unpacked = scratch.keep(feeds.unpack(archives, members), partition_by="member")
+        _replace_feeds(together, unpacked, scratch.keep(_latest_per_feed(_readable(unpacked))), members)
 
 
 def load_nested_feeds(warehouse: Warehouse, archives: DataFrame, dry_run: bool = False) -> DataFrame:
@@ -97,30 +99,43 @@ def load_nested_feeds(warehouse: Warehouse, archives: DataFrame, dry_run: bool =
     return warehouse.read(tables.RAW_FEEDS)
 
 
-def _readable(warehouse: Warehouse, archives: DataFrame, scratch: Scratch) -> DataFrame:
-    """What inspection finds in the readable archives, without their bytes. The others are reported."""
-    findings = scratch.keep(feeds.inspect(archives).drop("zip_bytes"))
-    report_files(warehouse, "feed_load", findings.where("NOT readable"), "fetched_at", "damaged or not UTF-8")
-    return findings.where("readable")
+def _readable(unpacked: DataFrame) -> DataFrame:
+    return unpacked.where("member IS NULL AND readable").select(*feeds.DOWNLOAD.names)
 
 
-def _latest_per_feed(findings: DataFrame) -> DataFrame:
-    return greatest_per_key(findings, ["feed_id"], _DOWNLOAD_ORDER)
+def _up_to_first_stops(unpacked: DataFrame) -> DataFrame:
+    """Each agency's readable downloads up to the first that has a stop; all of them if none has."""
+    order = F.struct(*_DOWNLOAD_ORDER)
+    with_stops = unpacked.where(F.col("member") == feeds.STOPS.file_name)
+    firsts = with_stops.groupBy("agency").agg(F.min(order).alias("first"))
+    return lookup(_readable(unpacked), firsts, ["agency"]).where(order <= F.coalesce("first", order)).drop("first")
 
 
-def _replace_feeds(warehouse: Warehouse, archives: DataFrame, chosen: DataFrame, members: Sequence[feeds.Member]) -> None:
+def _latest_per_feed(downloads: DataFrame) -> DataFrame:
+    return last_per_key(downloads, ["feed_id"], _DOWNLOAD_ORDER)
+
+
+def _replace_feeds(
+    warehouse: Warehouse, unpacked: DataFrame, chosen: DataFrame, members: Sequence[feeds.Member]
+) -> None:
+    """Land the members of the `chosen` downloads in place of their feeds, and report the unreadable ones."""
+
     def replace(member: feeds.Member) -> None:
-        rows = feeds.landing_rows(matching(archives, chosen.select("source_file")), member)
+        rows = feeds.landing_rows(matching(unpacked, chosen.select("source_file")), member)
         replace_matching(warehouse.table(_LANDING_TABLES[member]), chosen.select("feed_id"), rows)
 
-    run_together(warehouse.spark, [partial(replace, member) for member in members])
+    unreadable = unpacked.where("member IS NULL AND NOT readable")
+    report = partial(report_files, warehouse, "feed_load", unreadable, "loaded_at", "damaged or not UTF-8")
+    run_together(warehouse.spark, [report, *(partial(replace, member) for member in members)])
 
 
-def _history_rows(chosen: DataFrame) -> DataFrame:
-    return chosen.select(
+def _history(loaded: DataFrame, written: Iterable[DataFrame]) -> DataFrame:
+    """The history row of each loaded download, with the number of rows that were written for its feed."""
+    landed = reduce(DataFrame.union, (rows.select("feed_id") for rows in written))
+    return loaded.join(landed.groupBy("feed_id").count(), "feed_id", "left").select(
         "feed_id",
         "agency",
-        F.date_format("fetched_at", "yyyy-MM-dd").alias("last_load_date"),
-        F.col("fetched_at").alias("last_load_timestamp"),
-        F.col("total_rows").alias("records_loaded"),
+        F.col("service_date").alias("last_load_date"),
+        F.col("loaded_at").alias("last_load_timestamp"),
+        F.zeroifnull("count").alias("records_loaded"),
     )

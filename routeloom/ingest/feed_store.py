@@ -51,7 +51,7 @@ def _extract(store: fs.FileSystem, content: bytes, folder: str) -> tuple[list[st
     """The paths of the .txt members that were stored, and the names of those that are damaged."""
     archive, stored, damaged = zip_members.open_archive(content), [], []
     for name in (name for name in archive.namelist() if name.endswith(".txt")):
-        if not zip_members.is_member_intact(archive, name):
+        if not zip_members.is_sound(archive, name):
             damaged.append(name)
             continue
         stored.append(f"{folder}/{_safe(name)}")

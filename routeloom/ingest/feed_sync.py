@@ -17,6 +17,7 @@ from routeloom.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 REQUIRED_FILES = sorted(member.file_name for member in feeds.CORE_MEMBERS)
+CALENDAR_FILES = [member.file_name for member in feeds.CALENDAR_MEMBERS]
 
 
 def validate(archives: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def validate(archives: DataFrame) -> DataFrame:
         F.when(problem.isNull(), "success").otherwise("error").alias("status"),
         problem.alias("problem"),
         F.array_join(missing, ",").alias("missing_members"),
-        F.arrays_overlap("members", F.lit(list(feeds.CALENDAR_FILES))).alias("has_calendar"),
+        F.arrays_overlap("members", F.lit(CALENDAR_FILES)).alias("has_calendar"),
         F.when(problem.isNull(), text_files).otherwise(0).alias("extracted_files"),
     )
 

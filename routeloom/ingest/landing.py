@@ -5,18 +5,11 @@ from functools import partial
 
 from routeloom import tables
 from routeloom.session import run_together
-from routeloom.sources.snapshot import Snapshot
+from routeloom.sources.inputs import Inputs
 from routeloom.storage.warehouse import TableSpec, Warehouse
 
 
-def import_landing(warehouse: Warehouse, snapshot: Snapshot, specs: Sequence[TableSpec] = tables.LANDING_TABLES) -> None:
-    """Copy the snapshot's like-named tables. Those that the warehouse already has are left alone."""
-    missing = [table for table in map(warehouse.table, specs) if not table.exists()]
-    run_together(warehouse.spark, [partial(table.append, snapshot.read(table.spec.name)) for table in missing])
-
-
-def temporary_copy(snapshot: Snapshot, specs: Sequence[TableSpec] = tables.LANDING_TABLES) -> Warehouse:
-    """A temporary warehouse that holds these tables of the snapshot and nothing else."""
-    warehouse = Warehouse.temporary(snapshot.spark)
-    import_landing(warehouse, snapshot, specs)
-    return warehouse
+def import_landing(warehouse: Warehouse, inputs: Inputs, specs: Sequence[TableSpec] = tables.LANDING_TABLES) -> None:
+    """Copy the like-named input tables, where there are any. Tables that exist already are left alone."""
+    missing = [warehouse.table(spec) for spec in specs if inputs.has(spec.name) and not warehouse.table(spec).exists()]
+    run_together(warehouse.spark, [partial(table.append, inputs.read(table.spec.name)) for table in missing])

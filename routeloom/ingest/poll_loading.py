@@ -20,11 +20,12 @@ def load_departure_files(warehouse: Warehouse, files: DataFrame, dry_run: bool =
     A dry run stores nothing and returns the rows that it would have appended.
     """
     stated_time = iso_timestamp(field("document", "$.timestamp", "string"))
+    fetch_time = F.when(has("document", "timestamp"), stated_time).otherwise(F.col("ingestion_timestamp"))
     documents = _objects(files).select(
         *FILE_COLUMNS,
         or_else(field("document", "$.stop.global_stop_id", "string"), "").alias("stop_global_id"),
         or_else(field("document", "$.stop.stop_name", "string"), "").alias("stop_name"),
-        F.when(has("document", "timestamp"), stated_time).otherwise(F.col("ingestion_timestamp")).alias("fetch_timestamp"),
+        fetch_time.alias("fetch_timestamp"),
         folder_hour("source_file").alias("folder_hour"),
         has("document", *REQUIRED_FIELDS).alias("has_required_fields"),
         "raw_json",
@@ -38,7 +39,8 @@ def load_stop_files(warehouse: Warehouse, files: DataFrame, dry_run: bool = Fals
     A dry run stores nothing and returns the rows that it would have appended.
     """
     stops = F.coalesce(field("document", "$.stops", "array<variant>"), F.array())
-    documents = _objects(files).withColumn("stops", stops).select(
+    listed = _objects(files).withColumn("stops", stops)
+    documents = listed.select(
         *FILE_COLUMNS,
         or_else(field("document", "$.location.lat", "double"), 0.0).alias("location_lat"),
         or_else(field("document", "$.location.lon", "double"), 0.0).alias("location_lon"),

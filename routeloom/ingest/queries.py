@@ -1,56 +1,70 @@
-"""Named queries for ingestion. Each runs its job in a temporary warehouse and reports what is stored."""
+"""Named jobs that take in the archives and polled files of `data_dir`, and report on what they stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import tables
 from routeloom.ingest import feed_loading, poll_loading
 from routeloom.ingest.feed_sync import sync_feeds, with_run_status
-from routeloom.ingest.landing import temporary_copy
+from routeloom.ingest.landing import import_landing
 from routeloom.ingest.poll_archive import DocumentArchive, folder_sizes
 from routeloom.sources import feeds
-from routeloom.sources.snapshot import Snapshot
+from routeloom.sources.inputs import Inputs
 from routeloom.storage.warehouse import Warehouse
+from routeloom.timetable.calendars import running_dates, service_spans
+from routeloom.views import open_tables
 
 
-def feed_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and store the downloaded archives; one outcome per archive."""
-    warehouse = Warehouse.temporary(spark)
-    sync_feeds(warehouse, Snapshot(spark, data_dir).read_for_parsing("feed_archives"))
+def feed_sync(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Validate the downloaded archives and store the good ones; one outcome per archive."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    sync_feeds(warehouse, Inputs(spark, data_dir).documents("feed_archives"))
     return with_run_status(warehouse.read(tables.FEED_SYNCS).drop("feed_url", "fetched_at"))
 
 
-def feed_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_load_plan(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Which downloaded feeds can be skipped, and from which date the others load."""
-    snapshot = Snapshot(spark, data_dir)
-    return feed_loading.plan_loads(*map(snapshot.read, ("feed_archives", "load_history", "landing_stops")))
+    landed = open_tables(spark, data_dir) if warehouse_dir is None else Warehouse.at(spark, warehouse_dir)
+    archives = Inputs(spark, data_dir).read("feed_archives")
+    return feed_loading.plan_loads(archives, landed.read(tables.LOAD_HISTORY), landed.read(tables.LANDING_STOPS))
 
 
-def feed_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_landing_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the archives of new agencies; the load history afterwards."""
-    snapshot = Snapshot(spark, data_dir)
-    warehouse = temporary_copy(snapshot, [spec for spec in tables.LANDING_TABLES if spec != tables.LANDING_DEPARTURES])
-    feed_loading.load_new_agencies(warehouse, snapshot.read_for_parsing("feed_archives"))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    import_landing(warehouse, inputs, [*tables.LANDED_TIMETABLE, tables.LOAD_HISTORY])
+    feed_loading.load_new_agencies(warehouse, inputs.read("feed_archives"))
     return warehouse.read(tables.LOAD_HISTORY)
 
 
 def feed_stop_times_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop times of every readable archive, typed, cleaned and tagged."""
-    archives = Snapshot(spark, data_dir).read_for_parsing("feed_archives")
-    return feeds.landing_rows(feeds.inspect(archives).where("readable"), feeds.STOP_TIMES)
+    unpacked = feeds.unpack(Inputs(spark, data_dir).read("feed_archives"), [feeds.STOP_TIMES])
+    return feeds.landing_rows(unpacked, feeds.STOP_TIMES)
 
 
-def feed_stops_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stops_reload(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the stops of every downloaded feed; the landed stops afterwards."""
-    snapshot = Snapshot(spark, data_dir)
-    warehouse = temporary_copy(snapshot, [tables.LANDING_STOPS])
-    feed_loading.reload_feeds(warehouse, snapshot.read_for_parsing("feed_archives"), [feeds.STOPS])
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    import_landing(warehouse, inputs, [tables.LANDING_STOPS])
+    feed_loading.reload_feeds(warehouse, inputs.read("feed_archives"), [feeds.STOPS])
     return warehouse.read(tables.LANDING_STOPS)
 
 
-def feed_documents_load(spark: SparkSession, data_dir: str, dry_run: bool = False) -> DataFrame:
+def feed_calendars_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Land the calendars of every downloaded feed; from when to when each landed feed has service."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    calendars = (tables.FEED_CALENDAR, tables.FEED_CALENDAR_DATES)
+    import_landing(warehouse, inputs, calendars)
+    feed_loading.reload_feeds(warehouse, inputs.read("feed_archives"), feeds.CALENDAR_MEMBERS)
+    return service_spans(running_dates(*map(warehouse.read, calendars)))
+
+
+def feed_documents_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Store each archive as one nested row; the sizes of its lists."""
-    archives = Snapshot(spark, data_dir).read_for_parsing("feed_archives")
-    return feed_loading.load_nested_feeds(Warehouse.temporary(spark), archives, dry_run).selectExpr(
+    archives = Inputs(spark, data_dir).documents("feed_archives")
+    return feed_loading.load_nested_feeds(Warehouse.at(spark, warehouse_dir), archives, dry_run).selectExpr(
         "source_file",
         "path_agency",
         "file_size_bytes",
@@ -63,21 +77,26 @@ def feed_documents_load(spark: SparkSession, data_dir: str, dry_run: bool = Fals
     )
 
 
-def departure_files_load(spark: SparkSession, data_dir: str, dry_run: bool = False) -> DataFrame:
+def departure_files_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Load polled departure files whole; each one's stop, fetch time and completeness."""
-    files = Snapshot(spark, data_dir).read_for_parsing("departure_files")
-    loaded = poll_loading.load_departure_files(Warehouse.temporary(spark), files, dry_run)
+    files = Inputs(spark, data_dir).documents("departure_files")
+    loaded = poll_loading.load_departure_files(Warehouse.at(spark, warehouse_dir), files, dry_run)
     return loaded.drop("ingestion_timestamp", "raw_json")
 
 
-def stop_files_load(spark: SparkSession, data_dir: str, dry_run: bool = False) -> DataFrame:
+def stop_files_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Load polled nearby-stop files; each one's location and number of stops."""
-    files = Snapshot(spark, data_dir).read_for_parsing("stop_files")
-    return poll_loading.load_stop_files(Warehouse.temporary(spark), files, dry_run).drop("ingestion_timestamp", "raw_json")
+    files = Inputs(spark, data_dir).documents("stop_files")
+    loaded = poll_loading.load_stop_files(Warehouse.at(spark, warehouse_dir), files, dry_run)
+    return loaded.drop("ingestion_timestamp", "raw_json")
 
 
-def departure_files_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def departure_files_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """File the polled departure documents by hour; what each folder then holds."""
-    archive = DocumentArchive(Warehouse.temporary(spark), "departures")
-    archive.store(Snapshot(spark, data_dir).read_for_parsing("departure_files"))
+    archive = DocumentArchive(Warehouse.at(spark, warehouse_dir), "departures")
+    archive.store(Inputs(spark, data_dir).read("departure_files"))
     return folder_sizes(archive.read())

@@ -14,16 +14,14 @@ log = logging.getLogger(__name__)
 
 def report_files(warehouse: Warehouse, job: str, files: DataFrame, received_at: str, problem: str) -> None:
     """Record that `job` could not use these files."""
-    rejected = files.select(
-        F.lit(job).alias("job"), "source_file", F.col(received_at).alias("received_at"), F.lit(problem).alias("problem")
-    )
-    report(warehouse.table(tables.REJECTED_FILES), rejected)
+    rejected = files.select("source_file", F.col(received_at).alias("received_at")).distinct()
+    labels = {"job": F.lit(job), "problem": F.lit(problem)}
+    report(warehouse.table(tables.REJECTED_FILES), rejected.withColumns(labels))
 
 
 def report(table: Table, rejected: DataFrame) -> None:
     """Store the rejects that are new, and warn if there are any."""
-    before = table.version()
+    before = table.folders()
     insert_missing(table, rejected)
-    if not table.is_empty() and table.version() > before:
-        count = table.written_since(before).count()
-        log.warning("%d new entries in %s.%s", count, table.spec.layer, table.spec.name)
+    if table.folders() != before:
+        log.warning("Some input was rejected; see the table %s.%s", table.spec.layer, table.spec.name)

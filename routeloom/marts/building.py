@@ -1,4 +1,4 @@
-"""Jobs for the marts that are rebuilt as a whole, and a way to get marts from a snapshot."""
+"""Jobs that feed the live marts, and those for the marts that are rebuilt as a whole."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,42 +7,37 @@ from pyspark.sql import DataFrame
 
 from routeloom import tables
 from routeloom.marts.performance import performance_mart
-from routeloom.marts.recommendations import describe, recommend
+from routeloom.marts.recommendations import worded_recommendations
 from routeloom.marts.refresh import ALL_MARTS, Mart, refresh_marts
-from routeloom.marts.summary import LiveMarts, summary_by_activity
+from routeloom.marts.summary import LiveMarts
 from routeloom.raw.current import TIMETABLE_SOURCES
 from routeloom.raw.merges import merge_newer_departures, merge_newer_timetable_rows
 from routeloom.session import run_together
-from routeloom.sources.snapshot import Snapshot
-from routeloom.storage.warehouse import Warehouse
+from routeloom.storage.warehouse import TableSource, Warehouse
 
 
-def rebuild_recommendations(warehouse: Warehouse) -> None:
-    """Replace the recommendations by those that the stored live marts call for."""
-    advice = describe(recommend(summary_by_activity(LiveMarts.stored_in(warehouse))))
-    warehouse.table(tables.DECISION_SUPPORT).overwrite(advice)
-
-
-def rebuild_performance(warehouse: Warehouse, service: DataFrame) -> None:
-    """Replace the route performance mart, from routes' scheduled `service` and the raw departures."""
-    mart = performance_mart(service, warehouse.read(tables.RAW_DEPARTURES))
-    warehouse.table(tables.ROUTE_PERFORMANCE).overwrite(mart)
-
-
-def merge_dimensions(warehouse: Warehouse, snapshot: Snapshot, marts: Sequence[Mart] = ALL_MARTS) -> None:
-    """Merge the snapshot's timetable tables that these marts take descriptions from."""
+def merge_dimensions(warehouse: Warehouse, landed: TableSource, marts: Sequence[Mart] = ALL_MARTS) -> None:
+    """Merge the landed timetable tables that these marts take descriptions from."""
     merges = [
-        partial(merge_newer_timetable_rows, warehouse, raw, snapshot.read(landing.name))
+        partial(merge_newer_timetable_rows, warehouse, raw, landed.read(landing))
         for raw, landing in TIMETABLE_SOURCES
         if any(raw in mart.dimensions for mart in marts)
     ]
     run_together(warehouse.spark, merges)
 
 
-def temporary_marts(snapshot: Snapshot, marts: Sequence[Mart] = ALL_MARTS) -> Warehouse:
-    """A temporary warehouse with these live marts and the raw tables that they read."""
-    warehouse = Warehouse.temporary(snapshot.spark)
-    departures = partial(merge_newer_departures, warehouse, snapshot.read("landing_departures"))
-    run_together(snapshot.spark, [departures, partial(merge_dimensions, warehouse, snapshot, marts)])
+def update_marts(warehouse: Warehouse, landed_reports: DataFrame, marts: Sequence[Mart] = ALL_MARTS) -> None:
+    """Merge the reports landed since the last run, and bring these live marts up to date."""
+    merge_newer_departures(warehouse, landed_reports)
     refresh_marts(warehouse, marts)
-    return warehouse
+
+
+def refresh_recommendations(warehouse: Warehouse) -> None:
+    """Refresh the four live marts, then replace the recommendations that rest on them."""
+    refresh_marts(warehouse)
+    warehouse.table(tables.DECISION_SUPPORT).overwrite(worded_recommendations(LiveMarts.of(warehouse)))
+
+
+def rebuild_performance(warehouse: Warehouse, service: DataFrame, departures: DataFrame) -> DataFrame:
+    """Replace the route performance mart, from routes' scheduled `service` and the raw departures."""
+    return warehouse.rebuild(tables.ROUTE_PERFORMANCE, performance_mart(service, departures))

@@ -7,7 +7,7 @@ from routeloom.functions.basics import first_match, percent
 from routeloom.functions.clock import day_of_week
 from routeloom.functions.keys import surrogate_key
 from routeloom.functions.service import day_period
-from routeloom.marts.grain import ROUTE_DAY, name_and_last_update, with_route_hour
+from routeloom.marts.grain import ROUTE_DAY, with_route_hour
 from routeloom.operators.joins import lookup
 from routeloom.raw.current import routes_by_id
 
@@ -16,26 +16,28 @@ INTENSITY_SCORES = {100: 100, 50: 80, 20: 60, 10: 40, 5: 20, 0: 10}
 
 _STOP_DAY = ("stop_global_id", *ROUTE_DAY)
 _PERIODS = ("am_peak", "pm_peak", "midday", "evening", "overnight")
+_STOP_DETAILS = ("stop_lat", "stop_lon", "location_type", "parent_station")
+_ROUTE_DETAILS = ("route_long_name", "agency", "route_type")
 
 
 def demand_mart(departures: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
     """Departures per stop, route and day, split by time of day and described from the timetable."""
-    places = stops.selectExpr("stop_id AS stop_global_id", "stop_lat", "stop_lon", "location_type", "parent_station")
+    return with_timetable_details(_daily_counts(departures), stops, routes)
+
+
+def with_timetable_details(days: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """Complete daily counts into mart rows. Given mart rows, it renews what they take from the timetable."""
+    places = stops.selectExpr("stop_id AS stop_global_id", *_STOP_DETAILS)
     lines = routes_by_id(routes, "route_long_name", "route_type").withColumnRenamed("route_id", "route_global_id")
-    days = lookup(lookup(_daily_counts(departures), places, ["stop_global_id"]), lines, ["route_global_id"])
-    return days.select(
+    placed = lookup(days.drop(*_STOP_DETAILS, *_ROUTE_DETAILS), places, ["stop_global_id"])
+    return lookup(placed, lines, ["route_global_id"]).select(
         surrogate_key(*_STOP_DAY).alias("id"),
         "stop_global_id",
         "stop_name",
-        "stop_lat",
-        "stop_lon",
-        "location_type",
-        "parent_station",
+        *_STOP_DETAILS,
         "route_global_id",
         "route_short_name",
-        "route_long_name",
-        "agency",
-        "route_type",
+        *_ROUTE_DETAILS,
         "departure_date",
         day_of_week("departure_date").alias("departure_day_of_week"),
         F.dayname("departure_date").alias("departure_day_name"),
@@ -58,13 +60,17 @@ def _daily_counts(departures: DataFrame) -> DataFrame:
         with_route_hour(departures.where("stop_id IS NOT NULL AND route_id IS NOT NULL"))
         .withColumnRenamed("stop_id", "stop_global_id")
         .groupBy(*_STOP_DAY, "departure_hour")
-        .agg(*name_and_last_update(), F.max("stop_name").alias("stop_name"), F.count("*").alias("departures"))
-        .withColumn("period", day_period("departure_hour"))
+        .agg(*_greatest("stop_name", "route_short_name", "load_timestamp"), F.count("*").alias("departures"))
+        .withColumns({"period": day_period("departure_hour"), "last_update": F.col("load_timestamp")})
     )
     return hours.groupBy(*_STOP_DAY).agg(
-        *(F.max(name).alias(name) for name in ("stop_name", "route_short_name", "last_update")),
+        *_greatest("stop_name", "route_short_name", "last_update"),
         F.sum("departures").alias("total_departures"),
         *(F.expr(f"sum(if(period = '{period}', departures, 0)) AS {period}_departures") for period in _PERIODS),
         F.avg("departures").alias("avg_hourly_departures"),
         F.max("departures").alias("max_hourly_departures"),
     )
+
+
+def _greatest(*names: str) -> list[Column]:
+    return [F.max(name).alias(name) for name in names]

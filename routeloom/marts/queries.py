@@ -1,86 +1,90 @@
-"""Named queries for the marts. Stored marts are built in an empty warehouse and read back."""
+"""Named jobs that keep the marts, and named reports that combine them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import tables
 from routeloom.marts import performance, refresh
-from routeloom.marts.building import rebuild_recommendations, temporary_marts
-from routeloom.marts.recommendations import most_urgent_first, recommend
+from routeloom.marts.building import merge_dimensions, rebuild_performance, update_marts
+from routeloom.marts.recommendations import most_urgent_first, recommend, worded_recommendations
 from routeloom.marts.reliability import headways
-from routeloom.marts.summary import LiveMarts, summary_by_activity, summary_by_day
-from routeloom.raw.current import Timetable, current_departures
-from routeloom.sources.snapshot import Snapshot
+from routeloom.marts.summary import SHARED_BY_MARTS, LiveMarts, summary_by_activity, summary_by_day
+from routeloom.raw.current import Timetable
 from routeloom.storage.warehouse import Warehouse
 from routeloom.timetable.facts import departures_by_trip
+from routeloom.views import open_tables
 
 
 def headway_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time between consecutive departures of a route at a stop."""
-    gaps = headways(current_departures(Snapshot(spark, data_dir).read("landing_departures")))
+    gaps = headways(open_tables(spark, data_dir).read(tables.RAW_DEPARTURES))
     return gaps.select("id", "stop_id", "route_id", "departure_date", "departure_hour", "headway_seconds")
 
 
-def reliability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Punctuality, delay statistics, headway regularity and a score per route and hour."""
-    return _stored_mart(Snapshot(spark, data_dir), refresh.RELIABILITY)
+def reliability_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Update the mart of punctuality, delay statistics, headway regularity and a score per route and hour."""
+    return _updated(refresh.RELIABILITY, data_dir, Warehouse.at(spark, warehouse_dir))
 
 
-def demand_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily departures per stop and route, by time of day, with an intensity score."""
-    return _stored_mart(Snapshot(spark, data_dir), refresh.DEMAND).drop("id")
+def demand_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Update the mart of daily departures per stop and route, by time of day, with an intensity score."""
+    return _updated(refresh.DEMAND, data_dir, Warehouse.at(spark, warehouse_dir)).drop("id")
 
 
-def crowding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated occupancy, capacity use and real-time coverage per route and hour."""
-    return _stored_mart(Snapshot(spark, data_dir), refresh.CROWDING).drop("id")
+def crowding_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Update the mart of estimated occupancy, capacity use and real-time coverage per route and hour."""
+    return _updated(refresh.CROWDING, data_dir, Warehouse.at(spark, warehouse_dir)).drop("id")
 
 
-def revenue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated riders and revenue per route and day, with the effects of delay and punctuality."""
-    return _stored_mart(Snapshot(spark, data_dir), refresh.REVENUE).drop("id")
+def revenue_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Update the mart of estimated riders and revenue per route and day, with the effects of delays."""
+    return _updated(refresh.REVENUE, data_dir, Warehouse.at(spark, warehouse_dir)).drop("id")
 
 
-def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every route's live punctuality, beside the scheduled totals of its agency."""
-    snapshot = Snapshot(spark, data_dir)
-    return _stored_performance(snapshot, performance.service_by_agency(Timetable.landed_in(snapshot)))
+def route_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the mart of every route's live punctuality, beside the scheduled totals of its agency."""
+    source = open_tables(spark, data_dir)
+    service = performance.service_by_agency(Timetable.of(source))
+    return rebuild_performance(Warehouse.at(spark, warehouse_dir), service, source.read(tables.RAW_DEPARTURES))
 
 
-def route_performance_by_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every route's live punctuality, beside the scheduled totals of its own trips."""
-    snapshot = Snapshot(spark, data_dir)
-    timetable = Timetable.landed_in(snapshot)
-    return _stored_performance(snapshot, performance.service_by_trip(timetable.routes, departures_by_trip(timetable)))
+def route_performance_by_trip(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the mart of every route's live punctuality, beside the scheduled totals of its own trips."""
+    source = open_tables(spark, data_dir)
+    timetable = Timetable.of(source)
+    service = performance.service_by_trip(timetable.routes, departures_by_trip(timetable))
+    return rebuild_performance(Warehouse.at(spark, warehouse_dir), service, source.read(tables.RAW_DEPARTURES))
 
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures of all four marts per route, weighted as the recommendations weigh them."""
-    return summary_by_activity(LiveMarts.stored_in(temporary_marts(Snapshot(spark, data_dir))))
+    """The measures of all four live marts per route, weighted as the recommendations weigh them."""
+    return summary_by_activity(_live_marts(spark, data_dir))
 
 
-def decision_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One recommended action per route, most urgent first."""
-    warehouse = temporary_marts(Snapshot(spark, data_dir))
-    rebuild_recommendations(warehouse)
-    return most_urgent_first(warehouse.read(tables.DECISION_SUPPORT))
+def decision_support(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the mart of one recommended action per route; most urgent first."""
+    advice = worded_recommendations(_live_marts(spark, data_dir))
+    return most_urgent_first(Warehouse.at(spark, warehouse_dir).rebuild(tables.DECISION_SUPPORT, advice))
 
 
 def decision_support_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations in which every day weighs the same and its revenue counts once."""
-    return recommend(summary_by_day(LiveMarts.stored_in(temporary_marts(Snapshot(spark, data_dir)))))
+    return recommend(summary_by_day(_live_marts(spark, data_dir)))
 
 
 def recommendation_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's recommendation as the sentence that operators read, most urgent first."""
-    return decision_support(spark, data_dir).select(
+    advice = open_tables(spark, data_dir, reused=SHARED_BY_MARTS).read(tables.DECISION_SUPPORT)
+    return most_urgent_first(advice).select(
         "route_global_id", "route_short_name", "recommendation_type", "priority_score", "recommendation_description"
     )
 
 
-def _stored_mart(snapshot: Snapshot, mart: refresh.Mart) -> DataFrame:
-    return temporary_marts(snapshot, [mart]).read(mart.table)
+def _updated(mart: refresh.Mart, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    landed = open_tables(warehouse.spark, data_dir)
+    merge_dimensions(warehouse, landed, [mart])
+    update_marts(warehouse, landed.read(tables.LANDING_DEPARTURES), [mart])
+    return warehouse.read(mart.table)
 
 
-def _stored_performance(snapshot: Snapshot, service: DataFrame) -> DataFrame:
-    mart = performance.performance_mart(service, current_departures(snapshot.read("landing_departures")))
-    return Warehouse.temporary(snapshot.spark).rebuild(tables.ROUTE_PERFORMANCE, mart)
+def _live_marts(spark: SparkSession, data_dir: str) -> LiveMarts:
+    return LiveMarts.of(open_tables(spark, data_dir, reused=SHARED_BY_MARTS))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routeloom.functions.basics import first_match, first_non_empty, or_else
 from routeloom.functions.clock import MINUTE
 from routeloom.functions.keys import surrogate_key
+from routeloom.marts.summary import LiveMarts, summary_by_activity
 
 # How urgent each action is, most urgent first.
 PRIORITIES = {
@@ -53,6 +54,11 @@ SENTENCES = {
 }
 
 
+def worded_recommendations(marts: LiveMarts) -> DataFrame:
+    """The recommendation mart: each route's summary, its action and the sentence for it."""
+    return describe(recommend(summary_by_activity(marts)))
+
+
 def recommend(summary: DataFrame) -> DataFrame:
     """Add each route's action, priority and expected impact to its summary."""
     needs = _needs()

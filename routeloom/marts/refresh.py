@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from routeloom import tables
 from routeloom.marts.crowding import crowding_mart
-from routeloom.marts.demand import demand_mart
+from routeloom.marts.demand import demand_mart, with_timetable_details
 from routeloom.marts.grain import ROUTE_DAY, with_route_hour
 from routeloom.marts.reliability import LONGEST_HEADWAY, reliability_mart
 from routeloom.marts.revenue import revenue_mart
@@ -29,99 +29,117 @@ _LOG = tables.DEPARTURE_CHANGES
 
 
 class Mart(NamedTuple):
-    """How a mart is made: `build(departures, *upstream marts, *dimensions)`."""
+    """How a mart is made.
+
+    Attributes:
+        build: Takes the raw departures, then the `upstream` marts, then the `dimensions`.
+        renew: Takes stored rows and the `dimensions`, and updates what the rows copied from those.
+        uses_headways: Whether a departure also counts in the row of the departure after it.
+    """
 
     table: TableSpec
     build: Callable[..., DataFrame]
     upstream: tuple["Mart", ...] = ()
     dimensions: tuple[TableSpec, ...] = ()
+    renew: Callable[..., DataFrame] | None = None
     uses_headways: bool = False
 
+    @property
+    def inputs(self) -> tuple[TableSpec, ...]:
+        return (tables.RAW_DEPARTURES, *(earlier.table for earlier in self.upstream), *self.dimensions)
+
 
 RELIABILITY = Mart(tables.RELIABILITY_METRICS, reliability_mart, uses_headways=True)
-DEMAND = Mart(tables.DEMAND_METRICS, demand_mart, dimensions=(tables.RAW_STOPS, tables.RAW_ROUTES))
+DEMAND = Mart(
+    tables.DEMAND_METRICS, demand_mart, dimensions=(tables.RAW_STOPS, tables.RAW_ROUTES), renew=with_timetable_details
+)
 CROWDING = Mart(tables.CROWDING_METRICS, crowding_mart)
 REVENUE = Mart(tables.REVENUE_METRICS, revenue_mart, upstream=(RELIABILITY,), uses_headways=True)
 ALL_MARTS = (RELIABILITY, DEMAND, CROWDING, REVENUE)
 
 
 class _Changes(NamedTuple):
-    """The route-days to recompute, and all the raw departures that doing so needs."""
+    """The route-days to recompute, all the raw departures that doing so needs, and the weeks they lie in."""
 
     days: DataFrame
     departures: DataFrame
+    weeks: set[str]
 
 
 def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = ALL_MARTS) -> None:
-    """Bring marts up to date with the raw departures, each after the marts that it reads.
+    """Bring marts up to date with the raw tables, each after the marts that it reads.
 
-    A mart is rebuilt in full if it is empty or one of its dimensions has changed. Its rows and its
-    place in the log are stored in one step, so a stopped refresh can simply be run again.
+    An empty mart is built in full. A mart's rows and its place in the log are stored in one step,
+    so a stopped refresh can simply be run again.
     """
     upstream = [earlier for mart in marts for earlier in mart.upstream]
     chains = [(*mart.upstream, mart) for mart in marts if mart not in upstream]
     log_version = warehouse.table(_LOG).version()
-    applied = [(mart, _log_applied(warehouse, mart)) for chain in chains for mart in chain]
-    unbuilt = [mart for mart, version in applied if version is None]
-    behind = [mart for mart, version in applied if version is not None and version < log_version]
+    applied = {mart.table.name: _log_applied(warehouse, mart) for chain in chains for mart in chain}
+    oldest = min((version for version in applied.values() if version is not None), default=log_version)
 
     with Scratch(warehouse.spark) as scratch:
-        changes = _pending_changes(warehouse, behind, scratch) if behind else None
+        with_headways = any(mart.uses_headways for mart in marts)
+        changes = _changes_since(warehouse, oldest, with_headways, scratch) if oldest < log_version else None
 
         def refresh(chain: Sequence[Mart]) -> None:
             for mart in chain:
-                marks = {_LOG.name: log_version} | _dimension_versions(warehouse, mart)
-                if mart in unbuilt:
-                    _rebuild(warehouse, mart, marks)
-                elif mart in behind:
-                    _merge(warehouse, mart, changes, marks)
+                if applied[mart.table.name] is None:
+                    _build(warehouse, mart, {_LOG.name: log_version})
+                elif applied[mart.table.name] < log_version:
+                    _merge(warehouse, mart, changes, {_LOG.name: log_version})
+                _follow_dimensions(warehouse, mart)
 
         run_together(warehouse.spark, [partial(refresh, chain) for chain in chains])
 
 
-def _dimension_versions(warehouse: Warehouse, mart: Mart) -> Marks:
-    return {dimension.name: warehouse.table(dimension).version() for dimension in mart.dimensions}
-
-
 def _log_applied(warehouse: Warehouse, mart: Mart) -> int | None:
-    """The version of the log that the mart reflects; None if it has to be rebuilt."""
+    """The version of the log that the mart reflects; None if it has to be built."""
     table = warehouse.table(mart.table)
-    versions = _dimension_versions(warehouse, mart)
-    if table.is_empty() or any(table.mark(name) != version for name, version in versions.items()):
-        return None
-    return table.mark(_LOG.name)
+    return None if table.is_empty() else table.mark(_LOG.name)
 
 
-def _rebuild(warehouse: Warehouse, mart: Mart, marks: Marks) -> None:
-    inputs = (tables.RAW_DEPARTURES, *(earlier.table for earlier in mart.upstream), *mart.dimensions)
-    warehouse.table(mart.table).overwrite(mart.build(*map(warehouse.read, inputs)), marks)
+def _dimension_versions(warehouse: Warehouse, mart: Mart) -> Marks:
+    return {dimension.name: warehouse.table(dimension).version() for dimension in mart.dimensions}
+
+
+def _build(warehouse: Warehouse, mart: Mart, marks: Marks) -> None:
+    marks = marks | _dimension_versions(warehouse, mart)
+    warehouse.table(mart.table).overwrite(mart.build(*map(warehouse.read, mart.inputs)), marks)
 
 
 def _merge(warehouse: Warehouse, mart: Mart, changes: _Changes, marks: Marks) -> None:
     """Replace the ids of the changed days. An id that lost all its reports is not written again."""
     table = warehouse.table(mart.table)
-    weeks = table.partitions_of(changes.days)
-    upstream = (warehouse.table(earlier.table).read(weeks) for earlier in mart.upstream)
+    upstream = (warehouse.table(earlier.table).read(changes.weeks) for earlier in mart.upstream)
     rows = mart.build(changes.departures, *upstream, *map(warehouse.read, mart.dimensions))
     # Ids hash joined text, which can coincide between routes when names contain the separator.
-    outdated = matching(table.read(weeks), changes.days).select("id", "route_global_id")
-    replace_matching(table, outdated, matching(rows, changes.days), partitions=weeks, marks=marks)
+    outdated = matching(table.read(changes.weeks), changes.days).select("id", "route_global_id")
+    replace_matching(table, outdated, matching(rows, changes.days), partitions=changes.weeks, marks=marks)
+
+
+def _follow_dimensions(warehouse: Warehouse, mart: Mart) -> None:
+    """A new timetable changes how stored rows are described, which needs none of the departures."""
+    table, versions = warehouse.table(mart.table), _dimension_versions(warehouse, mart)
+    if any(table.mark(name) != version for name, version in versions.items()):
+        table.overwrite(mart.renew(table.read(), *map(warehouse.read, mart.dimensions)), versions)
 
 
-def _pending_changes(warehouse: Warehouse, marts: Sequence[Mart], scratch: Scratch) -> _Changes:
-    since = min(warehouse.table(mart.table).mark(_LOG.name) for mart in marts)
+def _changes_since(warehouse: Warehouse, version: int, with_headways: bool, scratch: Scratch) -> _Changes:
     raw = warehouse.table(tables.RAW_DEPARTURES)
-    changed = _slots(warehouse.table(_LOG).written_since(since))
-    days = needed = changed.select(*ROUTE_DAY)
-    if any(mart.uses_headways for mart in marts):
+    changed = _slots(warehouse.table(_LOG).written_since(version))
+    days = context = changed.select(*ROUTE_DAY)
+    if with_headways:
         # A changed departure alters the headway of its successor, which may be scheduled on another
         # day. Recomputing that day in turn needs the predecessors of all its departures.
-        slots = scratch.keep(_slots(raw.read()))
-        days = scratch.keep(days.union(_neighbouring_days(slots, changed, +1)).distinct())
-        needed = scratch.keep(days.union(_neighbouring_days(slots, matching(slots, days), -1)).distinct())
-    midnights = needed.select(F.unix_timestamp("departure_date").alias("scheduled_departure_time"))
-    departures = matching(with_route_hour(raw.read(raw.partitions_of(midnights))), needed)
-    return _Changes(days, departures.select(*raw.spec.schema.names))
+        slots = _slots(raw.read())
+        days = days.union(_neighbouring_days(slots, changed, +1))
+        context = _neighbouring_days(slots, matching(slots, days), -1)
+    flagged = days.withColumn("is_changed", F.lit(True)).union(context.withColumn("is_changed", F.lit(False)))
+    needed = scratch.keep(flagged.groupBy(*ROUTE_DAY).agg(F.bool_or("is_changed").alias("is_changed")))
+    weeks = raw.partitions_of(needed.select(F.unix_timestamp("departure_date").alias("scheduled_departure_time")))
+    departures = matching(with_route_hour(raw.read(weeks)), needed.select(*ROUTE_DAY))
+    return _Changes(needed.where("is_changed").select(*ROUTE_DAY), departures.select(*raw.spec.schema.names), weeks)
 
 
 def _slots(departures: DataFrame) -> DataFrame:

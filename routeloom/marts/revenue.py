@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.keys import surrogate_key
 from routeloom.functions.service import AVERAGE_FARE
-from routeloom.marts.grain import ROUTE_DAY, name_and_last_update, with_route_hour
+from routeloom.marts.grain import ROUTE_DAY, with_route_hour
 
 RIDERS_PER_DEPARTURE = 25
 # Every five minutes of mean delay cost this share of revenue, up to a limit.
@@ -17,14 +17,23 @@ PUNCTUALITY_ELASTICITY = 0.08
 
 
 def revenue_mart(departures: DataFrame, reliability: DataFrame) -> DataFrame:
-    """Each route's daily revenue, what delays cost it, and what punctuality would add."""
+    """Each route's daily revenue, what delays cost it, and what punctuality would add.
+
+    The reliability mart has counted the departures already, except for those without a route.
+    """
     measures = ("on_time_pct", "avg_delay_seconds", "reliability_score")
-    quality = reliability.groupBy(*ROUTE_DAY).agg(*(F.avg(name).alias(name) for name in measures))
+    unrouted = with_route_hour(departures.where("route_id IS NULL AND scheduled_departure_time IS NOT NULL"))
+    uncounted = unrouted.selectExpr(
+        *ROUTE_DAY, "route_short_name", "1L AS total_departures", "load_timestamp AS last_update"
+    )
     days = (
-        with_route_hour(departures.where("scheduled_departure_time IS NOT NULL"))
+        reliability.unionByName(uncounted, allowMissingColumns=True)
         .groupBy(*ROUTE_DAY)
-        .agg(*name_and_last_update(), F.count("*").alias("departure_count"))
-        .join(quality, list(ROUTE_DAY), "left")
+        .agg(
+            *(F.max(name).alias(name) for name in ("route_short_name", "last_update")),
+            F.sum("total_departures").alias("departure_count"),
+            *(F.avg(name).alias(name) for name in measures),
+        )
     )
     riders = F.col("departure_count") * RIDERS_PER_DEPARTURE
     revenue = riders * AVERAGE_FARE

@@ -2,14 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom import tables
 from routeloom.marts.grain import ROUTE_DAY
-from routeloom.storage.warehouse import Warehouse
+from routeloom.storage.warehouse import TableSource
 
-LIVE_MARTS = (tables.RELIABILITY_METRICS, tables.DEMAND_METRICS, tables.CROWDING_METRICS, tables.REVENUE_METRICS)
+# The tables that several of the live marts are computed from.
+SHARED_BY_MARTS = (tables.RAW_DEPARTURES, tables.RELIABILITY_METRICS)
 
 # The summary's averaged measures, by the mart and the column that each comes from.
 _MEANS = {
@@ -41,8 +42,8 @@ class LiveMarts(NamedTuple):
     revenue: DataFrame
 
     @classmethod
-    def stored_in(cls, warehouse: Warehouse) -> "LiveMarts":
-        return cls(*(warehouse.read(mart) for mart in LIVE_MARTS))
+    def of(cls, source: TableSource) -> "LiveMarts":
+        return cls(*map(source.read, tables.LIVE_MARTS))
 
 
 def summary_by_activity(marts: LiveMarts) -> DataFrame:
@@ -56,7 +57,8 @@ def summary_by_activity(marts: LiveMarts) -> DataFrame:
     means = []
     for mart, measures in _MEANS.items():
         repeats = " * ".join(count for other, count in rows.items() if other != mart)
-        means += [f"try_divide(sum({name}_sum * {repeats}), sum({name}_count * {repeats})) AS {name}" for name in measures]
+        for name in measures:
+            means.append(f"try_divide(sum({name}_sum * {repeats}), sum({name}_count * {repeats})) AS {name}")
     return _per_route(marts, means, day_weight=" * ".join(rows.values()))
 
 
@@ -82,7 +84,7 @@ def _per_route(marts: LiveMarts, means: list[str], day_weight: str) -> DataFrame
 def _route_days(marts: LiveMarts) -> DataFrame:
     """One row per route and day of the reliability mart, with each measure's sum and count."""
 
-    def reduced(mart: str, *extra) -> DataFrame:
+    def reduced(mart: str, *extra: Column) -> DataFrame:
         parts = (
             F.expr(f"{aggregate}({source}) AS {name}_{aggregate}")
             for name, source in _MEANS[mart].items()

@@ -1,29 +1,37 @@
 """Keep one row per key.
 
-These are aggregations, not windows: every map task reduces a key to one row before the shuffle, so
-a key with a billion copies costs no more than any other. When a caller reads only the key columns,
-the optimizer drops the aggregate and scans only those.
+Every map task cuts its share of a key down to one row before the shuffle, so a key with a billion
+copies costs the task that finishes it no more than any other. In every order, null is lowest.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], rank: Sequence[str] = ()) -> DataFrame:
-    """Each key's greatest row by `rank`, then by the other columns left to right. Null is lowest."""
-    return _one_per_key(rows, key, rank, F.max)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Each key's first row in `order`, which must tell apart any two of its rows that differ."""
+    return _leading_rows(rows, key, [F.asc(name) for name in order or key])
 
 
-def least_per_key(rows: DataFrame, key: Sequence[str], rank: Sequence[str] = ()) -> DataFrame:
-    """Each key's least row by `rank`, then by the other columns left to right. Null is lowest."""
-    return _one_per_key(rows, key, rank, F.min)
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row in `order`, which must tell apart any two of its rows that differ."""
+    return _leading_rows(rows, key, [F.desc(name) for name in order])
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], rank: Sequence[str], choose: Callable[[Column], Column]
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*key, *rank)]
-    chosen = rows.groupBy(*key).agg(choose(F.struct(*rank, *others)).alias("chosen"))
+def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row in `order`, with ties going to the greatest row, left to right.
+
+    This is an aggregate. It is a little slower than `last_per_key` where whole rows are read, but
+    where only the key columns are, the optimizer drops it and scans only those.
+    """
+    compared = [name for name in dict.fromkeys((*order, *rows.columns)) if name not in key]
+    chosen = rows.groupBy(*key).agg(F.max(F.struct(*compared)).alias("chosen"))
     return chosen.select(*(name if name in key else f"chosen.{name}" for name in rows.columns))
+
+
+def _leading_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Spark turns this filter on a row number into a limit per key on both sides of the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("place_in_key", place).where("place_in_key = 1").drop("place_in_key")

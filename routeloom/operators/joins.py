@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.session import shuffle_width
+
 PAIRS_PER_TASK = 1_000_000
 
 
@@ -54,11 +56,12 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = P
         *right.columns, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice")
     )
     # A fixed count, because adaptive execution would merge partitions by their small input size.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, key, "slice").join(copied, [key, "slice"], "left").drop("slice")
+    spread = dealt.repartition(shuffle_width(left.sparkSession), key, "slice")
+    return spread.join(copied, [key, "slice"], "left").drop("slice")
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     right_names = {name: f"right_{name}" for name in key}
     condition = " AND ".join(f"`{name}` <=> `{other}`" for name, other in right_names.items())
-    return left.join(right.withColumnsRenamed(right_names), F.expr(condition), how).drop(*right_names.values())
+    joined = left.join(right.withColumnsRenamed(right_names), F.expr(condition), how)
+    return joined.drop(*right_names.values())

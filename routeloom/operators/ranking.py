@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.basics import ColumnOrName
+from routeloom.session import shuffle_width
 
 
 def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int, rank_name: str) -> DataFrame:
@@ -27,10 +28,9 @@ def top_per_group(
         place = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
         return candidates.withColumn(rank_name, place).where(F.col(rank_name) <= count)
 
-    settings = rows.sparkSession.conf
-    if count > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(settings.get("spark.sql.shuffle.partitions"))
-        rows = cut(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(spark))))
     return cut(rows, *group)
 
 

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.operators.dedup import least_per_key
-from routeloom.storage.scratch import Scratch
+from routeloom.operators.dedup import first_per_key, last_per_key
 
 # A stretch is this many times the longest gap of interest, so a twelfth of the rows is read twice.
 _GAPS_PER_STRETCH = 12
@@ -18,17 +17,17 @@ def positive_gaps(
     """The rows that follow their key's previous row by 1 to `longest`, with that gap as `name`.
 
     `instant` holds whole numbers. Of the rows at one instant only the first by `tie_break` has a
-    positive gap, so the others are aggregated away. Time is then cut into stretches, each of which
-    also sees the end of the one before. A window thus holds at most one row per instant of a
-    stretch, however many rows the key has.
+    positive gap, so the others are dropped before the shuffle. Time is then cut into stretches,
+    each of which also sees the end of the one before. A window thus holds at most one row per
+    instant of a stretch, however many rows the key has.
     """
     width = longest * _GAPS_PER_STRETCH
     moment = F.col(instant)
     own = F.floor(moment / width)
     near_end = F.pmod(moment, F.lit(width)) >= width - longest
-    in_stretch = Window.partitionBy(*key, "stretch").orderBy(instant)
+    in_stretch = Window.partitionBy("stretch", *key).orderBy(instant)
     return (
-        least_per_key(rows, [*key, instant], [tie_break])
+        first_per_key(rows, [instant, *key], [tie_break])
         .withColumn("stretch", F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))))
         .withColumn(name, moment - F.lag(instant).over(in_stretch))
         .where((F.col("stretch") == own) & (F.col(name) <= longest))
@@ -36,22 +35,21 @@ def positive_gaps(
     )
 
 
-def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, name: str, scratch: Scratch
-) -> DataFrame:
-    """Add, as `name`, the `value` of the previous row with the same non-null key, however far back.
+def with_previous(rows: DataFrame, key: str, chunk: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add, as `name`, the `value` of the previous row with the same key, however far back.
 
-    Rows are cut into evenly sized ranges of the sort order, so a frequent key spans many. A window
-    runs inside each range, and only a key's last value per range is handed on to the next. The
-    ranges come from sampling, so they are stored to keep them fixed if a task is run again.
+    Rows follow one another by `chunk`, a number that cuts them into parts of a size that one task
+    can hold, and within it by `order`. A window runs over one chunk of a key, opened by a stand-in
+    for the last row of the key's chunk before.
     """
-    ranged = scratch.keep(rows.repartitionByRange(key, *order).withColumn("range_no", F.spark_partition_id()))
-    handed_on = (
-        ranged.groupBy(key, "range_no")
-        .agg(F.max_by(value, F.struct(*order)).alias("handed_on"))
-        .withColumn("handed_on", F.lag("handed_on").over(Window.partitionBy(key).orderBy("range_no")))
+    across_chunks = Window.partitionBy(key).orderBy(chunk)
+    openers = last_per_key(rows, [key, chunk], order).select(
+        key, chunk, F.lag(value).over(across_chunks).alias(value), F.lit(True).alias("is_opener")
+    )
+    in_chunk = Window.partitionBy(key, chunk).orderBy(F.desc("is_opener"), *order)
+    return (
+        rows.unionByName(openers.where(F.isnotnull(value)), allowMissingColumns=True)
+        .withColumn(name, F.lag(value).over(in_chunk))
+        .where("is_opener IS NULL")
+        .drop("is_opener")
     )
-    in_range = Window.partitionBy(key, "range_no").orderBy(*order)
-    opens_range = F.row_number().over(in_range) == 1
-    previous = F.when(opens_range, F.col("handed_on")).otherwise(F.lag(value).over(in_range))
-    return ranged.join(handed_on, [key, "range_no"]).select(*rows.columns, previous.alias(name))

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 
 from routeloom import tables
 from routeloom.ingest.feed_loading import load_new_agencies
-from routeloom.marts.building import rebuild_performance, rebuild_recommendations
+from routeloom.marts.building import rebuild_performance, refresh_recommendations
 from routeloom.marts.performance import service_by_trip
-from routeloom.marts.refresh import refresh_marts
-from routeloom.raw.current import TIMETABLE_SOURCES, Timetable
-from routeloom.raw.merges import merge_newer_departures, merge_stored_landing
+from routeloom.raw.current import Timetable
+from routeloom.raw.merges import merge_stored_landing
 from routeloom.session import run_together
 from routeloom.storage.warehouse import Warehouse
 from routeloom.timetable.facts import departures_by_trip
@@ -31,31 +30,23 @@ def run_batch(warehouse: Warehouse, archives: DataFrame, stages: Collection[str]
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
-    for spec in (*tables.LANDING_TABLES, tables.RAW_DEPARTURES, *(raw for raw, _ in TIMETABLE_SOURCES)):
+    for spec in (*tables.LANDING_TABLES, *tables.RAW_TIMETABLE, tables.RAW_DEPARTURES, tables.ROUTE_PERFORMANCE):
         warehouse.table(spec).create()
     jobs = (partial(load_new_agencies, archives=archives), merge_stored_landing, _build_facts, _build_marts)
-    for stage, job in zip(STAGES, jobs):
+    for stage, job in zip(STAGES, jobs, strict=True):
         if stage in stages:
             log.info("Batch stage: %s", stage)
             job(warehouse)
 
 
-def run_incremental_marts(warehouse: Warehouse, landed: DataFrame) -> None:
-    """Merge the reports landed since the last run, and bring the four live marts up to date."""
-    merge_newer_departures(warehouse, landed)
-    refresh_marts(warehouse)
-
-
-def build_live_marts(warehouse: Warehouse) -> None:
-    """Refresh the four live marts, then the recommendations that rest on them."""
-    refresh_marts(warehouse)
-    rebuild_recommendations(warehouse)
-
-
 def _build_facts(warehouse: Warehouse) -> None:
-    warehouse.table(tables.ROUTE_DEPARTURES_BY_TRIP).overwrite(departures_by_trip(Timetable.stored_in(warehouse)))
+    warehouse.table(tables.ROUTE_DEPARTURES_BY_TRIP).overwrite(departures_by_trip(Timetable.of(warehouse)))
 
 
 def _build_marts(warehouse: Warehouse) -> None:
     service = service_by_trip(warehouse.read(tables.RAW_ROUTES), warehouse.read(tables.ROUTE_DEPARTURES_BY_TRIP))
-    run_together(warehouse.spark, [partial(build_live_marts, warehouse), partial(rebuild_performance, warehouse, service)])
+    steps = [
+        partial(refresh_recommendations, warehouse),
+        partial(rebuild_performance, warehouse, service, warehouse.read(tables.RAW_DEPARTURES)),
+    ]
+    run_together(warehouse.spark, steps)

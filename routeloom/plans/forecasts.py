@@ -1,6 +1,6 @@
 """The forecast run: retrain both daily models, publish their forecasts and expire old ones."""
 
-from datetime import datetime
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,8 @@ from routeloom.functions.clock import utc_date
 from routeloom.storage.scratch import Scratch
 from routeloom.storage.warehouse import Warehouse
 
+DAILY_RUN_TIME = time(2, tzinfo=UTC)
+
 
 def run_forecasts(warehouse: Warehouse, service: DataFrame, departures: DataFrame, now: datetime) -> dict[str, int]:
     """Publish the demand forecast and then the delay forecast; the number of rows of each.
@@ -25,3 +27,11 @@ def run_forecasts(warehouse: Warehouse, service: DataFrame, departures: DataFram
         series = scratch.keep(daily_delays(departures, today))
         delay = publish(warehouse.table(tables.DELAY_FORECAST), forecast_delays(series, service, today), now)
     return {"demand": demand, "delay": delay}
+
+
+def daily_runs_before(now: datetime, count: int) -> list[datetime]:
+    """The last `count` times before `now` at which the daily run was due, oldest first."""
+    latest = datetime.combine(utc_date(now), DAILY_RUN_TIME)
+    if latest >= now:
+        latest -= timedelta(days=1)
+    return [latest - timedelta(days) for days in reversed(range(count))]

@@ -11,11 +11,9 @@ from routeloom import tables
 from routeloom.forecasting.delay import delay_baseline
 from routeloom.forecasting.demand import demand_baseline
 from routeloom.functions.basics import first_match
-from routeloom.marts.building import rebuild_performance
+from routeloom.marts.building import rebuild_performance, refresh_recommendations
 from routeloom.marts.performance import service_by_agency
-from routeloom.marts.summary import LIVE_MARTS
-from routeloom.plans.batch import build_live_marts
-from routeloom.raw.current import TIMETABLE_SOURCES, Timetable
+from routeloom.raw.current import Timetable
 from routeloom.raw.merges import merge_stored_landing
 from routeloom.session import run_together
 from routeloom.storage.warehouse import TableSpec, Warehouse
@@ -23,10 +21,10 @@ from routeloom.timetable.facts import departures_by_agency
 
 EXPECTED_TABLES = (
     *tables.LANDING_TABLES,
-    *(raw for raw, _ in TIMETABLE_SOURCES),
+    *tables.RAW_TIMETABLE,
     tables.RAW_DEPARTURES,
     tables.ROUTE_DEPARTURES,
-    *LIVE_MARTS,
+    *tables.LIVE_MARTS,
     tables.ROUTE_PERFORMANCE,
     tables.DECISION_SUPPORT,
     tables.DEMAND_BASELINE_FORECAST,
@@ -41,10 +39,10 @@ class MissingTablesError(Exception):
 def build_all_layers(warehouse: Warehouse, today: date) -> None:
     """Build every expected table from the warehouse's landing tables."""
     merge_stored_landing(warehouse)
-    timetable, departures = Timetable.stored_in(warehouse), warehouse.read(tables.RAW_DEPARTURES)
+    timetable, departures = Timetable.of(warehouse), warehouse.read(tables.RAW_DEPARTURES)
     steps = [
-        partial(build_live_marts, warehouse),
-        partial(rebuild_performance, warehouse, service_by_agency(timetable)),
+        partial(refresh_recommendations, warehouse),
+        partial(rebuild_performance, warehouse, service_by_agency(timetable), departures),
         partial(warehouse.rebuild, tables.ROUTE_DEPARTURES, departures_by_agency(timetable)),
         partial(warehouse.rebuild, tables.DEMAND_BASELINE_FORECAST, demand_baseline(timetable, today)),
         partial(warehouse.rebuild, tables.DELAY_BASELINE_FORECAST, delay_baseline(departures, today)),
@@ -53,20 +51,26 @@ def build_all_layers(warehouse: Warehouse, today: date) -> None:
 
 
 def take_inventory(warehouse: Warehouse, specs: Sequence[TableSpec] = EXPECTED_TABLES) -> DataFrame:
-    """Each table's row count and status: ok, empty or missing. Counting reads only Parquet footers."""
-
-    def counted(spec: TableSpec) -> DataFrame:
-        table = warehouse.table(spec)
-        count = table.read().groupBy().count() if table.exists() else warehouse.spark.sql("SELECT bigint(NULL) AS count")
-        return count.select(F.lit(spec.layer.upper()), F.lit(spec.name), "count")
-
-    counts = reduce(DataFrame.union, map(counted, specs)).toDF("layer", "table_name", "row_count")
-    rows = F.col("row_count")
-    return counts.withColumn("status", first_match([(rows > 0, "ok"), (rows == 0, "empty")], "missing"))
+    """Each table's row count and status: ok, empty or missing. Counting reads no column."""
+    exists = [warehouse.table(spec).exists() for spec in specs]
+    listed = (
+        F.struct(F.lit(spec.layer.upper()), F.lit(spec.name), F.lit(0 if found else None).cast("int"))
+        for spec, found in zip(specs, exists, strict=True)
+    )
+    stored_rows = (
+        warehouse.read(spec).select(F.lit(spec.layer.upper()), F.lit(spec.name), F.lit(1))
+        for spec, found in zip(specs, exists, strict=True)
+        if found
+    )
+    tally = reduce(DataFrame.union, stored_rows, warehouse.spark.tvf.inline(F.array(*listed)))
+    rows = F.sum("rows")
+    status = first_match([(rows > 0, "ok"), (rows == 0, "empty")], "missing")
+    per_table = tally.toDF("layer", "table_name", "rows").groupBy("layer", "table_name")
+    return per_table.agg(rows.alias("row_count"), status.alias("status"))
 
 
 def require_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = EXPECTED_TABLES) -> None:
     """Raise `MissingTablesError` unless all these tables exist."""
     missing = [f"{spec.layer}.{spec.name}" for spec in specs if not warehouse.table(spec).exists()]
     if missing:
-        raise MissingTablesError(", ".join(missing))
+        raise MissingTablesError(f"Missing tables: {', '.join(missing)}")

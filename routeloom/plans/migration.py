@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from routeloom.plans.inventory import take_inventory
 from routeloom.session import run_together
@@ -45,8 +46,17 @@ def migrate_tables(warehouse: Warehouse, specs: Sequence[TableSpec], old_layer:
 
 def migration_report(warehouse: Warehouse, specs: Sequence[TableSpec], old_layer: str, backup_layer: str) -> DataFrame:
     """Each table's rows in the backup and at its new place, and whether it is still at the old one."""
-    moved = take_inventory(warehouse, specs).selectExpr("table_name", "layer AS target_layer", "row_count AS moved_rows")
-    backed_up = take_inventory(warehouse, in_layer(backup_layer, specs)).selectExpr("table_name", "row_count AS backup_rows")
-    left = take_inventory(warehouse, in_layer(old_layer, specs)).selectExpr("table_name", "status != 'missing' AS left_behind")
-    report = moved.join(backed_up, "table_name").join(left, "table_name")
-    return report.select("table_name", "target_layer", "backup_rows", "moved_rows", "left_behind")
+    places = [*specs, *in_layer(old_layer, specs), *in_layer(backup_layer, specs)]
+    is_old, is_backup = (F.col("layer") == layer.upper() for layer in (old_layer, backup_layer))
+    is_target = ~is_old & ~is_backup
+
+    def at(place: Column, name: str) -> Column:
+        return F.max(F.when(place, F.col(name)))
+
+    per_table = take_inventory(warehouse, places).groupBy("table_name")
+    return per_table.agg(
+        at(is_target, "layer").alias("target_layer"),
+        at(is_backup, "row_count").alias("backup_rows"),
+        at(is_target, "row_count").alias("moved_rows"),
+        at(is_old, "row_count").isNotNull().alias("left_behind"),
+    )

@@ -1,4 +1,7 @@
-"""Named queries: each performs whole runs in a temporary warehouse and returns their main table."""
+"""Named jobs that perform whole runs, and return their main table.
+
+A warehouse that lacks a landing table starts from the copy in `data_dir`, if there is one.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -7,89 +10,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom import tables
+from routeloom.forecasting.demand import scheduled_totals
+from routeloom.forecasting.publishing import all_published
+from routeloom.forecasting.windows import history_start
 from routeloom.functions.clock import utc_date
-from routeloom.ingest.landing import temporary_copy
-from routeloom.marts.building import merge_dimensions
-from routeloom.marts.performance import service_by_agency
+from routeloom.ingest.landing import import_landing
+from routeloom.marts.building import merge_dimensions, update_marts
 from routeloom.plans import inventory, migration
-from routeloom.plans.batch import run_batch, run_incremental_marts
-from routeloom.plans.forecasts import run_forecasts
+from routeloom.plans.batch import STAGES, run_batch
+from routeloom.plans.forecasts import daily_runs_before, run_forecasts
 from routeloom.plans.live import run_live
 from routeloom.raw.current import Timetable, current_departures
-from routeloom.sources.snapshot import SNAPSHOT_TIME, Snapshot
-from routeloom.storage.scratch import Scratch
+from routeloom.sources.inputs import DEFAULT_NOW, Inputs
 from routeloom.storage.warehouse import Warehouse
+from routeloom.streaming.topics import KafkaTopic
+from routeloom.views import open_tables
 
-# The earlier runs that are caught up on before the one at the time of the snapshot.
-EARLIER_MART_RUNS = (datetime(2025, 11, 1, tzinfo=UTC), datetime(2025, 11, 30, 8, tzinfo=UTC))
-EARLIER_FORECAST_RUNS = (datetime(2025, 11, 30, 2, tzinfo=UTC), datetime(2025, 12, 1, 2, tzinfo=UTC))
+# A backlog is taken in steps: up to the last month, up to the last day, and then the rest.
+BACKLOG_CUTOFFS = (datetime(2025, 11, 1, tzinfo=UTC), datetime(2025, 11, 30, 8, tzinfo=UTC))
 
 
-def schedule_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch from downloaded feeds to all marts; the route performance mart."""
-    snapshot = Snapshot(spark, data_dir)
-    warehouse = temporary_copy(snapshot)
-    run_batch(warehouse, snapshot.read_for_parsing("feed_archives"))
+def schedule_batch_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stages: Sequence[str] = STAGES
+) -> DataFrame:
+    """Run the batch from downloaded feeds to all marts, or some of its stages; the route performance mart."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    import_landing(warehouse, inputs)
+    run_batch(warehouse, inputs.read("feed_archives"), stages)
     return warehouse.read(tables.ROUTE_PERFORMANCE)
 
 
-def live_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run producer, consumer and merge over the polled files; the raw departures."""
-    snapshot = Snapshot(spark, data_dir)
-    warehouse = temporary_copy(snapshot, [tables.LANDING_DEPARTURES])
-    run_live(warehouse, snapshot.stream("departure_files"))
+def live_stream_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
+    """Run producer, consumer and merge over the polled files; the raw departures.
+
+    Without `kafka_servers`, the messages pass through a folder of the warehouse.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    import_landing(warehouse, inputs, [tables.LANDING_DEPARTURES])
+    topic = KafkaTopic(kafka_servers) if kafka_servers else None
+    run_live(warehouse, inputs.documents("departure_files", streaming=True), topic)
     return warehouse.read(tables.RAW_DEPARTURES)
 
 
-def incremental_marts_run(spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = EARLIER_MART_RUNS) -> DataFrame:
-    """Update the live marts as of each earlier run and then in full; the revenue mart."""
-    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
-    landed = snapshot.read("landing_departures")
-    merge_dimensions(warehouse, snapshot)
-    for run_time in earlier_runs:
-        run_incremental_marts(warehouse, landed.where(F.col("consumed_at") < run_time))
-    run_incremental_marts(warehouse, landed)
+def incremental_marts_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[datetime] = BACKLOG_CUTOFFS
+) -> DataFrame:
+    """Update the live marts with the reports landed before each cutoff, and then with all; the revenue mart."""
+    source, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    landed = source.read(tables.LANDING_DEPARTURES)
+    merge_dimensions(warehouse, source)
+    for cutoff in sorted(cutoffs):
+        update_marts(warehouse, landed.where(F.col("consumed_at") < cutoff))
+    update_marts(warehouse, landed)
     return warehouse.read(tables.REVENUE_METRICS).drop("id")
 
 
 def forecast_daily_run(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, earlier_runs: Sequence[datetime] = EARLIER_FORECAST_RUNS
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW, catch_up: int = 2
+) -> DataFrame:
+    """Make up for the last `catch_up` daily runs, then run as of now; the forecasts that have not expired.
+
+    Each run sees only the reports that had landed by its time.
+    """
+    source, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    service = scheduled_totals(Timetable.of(source))
+    for run_time in (*daily_runs_before(now, catch_up), now):
+        landed = source.read(tables.LANDING_DEPARTURES, since=history_start(utc_date(run_time)))
+        run_forecasts(warehouse, service, current_departures(landed.where(F.col("consumed_at") <= run_time)), run_time)
+    return all_published(warehouse)
+
+
+def warehouse_inventory(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Run the forecasts as of each earlier run and then now; the forecasts that have not expired."""
-    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
-    landed = snapshot.read("landing_departures")
-    with Scratch(spark) as scratch:
-        service = scratch.keep(service_by_agency(Timetable.landed_in(snapshot)).drop("total_trips", "total_stops"))
-        for run_time in (*earlier_runs, now):
-            run_forecasts(warehouse, service, current_departures(landed.where(F.col("consumed_at") <= run_time)), run_time)
-
-    def stored(measure: str, table, predicted: str) -> DataFrame:
-        return warehouse.read(table).withColumnRenamed(predicted, "predicted").select(
-            F.lit(measure).alias("measure"),
-            "route_id",
-            "agency",
-            "route_short_name",
-            "forecast_date",
-            "generated_at",
-            *(F.col(name).cast("double") for name in ("predicted", "lower_bound", "upper_bound")),
-        )
-
-    demand = stored("demand", tables.DEMAND_FORECAST, "predicted_departures")
-    return demand.union(stored("delay", tables.DELAY_FORECAST, "predicted_avg_delay"))
-
-
-def warehouse_inventory(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Build every layer from the landing tables; the row counts of the twenty expected tables."""
-    warehouse = temporary_copy(Snapshot(spark, data_dir))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    import_landing(warehouse, Inputs(spark, data_dir))
     inventory.build_all_layers(warehouse, utc_date(now))
     inventory.require_tables(warehouse)
     return inventory.take_inventory(warehouse)
 
 
-def table_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move landing tables that sit among the analytics to their own layer; each one's outcome."""
-    misplaced = migration.in_layer(tables.ANALYTICS, tables.LANDING_TABLES)
-    warehouse = temporary_copy(Snapshot(spark, data_dir), misplaced)
-    layers = tables.ANALYTICS, f"{tables.ANALYTICS}_backup"
-    migration.migrate_tables(warehouse, tables.LANDING_TABLES, *layers)
-    return migration.migration_report(warehouse, tables.LANDING_TABLES, *layers)
+def table_migration(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, old_layer: str = tables.ANALYTICS
+) -> DataFrame:
+    """Move the landing tables that sit in `old_layer` to their own, with a backup; each one's outcome."""
+    warehouse, backup_layer = Warehouse.at(spark, warehouse_dir), f"{old_layer}_backup"
+    unmoved = [spec for spec in tables.LANDING_TABLES if not warehouse.table(spec).exists()]
+    import_landing(warehouse, Inputs(spark, data_dir), migration.in_layer(old_layer, unmoved))
+    migration.migrate_tables(warehouse, tables.LANDING_TABLES, old_layer, backup_layer)
+    return migration.migration_report(warehouse, tables.LANDING_TABLES, old_layer, backup_layer)

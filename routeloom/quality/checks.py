@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.storage.scratch import materialize
+
 
 @dataclass(frozen=True, eq=False)
 class RowCheck:
@@ -76,12 +78,14 @@ def combine(*results: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, results)
 
 
-def require_passed(results: DataFrame) -> None:
-    """Raise `QualityError`, naming every failed check, unless all passed."""
+def require_passed(results: DataFrame) -> DataFrame:
+    """Run the checks and return their results. Raise `QualityError`, naming the failed ones, unless all passed."""
+    results = materialize(results)
     failures = results.where("NOT passed").collect()
     if failures:
         lines = (f"{one.table_name}.{one.column_name} {one.check_name}: {one.failed_rows} rows" for one in failures)
         raise QualityError("; ".join(sorted(lines)))
+    return results
 
 
 def _count_value_check(rows: DataFrame, check: ValueCheck) -> DataFrame:

@@ -1,39 +1,38 @@
-"""Named queries: one result row per declared check."""
+"""Named reports with one row per declared check. With `strict`, a failed check raises `QualityError`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import tables
-from routeloom.marts.building import rebuild_recommendations, temporary_marts
-from routeloom.marts.summary import LiveMarts
+from routeloom.marts.summary import SHARED_BY_MARTS, LiveMarts
 from routeloom.quality import suites
-from routeloom.raw.current import Timetable, current_departures
-from routeloom.sources.snapshot import Snapshot
-from routeloom.staging import models
+from routeloom.quality.checks import require_passed
+from routeloom.raw.current import Timetable
+from routeloom.views import open_tables
 
 
-def quality_schedule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_schedule_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The twenty checks on the current timetable tables."""
-    snapshot = Snapshot(spark, data_dir)
-    return suites.check_timetable(Timetable.landed_in(snapshot), snapshot.read("load_history"))
+    source = open_tables(spark, data_dir)
+    results = suites.check_timetable(Timetable.of(source), source.read(tables.LOAD_HISTORY))
+    return require_passed(results) if strict else results
 
 
-def quality_live_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_live_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The seven checks on the raw live departures."""
-    snapshot = Snapshot(spark, data_dir)
-    return suites.check_departures(current_departures(snapshot.read("landing_departures")), snapshot.read("load_history"))
+    source = open_tables(spark, data_dir)
+    results = suites.check_departures(source.read(tables.RAW_DEPARTURES), source.read(tables.LOAD_HISTORY))
+    return require_passed(results) if strict else results
 
 
-def quality_staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_staging_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The six checks on the staged departures and stops."""
-    snapshot = Snapshot(spark, data_dir)
-    return suites.check_staging(
-        models.DEPARTURES.rows(snapshot.read_for_parsing("departure_files")),
-        models.STOPS.rows(snapshot.read_for_parsing("stop_files")),
-    )
+    source = open_tables(spark, data_dir)
+    results = suites.check_staging(source.read(tables.STG_DEPARTURES), source.read(tables.STG_STOPS))
+    return require_passed(results) if strict else results
 
 
-def quality_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_mart_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The seven checks on the marts and recommendations."""
-    warehouse = temporary_marts(Snapshot(spark, data_dir))
-    rebuild_recommendations(warehouse)
-    return suites.check_marts(LiveMarts.stored_in(warehouse), warehouse.read(tables.DECISION_SUPPORT))
+    source = open_tables(spark, data_dir, reused=SHARED_BY_MARTS)
+    results = suites.check_marts(LiveMarts.of(source), source.read(tables.DECISION_SUPPORT))
+    return require_passed(results) if strict else results

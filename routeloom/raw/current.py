@@ -1,21 +1,19 @@
-"""Current rows, computed straight from landed ones."""
+"""Which of the landed rows are the current ones."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from routeloom import tables
-from routeloom.operators.dedup import greatest_per_key, least_per_key
-from routeloom.sources.snapshot import Snapshot
-from routeloom.storage.warehouse import TableSpec, Warehouse
+from routeloom import schemas, tables
+from routeloom.operators.dedup import first_per_key, greatest_per_key, last_per_key
+from routeloom.storage.warehouse import TableSource, TableSpec
 
 # Each raw timetable table, with the landing table that feeds it.
-TIMETABLE_SOURCES = (
-    (tables.RAW_STOPS, tables.LANDING_STOPS),
-    (tables.RAW_ROUTES, tables.LANDING_ROUTES),
-    (tables.RAW_TRIPS, tables.LANDING_TRIPS),
-    (tables.RAW_STOP_TIMES, tables.LANDING_STOP_TIMES),
-)
+TIMETABLE_SOURCES = tuple(zip(tables.RAW_TIMETABLE, tables.LANDED_TIMETABLE, strict=True))
+
+# Reports follow one another by the time they landed, and then by their columns from left to right.
+LANDED_REPORT_ORDER = tuple(dict.fromkeys(("consumed_at", *schemas.LANDING_DEPARTURES.names)))
+RAW_REPORT_ORDER = tuple(tables.RAW_DEPARTURE_NAMES.get(name, name) for name in LANDED_REPORT_ORDER)
 
 
 class Timetable(NamedTuple):
@@ -27,12 +25,8 @@ class Timetable(NamedTuple):
     stop_times: DataFrame
 
     @classmethod
-    def landed_in(cls, snapshot: Snapshot) -> "Timetable":
-        return cls(*(current_rows(snapshot.read(landing.name), raw) for raw, landing in TIMETABLE_SOURCES))
-
-    @classmethod
-    def stored_in(cls, warehouse: Warehouse) -> "Timetable":
-        return cls(*(warehouse.read(raw) for raw, _ in TIMETABLE_SOURCES))
+    def of(cls, source: TableSource) -> "Timetable":
+        return cls(*map(source.read, tables.RAW_TIMETABLE))
 
 
 def current_rows(landed: DataFrame, raw: TableSpec) -> DataFrame:
@@ -47,7 +41,7 @@ def as_raw_departures(landed: DataFrame) -> DataFrame:
 
 def current_departures(landed: DataFrame) -> DataFrame:
     """The latest landed report of each id."""
-    return greatest_per_key(as_raw_departures(landed), ["id"], ["load_timestamp"])
+    return last_per_key(as_raw_departures(landed), tables.RAW_DEPARTURES.key, RAW_REPORT_ORDER)
 
 
 def routes_by_id(routes: DataFrame, *columns: str) -> DataFrame:
@@ -55,4 +49,4 @@ def routes_by_id(routes: DataFrame, *columns: str) -> DataFrame:
 
     Where agencies share an id, the first in alphabetical order describes it.
     """
-    return least_per_key(routes.select("route_id", "agency", *columns), ["route_id"], ["agency"])
+    return first_per_key(routes.select("route_id", "agency", *columns), ["route_id"], ["agency"])

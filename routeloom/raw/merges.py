@@ -1,4 +1,8 @@
-"""Jobs that keep the stored raw tables current."""
+"""Jobs that keep the stored raw tables current.
+
+Rows from outside the warehouse count as new if they arrived after the newest stored one. Rows from
+its own landing tables go by the version of that table, so one with an old timestamp is not missed.
+"""
 
 from functools import partial
 
@@ -7,27 +11,19 @@ from pyspark.sql import functions as F
 
 from routeloom import tables
 from routeloom.functions.clock import HOUR
+from routeloom.operators.dedup import greatest_per_key
 from routeloom.operators.joins import matching
-from routeloom.raw.current import TIMETABLE_SOURCES, as_raw_departures
+from routeloom.raw.current import RAW_REPORT_ORDER, TIMETABLE_SOURCES, as_raw_departures
 from routeloom.session import run_together
-from routeloom.storage.merge import newest_stored, upsert
-from routeloom.storage.scratch import cached
+from routeloom.storage.merge import newest_arrival, upsert
 from routeloom.storage.warehouse import Marks, TableSpec, Warehouse
 
 _LANDING_VERSION = "landing_version"
 
 
-def merge_newer_timetable_rows(warehouse: Warehouse, raw: TableSpec, landed: DataFrame) -> None:
-    """Merge the landed rows that were loaded after the newest stored one; all, on the first run."""
-    table = warehouse.table(raw)
-    newest = newest_stored(table, "loaded_at")
-    upsert(table, landed if newest is None else landed.where(F.col("loaded_at") > newest), ["loaded_at"])
-
-
-def merge_newer_departures(warehouse: Warehouse, landed: DataFrame) -> None:
-    """Merge the reports that were consumed after the newest stored one; all, on the first run."""
-    newest = newest_stored(warehouse.table(tables.RAW_DEPARTURES), "load_timestamp")
-    merge_departures(warehouse, landed if newest is None else landed.where(F.col("consumed_at") > newest))
+def merge_timetable_rows(warehouse: Warehouse, raw: TableSpec, landed: DataFrame, marks: Marks | None = None) -> None:
+    """Merge landed rows of any age into a raw timetable table, by its key."""
+    upsert(warehouse.table(raw), landed, ["loaded_at"], keep=greatest_per_key, marks=marks)
 
 
 def merge_departures(warehouse: Warehouse, landed: DataFrame, marks: Marks | None = None) -> None:
@@ -37,34 +33,40 @@ def merge_departures(warehouse: Warehouse, landed: DataFrame, marks: Marks | Non
     """
     reports = as_raw_departures(landed)
     if warehouse.table(tables.RAW_DEPARTURES).is_empty():
-        upsert(warehouse.table(tables.RAW_DEPARTURES), reports, ["load_timestamp"], marks=marks)
+        upsert(warehouse.table(tables.RAW_DEPARTURES), reports, RAW_REPORT_ORDER, marks=marks)
         return
-    with warehouse.transaction() as together, cached(reports):
+    with warehouse.transaction() as together:
         raw, log = together.table(tables.RAW_DEPARTURES), together.table(tables.DEPARTURE_CHANGES)
         logged_before = log.version()
         log.append(_hours_covered(reports.union(matching(raw.read(), reports.select("id")))))
         weeks = raw.partitions_of(log.written_since(logged_before))
-        upsert(raw, reports, ["load_timestamp"], partitions=weeks, marks=marks)
+        upsert(raw, reports, RAW_REPORT_ORDER, partitions=weeks, marks=marks)
 
 
-def merge_stored_departures(warehouse: Warehouse) -> None:
-    """Merge what the warehouse's own landing table gained since the last merge.
+def merge_newer_timetable_rows(warehouse: Warehouse, raw: TableSpec, landed: DataFrame) -> None:
+    """Merge the landed rows that were loaded after the newest stored one; all, on the first run."""
+    newest = newest_arrival(warehouse.table(raw))
+    merge_timetable_rows(warehouse, raw, landed if newest is None else landed.where(F.col("loaded_at") > newest))
 
-    This goes by the landing table's version rather than by time, so a report that lands late with
-    an old timestamp is not missed.
-    """
+
+def merge_newer_departures(warehouse: Warehouse, landed: DataFrame) -> None:
+    """Merge the reports that were consumed after the newest stored one; all, on the first run."""
+    newest = newest_arrival(warehouse.table(tables.RAW_DEPARTURES))
+    merge_departures(warehouse, landed if newest is None else landed.where(F.col("consumed_at") > newest))
+
+
+def merge_stored_departures(warehouse: Warehouse) -> None:
+    """Merge the reports that the warehouse's own landing table gained since the last merge."""
     merge_departures(warehouse, *_unmerged(warehouse, tables.RAW_DEPARTURES, tables.LANDING_DEPARTURES))
 
 
 def merge_stored_landing(warehouse: Warehouse) -> None:
     """Bring all five raw tables up to date with the warehouse's own landing tables."""
-
-    def merge_timetable(raw: TableSpec, landing: TableSpec) -> None:
-        rows, marks = _unmerged(warehouse, raw, landing)
-        upsert(warehouse.table(raw), rows, ["loaded_at"], marks=marks)
-
-    merges = [partial(merge_timetable, raw, landing) for raw, landing in TIMETABLE_SOURCES]
-    run_together(warehouse.spark, [partial(merge_stored_departures, warehouse), *merges])
+    timetable = [
+        partial(merge_timetable_rows, warehouse, raw, *_unmerged(warehouse, raw, landing))
+        for raw, landing in TIMETABLE_SOURCES
+    ]
+    run_together(warehouse.spark, [partial(merge_stored_departures, warehouse), *timetable])
 
 
 def _unmerged(warehouse: Warehouse, raw: TableSpec, landing: TableSpec) -> tuple[DataFrame, Marks]:

@@ -1,41 +1,41 @@
-"""Named queries: each merges a landing table into an empty warehouse and returns the raw table."""
+"""Named jobs: each merges a landing table of `data_dir` into its raw table, and returns that."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import tables
 from routeloom.raw.merges import merge_newer_departures, merge_newer_timetable_rows
-from routeloom.sources.snapshot import Snapshot
 from routeloom.storage.warehouse import TableSpec, Warehouse
+from routeloom.views import open_tables
 
 
-def raw_stops_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_stops_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The current stops: the latest row of each stop id, over all agencies and feeds."""
-    return _merged(Snapshot(spark, data_dir).read("landing_stops"), tables.RAW_STOPS)
+    return _merged(open_tables(spark, data_dir).read(tables.LANDING_STOPS), tables.RAW_STOPS, warehouse_dir)
 
 
-def raw_routes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_routes_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The current routes: the latest row of each route id and agency."""
-    return _merged(Snapshot(spark, data_dir).read("landing_routes"), tables.RAW_ROUTES)
+    return _merged(open_tables(spark, data_dir).read(tables.LANDING_ROUTES), tables.RAW_ROUTES, warehouse_dir)
 
 
-def raw_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_trips_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The current trips: the latest row of each trip id."""
-    return _merged(Snapshot(spark, data_dir).read("landing_trips"), tables.RAW_TRIPS)
+    return _merged(open_tables(spark, data_dir).read(tables.LANDING_TRIPS), tables.RAW_TRIPS, warehouse_dir)
 
 
-def raw_stop_times_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_stop_times_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The current stop times: the latest row of each trip, stop and sequence number."""
-    return _merged(Snapshot(spark, data_dir).read("landing_stop_times"), tables.RAW_STOP_TIMES)
+    return _merged(open_tables(spark, data_dir).read(tables.LANDING_STOP_TIMES), tables.RAW_STOP_TIMES, warehouse_dir)
 
 
-def raw_departures_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_departures_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The live departures that all marts read: the latest report of each id."""
-    warehouse = Warehouse.temporary(spark)
-    merge_newer_departures(warehouse, Snapshot(spark, data_dir).read("landing_departures"))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    merge_newer_departures(warehouse, open_tables(spark, data_dir).read(tables.LANDING_DEPARTURES))
     return warehouse.read(tables.RAW_DEPARTURES)
 
 
-def _merged(landed: DataFrame, raw: TableSpec) -> DataFrame:
-    warehouse = Warehouse.temporary(landed.sparkSession)
+def _merged(landed: DataFrame, raw: TableSpec, warehouse_dir: str | None) -> DataFrame:
+    warehouse = Warehouse.at(landed.sparkSession, warehouse_dir)
     merge_newer_timetable_rows(warehouse, raw, landed)
     return warehouse.read(raw)

@@ -1,18 +1,17 @@
-"""Named queries for the dashboard, computed straight from the landing tables."""
+"""Named reports for the dashboard. `data_dir` is a warehouse, or a folder of inputs."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeloom import tables
 from routeloom.functions.agencies import ALL_AGENCIES, of_agency
-from routeloom.marts.reliability import reliability_mart
-from routeloom.marts.revenue import revenue_mart
-from routeloom.raw.current import Timetable, current_departures
+from routeloom.raw.current import Timetable
 from routeloom.reports import alerts, delays, health, live, overview, reliability, routes
 from routeloom.reports.network import Network
-from routeloom.sources.snapshot import SNAPSHOT_TIME, Snapshot
-from routeloom.staging import models as staging
+from routeloom.sources.inputs import DEFAULT_NOW
 from routeloom.storage.scratch import Scratch, materialize
+from routeloom.views import open_tables
 
 
 def network_kpis(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
@@ -72,35 +71,37 @@ def agency_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agency_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five routes, stops and stop times of every agency, for the admin page."""
-    return overview.previews(_timetable(spark, data_dir))
+    return overview.previews(Timetable.of(open_tables(spark, data_dir)))
 
 
 def approx_network_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct stops and trips per agency and overall, over all landed feeds."""
-    return overview.estimated_reach(Snapshot(spark, data_dir).read("landing_stop_times"))
+    return overview.estimated_reach(open_tables(spark, data_dir).read(tables.LANDING_STOP_TIMES))
 
 
 def live_departures(
-    spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The live board: the 5,000 newest reports of the last seven days."""
     return live.board(live.recent_reports(_landed(spark, data_dir, agency), now), now)
 
 
-def live_stats(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def live_stats(
+    spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """Today's volume, real-time share, mean delay, punctuality and freshness."""
     return live.todays_figures(live.recent_reports(_landed(spark, data_dir, agency), now), now)
 
 
 def live_hourly_profile(
-    spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The last week's reports by hour of day."""
     return live.hourly_profile(live.recent_reports(_landed(spark, data_dir, agency), now))
 
 
 def delay_severity(
-    spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """The last week's reports in five classes of delay."""
     return live.severity_counts(live.recent_reports(_landed(spark, data_dir, agency), now))
@@ -121,50 +122,46 @@ def route_on_time_report(spark: SparkSession, data_dir: str, agency: str = ALL_A
     return delays.on_time_by_route(_landed(spark, data_dir, agency))
 
 
-def agency_delay_report(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def agency_delay_report(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Each agency's delays over the last seven days."""
     return delays.weekly_delays_by_agency(_landed(spark, data_dir), now)
 
 
 def approx_delay_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median delay per route and hour of day, over the whole history."""
-    return delays.estimated_medians(current_departures(_landed(spark, data_dir)))
+    return delays.estimated_medians(open_tables(spark, data_dir).read(tables.RAW_DEPARTURES))
 
 
 def hourly_heatmap(
-    spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Punctuality by date and hour over the last week."""
-    mart = reliability_mart(current_departures(_landed(spark, data_dir)))
-    return reliability.weekly_heatmap(reliability.of_agencys_routes(mart, _timetable(spark, data_dir).routes, agency), now)
+    source = open_tables(spark, data_dir)
+    mart = source.read(tables.RELIABILITY_METRICS)
+    return reliability.weekly_heatmap(reliability.of_agencys_routes(mart, source, agency), now)
 
 
 def route_reliability_report(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
     """Every timetable route's measured reliability, with the fifty lowest marked."""
-    mart = reliability_mart(current_departures(_landed(spark, data_dir)))
-    return reliability.measured_routes(_timetable(spark, data_dir).routes.where(of_agency(agency)), mart)
+    source = open_tables(spark, data_dir)
+    listed = source.read(tables.RAW_ROUTES).where(of_agency(agency))
+    return reliability.measured_routes(listed, source.read(tables.RELIABILITY_METRICS))
 
 
 def quick_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three headline figures from the marts: punctuality, revenue and measured routes."""
-    departures = current_departures(_landed(spark, data_dir))
-    mart = reliability_mart(departures)
-    return reliability.mart_headlines(mart, revenue_mart(departures, mart))
+    source = open_tables(spark, data_dir)
+    return reliability.mart_headlines(source.read(tables.RELIABILITY_METRICS), source.read(tables.REVENUE_METRICS))
 
 
-def active_alerts(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def active_alerts(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The twenty newest service alerts of the last seven days, classed by their effect."""
-    files = Snapshot(spark, data_dir).read_for_parsing("departure_files")
-    return alerts.newest_alerts(staging.ALERTS.rows(files.where(alerts.is_current(now))), now)
-
-
-def _timetable(spark: SparkSession, data_dir: str) -> Timetable:
-    return Timetable.landed_in(Snapshot(spark, data_dir))
+    return alerts.newest_alerts(open_tables(spark, data_dir).read(tables.STG_ALERTS, since=now - live.LOOK_BACK))
 
 
 def _network(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> Network:
-    return Network(_timetable(spark, data_dir), agency)
+    return Network(Timetable.of(open_tables(spark, data_dir)), agency)
 
 
 def _landed(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
-    return Snapshot(spark, data_dir).read("landing_departures").where(of_agency(agency))
+    return open_tables(spark, data_dir).read(tables.LANDING_DEPARTURES).where(of_agency(agency))

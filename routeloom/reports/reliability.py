@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeloom import tables
 from routeloom.functions.agencies import ALL_AGENCIES, of_agency
 from routeloom.functions.clock import MINUTE, utc_date
 from routeloom.functions.service import score_band
@@ -12,13 +13,15 @@ from routeloom.operators.joins import lookup, matching
 from routeloom.operators.ranking import overall
 from routeloom.reports.live import LOOK_BACK
 from routeloom.storage.scratch import materialize
+from routeloom.storage.warehouse import TableSource
 
 
-def of_agencys_routes(mart: DataFrame, routes: DataFrame, agency: str | None) -> DataFrame:
+def of_agencys_routes(mart: DataFrame, source: TableSource, agency: str | None) -> DataFrame:
     """Filter a mart, which names no agency, through the timetable's routes."""
     if agency in (None, ALL_AGENCIES):
         return mart
-    return matching(mart, routes.where(of_agency(agency)).selectExpr("route_id AS route_global_id"))
+    routes = source.read(tables.RAW_ROUTES).where(of_agency(agency))
+    return matching(mart, routes.selectExpr("route_id AS route_global_id"))
 
 
 def weekly_heatmap(reliability: DataFrame, now: datetime) -> DataFrame:
@@ -48,6 +51,8 @@ def measured_routes(routes: DataFrame, reliability: DataFrame, lowest: int = 50)
 
 def mart_headlines(reliability: DataFrame, revenue: DataFrame) -> DataFrame:
     """One row: mean hourly punctuality, total revenue and the number of measured routes."""
-    measured = reliability.agg(F.avg("on_time_pct").alias("on_time_pct"), F.count_distinct("route_global_id").alias("route_count"))
+    measured = reliability.agg(
+        F.avg("on_time_pct").alias("on_time_pct"), F.count_distinct("route_global_id").alias("route_count")
+    )
     total_revenue = overall(revenue, F.sum("estimated_revenue")).alias("total_revenue")
     return measured.select("on_time_pct", total_revenue, "route_count").fillna(0.0)

@@ -79,6 +79,8 @@ GTFS_STOP_TIMES = record(
     timepoint=INT,
 )
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+GTFS_CALENDAR = record(service_id=TEXT, **dict.fromkeys(WEEKDAYS, TEXT), start_date=TEXT, end_date=TEXT)
+GTFS_CALENDAR_DATES = record(service_id=TEXT, exception_date=TEXT, exception_type=TEXT)
 
 # A feed is one version of one agency's timetable.
 FEED = record(agency=TEXT, feed_id=TEXT)
@@ -87,13 +89,9 @@ LANDING_STOPS = record(GTFS_STOPS, FEED, loaded_at=TIMESTAMP)
 LANDING_ROUTES = record(GTFS_ROUTES, FEED, loaded_at=TIMESTAMP)
 LANDING_TRIPS = record(GTFS_TRIPS, FEED, loaded_at=TIMESTAMP)
 LANDING_STOP_TIMES = record(GTFS_STOP_TIMES, FEED, service_date=TEXT, loaded_at=TIMESTAMP)
-FEED_CALENDAR = record(
-    record(service_id=TEXT, **dict.fromkeys(WEEKDAYS, TEXT), start_date=TEXT, end_date=TEXT), FEED
-)
-FEED_CALENDAR_DATES = record(record(service_id=TEXT, exception_date=TEXT, exception_type=TEXT), FEED)
-LOAD_HISTORY = record(
-    feed_id=TEXT, agency=TEXT, last_load_date=TEXT, last_load_timestamp=TIMESTAMP, records_loaded=INT
-)
+FEED_CALENDAR = record(GTFS_CALENDAR, FEED)
+FEED_CALENDAR_DATES = record(GTFS_CALENDAR_DATES, FEED)
+LOAD_HISTORY = record(feed_id=TEXT, agency=TEXT, last_load_date=TEXT, last_load_timestamp=TIMESTAMP, records_loaded=INT)
 FEED_ARCHIVES = record(source_file=TEXT, agency=TEXT, feed_url=TEXT, fetched_at=TIMESTAMP, zip_bytes=BYTES)
 
 # One report of a coming departure: the body of a message and of a landed row.
@@ -137,3 +135,9 @@ INPUT_TABLES = {
     "departure_files": POLLED_FILES,
     "stop_files": POLLED_FILES,
 }
+
+
+def arrival_column(input_name: str) -> str:
+    """The column that says when a row of an input table came in. It is the table's only timestamp."""
+    (name,) = (field.name for field in INPUT_TABLES[input_name] if field.dataType == TIMESTAMP)
+    return name

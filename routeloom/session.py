@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-REQUIRED_SETTINGS = {
+SETTINGS = {
     # Every date and hour in the warehouse is a UTC one.
     "spark.sql.session.timeZone": "UTC",
     # One interchange or agency can hold a large share of a table: split its join partitions even
@@ -17,6 +17,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This is also the smallest split. Timetables compress so well that the default, 4 MB, would
+    # leave close to a million rows to one task while other cores idle.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the default INT96, these carry the statistics that time filters skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key is still valid; its last value counts.
@@ -25,8 +28,8 @@ REQUIRED_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS` to a running session."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply `SETTINGS` to a running session."""
+    for name, value in SETTINGS.items():
         spark.conf.set(name, value)
     return spark
 
@@ -37,8 +40,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         SparkSession.builder.appName("routeloom")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # Recording the Python call site of every expression triples the time to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
     )
     if master:
@@ -46,6 +47,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return configure(builder.getOrCreate())
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle before any are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's tail does not idle the cluster.
 

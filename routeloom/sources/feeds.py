@@ -1,17 +1,24 @@
-"""Downloaded GTFS archives as typed landing rows."""
+"""Downloaded GTFS archives as typed landing rows.
 
-from functools import partial
+A ZIP can only be inflated from its start, by one task. That task does no more than check it and cut
+its members into blocks of text. The blocks are then shuffled, so that the rows of even the largest
+feed are parsed, typed and written by the whole cluster.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from routeloom import schemas
 from routeloom.functions.basics import or_else
 from routeloom.functions.keys import feed_id
 from routeloom.functions.numbers import read_double, read_int
+from routeloom.schemas import FLAG, TEXT, TIMESTAMP, list_of, record
 from routeloom.sources import zip_members
 
 
@@ -24,85 +31,109 @@ STOPS = Member("stops.txt", schemas.GTFS_STOPS)
 ROUTES = Member("routes.txt", schemas.GTFS_ROUTES)
 TRIPS = Member("trips.txt", schemas.GTFS_TRIPS)
 STOP_TIMES = Member("stop_times.txt", schemas.GTFS_STOP_TIMES)
+CALENDAR = Member("calendar.txt", schemas.GTFS_CALENDAR)
+CALENDAR_DATES = Member("calendar_dates.txt", schemas.GTFS_CALENDAR_DATES)
 CORE_MEMBERS = (STOPS, ROUTES, TRIPS, STOP_TIMES)
-CALENDAR_FILES = ("calendar.txt", "calendar_dates.txt")
+CALENDAR_MEMBERS = (CALENDAR, CALENDAR_DATES)
 
 # What a missing or unreadable number becomes. All other numbers become null.
 NUMBER_DEFAULTS = {"location_type": 0, "stop_sequence": 0, "pickup_type": 0, "drop_off_type": 0, "timepoint": 1}
+# The landing columns that go by another name in the files.
+HEADER_NAMES = {"exception_date": "date"}
 
+DOWNLOAD = record(source_file=TEXT, agency=TEXT, feed_id=TEXT, service_date=TEXT, loaded_at=TIMESTAMP)
+_BLOCK = record(readable=FLAG, member=TEXT, header=list_of(TEXT), block=TEXT)
 
-def listed_members() -> Column:
-    """The member names of `zip_bytes`; null if their list is unreadable. Nothing is decompressed."""
-
-    @F.arrow_udf("array<string>")
-    def list_members(contents: pa.Array) -> pa.Array:
-        return pa.array([zip_members.member_names(one.as_py()) for one in contents], pa.list_(pa.string()))
-
-    return _evaluated_once(list_members)("zip_bytes")
 
+def unpack(archives: DataFrame, members: Sequence[Member]) -> DataFrame:
+    """One row per archive that says if it is `readable`, and if so one per `block` of each `member`.
 
-def inspect(archives: DataFrame) -> DataFrame:
-    """Add `feed_id`, whether an archive is `readable`, and its `stop_rows` and `total_rows`.
-
-    Readable means an intact ZIP whose core members, where present, are UTF-8.
+    Readable means an intact ZIP whose core members and `members`, where present, are UTF-8. Every
+    row carries the `DOWNLOAD` columns.
     """
-    names = [member.file_name for member in CORE_MEMBERS]
-
-    @F.arrow_udf("array<bigint>")
-    def count_rows(contents: pa.Array) -> pa.Array:
-        return pa.array([zip_members.count_rows(one.as_py(), names) for one in contents], pa.list_(pa.int64()))
-
-    counted = archives.withColumn("row_counts", _evaluated_once(count_rows)("zip_bytes"))
-    return counted.select(
-        *archives.columns,
-        feed_id("agency", "fetched_at").alias("feed_id"),
-        F.isnotnull("row_counts").alias("readable"),
-        F.get("row_counts", CORE_MEMBERS.index(STOPS)).alias("stop_rows"),
-        F.expr("aggregate(row_counts, 0L, (total, count) -> total + count)").alias("total_rows"),
-    )
-
-
-def landing_rows(readable: DataFrame, member: Member) -> DataFrame:
-    """The data rows of one member of readable archives: read by header name, typed, and tagged with their feed."""
-    archives = readable.select("source_file", "agency", "fetched_at", "zip_bytes")
-    names = member.columns.names
-    cells = archives.mapInArrow(
-        partial(zip_members.cell_batches, member=member.file_name, columns=names),
-        schemas.record(schemas.record(**dict.fromkeys(names, schemas.TEXT)), schemas.without(archives.schema, "zip_bytes")),
-    )
-    return cells.select(
+    wanted = [member.file_name for member in members]
+    text_members = [member.file_name for member in (*CORE_MEMBERS, *members)]
+    schema = record(DOWNLOAD, _BLOCK)
+    arrow_schema = to_arrow_schema(schema)
+
+    def rows_of(content: bytes) -> Iterator[dict]:
+        archive = zip_members.open_intact(content, text_members)
+        yield {"readable": archive is not None}
+        for member in wanted if archive else ():
+            for header, block in zip_members.blocks(archive, member):
+                yield {"readable": True, "member": member, "header": header, "block": block}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for download in (one for batch in batches for one in batch.to_pylist()):
+            for row in rows_of(download.pop("zip_bytes")):
+                rows.append(download | row)
+                size += len(row.get("block", ""))
+                if size >= zip_members.BLOCK_SIZE:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return archives.select(
         "source_file",
-        *(_typed(column).alias(column.name) for column in member.columns),
         "agency",
         feed_id("agency", "fetched_at").alias("feed_id"),
         F.date_format("fetched_at", "yyyy-MM-dd").alias("service_date"),
         F.col("fetched_at").alias("loaded_at"),
-    )
+        "zip_bytes",
+    ).mapInArrow(cut, schema)
+
+
+def landing_rows(unpacked: DataFrame, member: Member) -> DataFrame:
+    """The data rows of one member: read by header name, typed, and tagged with their download."""
+    names, tag_names = member.columns.names, DOWNLOAD.names
+    header_names = [HEADER_NAMES.get(name, name) for name in names]
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one in batch.to_struct_array():
+                cells = zip_members.cells(one["header"].as_py(), one["block"].as_py(), header_names)
+                tags = [pa.repeat(one[name], len(cells[0])) for name in tag_names]
+                yield pa.record_batch(cells + tags, names + tag_names)
 
-def nested_members(row_limits: dict[str, int | None]) -> Column:
+    blocks = unpacked.where(F.col("member") == member.file_name).select(*tag_names, "header", "block")
+    texts = blocks.hint("rebalance").mapInArrow(parse, record(record(**dict.fromkeys(names, TEXT)), DOWNLOAD))
+    source_file, *tags = tag_names
+    return texts.select(source_file, *(_typed(column).alias(column.name) for column in member.columns), *tags)
+
+
+def listed_members() -> Column:
+    """The member names of `zip_bytes`; null if their list is unreadable. Nothing is decompressed."""
+
+    @F.arrow_udf("array<string>")
+    def list_members(contents: pa.Array) -> pa.Array:
+        archives = (zip_members.open_archive(content.as_py()) for content in contents)
+        return pa.array([archive and archive.namelist() for archive in archives], pa.list_(pa.string()))
+
+    # This keeps the optimizer from copying the call into every filter on its result.
+    return list_members.asNondeterministic()("zip_bytes")
+
+
+def nested_members(row_limits: Mapping[str, int | None]) -> Column:
     """A struct with the rows of each named member of `zip_bytes`, as lists of column-to-cell maps."""
     arrow_type = pa.struct([(name, pa.list_(pa.map_(pa.string(), pa.string()))) for name in row_limits])
 
     def nest(content: bytes) -> dict[str, list]:
-        if not zip_members.is_intact(content):
-            return dict.fromkeys(row_limits, [])
-        return {name: zip_members.records(content, f"{name}.txt", limit) for name, limit in row_limits.items()}
+        archive = zip_members.open_intact(content)
+        return {
+            name: zip_members.records(archive, f"{name}.txt", limit) if archive else []
+            for name, limit in row_limits.items()
+        }
 
     @F.arrow_udf(", ".join(f"{name} array<map<string, string>>" for name in row_limits))
     def nest_members(contents: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([nest(one.as_py())], arrow_type) for one in contents])
+        return pa.concat_arrays([pa.array([nest(content.as_py())], arrow_type) for content in contents])
 
-    return _evaluated_once(nest_members)("zip_bytes")
+    return nest_members("zip_bytes")
 
 
 def _typed(column: StructField) -> Column:
-    if column.dataType == schemas.TEXT:
+    if column.dataType == TEXT:
         return F.col(column.name)
     read = read_int if column.dataType == schemas.INT else read_double
     return or_else(read(column.name), NUMBER_DEFAULTS.get(column.name))
-
-
-def _evaluated_once(function):
-    """Keep the optimizer from copying a costly function into every filter on its result."""
-    return function.asNondeterministic()

@@ -1,62 +1,22 @@
 """Folder trees of files, read into the same shapes as the input tables."""
 
-import io
-import zipfile
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from routeloom.functions.agencies import path_agency
-from routeloom.sources.feeds import CALENDAR_FILES, CORE_MEMBERS
-
-
-def read_departure_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every departures_*.json below `folder`, as polled files."""
-    return _polled_files(spark, folder, "departures_*.json")
-
-
-def read_stop_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stops_*.json below `folder`, as polled files."""
-    return _polled_files(spark, folder, "stops_*.json")
-
+from routeloom.sources import zip_members
+from routeloom.sources.feeds import CALENDAR_MEMBERS, CORE_MEMBERS
 
-def read_zipped_feeds(spark: SparkSession, folder: str, agency: str | None = None) -> DataFrame:
-    """Every *.zip below `folder`, as feed archives. Without `agency`, the folder after gtfs/ names it."""
-    return _as_archives(_files(spark, folder, "*.zip"), agency)
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_extracted_feeds(spark: SparkSession, folder: str, agency: str | None = None) -> DataFrame:
-    """Every folder of timetable members below `folder`, as one feed archive each.
+def polled_files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    """Every file below `folder` whose name fits `pattern`, as a table or a stream of polled files.
 
-    Each file has its own column order, which one CSV scan cannot follow. So a folder's members, six
-    at most, are packed up and take the same way as a download.
+    A file's id is a hash of its path and time, so reading a tree again gives the same ids.
     """
-
-    @F.udf("binary", useArrow=True)
-    def pack(members: dict[str, bytes]) -> bytes:
-        packed = io.BytesIO()
-        with zipfile.ZipFile(packed, "w") as archive:
-            for name, content in sorted(members.items()):
-                archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED, 1)
-        return packed.getvalue()
-
-    names = ",".join([*(member.file_name for member in CORE_MEMBERS), *CALENDAR_FILES])
-    members = F.map_from_entries(F.collect_list(F.struct(F.substring_index("path", "/", -1), "content")))
-    feeds = (
-        _files(spark, folder, f"{{{names}}}")
-        .groupBy(F.regexp_replace("path", "/[^/]*$", "").alias("folder"))
-        .agg(F.max("modificationTime").alias("modificationTime"), members.alias("members"))
-    )
-    return _as_archives(feeds.withColumns({"path": F.col("folder"), "content": pack("members")}), agency)
-
-
-def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-
-
-def _polled_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """A file's id is a hash of its path and time, so that reading a tree again gives the same ids."""
-    return _files(spark, folder, pattern).select(
+    return _files(reader, folder, pattern).select(
         F.xxhash64("path", "modificationTime").alias("ingestion_id"),
         F.col("modificationTime").alias("ingestion_timestamp"),
         F.col("path").alias("source_file"),
@@ -64,11 +24,37 @@ def _polled_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
 
 
-def _as_archives(files: DataFrame, agency: str | None) -> DataFrame:
-    return files.select(
+def feed_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ZIP file and every folder of extracted members below `folder`, as one archive each.
+
+    The folder after gtfs/ names the agency, and the time of the file is that of the download.
+    """
+    zipped = _files(spark.read, folder, "*.zip").drop("length")
+    return zipped.unionByName(_packed_folders(spark, folder)).select(
         F.col("path").alias("source_file"),
-        (F.lit(agency) if agency else path_agency("path")).alias("agency"),
+        path_agency("path").alias("agency"),
         F.col("path").alias("feed_url"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").alias("zip_bytes"),
     )
+
+
+def _packed_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed has its own column order, which one CSV scan cannot follow.
+
+    So a folder's members, six at most, are packed up and take the same way as a download.
+    """
+    names = ",".join(member.file_name for member in (*CORE_MEMBERS, *CALENDAR_MEMBERS))
+    members = F.map_from_entries(F.collect_list(F.struct(F.substring_index("member_path", "/", -1), "content")))
+    pack = F.udf(zip_members.pack, "binary", useArrow=True)
+    return (
+        _files(spark.read, folder, f"{{{names}}}")
+        .withColumnRenamed("path", "member_path")
+        .groupBy(F.regexp_replace("member_path", "/[^/]*$", "").alias("path"))
+        .agg(F.max("modificationTime").alias("modificationTime"), pack(members).alias("content"))
+    )
+
+
+def _files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    whole = reader.format("binaryFile").schema(_WHOLE_FILES)
+    return whole.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)

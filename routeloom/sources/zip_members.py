@@ -5,96 +5,101 @@ Members are streamed, so memory follows the compressed size of one archive, not
 
 import csv
 import io
+import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import zip_longest
+from typing import IO
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
-ROWS_PER_BATCH = 20_000
+BLOCK_SIZE = 1 << 20
+
 # What zipfile raises for cut-off, garbled or encrypted archives.
-DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
+# As many whole CSV rows as a text starts with. A quote counts only where it opens a cell.
+_WHOLE_ROWS = re.compile(r'(?:(?:[^"\r\n]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+[\r\n])*+')
 
 # Tasks get these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def open_archive(content: bytes) -> zipfile.ZipFile:
-    return zipfile.ZipFile(io.BytesIO(content))
-
-
-def member_names(content: bytes) -> list[str] | None:
-    """The archive's members; None if even their list cannot be read."""
+def open_archive(content: bytes) -> zipfile.ZipFile | None:
+    """None if not even the list of members can be read."""
     try:
-        return open_archive(content).namelist()
-    except DAMAGE:
+        return zipfile.ZipFile(io.BytesIO(content))
+    except _DAMAGE:
         return None
 
 
-def is_intact(content: bytes) -> bool:
-    try:
-        return open_archive(content).testzip() is None
-    except DAMAGE:
-        return False
+def open_intact(content: bytes, text_members: Sequence[str] = ()) -> zipfile.ZipFile | None:
+    """None if any member is damaged, or one of `text_members` is not UTF-8."""
+    archive = open_archive(content)
+    if archive and all(is_sound(archive, name, as_text=name in text_members) for name in archive.namelist()):
+        return archive
+    return None
 
 
-def is_member_intact(archive: zipfile.ZipFile, member: str) -> bool:
+def is_sound(archive: zipfile.ZipFile, member: str, as_text: bool = False) -> bool:
+    """Whether a member reads to its end with the right checksum and, `as_text`, as UTF-8."""
     try:
-        with archive.open(member) as stream:
-            while stream.read(io.DEFAULT_BUFFER_SIZE):
+        with _text(archive, member) if as_text else archive.open(member) as stream:
+            while stream.read(BLOCK_SIZE):
                 pass
-    except DAMAGE:
+    except _DAMAGE:
         return False
     return True
 
 
-def read_member(content: bytes, member: str) -> tuple[list[str], Iterator[list[str]]]:
-    """A member's header and data rows, blank lines left out. A missing member has neither."""
-    archive = open_archive(content)
-    if member not in archive.namelist():
-        return [], iter(())
-    csv.field_size_limit(2**31 - 1)
-    rows = filter(None, csv.reader(io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="")))
-    return next(rows, []), rows
+def pack(members: Mapping[str, bytes]) -> bytes:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for name, content in sorted(members.items()):
+            archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED, compresslevel=1)
+    return packed.getvalue()
 
 
-def count_rows(content: bytes, members: Sequence[str]) -> list[int] | None:
-    """The data rows of each member; None if the archive is damaged or one of them is not UTF-8."""
-    if not is_intact(content):
-        return None
-    try:
-        return [sum(1 for _ in read_member(content, member)[1]) for member in members]
-    except UnicodeDecodeError:
-        return None
+def blocks(archive: zipfile.ZipFile, member: str, size: int = BLOCK_SIZE) -> Iterator[tuple[list[str], str]]:
+    """A member's data rows as unparsed texts of about `size` characters, each with the header."""
+    stream = _text(archive, member)
+    header, pending = next(_rows(stream), []), stream.read(size)
+    while pending:
+        following = stream.read(size)
+        end = _WHOLE_ROWS.match(pending).end() if following else len(pending)
+        if pending[:end].strip("\r\n"):
+            yield header, pending[:end]
+        pending = pending[end:] + following
 
 
-def records(content: bytes, member: str, limit: int | None) -> list[list[tuple[str, str]]]:
-    """A member's first `limit` rows as (column, cell) pairs; none if any of it is not UTF-8."""
+def cells(header: list[str], block: str, columns: Sequence[str]) -> list[pa.Array]:
+    """The named columns of a block. Absent columns and cells are null; surplus cells are ignored."""
+    rows = list(_rows(io.StringIO(block, newline="")))
+    by_name = dict(zip(header, zip_longest(*rows), strict=False))
+    return [pa.array(by_name.get(name, [None] * len(rows)), pa.string()) for name in columns]
+
+
+def records(archive: zipfile.ZipFile, member: str, limit: int | None) -> list[dict[str, str]]:
+    """A member's rows, or its first `limit`, as cells by column; none if any of it is not UTF-8."""
     try:
-        header, rows = read_member(content, member)
+        rows = _rows(_text(archive, member))
+        header = next(rows, [])
         kept = (row for number, row in enumerate(rows) if limit is None or number < limit)
-        return [list(dict(zip(header, row)).items()) for row in kept]
+        return [dict(zip(header, row, strict=False)) for row in kept]
     except UnicodeDecodeError:
         return []
 
 
-def cell_batches(batches: Iterator[pa.RecordBatch], member: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Expand batches of archives into the named cells of a member's rows, beside the archives' other columns."""
-    for batch in batches:
-        tags = batch.drop_columns("zip_bytes")
-        for index, content in enumerate(batch["zip_bytes"]):
-            header, rows = read_member(content.as_py(), member)
-            places = {name: place for place, name in enumerate(header)}
-            while chunk := list(islice(rows, ROWS_PER_BATCH)):
-                cells = [_column(chunk, places.get(name)) for name in columns]
-                repeated = [pa.repeat(tag[index], len(chunk)) for tag in tags.columns]
-                yield pa.record_batch([*cells, *repeated], [*columns, *tags.schema.names])
+def _text(archive: zipfile.ZipFile, member: str) -> IO[str]:
+    """A member without its byte-order mark. One that is missing reads as empty."""
+    if member not in archive.namelist():
+        return io.StringIO()
+    return io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="")
 
 
-def _column(rows: list[list[str]], place: int | None) -> pa.Array:
-    if place is None:
-        return pa.nulls(len(rows), pa.string())
-    return pa.array([row[place] if place < len(row) else None for row in rows], pa.string())
+def _rows(lines: Iterable[str]) -> Iterator[list[str]]:
+    """CSV rows with cells of any length, blank lines left out."""
+    csv.field_size_limit(2**31 - 1)
+    return filter(None, csv.reader(lines))

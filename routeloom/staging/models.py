@@ -1,7 +1,4 @@
-"""Flatten polled files into sightings of departures, routes, stops and alerts, and merge those."""
-
-from collections.abc import Callable
-from dataclasses import dataclass
+"""Flatten polled files into sightings of departures, routes, stops and alerts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,38 +10,13 @@ from routeloom.functions.clock import day_of_week, epoch_date, epoch_hour, epoch
 from routeloom.functions.keys import staging_key
 from routeloom.functions.service import delay_status
 from routeloom.functions.variants import field, json_text
-from routeloom.operators.dedup import greatest_per_key
 from routeloom.sources import documents
 from routeloom.sources.documents import FILE_COLUMNS, FILE_ORDER, ITEM_PLACE, ROUTE_PLACE
-from routeloom.storage.merge import newest_stored, upsert
-from routeloom.storage.warehouse import TableSpec, Warehouse
+from routeloom.staging.sightings import PolledModel
 
-_SIGHTING_ORDER = (*FILE_ORDER, "place_in_file")
 _ITEM_TIMES = ("arrival_time", "departure_time", "scheduled_arrival_time", "scheduled_departure_time")
 
 
-@dataclass(frozen=True)
-class StagedModel:
-    """A staging table, which holds the last sighting of each of its keys."""
-
-    table: TableSpec
-    sightings: Callable[[DataFrame], DataFrame]
-
-    def rows(self, files: DataFrame) -> DataFrame:
-        """What the table would hold after loading `files`, without storing anything."""
-        return greatest_per_key(self.sightings(files), self.table.key, _SIGHTING_ORDER)
-
-    def load(self, warehouse: Warehouse, files: DataFrame) -> None:
-        """Merge the files ingested since the last run.
-
-        Ingestion times can tie across runs, so files at exactly the stored newest are read again.
-        """
-        table = warehouse.table(self.table)
-        newest = newest_stored(table, "ingestion_timestamp")
-        new_files = files if newest is None else files.where(F.col("ingestion_timestamp") >= newest)
-        upsert(table, self.sightings(new_files), _SIGHTING_ORDER)
-
-
 def departure_sightings(files: DataFrame, fall_back: bool = False) -> DataFrame:
     """Every schedule item with a stop, route and departure time, with its delay and date parts.
 
@@ -177,7 +149,8 @@ def alert_sightings(files: DataFrame) -> DataFrame:
     )
 
 
-DEPARTURES = StagedModel(tables.STG_DEPARTURES, departure_sightings)
-ROUTES = StagedModel(tables.STG_ROUTES, route_sightings)
-STOPS = StagedModel(tables.STG_STOPS, stop_sightings)
-ALERTS = StagedModel(tables.STG_ALERTS, alert_sightings)
+DEPARTURES = PolledModel(tables.STG_DEPARTURES, "departure_files", departure_sightings)
+ROUTES = PolledModel(tables.STG_ROUTES, "departure_files", route_sightings)
+STOPS = PolledModel(tables.STG_STOPS, "stop_files", stop_sightings)
+ALERTS = PolledModel(tables.STG_ALERTS, "departure_files", alert_sightings)
+ALL_MODELS = (DEPARTURES, ROUTES, STOPS, ALERTS)

@@ -1,34 +1,50 @@
-"""Named queries: each loads polled files into an empty warehouse and returns the staged table."""
+"""Named jobs: each merges the newly polled files of `data_dir` into a staged table, and returns that."""
+
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.sources.documents import FILE_ORDER
-from routeloom.sources.snapshot import Snapshot
+from routeloom.sources.inputs import Inputs
 from routeloom.staging import models
+from routeloom.staging.sightings import PolledModel
 from routeloom.storage.warehouse import Warehouse
 
 
-def stg_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per polled departure, with its delay, delay status and date parts."""
-    return _staged(Snapshot(spark, data_dir), "departure_files", models.DEPARTURES)
+def stg_departures(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, fall_back: bool = False
+) -> DataFrame:
+    """One row per polled departure, with its delay, delay status and date parts.
+
+    With `fall_back`, a departure without a trip id takes its real-time trip id.
+    """
+    model = replace(models.DEPARTURES, sightings=partial(models.departure_sightings, fall_back=fall_back))
+    return _staged(model, Inputs(spark, data_dir), warehouse_dir)
+
 
+def stg_routes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, fall_back: bool = False
+) -> DataFrame:
+    """Each route seen in live documents, with its latest names, type and fares.
 
-def stg_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route seen in live documents, with its latest names, type and fares."""
-    return _staged(Snapshot(spark, data_dir), "departure_files", models.ROUTES).drop("fares", *FILE_ORDER)
+    With `fall_back`, a route without a mode takes its mode name.
+    """
+    model = replace(models.ROUTES, sightings=partial(models.route_sightings, fall_back=fall_back))
+    return _staged(model, Inputs(spark, data_dir), warehouse_dir).drop("fares", *FILE_ORDER)
 
 
-def stg_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_stops(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row per polled nearby stop, with labels for its type and accessibility."""
-    return _staged(Snapshot(spark, data_dir), "stop_files", models.STOPS)
+    return _staged(models.STOPS, Inputs(spark, data_dir), warehouse_dir)
 
 
-def stg_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row per service alert and poll that showed it."""
-    return _staged(Snapshot(spark, data_dir), "departure_files", models.ALERTS)
+    return _staged(models.ALERTS, Inputs(spark, data_dir), warehouse_dir)
 
 
-def _staged(snapshot: Snapshot, files: str, model: models.StagedModel) -> DataFrame:
-    warehouse = Warehouse.temporary(snapshot.spark)
-    model.load(warehouse, snapshot.read_for_parsing(files))
+def _staged(model: PolledModel, inputs: Inputs, warehouse_dir: str | None) -> DataFrame:
+    warehouse = Warehouse.at(inputs.spark, warehouse_dir)
+    model.merge_newer(warehouse, inputs.documents(model.source))
     return warehouse.read(model.table).drop("place_in_file")

@@ -34,6 +34,12 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last entry in alphabetical order that fits a pattern. The others never leave the JVM."""
+        file_system, paths = (self / pattern).resolve()
+        entries = file_system.globStatus(paths)
+        return entries[-1].getPath().getName() if entries else None
+
     def make_folder(self) -> None:
         file_system, path = self.resolve()
         file_system.mkdirs(path)

@@ -1,13 +1,16 @@
-"""Row-level changes to stored tables. Each can be repeated without changing the outcome."""
+"""Row-level changes to stored tables. Each can be repeated without changing the outcome.
+
+All take the `partitions` that can hold the affected rows, where the caller knows them. Otherwise
+the table's key columns are searched.
+"""
 
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.operators.dedup import greatest_per_key, least_per_key
+from routeloom.operators.dedup import last_per_key
 from routeloom.operators.joins import matching, not_matching
-from routeloom.storage.scratch import cached
 from routeloom.storage.warehouse import Marks, Table
 
 RowChooser = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
@@ -16,42 +19,28 @@ RowChooser = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 def upsert(
     table: Table,
     rows: DataFrame,
-    rank: Sequence[str],
+    order: Sequence[str],
     *,
-    keep: RowChooser = greatest_per_key,
+    keep: RowChooser = last_per_key,
     partitions: Collection[str] | None = None,
     marks: Marks | None = None,
 ) -> None:
-    """Merge by the table's key: of a key's stored and new rows, `keep` chooses one by `rank`.
+    """Merge by the table's key: of a key's stored and new rows, `keep` chooses one by `order`.
 
     The outcome does not depend on the order in which rows arrive. `rows` may carry extra columns
-    that only break ties. Pass `partitions` if it is known which ones can hold the keys.
+    that only break ties.
     """
+    touched = _partitions_holding(table, rows.select(*table.spec.key)) if partitions is None else partitions
+    if touched:
+        rows = rows.unionByName(table.read(touched), allowMissingColumns=True)
+    table.rewrite(touched, keep(rows, table.spec.key, order), marks)
 
-    def merge(touched: Collection[str]) -> None:
-        candidates = rows.unionByName(table.read(touched), allowMissingColumns=True) if touched else rows
-        table.rewrite(touched, keep(candidates, table.spec.key, rank), marks)
-
-    if table.is_empty():
-        merge(())
-    elif partitions is not None:
-        merge(partitions)
-    else:
-        with cached(rows):
-            merge(_partitions_holding(table, rows.select(*table.spec.key)))
-
-
-def insert_missing(
-    table: Table, rows: DataFrame, rank: Sequence[str] = (), *, partitions: Collection[str] | None = None
-) -> None:
-    """Add the first row, by `rank`, of each key that the table lacks. Stored rows never change.
 
-    Pass `partitions` if it is known which ones can hold the keys.
-    """
-    fresh = least_per_key(rows, table.spec.key, rank)
+def insert_missing(table: Table, rows: DataFrame, *, partitions: Collection[str] | None = None) -> None:
+    """Add those of `rows`, one per key, whose key the table lacks. Stored rows never change."""
     if not table.is_empty():
-        fresh = not_matching(fresh, table.read(partitions).select(*table.spec.key))
-    table.append(fresh)
+        rows = not_matching(rows, table.read(partitions).select(*table.spec.key))
+    table.append(rows)
 
 
 def replace_matching(
@@ -62,21 +51,26 @@ def replace_matching(
     partitions: Collection[str] | None = None,
     marks: Marks | None = None,
 ) -> None:
-    """Delete the stored rows that match a row of `outdated` in all of its columns, and add `rows`.
-
-    Pass `partitions` if it is known which ones can hold the outdated rows.
-    """
+    """Delete the stored rows that match a row of `outdated` in all of its columns, and add `rows`."""
     touched = _partitions_holding(table, outdated) if partitions is None else partitions
-    if touched:
-        rows = rows.unionByName(not_matching(table.read(touched), outdated), allowMissingColumns=True)
-    table.rewrite(touched, rows, marks)
+    if touched and not table.is_empty():
+        remaining = not_matching(table.read(touched), outdated)
+        table.rewrite(touched, rows.unionByName(remaining, allowMissingColumns=True), marks)
+    else:
+        table.append(rows, marks)
+
+
+def stored_partitions_of(table: Table, rows: DataFrame) -> set[str]:
+    """The table's partitions that `rows` fall into. That is where to look if a key fixes its partition."""
+    stored = table.partitions()
+    return stored & table.partitions_of(rows) if stored and table.spec.partition else stored
 
 
-def newest_stored(table: Table, time_column: str) -> Column | None:
-    """The table's latest time, as a literal that filters push down to a scan; None if it is empty."""
+def newest_arrival(table: Table) -> Column | None:
+    """When the table's latest row arrived, as a literal that filters push down; None if it is empty."""
     if table.is_empty():
         return None
-    return F.timestamp_micros(F.lit(table.read().agg(F.unix_micros(F.max(time_column))).first()[0]))
+    return F.timestamp_micros(F.lit(table.read().agg(F.unix_micros(F.max(table.spec.arrival))).first()[0]))
 
 
 def _partitions_holding(table: Table, keys: DataFrame) -> set[str]:

@@ -29,10 +29,10 @@ class Scratch:
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute `rows` once and read them back, with a short plan and a known size."""
         folder = (self.location / uuid.uuid4().hex).uri
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=partition_by)
         return self.location.spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,9 +2,9 @@
 
 Plain Parquet has no MERGE, and overwriting a folder in place loses the table if the job dies. So
 Spark writes every change to a new folder, and a small version file then names the folders that make
-up the table. Large tables are partitioned by week, and a change rewrites only the weeks it touches.
+up the table. Large tables are partitioned by date, and a change rewrites only the dates it touches.
 
-    <root>/<layer>/<table>/data/<write>/part=<week>/*.parquet
+    <root>/<layer>/<table>/data/<write>/part=<date>/*.parquet
     <root>/<layer>/<table>/versions/<number>.json
 
 Nothing is ever deleted here; see `Warehouse.superseded_folders`. A table has one writer at a time.
@@ -15,6 +15,8 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +32,27 @@ Marks = dict[str, int]
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Declares a table. Without a schema, it takes that of the rows written to it."""
+    """Declares a table.
+
+    Attributes:
+        schema: Without one, the table takes that of the rows written to it.
+        partition: Gives the date that names a row's partition.
+        arrival: The column that says when a row came in.
+    """
 
     layer: str
     name: str
     schema: StructType | None = None
     key: tuple[str, ...] = ()
-    partition_date: Callable[[], Column] | None = None
+    partition: Callable[[], Column] | None = None
+    arrival: str | None = None
+
+
+class TableSource(Protocol):
+    """What reports read from: a `Warehouse`, or views that compute its tables from the inputs."""
+
+    def read(self, spec: TableSpec, since: datetime | None = None) -> DataFrame:
+        """A table's rows: all of them, or those that arrived at `since` or later."""
 
 
 @dataclass(frozen=True)
@@ -56,13 +72,10 @@ class Warehouse:
     open_transaction: str | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, uri: str) -> "Warehouse":
-        return cls(Location(configure(spark), uri))
-
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in shared scratch space, which lasts as long as the application."""
-        return cls.at(spark, Scratch(spark).location.uri)
+    def at(cls, spark: SparkSession, folder: str | None = None) -> "Warehouse":
+        """The warehouse in `folder`. Without one, an empty warehouse that lasts as long as the application."""
+        configure(spark)
+        return cls(Scratch(spark).location if folder is None else Location(spark, str(folder)))
 
     @property
     def spark(self) -> SparkSession:
@@ -71,8 +84,9 @@ class Warehouse:
     def table(self, spec: TableSpec) -> "Table":
         return Table(self, spec)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+    def read(self, spec: TableSpec, since: datetime | None = None) -> DataFrame:
+        rows = self.table(spec).read()
+        return rows if since is None else rows.where(F.col(spec.arrival) >= since)
 
     def rebuild(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table as a whole, and return it as stored."""
@@ -104,17 +118,30 @@ class Warehouse:
         return transaction in (None, self.open_transaction) or (self.root / "_commits" / transaction).exists()
 
     def tables(self) -> list["Table"]:
-        """Every table that was ever written here, dropped ones included."""
-        layers = self.root.names()
-        return [self.table(TableSpec(layer, name)) for layer in layers for name in (self.root / layer).names()]
+        """Every table that exists here, by layer and name."""
+        return [table for table in self._ever_written() if table.exists()]
+
+    def create_views(self) -> None:
+        """Register every table, as it is now, as a temporary view: `<layer>_<name>`, and `<name>` if that is unique."""
+        tables = self.tables()
+        names = [table.spec.name for table in tables]
+        for table in tables:
+            rows = table.read()
+            rows.createOrReplaceTempView(f"{table.spec.layer}_{table.spec.name}")
+            if names.count(table.spec.name) == 1:
+                rows.createOrReplaceTempView(table.spec.name)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that no table uses any more. They may be expired while no job is running."""
-        tables = self.tables()
+        tables = self._ever_written()
         in_use = {folder for table in tables for folder in table.folders()}
         written = (folder for table in tables for folder in table.written_folders())
         return [(self.root / folder).uri for folder in written if folder not in in_use]
 
+    def _ever_written(self) -> list["Table"]:
+        layers = [layer for layer in self.root.names() if layer != "files"]
+        return [self.table(TableSpec(layer, name)) for layer in layers for name in (self.root / layer).names()]
+
 
 class Table:
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
@@ -143,6 +170,14 @@ class Table:
         writes = (self.warehouse.root / self._data).names()
         return [folder for write in writes for folder in self._folders_of(f"{self._data}/{write}")]
 
+    def partitions(self) -> set[str]:
+        return {_partition_name(folder) for folder in self.folders()}
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` belong to: one short name for each week or day among them."""
+        names = rows.select(self._partition().alias("part")).distinct().selectExpr("CAST(part AS string)")
+        return {name for (name,) in names.collect()}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not affect the result."""
         current = self._current()
@@ -154,35 +189,23 @@ class Table:
         current, seen = self._current(), set(self._load(version).folders)
         return self._scan(current, [folder for folder in current.folders if folder not in seen])
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong to: one short name for each week among them."""
-        names = rows.select(self._partition().alias("part")).distinct().selectExpr("CAST(part AS string)")
-        return {name for (name,) in names.collect()}
-
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists():
             self._publish(_Version(self._next_number(), self.spec.schema.jsonValue()))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self.rewrite((), rows, marks)
+        """Add rows without shuffling them, which suits rows that came in at about the same time."""
+        self._change((), self._placed(rows), marks)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self.rewrite({_partition_name(folder) for folder in self.folders()}, rows, marks)
+        self.rewrite(self.partitions(), rows, marks)
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame, marks: Marks | None = None) -> None:
         """In one step, empty `partitions` and add `rows`, whichever partitions those belong to."""
-        before, number = self._current(), self._next_number()
-        rows = self._conform(rows)
-        kept = [folder for folder in before.folders if _partition_name(folder) not in partitions]
-        after = replace(
-            before,
-            schema=(self.spec.schema or rows.schema).jsonValue(),
-            folders=kept + self._write(rows),
-            marks=before.marks | (marks or {}),
-        )
-        if after != before:
-            self._publish(replace(after, number=number))
+        placed = self._placed(rows)
+        # Rebalancing gathers each partition into files of a good size, and splits those too large.
+        self._change(partitions, placed.hint("rebalance", "part") if self.spec.partition else placed, marks)
 
     def move_to(self, layer: str) -> None:
         """Hand the table to another layer without copying its data."""
@@ -193,31 +216,32 @@ class Table:
             target._publish(replace(source._current(), number=target._next_number()))
             source._publish(_Version(source._next_number()))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Select and cast the declared columns. Those that `rows` lack are null."""
-        if self.spec.schema is None:
-            return rows
-        given = {name: f"`{name}`" for name in rows.columns}
-        return rows.selectExpr(
-            *(
-                f"CAST({given.get(column.name, 'NULL')} AS {column.dataType.simpleString()}) AS `{column.name}`"
-                for column in self.spec.schema
-            )
-        )
-
     def _partition(self) -> Column:
-        if self.spec.partition_date is None:
+        if self.spec.partition is None:
             return F.lit("all")
-        return F.coalesce(F.trunc(self.spec.partition_date(), "week"), F.expr("DATE '1970-01-01'"))
-
-    def _write(self, rows: DataFrame) -> list[str]:
+        return F.coalesce(self.spec.partition(), F.expr("DATE '1970-01-01'"))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The declared columns, null where `rows` lack them, and each row's partition as `part`."""
+        if self.spec.schema is not None:
+            given = {name: f"`{name}`" for name in rows.columns}
+            kinds = {column.name: column.dataType.simpleString() for column in self.spec.schema}
+            rows = rows.selectExpr(*(f"CAST({given.get(name, 'NULL')} AS {kinds[name]}) AS `{name}`" for name in kinds))
+        return rows.withColumn("part", self._partition())
+
+    def _change(self, emptied: Collection[str], placed: DataFrame, marks: Marks | None) -> None:
+        number, before = self._next_number(), self._current()
         write = f"{self._data}/{uuid.uuid4().hex}"
-        placed = rows.withColumn("part", self._partition())
-        if self.spec.partition_date is not None:
-            # Gathers each week into files of a good size, and splits weeks that are too large.
-            placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet((self.warehouse.root / write).uri)
-        return self._folders_of(write)
+        kept = [folder for folder in before.folders if _partition_name(folder) not in emptied]
+        after = replace(
+            before,
+            schema=(self.spec.schema or placed.drop("part").schema).jsonValue(),
+            folders=kept + self._folders_of(write),
+            marks=before.marks | (marks or {}),
+        )
+        if after != before:
+            self._publish(replace(after, number=number))
 
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in (self.warehouse.root / write).names()]
@@ -231,14 +255,12 @@ class Table:
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(*((root / folder).uri for folder in folders))
 
-    def _numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._versions.names()]
-
     def _next_number(self) -> int:
-        return max(self._numbers(), default=0) + 1
+        latest = self._versions.last_name("*.json")
+        return int(latest.removesuffix(".json")) + 1 if latest else 1
 
     def _current(self) -> _Version:
-        newest_first = (self._load(number) for number in sorted(self._numbers(), reverse=True))
+        newest_first = map(self._load, reversed(range(1, self._next_number())))
         return next((one for one in newest_first if self.warehouse.can_see(one.transaction)), _Version())
 
     def _load(self, number: int) -> _Version:

@@ -10,15 +10,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructField
 
 from routeloom import schemas, tables
 from routeloom.functions.basics import first_match
 from routeloom.functions.keys import event_id
-from routeloom.functions.variants import field, has, is_object, parsed_json
+from routeloom.functions.variants import field, has, parsed_json
 from routeloom.ingest.rejects import report
-from routeloom.schemas import TEXT, list_of, record
+from routeloom.operators.dedup import first_per_key
+from routeloom.schemas import FLAG, TEXT, list_of, record
 from routeloom.sources.documents import each
-from routeloom.storage.merge import insert_missing
+from routeloom.storage.merge import insert_missing, stored_partitions_of
 from routeloom.storage.scratch import cached
 from routeloom.storage.warehouse import Table, Warehouse
 from routeloom.streaming.producer import MESSAGE
@@ -34,28 +36,27 @@ _ID_FIELDS = ("global_stop_id", "global_route_id", "trip_search_key", "timestamp
 _STORAGE_RECORD = record(eventSource=TEXT, s3=record(bucket=record(name=TEXT), object=record(key=TEXT)))
 
 
-def parse_reports(messages: DataFrame, topic: str = DEPARTURES_TOPIC) -> DataFrame:
+def parse_reports(messages: DataFrame) -> DataFrame:
     """Each departure message as a landing row with its id, or with the `problem` that rejects it."""
-    values = {column.name: field("body", f"$.{column.name}", column.dataType) for column in MESSAGE}
-    mistyped = [
-        (_is_mistyped(column.name, values[column.name], column.dataType), f"mistyped {column.name}")
-        for column in MESSAGE
-        if column.dataType != TEXT
-    ]
-    problem = first_match([(~is_object("body"), "not a JSON object"), *mistyped])
 
     def or_if_absent(name: str, default: object) -> Column:
-        return F.coalesce(values[name], F.when(~has("body", name), default))
-
-    landed = values | {"is_real_time": or_if_absent("is_real_time", False)}
-    parsed = of_topic(messages, topic).select("*", parsed_json("message_value").alias("body"))
-    return parsed.withColumn("problem", problem).select(
-        *_POSITION,
-        event_id(*(or_if_absent(name, "") for name in _ID_FIELDS)).alias("id"),
-        *(value.alias(name) for value, name in zip(landed.values(), schemas.DEPARTURE_REPORT.names)),
-        "received_at",
-        "problem",
-        F.when(F.isnotnull("problem"), F.col("message_value")).alias("message_value"),
+        return F.coalesce(f"sent.{name}", F.when(~has("body", name), default))
+
+    mistyped = [(_is_mistyped(column), f"mistyped {column.name}") for column in MESSAGE if column.dataType != TEXT]
+    values = {name: F.col(f"sent.{name}") for name in MESSAGE.names}
+    values["is_real_time"] = or_if_absent("is_real_time", False)
+    return (
+        messages.select("*", parsed_json("message_value").alias("body"))
+        .withColumn("sent", field("body", "$", MESSAGE))
+        .withColumn("problem", first_match([(F.isnull("sent"), "not a JSON object"), *mistyped]))
+        .select(
+            *_POSITION,
+            event_id(*(or_if_absent(name, "") for name in _ID_FIELDS)).alias("id"),
+            *(value.alias(name) for value, name in zip(values.values(), schemas.DEPARTURE_REPORT.names, strict=True)),
+            "received_at",
+            "problem",
+            F.when(F.isnotnull("problem"), F.col("message_value")).alias("message_value"),
+        )
     )
 
 
@@ -69,29 +70,31 @@ def land_reports(
     landed_at = F.col("received_at") if consumed_at is None else consumed_at
 
     def land(batch: DataFrame) -> None:
-        with cached(batch):
-            accepted = batch.where("problem IS NULL").withColumn("consumed_at", landed_at)
+        # Dropping copies first also deals out the parsing, however uneven the topic's partitions are.
+        with cached(parse_reports(first_per_key(batch, _POSITION))) as parsed:
+            accepted = parsed.where("problem IS NULL").withColumn("consumed_at", landed_at)
             _insert_deliveries(warehouse.table(tables.LANDING_DEPARTURES), accepted)
-            report(warehouse.table(tables.REJECTED_MESSAGES), batch.where("problem IS NOT NULL"))
+            report(warehouse.table(tables.REJECTED_MESSAGES), parsed.where("problem IS NOT NULL"))
 
-    return for_each_batch(parse_reports(messages, topic), warehouse, "consumer", land)
+    return for_each_batch(of_topic(messages, topic), warehouse, "consumer", land)
 
 
-def as_archive_departures(landed: DataFrame) -> DataFrame:
-    """Landed reports under the names and ids of the archive's departures table."""
-    return landed.withColumnsRenamed(tables.RAW_DEPARTURE_NAMES).fillna({"is_real_time": False}).withColumn(
-        "departure_id", F.concat(F.lit(LIVE_ID_PREFIX), "id")
-    )
+def start_archive(warehouse: Warehouse, landed: DataFrame) -> None:
+    """Fill the archive's departures table with the first landed report of each id."""
+    table, departures = warehouse.table(tables.ARCHIVE_DEPARTURES), _as_archive_departures(landed)
+    order = ["load_timestamp", *(name for name in table.spec.schema.names if name in departures.columns)]
+    table.rewrite((), first_per_key(departures, ["id"], order))
 
 
 def archive_recent_reports(messages: DataFrame, warehouse: Warehouse, now: datetime) -> DataStreamWriter:
     """The job that adds the last hour's fully timed messages to the archive, unless their id is there."""
     timed = "problem IS NULL AND scheduled_departure_time IS NOT NULL AND departure_time IS NOT NULL"
-    recent = parse_reports(messages.where(F.col("received_at") >= now - RECENT)).where(timed)
-    departures = as_archive_departures(recent.withColumnRenamed("received_at", "consumed_at"))
+    recent = parse_reports(of_topic(messages, DEPARTURES_TOPIC).where(F.col("received_at") >= now - RECENT))
+    departures = _as_archive_departures(recent.where(timed).withColumnRenamed("received_at", "consumed_at"))
 
     def insert(batch: DataFrame) -> None:
-        insert_missing(warehouse.table(tables.ARCHIVE_DEPARTURES), batch, ["load_timestamp", *_POSITION])
+        firsts = first_per_key(batch, ["id"], ["load_timestamp", "partition_no", "message_offset", "segment"])
+        insert_missing(warehouse.table(tables.ARCHIVE_DEPARTURES), firsts)
 
     return for_each_batch(departures, warehouse, "recent_reports", insert)
 
@@ -114,18 +117,23 @@ def list_stored_objects(messages: DataFrame, warehouse: Warehouse) -> DataStream
     """The job that keeps the list of newly stored objects that await loading."""
 
     def insert(batch: DataFrame) -> None:
-        _insert_deliveries(warehouse.table(tables.STORED_OBJECTS), batch)
+        _insert_deliveries(warehouse.table(tables.STORED_OBJECTS), batch.distinct())
 
     return for_each_batch(announced_objects(messages), warehouse, "storage_events", insert)
 
 
-def _is_mistyped(name: str, value: Column, kind) -> Column:
+def _as_archive_departures(landed: DataFrame) -> DataFrame:
+    renamed = landed.withColumnsRenamed(tables.RAW_DEPARTURE_NAMES).fillna({"is_real_time": False})
+    return renamed.withColumn("departure_id", F.concat(F.lit(LIVE_ID_PREFIX), "id"))
+
+
+def _is_mistyped(column: StructField) -> Column:
     """A cast would read "7" or 7.5 as a number, so the type that was sent is checked as well."""
-    sent_as = F.schema_of_variant(field("body", f"$.{name}"))
-    expected = "BOOLEAN" if kind == schemas.FLAG else "BIGINT"
-    return (sent_as != "VOID") & ((sent_as != expected) | value.isNull())
+    sent_as = F.schema_of_variant(field("body", f"$.{column.name}"))
+    expected = "BOOLEAN" if column.dataType == FLAG else "BIGINT"
+    return sent_as != F.when(F.isnull(f"sent.{column.name}"), "VOID").otherwise(expected)
 
 
 def _insert_deliveries(table: Table, rows: DataFrame) -> None:
-    """A message delivered again has the same time, so only the weeks of the batch can hold it."""
-    insert_missing(table, rows, partitions=None if table.is_empty() else table.partitions_of(rows))
+    """A message delivered again has the same time, so only the partitions of the batch can hold it."""
+    insert_missing(table, rows, partitions=stored_partitions_of(table, rows))

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from routeloom import tables
 from routeloom.functions.agencies import id_prefix
 from routeloom.functions.basics import or_else
-from routeloom.operators.dedup import least_per_key
+from routeloom.operators.dedup import first_per_key
+from routeloom.raw.current import LANDED_REPORT_ORDER
 from routeloom.sources.documents import nearby_stops
 from routeloom.storage.merge import upsert
 from routeloom.storage.warehouse import Warehouse
@@ -22,14 +23,15 @@ def keep_first_reports(landed: DataFrame, warehouse: Warehouse) -> DataStreamWri
     """The job that stores the earliest report of each id."""
 
     def merge(batch: DataFrame) -> None:
-        upsert(warehouse.table(tables.FIRST_REPORTS), batch, ["consumed_at"], keep=least_per_key)
+        upsert(warehouse.table(tables.FIRST_REPORTS), batch, LANDED_REPORT_ORDER, keep=first_per_key)
 
     return for_each_batch(landed, warehouse, tables.FIRST_REPORTS.name, merge)
 
 
 def discover_stops(stop_files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """The job that lists the stops to watch, each tagged with the first place whose poll showed it."""
-    sightings = nearby_stops(stop_files).where("stop.global_stop_id != ''").select(
+    named = nearby_stops(stop_files).where("stop.global_stop_id != ''")
+    sightings = named.select(
         "stop.global_stop_id",
         F.coalesce("stop.stop_name", "stop.global_stop_id").alias("stop_name"),
         or_else("location.name", "Unknown").alias("city"),
@@ -41,6 +43,6 @@ def discover_stops(stop_files: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
     def merge(batch: DataFrame) -> None:
         order = ["first_seen_at", "ingestion_id", "stop_no"]
-        upsert(warehouse.table(tables.WATCHED_STOPS), batch, order, keep=least_per_key)
+        upsert(warehouse.table(tables.WATCHED_STOPS), batch, order, keep=first_per_key)
 
     return for_each_batch(sightings, warehouse, tables.WATCHED_STOPS.name, merge)

@@ -10,7 +10,8 @@ from routeloom import tables
 from routeloom.functions.basics import first_match
 from routeloom.functions.clock import DAY, MINUTE, age_seconds, age_text, iso_timestamp
 from routeloom.reports.live import volume_counts
-from routeloom.storage.merge import upsert
+from routeloom.storage.merge import stored_partitions_of, upsert
+from routeloom.storage.scratch import cached
 from routeloom.storage.warehouse import Marks, Warehouse
 from routeloom.streaming.consumers import RECENT
 from routeloom.streaming.running import for_each_batch, once_per_batch
@@ -25,8 +26,10 @@ def count_hourly(landed: DataFrame, warehouse: Warehouse, keep_open: str = "7 da
     counts = hours.agg(*volume_counts()).withColumn("hour_start", F.col("window.start")).drop("window")
 
     def store(updated: DataFrame) -> None:
-        # Counts only grow, so the greater one is the newer one.
-        upsert(warehouse.table(tables.HOURLY_COUNTS), updated, ["departures"])
+        table = warehouse.table(tables.HOURLY_COUNTS)
+        with cached(updated):
+            # Counts only grow, so the greater one is the newer one.
+            upsert(table, updated, ["departures"], partitions=stored_partitions_of(table, updated))
 
     return for_each_batch(counts, warehouse, tables.HOURLY_COUNTS.name, store).outputMode("update")
 
@@ -38,7 +41,9 @@ def track_activity(landed: DataFrame, warehouse: Warehouse, now: datetime | None
     never be recent again, so each batch folds them into one row per agency.
     """
     last_seen = F.date_trunc("second", F.greatest("consumed_at", iso_timestamp("event_timestamp")))
-    sightings = landed.select("agency", last_seen.alias("seen_at"), F.lit(1).alias("reports"), F.col("consumed_at").alias("latest_at"))
+    sightings = landed.select(
+        "agency", last_seen.alias("seen_at"), F.lit(1).alias("reports"), F.col("consumed_at").alias("latest_at")
+    )
     since = (F.current_timestamp() if now is None else F.lit(now)) - F.lit(RECENT)
 
     def fold(batch: DataFrame, marks: Marks) -> None:

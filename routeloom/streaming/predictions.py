@@ -1,6 +1,7 @@
 """The change-only producer: land a departure only when its trip's predicted time has moved."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,44 +11,51 @@ from routeloom import tables
 from routeloom.functions.agencies import inferred_agency
 from routeloom.functions.basics import first_non_empty
 from routeloom.functions.keys import NULL_IN_EVENT_KEY, event_id, joined
+from routeloom.operators.dedup import last_per_key
 from routeloom.operators.joins import matching
 from routeloom.operators.sequences import with_previous
-from routeloom.sources.documents import ITEM_PLACE
-from routeloom.storage.merge import upsert
+from routeloom.session import run_together
+from routeloom.sources.documents import FILE_ORDER, ITEM_PLACE
+from routeloom.storage.merge import replace_matching
 from routeloom.storage.scratch import Scratch
 from routeloom.storage.warehouse import Marks, Warehouse
 from routeloom.streaming.producer import polled_reports
 from routeloom.streaming.running import once_per_batch
 
-_ARRIVAL_ORDER = ("consumed_at", "ingestion_id", "place_in_file")
+_ARRIVAL_ORDER = ("consumed_at", "ingestion_id", *ITEM_PLACE)
 
 
 def predictions(files: DataFrame, agency_aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """Every polled departure as a landing row, with the `trip_key` under which it is followed."""
+    """Every polled departure as a landing row, with the `trip_key` under which it is followed.
+
+    The files are cut into evenly sized ranges of their order, and each row has its range as `chunk`.
+    """
     stop, route, scheduled = "stop.global_stop_id", "route.global_route_id", "item.scheduled_departure_time"
     timetable_slot = joined("|", stop, route, "itinerary.direction_id", scheduled, null_as=NULL_IN_EVENT_KEY)
     return polled_reports(
-        files,
+        files.repartitionByRange(*FILE_ORDER),
         event_id(stop, route, scheduled).alias("id"),
         first_non_empty("item.trip_search_key", "item.rt_trip_id", timetable_slot).alias("trip_key"),
         inferred_agency(stop, route, agency_aliases).alias("agency"),
         F.col("ingestion_timestamp").alias("consumed_at"),
         "ingestion_id",
-        F.array(*ITEM_PLACE).alias("place_in_file"),
+        *ITEM_PLACE,
+        F.spark_partition_id().alias("chunk"),
     )
 
 
-def changed_predictions(batch: DataFrame, last_seen: DataFrame, scratch: Scratch) -> DataFrame:
-    """The predictions that differ from their trip's previous one, in this batch or in `last_seen`."""
-    # Remembered predictions have no place in the arrival order, and so sort before the batch.
-    remembered = matching(last_seen.select("trip_key", "departure_time"), batch.select("trip_key"))
-    timeline = batch.unionByName(remembered, allowMissingColumns=True)
-    compared = with_previous(timeline, "trip_key", _ARRIVAL_ORDER, "departure_time", "previous", scratch)
+def changed_predictions(polled: DataFrame, last_seen: DataFrame) -> DataFrame:
+    """The predictions that differ from their trip's previous one, among these or in `last_seen`."""
+    remembered = matching(last_seen.select("trip_key", "departure_time"), polled.select("trip_key"))
+    timeline = polled.unionByName(remembered.withColumn("chunk", F.lit(-1)), allowMissingColumns=True)
+    compared = with_previous(timeline, "trip_key", "chunk", _ARRIVAL_ORDER, "departure_time", "previous")
     return compared.where("ingestion_id IS NOT NULL AND departure_time IS DISTINCT FROM previous").drop("previous")
 
 
-def land_changes(files: DataFrame, warehouse: Warehouse, agency_aliases: Mapping[str, str] | None = None) -> DataStreamWriter:
-    """The job that appends changed predictions to the landing table. Files must arrive in time order.
+def land_changes(
+    files: DataFrame, warehouse: Warehouse, agency_aliases: Mapping[str, str] | None = None
+) -> DataStreamWriter:
+    """The job that appends changed predictions to the landing table. Batches must come in time order.
 
     Each trip's last prediction is kept in a table rather than in Spark's state store, which would
     hand all rows of a trip to one Python call and would have to hold every trip ever seen.
@@ -55,10 +63,14 @@ def land_changes(files: DataFrame, warehouse: Warehouse, agency_aliases: Mapping
 
     def land(batch: DataFrame, marks: Marks) -> None:
         with Scratch(warehouse.spark) as scratch, warehouse.transaction() as together:
-            memory = together.table(tables.LAST_PREDICTIONS)
-            changes = scratch.keep(changed_predictions(scratch.keep(batch), memory.read(), scratch))
-            together.table(tables.LANDING_DEPARTURES).append(changes)
-            numbered = changes.withColumn("batch", F.lit(marks["batch"]))
-            upsert(memory, numbered.select("trip_key", "departure_time", "batch", *_ARRIVAL_ORDER), ["batch", *_ARRIVAL_ORDER], marks=marks)
+            landing, memory = together.table(tables.LANDING_DEPARTURES), together.table(tables.LAST_PREDICTIONS)
+            # The ranges come from sampling, so they are stored to be the same for every reader.
+            polled = scratch.keep(predictions(batch, agency_aliases))
+            latest = last_per_key(polled, ["trip_key"], _ARRIVAL_ORDER)
+            steps = [
+                partial(landing.append, changed_predictions(polled, memory.read())),
+                partial(replace_matching, memory, polled.select("trip_key"), latest, marks=marks),
+            ]
+            run_together(warehouse.spark, steps)
 
-    return once_per_batch(predictions(files, agency_aliases), warehouse, tables.LAST_PREDICTIONS, land)
+    return once_per_batch(files, warehouse, tables.LAST_PREDICTIONS, land)

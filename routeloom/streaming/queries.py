@@ -1,4 +1,4 @@
-"""Named queries: each streams an input table through a job and returns what the job stored."""
+"""Named jobs: each streams what is new in an input of `data_dir`, stops, and returns what it has stored."""
 
 from datetime import datetime
 
@@ -8,39 +8,44 @@ from pyspark.sql import functions as F
 from routeloom import schemas, tables
 from routeloom.marts import refresh
 from routeloom.marts.building import merge_dimensions
-from routeloom.sources.documents import FILE_ORDER
-from routeloom.sources.snapshot import SNAPSHOT_TIME, Snapshot
-from routeloom.storage.merge import insert_missing
+from routeloom.sources.inputs import DEFAULT_NOW, Inputs
 from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming import consumers, first_seen, monitoring, predictions, producer
 from routeloom.streaming.live_marts import keep_marts_current
 from routeloom.streaming.running import replay, run_available
 from routeloom.streaming.topics import FolderTopic
+from routeloom.views import Views
 
 
-def stream_departure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_departure_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish one keyed message per polled departure; the messages, decoded."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, warehouse_dir)
     topic = FolderTopic(warehouse.files("messages").uri)
-    run_available(producer.produce(Snapshot(spark, data_dir).stream("departure_files"), warehouse, topic))
+    files = Inputs(spark, data_dir).documents("departure_files", streaming=True)
+    run_available(producer.produce(files, warehouse, topic))
     decoded = topic.read(spark).select("message_key", F.from_json("message_value", producer.MESSAGE).alias("body"))
     return decoded.select("message_key", "body.*").withColumnRenamed("timestamp", "event_timestamp")
 
 
-def stream_messages_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the departure messages; the rows that they add to the landing table."""
-    warehouse = Warehouse.temporary(spark)
-    run_available(consumers.land_reports(Snapshot(spark, data_dir).stream("queue_messages"), warehouse))
-    landed = warehouse.read(tables.LANDING_DEPARTURES)
-    return landed.select("partition_no", "message_offset", *schemas.LANDING_DEPARTURES.names)
+def stream_messages_to_landing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Consume the departure messages; the rows of the landing table that came from messages."""
+    landed = _consumed(spark, data_dir, warehouse_dir).read(tables.LANDING_DEPARTURES)
+    columns = ("partition_no", "message_offset", *schemas.LANDING_DEPARTURES.names)
+    return landed.where("message_offset IS NOT NULL").select(*columns)
 
 
-def stream_prediction_changes(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Replay the polled files in time order; the departures whose predicted time had moved."""
-    warehouse = Warehouse.temporary(spark)
-    files = Snapshot(spark, data_dir).read("departure_files")
-    replay(files, FILE_ORDER, batches, lambda stream: predictions.land_changes(stream, warehouse))
-    return warehouse.read(tables.LANDING_DEPARTURES).select(
+def stream_rejected_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Consume the departure messages; those that could not land, each with the reason."""
+    rejected = _consumed(spark, data_dir, warehouse_dir).read(tables.REJECTED_MESSAGES)
+    return rejected.select("partition_no", "message_offset", "received_at", "problem")
+
+
+def stream_prediction_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Land the polled departures whose predicted time has moved; those rows of the landing table."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    run_available(predictions.land_changes(Inputs(spark, data_dir).stream("departure_files"), warehouse))
+    changes = warehouse.read(tables.LANDING_DEPARTURES).where("trip_key IS NOT NULL")
+    return changes.select(
         "id",
         "ingestion_id",
         "trip_key",
@@ -54,20 +59,26 @@ def stream_prediction_changes(spark: SparkSession, data_dir: str, batches: int =
     )
 
 
-def stream_departures_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_departures_dedup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The first report of each id in the stream of landed reports."""
-    warehouse = Warehouse.temporary(spark)
-    run_available(first_seen.keep_first_reports(Snapshot(spark, data_dir).stream("landing_departures"), warehouse))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    run_available(first_seen.keep_first_reports(Inputs(spark, data_dir).stream("landing_departures"), warehouse))
     return warehouse.read(tables.FIRST_REPORTS)
 
 
-def stream_recent_merge(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The last hour's messages that a departures table of all landed reports still lacks, once inserted."""
-    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.temporary(spark)
+def stream_recent_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Add the last hour's messages to the archive's departures; the rows that were not there yet.
+
+    A new archive first takes in the landed reports of `data_dir`.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     departures = warehouse.table(tables.ARCHIVE_DEPARTURES)
-    insert_missing(departures, consumers.as_archive_departures(snapshot.read("landing_departures")), ["load_timestamp"])
+    if inputs.has("landing_departures") and not departures.exists():
+        consumers.start_archive(warehouse, inputs.read("landing_departures"))
     before = departures.version()
-    run_available(consumers.archive_recent_reports(snapshot.stream("queue_messages"), warehouse, now))
+    run_available(consumers.archive_recent_reports(inputs.stream("queue_messages"), warehouse, now))
     return departures.written_since(before).selectExpr(
         "departure_id",
         "stop_id",
@@ -82,49 +93,71 @@ def stream_recent_merge(spark: SparkSession, data_dir: str, now: datetime = SNAP
     )
 
 
-def stream_reliability_refresh(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The reliability mart, kept current while the landed reports are replayed."""
-    return _replayed_into(refresh.RELIABILITY, Snapshot(spark, data_dir), batches)
+def stream_reliability_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, replay_batches: int = 3
+) -> DataFrame:
+    """The reliability mart, kept current from the stream of landed reports.
+
+    All reports are replayed in `replay_batches` batches. With 0, only files added since the last run are read.
+    """
+    return _streamed_into(refresh.RELIABILITY, Inputs(spark, data_dir), warehouse_dir, replay_batches)
+
 
+def stream_demand_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, replay_batches: int = 3
+) -> DataFrame:
+    """The demand mart, kept current from the stream of landed reports.
 
-def stream_demand_refresh(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The demand mart, kept current while the landed reports are replayed."""
-    return _replayed_into(refresh.DEMAND, Snapshot(spark, data_dir), batches).drop("id")
+    All reports are replayed in `replay_batches` batches. With 0, only files added since the last run are read.
+    """
+    return _streamed_into(refresh.DEMAND, Inputs(spark, data_dir), warehouse_dir, replay_batches).drop("id")
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Arriving reports per agency and hour: all, real-time and delayed."""
-    warehouse = Warehouse.temporary(spark)
-    run_available(monitoring.count_hourly(Snapshot(spark, data_dir).stream("landing_departures"), warehouse))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    run_available(monitoring.count_hourly(Inputs(spark, data_dir).stream("landing_departures"), warehouse))
     return warehouse.read(tables.HOURLY_COUNTS)
 
 
-def stream_freshness(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def stream_freshness(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """Whether each agency's stream is active, and how old its newest report is."""
-    warehouse = Warehouse.temporary(spark)
-    run_available(monitoring.track_activity(Snapshot(spark, data_dir).stream("landing_departures"), warehouse, now))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    run_available(monitoring.track_activity(Inputs(spark, data_dir).stream("landing_departures"), warehouse, now))
     return monitoring.freshness(warehouse.read(tables.STREAM_ACTIVITY), now)
 
 
-def stream_stop_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stop_discovery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stops to watch, each from the first nearby-stop poll that showed it."""
-    warehouse = Warehouse.temporary(spark)
-    run_available(first_seen.discover_stops(Snapshot(spark, data_dir).stream("stop_files"), warehouse))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    run_available(first_seen.discover_stops(Inputs(spark, data_dir).documents("stop_files", streaming=True), warehouse))
     return warehouse.read(tables.WATCHED_STOPS)
 
 
-def stream_storage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_storage_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The newly stored objects that storage notifications announce."""
-    warehouse = Warehouse.temporary(spark)
-    run_available(consumers.list_stored_objects(Snapshot(spark, data_dir).stream("queue_messages"), warehouse))
-    return warehouse.read(tables.STORED_OBJECTS).drop("segment", "received_at")
-
-
-def _replayed_into(mart: refresh.Mart, snapshot: Snapshot, batches: int) -> DataFrame:
-    warehouse = Warehouse.temporary(snapshot.spark)
-    merge_dimensions(warehouse, snapshot, [mart])
-    landed = snapshot.read("landing_departures")
-    replay(landed, ["consumed_at", "id"], batches, lambda stream: keep_marts_current(stream, warehouse, [mart]))
-    if not warehouse.table(mart.table).exists():
-        refresh.refresh_marts(warehouse, [mart])
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    run_available(consumers.list_stored_objects(Inputs(spark, data_dir).stream("queue_messages"), warehouse))
+    columns = ("partition_no", "message_offset", "record_index", "bucket_name", "object_key")
+    return warehouse.read(tables.STORED_OBJECTS).select(*columns)
+
+
+def _consumed(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    run_available(consumers.land_reports(Inputs(spark, data_dir).stream("queue_messages"), warehouse))
+    return warehouse
+
+
+def _streamed_into(mart: refresh.Mart, inputs: Inputs, warehouse_dir: str | None, replay_batches: int) -> DataFrame:
+    warehouse = Warehouse.at(inputs.spark, warehouse_dir)
+    merge_dimensions(warehouse, Views(inputs), [mart])
+    if replay_batches:
+        landed = inputs.read("landing_departures")
+        replay(landed, "consumed_at", replay_batches, lambda stream: keep_marts_current(stream, warehouse, [mart]))
+    else:
+        run_available(keep_marts_current(inputs.stream("landing_departures"), warehouse, [mart]))
+    # Without a new batch, the mart may still have to be created, or to follow a new timetable.
+    refresh.refresh_marts(warehouse, [mart])
     return warehouse.read(mart.table)

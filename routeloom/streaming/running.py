@@ -1,6 +1,6 @@
 """Start streams, and replay stored tables as streams."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ def run_available(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def for_each_batch(stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], None]
+) -> DataStreamWriter:
     """A job that hands each batch to `apply`. After a stop the last batch may come again."""
     writer = stream.writeStream.option("checkpointLocation", warehouse.checkpoint(name))
     return writer.foreachBatch(lambda batch, _: apply(batch))
@@ -34,24 +36,28 @@ def once_per_batch(
         if number > warehouse.table(ledger).mark("batch", -1):
             apply(batch, {"batch": number})
 
-    return stream.writeStream.option("checkpointLocation", warehouse.checkpoint(ledger.name)).foreachBatch(apply_if_new)
+    writer = stream.writeStream.option("checkpointLocation", warehouse.checkpoint(ledger.name))
+    return writer.foreachBatch(apply_if_new)
 
 
-def replay(rows: DataFrame, order: Sequence[str], batches: int, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Backfill: feed stored rows to a new streaming job as consecutive slices of about equal size.
+def replay(rows: DataFrame, arrival: str, batches: int, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Backfill: feed stored rows to a streaming job as slices of about equal size, oldest first.
 
-    Each slice is many files, and all of them arrive before the job is resumed, so a batch holds a
-    whole slice and the slices come in `order`.
+    A replay keeps its progress apart from the job's own, so the job must be one that can see a row twice.
     """
-    spark = rows.sparkSession
-    files_per_slice = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.repartitionByRange(batches * files_per_slice, *order)
-    sliced = ranges.withColumn("slice", F.format_string("%06d", F.floor(F.spark_partition_id() / files_per_slice)))
+    spark, second = rows.sparkSession, F.unix_seconds(arrival)
+    shares = [number / batches for number in range(1, batches)]
+    cuts = rows.select(second.alias("second")).approxQuantile("second", shares, relativeError=0.01)
+    slice_no = sum(((second > cut).cast("int") for cut in cuts), start=F.lit(0))
     with Scratch(spark) as scratch:
-        waiting, arrived = scratch.location / "waiting", scratch.location / "arrived"
-        sliced.write.partitionBy("slice").parquet(waiting.uri)
+        waiting, arrived, progress = (scratch.location / name for name in ("waiting", "arrived", "progress"))
+        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(waiting.uri)
         arrived.make_folder()
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(arrived.uri)
-        for name in waiting.names():
-            (waiting / name).move_to(arrived / name)
-            run_available(job(stream))
+        query = job(stream).option("checkpointLocation", progress.uri).start()
+        try:
+            for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("slice="))):
+                (waiting / name).move_to(arrived / name)
+                query.processAllAvailable()
+        finally:
+            query.stop()

@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from routeloom.storage.location import Location
 
@@ -20,7 +20,8 @@ class KafkaTopic:
     name: str = DEPARTURES_TOPIC
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name)
+        writer = messages.writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        return writer.option("topic", self.name)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The topic from its earliest offset, as a stream of queue messages."""
@@ -46,9 +47,10 @@ class FolderTopic:
         """All messages published so far."""
         return self._messages(spark, spark.read)
 
-    def _messages(self, spark: SparkSession, reader) -> DataFrame:
+    def _messages(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         Location(spark, self.folder).make_folder()
-        return reader.schema("key string, value string").parquet(self.folder).select(
+        stored = reader.schema("key string, value string").parquet(self.folder)
+        return stored.select(
             F.lit(self.name).alias("topic"),
             F.col("_metadata.file_name").alias("segment"),
             F.lit(0).alias("partition_no"),

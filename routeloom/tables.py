@@ -1,6 +1,6 @@
 """Every table of the warehouse, layer by layer."""
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,80 +18,77 @@ ANALYTICS = "analytics"
 ML = "ml"
 ARCHIVE = "archive"
 LIVE = "live"
+LAYERS = (LANDING, RAW, STAGING, TRANSFORM, ANALYTICS, ML, ARCHIVE, LIVE)
 
-_load_date = partial(F.to_date, "loaded_at")
-_consumption_date = partial(F.to_date, "consumed_at")
-_reception_date = partial(F.to_date, "received_at")
-_ingestion_date = partial(F.to_date, "ingestion_timestamp")
-_fetch_date = partial(F.to_date, "fetched_at")
-_departure_date = partial(F.col, "departure_date")
 
+def _day_of(moment: str) -> Callable[[], Column]:
+    return lambda: F.to_date(moment)
 
-def _scheduled_date() -> Column:
-    return epoch_date("scheduled_departure_time")
+
+def _week_of(moment: str) -> Callable[[], Column]:
+    return lambda: F.trunc(moment, "week")
+
+
+def _scheduled_week() -> Column:
+    return F.trunc(epoch_date("scheduled_departure_time"), "week")
 
 
 # Landing: rows as they arrived, repeats and all.
-LANDING_STOPS = TableSpec(LANDING, "landing_stops", schemas.LANDING_STOPS, partition_date=_load_date)
-LANDING_ROUTES = TableSpec(LANDING, "landing_routes", schemas.LANDING_ROUTES, partition_date=_load_date)
-LANDING_TRIPS = TableSpec(LANDING, "landing_trips", schemas.LANDING_TRIPS, partition_date=_load_date)
+LANDING_STOPS = TableSpec(LANDING, "landing_stops", schemas.LANDING_STOPS)
+LANDING_ROUTES = TableSpec(LANDING, "landing_routes", schemas.LANDING_ROUTES)
+LANDING_TRIPS = TableSpec(LANDING, "landing_trips", schemas.LANDING_TRIPS)
 LANDING_STOP_TIMES = TableSpec(
-    LANDING, "landing_stop_times", schemas.LANDING_STOP_TIMES, partition_date=_load_date
+    LANDING, "landing_stop_times", schemas.LANDING_STOP_TIMES, partition=_week_of("loaded_at")
 )
-LOAD_HISTORY = TableSpec(LANDING, "load_history", schemas.LOAD_HISTORY, ("feed_id",))
+FEED_CALENDAR = TableSpec(LANDING, "feed_calendar", schemas.FEED_CALENDAR)
+FEED_CALENDAR_DATES = TableSpec(LANDING, "feed_calendar_dates", schemas.FEED_CALENDAR_DATES)
+LOAD_HISTORY = TableSpec(LANDING, "load_history", schemas.LOAD_HISTORY, key=("feed_id",))
 
 # Where a message was read. The segment is set only by topics that are kept as files.
-MESSAGE_POSITION = record(segment=TEXT, partition_no=INT, message_offset=LONG)
+MESSAGE_POSITION = record(message_offset=LONG, partition_no=INT, segment=TEXT)
 # A landed report also says where it came from: a message, or a polled file and the trip in it.
 LANDING_DEPARTURES = TableSpec(
     LANDING,
     "landing_departures",
     record(schemas.LANDING_DEPARTURES, MESSAGE_POSITION, ingestion_id=LONG, trip_key=TEXT),
-    tuple(MESSAGE_POSITION.names),
-    _consumption_date,
-)
-LANDING_TABLES = (
-    LANDING_STOPS,
-    LANDING_ROUTES,
-    LANDING_TRIPS,
-    LANDING_STOP_TIMES,
-    LANDING_DEPARTURES,
-    LOAD_HISTORY,
+    key=tuple(MESSAGE_POSITION.names),
+    partition=_week_of("consumed_at"),
+    arrival="consumed_at",
 )
+LANDED_TIMETABLE = (LANDING_STOPS, LANDING_ROUTES, LANDING_TRIPS, LANDING_STOP_TIMES)
+LANDING_TABLES = (*LANDED_TIMETABLE, LANDING_DEPARTURES, LOAD_HISTORY)
 
-FEED_SYNCS = TableSpec(LANDING, "feed_syncs", key=("source_file",), partition_date=_fetch_date)
+FEED_SYNCS = TableSpec(LANDING, "feed_syncs", key=("source_file",), partition=_week_of("fetched_at"))
 DOCUMENT_NOTICES = TableSpec(
     LANDING,
     "document_notices",
     record(document_id=TEXT, type=TEXT, path=TEXT, timestamp=TIMESTAMP),
-    ("document_id",),
+    key=("document_id",),
 )
 REJECTED_FILES = TableSpec(
     LANDING,
     "rejected_files",
     record(job=TEXT, source_file=TEXT, received_at=TIMESTAMP, problem=TEXT),
-    ("job", "source_file", "received_at"),
+    key=("job", "source_file", "received_at"),
 )
 REJECTED_MESSAGES = TableSpec(
     LANDING,
     "rejected_messages",
     record(MESSAGE_POSITION, received_at=TIMESTAMP, problem=TEXT, message_value=TEXT),
-    tuple(MESSAGE_POSITION.names),
+    key=tuple(MESSAGE_POSITION.names),
 )
 
+
+def _current_rows_of(landing: TableSpec, name: str, *key: str) -> TableSpec:
+    return TableSpec(RAW, name, without(landing.schema, "feed_id"), key, landing.partition, arrival="loaded_at")
+
+
 # Raw: the current row of every key.
-RAW_STOPS = TableSpec(RAW, "raw_stops", without(schemas.LANDING_STOPS, "feed_id"), ("stop_id",), _load_date)
-RAW_ROUTES = TableSpec(
-    RAW, "raw_routes", without(schemas.LANDING_ROUTES, "feed_id"), ("route_id", "agency"), _load_date
-)
-RAW_TRIPS = TableSpec(RAW, "raw_trips", without(schemas.LANDING_TRIPS, "feed_id"), ("trip_id",), _load_date)
-RAW_STOP_TIMES = TableSpec(
-    RAW,
-    "raw_stop_times",
-    without(schemas.LANDING_STOP_TIMES, "feed_id"),
-    ("trip_id", "stop_id", "stop_sequence"),
-    _load_date,
-)
+RAW_STOPS = _current_rows_of(LANDING_STOPS, "raw_stops", "stop_id")
+RAW_ROUTES = _current_rows_of(LANDING_ROUTES, "raw_routes", "route_id", "agency")
+RAW_TRIPS = _current_rows_of(LANDING_TRIPS, "raw_trips", "trip_id")
+RAW_STOP_TIMES = _current_rows_of(LANDING_STOP_TIMES, "raw_stop_times", "trip_id", "stop_id", "stop_sequence")
+RAW_TIMETABLE = (RAW_STOPS, RAW_ROUTES, RAW_TRIPS, RAW_STOP_TIMES)
 RAW_DEPARTURE_NAMES = {
     "global_stop_id": "stop_id",
     "global_route_id": "route_id",
@@ -99,7 +96,12 @@ RAW_DEPARTURE_NAMES = {
     "consumed_at": "load_timestamp",
 }
 RAW_DEPARTURES = TableSpec(
-    RAW, "raw_departures", renamed(schemas.LANDING_DEPARTURES, RAW_DEPARTURE_NAMES), ("id",), _scheduled_date
+    RAW,
+    "raw_departures",
+    renamed(schemas.LANDING_DEPARTURES, RAW_DEPARTURE_NAMES),
+    key=("id",),
+    partition=_scheduled_week,
+    arrival="load_timestamp",
 )
 # The routes and times, to the hour, at which merges added or replaced raw departures.
 DEPARTURE_CHANGES = TableSpec(
@@ -109,22 +111,43 @@ RAW_FEEDS = TableSpec(RAW, "raw_feeds", key=("source_file",))
 RAW_DEPARTURE_DOCUMENTS = TableSpec(RAW, "raw_departure_documents", key=("ingestion_id",))
 RAW_STOP_DOCUMENTS = TableSpec(RAW, "raw_stop_documents", key=("ingestion_id",))
 
+
+def _staged_by_day(name: str, key: str) -> TableSpec:
+    return TableSpec(STAGING, name, key=(key,), partition=_day_of("ingestion_timestamp"), arrival="ingestion_timestamp")
+
+
 # Staging: polled documents, flattened.
-STG_DEPARTURES = TableSpec(STAGING, "stg_departures", key=("departure_key",), partition_date=_ingestion_date)
-STG_ROUTES = TableSpec(STAGING, "stg_routes", key=("route_global_id",))
-STG_STOPS = TableSpec(STAGING, "stg_stops", key=("stop_key",), partition_date=_ingestion_date)
-STG_ALERTS = TableSpec(STAGING, "stg_alerts", key=("alert_key",), partition_date=_ingestion_date)
+STG_DEPARTURES = _staged_by_day("stg_departures", "departure_key")
+STG_STOPS = _staged_by_day("stg_stops", "stop_key")
+STG_ALERTS = _staged_by_day("stg_alerts", "alert_key")
+STG_ROUTES = TableSpec(STAGING, "stg_routes", key=("route_global_id",), arrival="ingestion_timestamp")
 
 # Transform: the timetable as facts.
 ROUTE_DEPARTURES = TableSpec(TRANSFORM, "route_departures")
 ROUTE_DEPARTURES_BY_TRIP = TableSpec(TRANSFORM, "route_departures_by_trip")
 
-# Analytics: the marts.
-RELIABILITY_METRICS = TableSpec(ANALYTICS, "reliability_metrics", key=("id",), partition_date=_departure_date)
-DEMAND_METRICS = TableSpec(ANALYTICS, "demand_metrics", key=("id",), partition_date=_departure_date)
-CROWDING_METRICS = TableSpec(ANALYTICS, "crowding_metrics", key=("id",), partition_date=_departure_date)
-REVENUE_METRICS = TableSpec(ANALYTICS, "revenue_metrics", key=("id",), partition_date=_departure_date)
-ROUTE_PERFORMANCE = TableSpec(ANALYTICS, "route_performance")
+# Analytics: the marts. The four live ones have the same partitions as the raw departures.
+RELIABILITY_METRICS = TableSpec(ANALYTICS, "reliability_metrics", key=("id",), partition=_week_of("departure_date"))
+DEMAND_METRICS = TableSpec(ANALYTICS, "demand_metrics", key=("id",), partition=_week_of("departure_date"))
+CROWDING_METRICS = TableSpec(ANALYTICS, "crowding_metrics", key=("id",), partition=_week_of("departure_date"))
+REVENUE_METRICS = TableSpec(ANALYTICS, "revenue_metrics", key=("id",), partition=_week_of("departure_date"))
+LIVE_MARTS = (RELIABILITY_METRICS, DEMAND_METRICS, CROWDING_METRICS, REVENUE_METRICS)
+ROUTE_PERFORMANCE = TableSpec(
+    ANALYTICS,
+    "route_performance",
+    record(
+        route_id=TEXT,
+        agency=TEXT,
+        route_short_name=TEXT,
+        route_long_name=TEXT,
+        total_trips=LONG,
+        total_stops=LONG,
+        total_departures=LONG,
+        streaming_departures=LONG,
+        avg_delay_seconds=DOUBLE,
+        on_time_performance=DOUBLE,
+    ),
+)
 DECISION_SUPPORT = TableSpec(ANALYTICS, "decision_support")
 
 # ML: forecasts and the models behind them.
@@ -153,7 +176,7 @@ HOURLY_MODELS = TableSpec(ML, "hourly_models")
 # Archive: departures, routes and stops backfilled from stored files, timetables and messages.
 ARCHIVE_DEPARTURES = TableSpec(
     ARCHIVE,
-    "departures",
+    "archive_departures",
     record(
         departure_id=TEXT,
         stop_id=TEXT,
@@ -173,27 +196,29 @@ ARCHIVE_DEPARTURES = TableSpec(
         load_timestamp=TIMESTAMP,
         ingestion_id=LONG,
     ),
-    ("departure_id",),
-    _scheduled_date,
+    key=("departure_id",),
+    partition=_scheduled_week,
 )
-ARCHIVE_ROUTES = TableSpec(ARCHIVE, "routes", key=("route_id",))
-ARCHIVE_STOPS = TableSpec(ARCHIVE, "stops", key=("stop_id",))
+ARCHIVE_ROUTES = TableSpec(ARCHIVE, "archive_routes", key=("route_id",))
+ARCHIVE_STOPS = TableSpec(ARCHIVE, "archive_stops", key=("stop_id",))
 
 # Live: what the streaming jobs keep.
-FIRST_REPORTS = TableSpec(LIVE, "first_reports", schemas.LANDING_DEPARTURES, ("id",), _consumption_date)
+FIRST_REPORTS = TableSpec(
+    LIVE, "first_reports", schemas.LANDING_DEPARTURES, key=("id",), partition=_week_of("consumed_at")
+)
 LAST_PREDICTIONS = TableSpec(
     LIVE,
     "last_predictions",
-    record(trip_key=TEXT, departure_time=EPOCH, batch=LONG, consumed_at=TIMESTAMP),
-    ("trip_key",),
-    _consumption_date,
+    record(trip_key=TEXT, departure_time=EPOCH, consumed_at=TIMESTAMP),
+    key=("trip_key",),
+    partition=_week_of("consumed_at"),
 )
 HOURLY_COUNTS = TableSpec(
     LIVE,
     "hourly_counts",
     record(agency=TEXT, hour_start=TIMESTAMP, departures=LONG, realtime_departures=LONG, delayed_departures=LONG),
-    ("agency", "hour_start"),
-    partial(F.to_date, "hour_start"),
+    key=("hour_start", "agency"),
+    partition=_week_of("hour_start"),
 )
 STREAM_ACTIVITY = TableSpec(
     LIVE, "stream_activity", record(agency=TEXT, seen_at=TIMESTAMP, reports=LONG, latest_at=TIMESTAMP)
@@ -202,12 +227,12 @@ WATCHED_STOPS = TableSpec(
     LIVE,
     "watched_stops",
     record(global_stop_id=TEXT, stop_name=TEXT, city=TEXT, agency=TEXT, ingestion_id=LONG, first_seen_at=TIMESTAMP),
-    ("global_stop_id",),
+    key=("global_stop_id",),
 )
 STORED_OBJECTS = TableSpec(
     LIVE,
     "stored_objects",
     record(MESSAGE_POSITION, record_index=INT, bucket_name=TEXT, object_key=TEXT, received_at=TIMESTAMP),
-    (*MESSAGE_POSITION.names, "record_index"),
-    _reception_date,
+    key=(*MESSAGE_POSITION.names, "record_index"),
+    partition=_week_of("received_at"),
 )

@@ -53,3 +53,13 @@ def running_dates(
 def operating_days(service_dates: DataFrame) -> DataFrame:
     """The dates on which a feed runs anything at all, with the number of services that do."""
     return service_dates.groupBy("agency", "feed_id", "service_date").agg(F.count("*").alias("services"))
+
+
+def service_spans(service_dates: DataFrame) -> DataFrame:
+    """Each feed's first and last date with service, and on how many dates it has any."""
+    feeds = operating_days(service_dates).groupBy("agency", "feed_id")
+    return feeds.agg(
+        F.min("service_date").alias("first_date"),
+        F.max("service_date").alias("last_date"),
+        F.count("*").alias("operating_days"),
+    )

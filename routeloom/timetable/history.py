@@ -1,4 +1,8 @@
-"""Backfill dated departures by laying timetables over the days on which they ran."""
+"""Backfill dated departures by laying timetables over the days on which they ran.
+
+The result is many times the size of the timetables, so it is never shuffled. Up to the last step a
+call is one row, which holds the days on which it is made as the bits of a number.
+"""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -7,90 +11,104 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom import tables
-from routeloom.functions.agencies import global_id, of_agency
+from routeloom.functions.agencies import ALL_AGENCIES, global_id, of_agency
 from routeloom.functions.clock import DAY, clock_seconds
 from routeloom.functions.keys import event_key
 from routeloom.operators.joins import lookup, matching
 from routeloom.operators.ranking import top_per_group
-from routeloom.sources.snapshot import Snapshot
+from routeloom.session import shuffle_width
 from routeloom.storage.merge import insert_missing
-from routeloom.storage.warehouse import Warehouse
+from routeloom.storage.warehouse import TableSource, Warehouse
 from routeloom.timetable.calendars import SERVICE, running_dates
 
 DAYS_PER_MONTH = 30
+_DAYS_PER_BITMAP = 64
 
 
 @dataclass(frozen=True)
 class Backfill:
     """Which departures to lay out: those of the `months_back` months that end the day before `today`.
 
-    `daily_cap`, if given, keeps only each agency's earliest departures of a service day.
+    `daily_cap`, if given, keeps only each agency's earliest departures of a day.
     """
 
     today: date
     months_back: int = 2
-    agency: str | None = None
+    agency: str = ALL_AGENCIES
     daily_cap: int | None = None
 
     @property
-    def days(self) -> tuple[date, date]:
-        return self.today - timedelta(self.months_back * DAYS_PER_MONTH), self.today - timedelta(1)
+    def first_day(self) -> date:
+        return self.today - timedelta(self.months_back * DAYS_PER_MONTH)
+
 
+def backfill_departures(warehouse: Warehouse, landed: TableSource, backfill: Backfill) -> None:
+    """Add the scheduled departures that the archive's departures table lacks."""
+    insert_missing(warehouse.table(tables.ARCHIVE_DEPARTURES), dated_departures(landed, backfill))
 
-def dated_departures(
-    trips: DataFrame, stop_times: DataFrame, service_dates: DataFrame, daily_cap: int | None = None
-) -> DataFrame:
-    """Every call of each agency's newest landed feed on every date that its trip runs.
 
-    A call at 25:00 and one at 01:00 of the next day share a `departure_id`, so ids can repeat.
-    """
-    # One short list per service keeps the join one-to-one; rows multiply only after it.
-    dates = service_dates.groupBy(*SERVICE).agg(F.collect_list("service_date").alias("service_dates"))
-    calls = lookup(_newest_calls(trips, stop_times), dates, SERVICE, "inner")
-    tasks = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def dated_departures(landed: TableSource, backfill: Backfill) -> DataFrame:
+    """Every call of each agency's newest landed feed on every date that its trip runs, once per id."""
+    specs = (tables.LANDING_TRIPS, tables.LANDING_STOP_TIMES, tables.FEED_CALENDAR, tables.FEED_CALENDAR_DATES)
+    trips, stop_times, calendar, exceptions = (landed.read(spec).where(of_agency(backfill.agency)) for spec in specs)
+    service_dates = running_dates(calendar, exceptions, backfill.first_day, backfill.today - timedelta(1))
+    calls = _calls_with_days(_newest_calls(trips, stop_times), _day_bitmaps(service_dates, backfill.first_day))
     dated = (
-        calls.repartition(tasks, "trip_id", "stop_id", "seconds")
-        .withColumn("service_date", F.explode("service_dates"))
-        .withColumn("scheduled_departure_time", F.unix_date("service_date").cast("long") * DAY + F.col("seconds"))
-        .withColumn("departure_id", event_key("route_id", "stop_id", "trip_id", "scheduled_departure_time"))
-        .drop("feed_id", "service_id", "service_dates", "seconds")
+        calls.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_BITMAP - 1))))
+        .where("getbit(days, bit) = 1")
+        .withColumn("day", F.date_add("first_day", "bit"))
+        .withColumn("scheduled_departure_time", F.unix_date("day").cast("long") * DAY + F.col("time_of_day"))
+        .withColumn("departure_id", event_key("call_id", "scheduled_departure_time"))
     )
-    if daily_cap is not None:
-        order = ["scheduled_departure_time", "departure_id"]
-        dated = top_per_group(dated.distinct(), ["agency", "service_date"], order, daily_cap, "place")
+    if backfill.daily_cap is not None:
+        earliest_first = ["scheduled_departure_time", "departure_id"]
+        dated = top_per_group(dated, ["call.agency", "day"], earliest_first, backfill.daily_cap, "place")
     return dated.selectExpr(
-        "departure_id",
-        "agency",
-        "route_id",
-        "stop_id",
-        "trip_id",
-        "scheduled_departure_time",
-        "0 AS delay_seconds",
-        "false AS is_real_time",
-    )
-
-
-def backfill_departures(warehouse: Warehouse, landed: Snapshot, backfill: Backfill) -> None:
-    """Add the scheduled departures that the archive's departures table lacks."""
-    trips, stop_times, calendar, exceptions = (
-        landed.read(name).where(of_agency(backfill.agency))
-        for name in ("landing_trips", "landing_stop_times", "feed_calendar", "feed_calendar_dates")
+        "departure_id", "call.*", "scheduled_departure_time", "0 AS delay_seconds", "false AS is_real_time"
     )
-    service_dates = running_dates(calendar, exceptions, *backfill.days)
-    departures = dated_departures(trips, stop_times, service_dates, backfill.daily_cap)
-    insert_missing(warehouse.table(tables.ARCHIVE_DEPARTURES), departures)
 
 
 def _newest_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Both sides lose their repeats before they meet, so that copies never multiply."""
-    trip = ["agency", "feed_id", "trip_id"]
+    """Trips lose their repeats before they meet the stop times, so that copies never multiply."""
+    trip = ["trip_id", "agency", "feed_id"]
     newest_feeds = trips.groupBy("agency").agg(F.max("feed_id").alias("feed_id"))
     runs = (
         matching(trips, newest_feeds)
         .where("route_id != ''")
         .select(*trip, "service_id", global_id("agency", "route_id").alias("route_id"))
+        .distinct()
+    )
+    times = matching(stop_times, newest_feeds).select(*trip, "stop_id", "departure_time").dropna().distinct()
+    return lookup(times, runs, trip, "inner").withColumns(
+        {"stop_id": global_id("agency", "stop_id"), "seconds": clock_seconds("departure_time")}
+    )
+
+
+def _day_bitmaps(service_dates: DataFrame, origin: date) -> DataFrame:
+    """Each service's `days`, counted from `first_day`: once as they are, and once for calls `after_midnight`."""
+    day_no = F.datediff("service_date", F.lit(origin)) + F.col("after_midnight").cast("int")
+    return (
+        service_dates.withColumn("after_midnight", F.explode(F.lit([False, True])))
+        .withColumn("bit", day_no % _DAYS_PER_BITMAP)
+        .groupBy(*SERVICE, "after_midnight", F.date_add(F.lit(origin), day_no - F.col("bit")).alias("first_day"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS days"))
+    )
+
+
+def _calls_with_days(calls: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Merge the days of the calls that would give equal ids, such as one at 25:00 and one at 01:00."""
+    timed = calls.withColumns(
+        {
+            "call_id": event_key("route_id", "stop_id", "trip_id"),
+            "after_midnight": F.col("seconds") >= DAY,
+            "time_of_day": F.col("seconds") % DAY,
+        }
     )
-    calls = matching(stop_times, newest_feeds).select(
-        *trip, global_id("agency", "stop_id").alias("stop_id"), clock_seconds("departure_time").alias("seconds")
+    same_ids = ["time_of_day", "call_id", "first_day"]
+    # A fixed count, because adaptive execution would size the tasks by the rows before they multiply.
+    return (
+        lookup(timed, bitmaps, [*SERVICE, "after_midnight"], "inner")
+        .repartition(shuffle_width(calls.sparkSession), *same_ids)
+        .groupBy(*same_ids)
+        .agg(F.min(F.struct("agency", "route_id", "stop_id", "trip_id")).alias("call"), F.bit_or("days").alias("days"))
     )
-    return lookup(calls.dropna().distinct(), runs.distinct(), trip, "inner")

@@ -1,34 +1,36 @@
-"""Named queries over the landed timetables."""
+"""Named jobs and reports over the timetables."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import tables
+from routeloom.functions.agencies import ALL_AGENCIES
 from routeloom.functions.clock import utc_date
 from routeloom.raw.current import Timetable
-from routeloom.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from routeloom.sources.inputs import DEFAULT_NOW
 from routeloom.storage.scratch import Scratch
 from routeloom.storage.warehouse import Warehouse
 from routeloom.timetable import calendars, facts, history, stations
+from routeloom.views import open_tables
 
 
-def route_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schedule fact table that lists every stop time under every route of its agency."""
-    fact = facts.departures_by_agency(Timetable.landed_in(Snapshot(spark, data_dir)))
-    return Warehouse.temporary(spark).rebuild(tables.ROUTE_DEPARTURES, fact)
+def route_departures(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the schedule fact table that lists every stop time under every route of its agency."""
+    fact = facts.departures_by_agency(Timetable.of(open_tables(spark, data_dir)))
+    return Warehouse.at(spark, warehouse_dir).rebuild(tables.ROUTE_DEPARTURES, fact)
 
 
-def route_departures_by_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schedule fact table that lists each stop time under the route its trip runs."""
-    fact = facts.departures_by_trip(Timetable.landed_in(Snapshot(spark, data_dir)))
-    return Warehouse.temporary(spark).rebuild(tables.ROUTE_DEPARTURES_BY_TRIP, fact)
+def route_departures_by_trip(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the schedule fact table that lists each stop time under the route its trip runs."""
+    fact = facts.departures_by_trip(Timetable.of(open_tables(spark, data_dir)))
+    return Warehouse.at(spark, warehouse_dir).rebuild(tables.ROUTE_DEPARTURES_BY_TRIP, fact)
 
 
 def service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which each service of each feed runs."""
-    snapshot = Snapshot(spark, data_dir)
-    return calendars.running_dates(snapshot.read("feed_calendar"), snapshot.read("feed_calendar_dates"))
+    source = open_tables(spark, data_dir)
+    return calendars.running_dates(source.read(tables.FEED_CALENDAR), source.read(tables.FEED_CALENDAR_DATES))
 
 
 def feed_operating_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +41,16 @@ def feed_operating_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_departures(
     spark: SparkSession,
     data_dir: str,
-    now: datetime = SNAPSHOT_TIME,
+    warehouse_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
     months_back: int = 2,
-    agency: str | None = None,
+    agency: str = ALL_AGENCIES,
     daily_cap: int | None = None,
 ) -> DataFrame:
-    """The dated scheduled departures of the past months, backfilled from each agency's newest feed."""
-    warehouse = Warehouse.temporary(spark)
+    """Backfill the archive with the dated scheduled departures of the past months; its departures afterwards."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
     backfill = history.Backfill(utc_date(now), months_back, agency, daily_cap)
-    history.backfill_departures(warehouse, Snapshot(spark, data_dir), backfill)
+    history.backfill_departures(warehouse, open_tables(spark, data_dir), backfill)
     return warehouse.read(tables.ARCHIVE_DEPARTURES).selectExpr(
         "departure_id",
         "agency",
@@ -55,12 +58,13 @@ def historical_departures(
         "stop_id",
         "trip_id",
         "scheduled_departure_time",
-        "CAST(delay_seconds AS int) AS delay_seconds",
+        "try_cast(delay_seconds AS int) AS delay_seconds",
         "is_real_time",
     )
 
 
 def station_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop with the top station above it and that station's total departures."""
-    timetable = Timetable.landed_in(Snapshot(spark, data_dir))
-    return stations.stops_with_stations(timetable.stops, timetable.stop_times, Scratch(spark))
+    source = open_tables(spark, data_dir)
+    stops, stop_times = source.read(tables.RAW_STOPS), source.read(tables.RAW_STOP_TIMES)
+    return stations.stops_with_stations(stops, stop_times, Scratch(spark))
