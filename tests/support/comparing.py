@@ -1,22 +1,39 @@
 """Compare whole results, in any row order."""
 
+from collections.abc import Iterable
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from routeloom.schemas import INPUT_TABLES
 from routeloom.sql_definitions import full_statement
+from tests.support.building import arrow_table
 
 RELATIVE_TOLERANCE = 1e-9
 
 
-def duckdb_over(folder) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with a view of each input table in `folder`."""
+def values_of(rows: DataFrame, name: str) -> list:
+    """One column, in the order of the rows."""
+    return rows.toArrow()[name].to_pylist()
+
+
+def tuples_of(rows: DataFrame, *names: str) -> list[tuple]:
+    """The named columns, or all, as sorted tuples with nulls first."""
+    table = (rows.select(*names) if names else rows).toArrow()
+    tuples = zip(*(values.to_pylist() for values in table.columns), strict=True)
+    return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
+    """An in-process connection that knows each input table in `folder` by its name."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        connection.register(name, pq.read_table(Path(folder, f"{name}.parquet"), schema=arrow_table(name, []).schema))
     return connection
 
 
@@ -37,6 +54,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(f"{name} differs in {differing.size} rows, such as\n{one}\nexpected\n{other}")
 
 
+def assert_has_rows(actual: DataFrame, expected: Iterable[dict]) -> None:
+    """Like `assert_same_rows`, for expected rows that are given as values by column name."""
+    table = actual.toArrow()
+    assert_same_rows(table, pa.Table.from_pylist(list(expected), table.schema))
+
+
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     """Sorted, with timestamps in UTC without a zone. Doubles, being inexact, sort last and rounded."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
