@@ -34,7 +34,7 @@ def forecast_delays(series: DataFrame, routes: DataFrame, today: date) -> DataFr
     if not has_rows(series, MIN_TRAINING_POINTS):
         log.warning("Too few delay reports to train the delay model")
         series = series.limit(0)
-    models = _fit(series, MIN_SERIES_DAYS).join(routes_by_id(routes, "route_short_name"), "route_id", "left")
+    models = _fit(series, today, MIN_SERIES_DAYS).join(routes_by_id(routes, "route_short_name"), "route_id", "left")
     week = predict(models, days_from(F.date_add("last_day", 1), HORIZON_DAYS))
     return week.where(F.col("forecast_date") >= today).selectExpr(
         "route_id",
@@ -52,7 +52,7 @@ def forecast_delays(series: DataFrame, routes: DataFrame, today: date) -> DataFr
 def backtest_delays(series: DataFrame, today: date) -> DataFrame:
     """The week before `today` as forecast from earlier days, beside what happened and the plain mean."""
     held_out = today - timedelta(HORIZON_DAYS)
-    models = _fit(series.where(F.col("load_date") < held_out), MIN_BACKTEST_DAYS)
+    models = _fit(series.where(F.col("load_date") < held_out), held_out, MIN_BACKTEST_DAYS)
     week = predict(models, days_from(held_out, HORIZON_DAYS))
     actuals = series.where(F.col("load_date") >= held_out).withColumnRenamed("load_date", "forecast_date")
     return week.join(actuals, ["route_id", "forecast_date"]).selectExpr(
@@ -79,6 +79,6 @@ def _recent_delays(departures: DataFrame, today: date) -> DataFrame:
     return departures.where(recent & F.isnotnull("delay_seconds")).withColumn("load_date", F.to_date("load_timestamp"))
 
 
-def _fit(series: DataFrame, min_days: int) -> DataFrame:
+def _fit(series: DataFrame, as_of: date, min_days: int) -> DataFrame:
     history = series.selectExpr("route_id", "load_date AS day", "avg_delay_seconds AS value")
-    return DELAY_MODEL.fit(history, ["route_id"]).where(F.col("days") >= min_days)
+    return DELAY_MODEL.fit(history, ["route_id"], as_of).where(F.col("days") >= min_days)

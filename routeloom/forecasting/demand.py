@@ -19,7 +19,6 @@ from routeloom.functions.clock import days_from, epoch_date
 from routeloom.marts.performance import service_by_agency
 from routeloom.operators.joins import lookup
 from routeloom.raw.current import Timetable
-from routeloom.session import shuffle_width
 from routeloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -38,9 +37,7 @@ def scheduled_history(service: DataFrame, today: date) -> DataFrame:
     served = service.where("total_departures > 0").selectExpr(
         "route_id", "coalesce(route_short_name, route_id) AS route_short_name", "agency", "total_departures AS value"
     )
-    # Routes are dealt out before they multiply into days, which then need no shuffle to be fitted.
-    dealt = served.repartition(shuffle_width(service.sparkSession), *_ROUTE)
-    return dealt.withColumn("day", F.explode(history_days(today)))
+    return served.withColumn("day", F.explode(history_days(today)))
 
 
 def forecast_scheduled_demand(service: DataFrame, today: date) -> DataFrame:
@@ -49,7 +46,7 @@ def forecast_scheduled_demand(service: DataFrame, today: date) -> DataFrame:
     if not has_rows(history, MIN_TRAINING_POINTS):
         log.warning("Too little scheduled service to train the demand model")
         history = history.limit(0)
-    week = predict(DEMAND_MODEL.fit(history, _ROUTE), days_from(today, HORIZON_DAYS), floor=0)
+    week = predict(DEMAND_MODEL.fit(history, _ROUTE, today), days_from(today, HORIZON_DAYS), floor=0)
     figures = {"predicted": "predicted_departures", "lower_bound": "lower_bound", "upper_bound": "upper_bound"}
     rounded = (F.round(source).cast("long").alias(name) for source, name in figures.items())
     return week.select(*_ROUTE, "forecast_date", *rounded)
@@ -66,7 +63,7 @@ def forecast_observed_demand(departures: DataFrame, today: date) -> DataFrame:
     history = all_days.selectExpr("route_id", "day", "zeroifnull(by_day[day]) AS value")
 
     def week_from(start: date, phase: str) -> DataFrame:
-        models = DEMAND_MODEL.fit(history.where(F.col("day") < start), ["route_id"])
+        models = DEMAND_MODEL.fit(history.where(F.col("day") < start), ["route_id"], start)
         return predict(models, days_from(start, HORIZON_DAYS), floor=0).withColumn("phase", F.lit(phase))
 
     actuals = history.where(F.col("day") >= held_out).toDF("route_id", "forecast_date", "actual_departures")

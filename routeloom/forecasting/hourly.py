@@ -24,7 +24,7 @@ from routeloom.storage.warehouse import Warehouse
 TRAINING_WEEKS = 8
 RETRAIN_EVERY = timedelta(weeks=1)
 
-_SERIES = ("measure", "route_id", "stop_id")
+_SERIES = ("route_id", "stop_id", "measure")
 # The patterns, coarsest first, by the number of hours after which each repeats.
 _CYCLES = (1, 24, 168)
 _TRAINED_AT = "trained_at"
@@ -32,42 +32,41 @@ _TRAINED_AT = "trained_at"
 
 @dataclass(frozen=True)
 class HourlyModel:
-    """What one model predicts for each route.
+    """What one model predicts.
 
     Attributes:
-        target: The aggregate of an hour's departures that is to be predicted.
-        counts_by_stop: Whether the target is a count per stop, so that an empty hour is a 0 and
-            not a gap.
+        mean_of: A value of each departure, whose hourly mean per route is predicted. Without one,
+            the model counts departures per route and stop, and an empty hour is a 0, not a gap.
         prior_hours: How many observed hours it takes to move halfway from a coarser mean.
     """
 
     measure: str
     horizon_hours: int
-    target: Callable[[], Column]
-    counts_by_stop: bool = False
+    mean_of: Callable[[], Column] | None = None
     prior_hours: float = 8
     lowest: float = float("-inf")
     highest: float = float("inf")
 
 
-def _mean_occupancy() -> Column:
-    return F.avg(estimated_occupancy(epoch_hour("scheduled_departure_time"), "delay_seconds"))
+def _occupancy() -> Column:
+    return estimated_occupancy(epoch_hour("scheduled_departure_time"), "delay_seconds")
 
 
 MODELS = (
-    HourlyModel("demand", 24, lambda: F.count("*"), counts_by_stop=True, lowest=0.0),
-    HourlyModel("delay", 48, lambda: F.avg("delay_seconds")),
-    HourlyModel("crowding", 24, _mean_occupancy, prior_hours=1, lowest=0.0, highest=1.0),
+    HourlyModel("demand", 24, lowest=0.0),
+    HourlyModel("delay", 48, mean_of=lambda: F.col("delay_seconds")),
+    HourlyModel("crowding", 24, mean_of=_occupancy, prior_hours=1, lowest=0.0, highest=1.0),
 )
 
 
 def train(departures: DataFrame, now: datetime, models: Sequence[HourlyModel] = MODELS) -> DataFrame:
     """One row of sums per series, from the whole weeks before the current hour."""
     end = _hour_of(now)
-    hours = _observed(departures, end - timedelta(weeks=TRAINING_WEEKS), end, models)
-    sums = F.struct(F.count("*").alias("hours"), F.sum("actual").alias("total"), F.expr("sum(actual * actual) AS squares"))
+    sums = F.expr("struct(count(*) AS hours, sum(actual) AS total, sum(actual * actual) AS squares)")
     return (
-        hours.withColumn("slot", F.explode(F.array(*map(_slot, _CYCLES))))
+        _observed(departures, end - timedelta(weeks=TRAINING_WEEKS), end, models)
+        .repartition(*_SERIES)
+        .withColumn("slot", F.explode(F.array(*map(_slot, _CYCLES))))
         .groupBy(*_SERIES, "slot")
         .agg(sums.alias("sums"))
         .groupBy(*_SERIES)
@@ -76,11 +75,12 @@ def train(departures: DataFrame, now: datetime, models: Sequence[HourlyModel] =
     )
 
 
-def retrain_if_due(warehouse: Warehouse, departures: DataFrame, now: datetime, every: timedelta = RETRAIN_EVERY) -> bool:
+def retrain_if_due(
+    warehouse: Warehouse, departures: DataFrame, now: datetime, every: timedelta = RETRAIN_EVERY
+) -> bool:
     """Train and store the models if there are none yet or they have aged. Says whether it did."""
     table = warehouse.table(tables.HOURLY_MODELS)
-    trained_at = table.mark(_TRAINED_AT)
-    is_due = table.is_empty() or now.timestamp() - trained_at >= every.total_seconds()
+    is_due = table.is_empty() or now.timestamp() - table.mark(_TRAINED_AT) >= every.total_seconds()
     if is_due:
         table.overwrite(train(departures, now), {_TRAINED_AT: int(now.timestamp())})
     return is_due
@@ -98,12 +98,18 @@ def forecast(trained: DataFrame, now: datetime, models: Sequence[HourlyModel] =
             "upper_bound": mean + spread,
             "baseline": _blended(model, "total", _CYCLES[:1]),
         }
-        horizon = F.explode(hours_from(_hour_of(now), model.horizon_hours))
-        return trained.where(F.col("measure") == model.measure).withColumn("forecast_time", horizon).select(
-            *_SERIES,
-            "forecast_time",
-            *(F.round(clamp(value, model.lowest, model.highest), 6).alias(name) for name, value in figures.items()),
-            "trained_at",
+        return (
+            trained.where(F.col("measure") == model.measure)
+            .withColumn("forecast_time", F.explode(hours_from(_hour_of(now), model.horizon_hours)))
+            .withColumns({f"every_{cycle}": F.col("slots")[_slot(cycle)] for cycle in _CYCLES})
+            .select(
+                "measure",
+                "route_id",
+                "stop_id",
+                "forecast_time",
+                *(clamp(value, model.lowest, model.highest).alias(name) for name, value in figures.items()),
+                "trained_at",
+            )
         )
 
     return reduce(DataFrame.union, map(of_model, models))
@@ -115,36 +121,45 @@ def backtest(departures: DataFrame, now: datetime, models: Sequence[HourlyModel]
     held_out = end - timedelta(hours=max(model.horizon_hours for model in models))
     predictions = forecast(train(departures, held_out, models), held_out, models).fillna({"stop_id": ""})
     actuals = _observed(departures, held_out, end, models).fillna({"stop_id": ""})
-    is_count = F.col("measure").isin([model.measure for model in models if model.counts_by_stop])
     judged = (
         predictions.join(actuals, [*_SERIES, "forecast_time"], "left")
-        .withColumn("actual", F.coalesce("actual", F.when(is_count, 0.0)))
+        .withColumn("actual", F.coalesce("actual", F.when(_is_count(models), 0.0)))
         .where("actual IS NOT NULL")
     )
+    covered = F.expr("count_if(actual BETWEEN lower_bound - 1e-9 AND upper_bound + 1e-9)")
     return judged.groupBy("measure").agg(
         F.count("*").alias("hours"),
         F.expr("sqrt(avg(pow(actual - predicted, 2)))").alias("model_rmse"),
         F.expr("sqrt(avg(pow(actual - baseline, 2)))").alias("baseline_rmse"),
-        percent(F.expr("count_if(round(actual, 6) BETWEEN lower_bound AND upper_bound)"), F.count("*")).alias("covered_pct"),
+        percent(covered, F.count("*")).alias("covered_pct"),
     )
 
 
 def _hour_of(moment: datetime) -> datetime:
-    return moment - timedelta(seconds=moment.timestamp() % HOUR)
+    return datetime.fromtimestamp(moment.timestamp() // HOUR * HOUR, moment.tzinfo)
+
+
+def _is_count(models: Sequence[HourlyModel]) -> Column:
+    return F.col("measure").isin([model.measure for model in models if model.mean_of is None])
 
 
 def _observed(departures: DataFrame, start: datetime, end: datetime, models: Sequence[HourlyModel]) -> DataFrame:
-    """The `actual` target of every series in each hour that has departures."""
-    scheduled = F.col("scheduled_departure_time")
-    span = departures.where(F.isnotnull("route_id") & scheduled.between(int(start.timestamp()), int(end.timestamp()) - 1))
-    hour = F.timestamp_seconds(scheduled - scheduled % HOUR).alias("forecast_time")
+    """The `actual` value of every series in each hour that has departures, from one pass over them."""
 
-    def of_model(model: HourlyModel) -> DataFrame:
-        rows = span.where("stop_id IS NOT NULL") if model.counts_by_stop else span.withColumn("stop_id", F.lit(None).cast("string"))
-        hours = rows.withColumn("measure", F.lit(model.measure)).groupBy(*_SERIES, hour)
-        return hours.agg(model.target().cast("double").alias("actual")).where("actual IS NOT NULL")
+    def observation(model: HourlyModel) -> Column:
+        counted = F.col("stop_id"), F.when(F.isnotnull("stop_id"), 1)
+        stop_id, value = counted if model.mean_of is None else (F.lit(None).cast("string"), model.mean_of())
+        return F.struct(F.lit(model.measure).alias("measure"), stop_id.alias("stop_id"), (value * 1.0).alias("value"))
 
-    return reduce(DataFrame.union, map(of_model, models))
+    scheduled = F.col("scheduled_departure_time")
+    hour = F.timestamp_seconds(scheduled - scheduled % HOUR).alias("forecast_time")
+    return (
+        departures.where(scheduled.between(int(start.timestamp()), int(end.timestamp()) - 1))
+        .select("route_id", hour, F.inline(F.array(*map(observation, models))))
+        .where("route_id IS NOT NULL AND value IS NOT NULL")
+        .groupBy(*_SERIES, "forecast_time")
+        .agg(F.when(_is_count(models), F.sum("value")).otherwise(F.avg("value")).alias("actual"))
+    )
 
 
 def _slot(cycle: int) -> Column:
@@ -156,8 +171,8 @@ def _blended(model: HourlyModel, moment: str, cycles: Sequence[int] = _CYCLES) -
     """The mean of a summed `moment`, refined through the patterns from coarse to fine."""
     estimate, prior = F.lit(0.0), 0.0
     for cycle in cycles:
-        sums = F.col("slots")[_slot(cycle)]
-        hours = F.lit(TRAINING_WEEKS * _CYCLES[-1] // cycle) if model.counts_by_stop else or_else(sums["hours"], 0)
-        estimate = (or_else(sums[moment], 0.0) + prior * estimate) / (hours + prior)
+        all_hours = F.lit(TRAINING_WEEKS * _CYCLES[-1] // cycle)
+        hours = all_hours if model.mean_of is None else or_else(f"every_{cycle}.hours", 0)
+        estimate = (or_else(f"every_{cycle}.{moment}", 0.0) + prior * estimate) / (hours + prior)
         prior = model.prior_hours
     return estimate

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ Z_95 = 1.96
 _PARAMETERS = 9
 # Results are rounded so that the order in which Spark adds things up does not show in them.
 _DECIMALS = 6
+_LEAST_WEIGHT = 1e-6
+# The weighted sums that a fit needs. x is the day, y its value and t that value with outliers tamed.
+_SUMS = {"w": "1", "wx": "x", "wxx": "x * x", "wt": "t", "wxt": "x * t", "wy": "y", "wxy": "x * y", "wyy": "y * y"}
 
 
 @dataclass(frozen=True)
@@ -32,54 +36,54 @@ class TrendModel:
     weekday_prior: float = 0.5
     outlier_fence: float | None = None
 
-    def fit(self, history: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row of parameters per series, from rows of `key`, `day` and `value`.
-
-        A series has one row per day, so its windows stay small, and all of them share one shuffle.
-        """
+    def fit(self, history: DataFrame, key: Sequence[str], as_of: date) -> DataFrame:
+        """One row of parameters per series, from rows of `key`, `day` and `value`, one for each day."""
         series = Window.partitionBy(*key)
-        same_weekday = Window.partitionBy(*key, "weekday")
-        weight, x, y = F.col("weight"), F.col("x"), F.col("y")
-
-        def total(term: Column, window=series) -> Column:
-            return F.sum(weight * term).over(window)
-
-        one = F.lit(1.0)
-        mean_x, mean_y = total(x) / total(one), total(y) / total(one)
-        slope = (total(x * y) - total(x) * mean_y) / (total(x * x) - total(x) * mean_x + self.slope_penalty)
-        line = F.col("level") + F.col("slope") * x
-        points = (
-            history.withColumns(
-                {
-                    "x": F.datediff("day", F.max("day").over(series)).cast("double"),
-                    "y": self._tamed(F.col("value").cast("double"), series),
-                    "weekday": F.weekday("day"),
-                }
-            )
-            .withColumn("weight", F.pow(0.5, -x / self.half_life_days))
-            .withColumns({"slope": slope, "level": mean_y - slope * mean_x})
-            .withColumn("effect", total(y - line, same_weekday) / (total(one, same_weekday) + self.weekday_prior))
+        w, wx, wxx, wt, wxt = (F.col(f"total_{name}") for name in ("w", "wx", "wxx", "wt", "wxt"))
+        weekdays = (
+            self._weekday_sums(history, key, as_of)
+            .withColumns({f"total_{name}": F.sum(name).over(series) for name in _SUMS})
+            .withColumn("slope", (wxt - wx * wt / w) / (wxx - wx * wx / w + self.slope_penalty))
+            .withColumn("level", (wt - F.col("slope") * wx) / w)
+            .withColumn("base", F.expr(f"level + (wt - level * w - slope * wx) / (w + {self.weekday_prior})"))
         )
-        # Errors are measured on the untamed values, and widened for what fitting has hidden.
-        error = F.col("value") - line - F.col("effect")
-        variance = F.sum(weight * error * error) / F.sum(weight) * (1 + _PARAMETERS / F.count("*"))
-        effects = (F.expr(f"zeroifnull(max(if(weekday = {day}, effect, NULL)))") for day in range(7))
-        return points.groupBy(*key).agg(
+        # The weighted sum of (y - base - slope * x)², multiplied out. It is widened for what fitting has hidden.
+        squared_errors = F.expr(
+            "wyy - 2 * (base * wy + slope * wxy) + base * base * w + 2 * base * slope * wx + slope * slope * wxx"
+        )
+        variance = F.sum(squared_errors) / F.sum("w") * (1 + _PARAMETERS / F.sum("days"))
+        is_flat = F.min("lowest") == F.max("highest")
+        bases = (F.expr(f"coalesce(max(if(weekday = {day}, base, NULL)), max(level))") for day in range(7))
+        return weekdays.groupBy(*key).agg(
+            F.sum("days").alias("days"),
+            F.max("last_day").alias("last_day"),
+            (F.sum("total") / F.sum("days")).alias("mean"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            F.lit(as_of).alias("as_of"),
+            F.array(*bases).alias("weekday_levels"),
+            F.max("slope").alias("slope"),
+            F.when(is_flat, 0.0).otherwise(F.sqrt(F.abs(variance))).alias("sigma"),
+        )
+
+    def _weekday_sums(self, history: DataFrame, key: Sequence[str], as_of: date) -> DataFrame:
+        """Reduce a series to seven rows at most."""
+        x, y = F.datediff("day", F.lit(as_of)).cast("double"), F.col("value").cast("double")
+        weight = F.greatest(F.pow(0.5, F.abs(x) / self.half_life_days), F.lit(_LEAST_WEIGHT))
+        points = history.withColumns({"x": x, "y": y, "t": self._tamed(y, key), "weight": weight})
+        return points.groupBy(*key, F.weekday("day").alias("weekday")).agg(
+            *(F.expr(f"sum(weight * {term}) AS {name}") for name, term in _SUMS.items()),
             F.count("*").alias("days"),
             F.max("day").alias("last_day"),
-            F.avg("value").alias("mean"),
-            F.min("value").cast("double").alias("lowest"),
-            F.max("value").cast("double").alias("highest"),
-            F.max("level").alias("level"),
-            F.max("slope").alias("slope"),
-            F.array(*effects).alias("weekday_effects"),
-            F.sqrt(variance).alias("sigma"),
+            F.sum("y").alias("total"),
+            F.min("y").alias("lowest"),
+            F.max("y").alias("highest"),
         )
 
-    def _tamed(self, value: Column, series) -> Column:
+    def _tamed(self, value: Column, key: Sequence[str]) -> Column:
         if self.outlier_fence is None:
             return value
-        quartiles = F.percentile(value, [0.25, 0.75]).over(series)
+        quartiles = F.percentile(value, [0.25, 0.75]).over(Window.partitionBy(*key))
         reach = self.outlier_fence * (quartiles[1] - quartiles[0])
         return clamp(value, quartiles[0] - reach, quartiles[1] + reach)
 
@@ -89,11 +93,9 @@ def predict(models: DataFrame, dates: Column, floor: float | None = None) -> Dat
 
     A prediction strays at most half the observed range beyond it. Nothing falls below `floor`.
     """
-    trend = F.col("level") + F.col("slope") * F.datediff("forecast_date", "last_day")
+    fitted = F.expr("weekday_levels[weekday(forecast_date)] + slope * datediff(forecast_date, as_of)")
     margin = (F.col("highest") - F.col("lowest")) / 2
-    expected = clamp(
-        trend + F.get("weekday_effects", F.weekday("forecast_date")), F.col("lowest") - margin, F.col("highest") + margin
-    )
+    expected = clamp(fitted, F.col("lowest") - margin, F.col("highest") + margin)
     spread = Z_95 * F.col("sigma")
     outcomes = {"predicted": expected, "lower_bound": expected - spread, "upper_bound": expected + spread}
     least = F.lit(floor).cast("double")

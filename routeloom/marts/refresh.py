@@ -11,13 +11,12 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from routeloom import tables
+from routeloom.marts.changes import RouteDays, days_by_headway, days_of
 from routeloom.marts.crowding import crowding_mart
 from routeloom.marts.demand import demand_mart, with_timetable_details
-from routeloom.marts.grain import ROUTE_DAY, with_route_hour
-from routeloom.marts.reliability import LONGEST_HEADWAY, reliability_mart
+from routeloom.marts.reliability import reliability_mart
 from routeloom.marts.revenue import revenue_mart
 from routeloom.operators.joins import matching
 from routeloom.session import run_together
@@ -58,14 +57,6 @@ REVENUE = Mart(tables.REVENUE_METRICS, revenue_mart, upstream=(RELIABILITY,), us
 ALL_MARTS = (RELIABILITY, DEMAND, CROWDING, REVENUE)
 
 
-class _Changes(NamedTuple):
-    """The route-days to recompute, all the raw departures that doing so needs, and the weeks they lie in."""
-
-    days: DataFrame
-    departures: DataFrame
-    weeks: set[str]
-
-
 def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = ALL_MARTS) -> None:
     """Bring marts up to date with the raw tables, each after the marts that it reads.
 
@@ -79,15 +70,14 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = ALL_MARTS) -> No
     oldest = min((version for version in applied.values() if version is not None), default=log_version)
 
     with Scratch(warehouse.spark) as scratch:
-        with_headways = any(mart.uses_headways for mart in marts)
-        changes = _changes_since(warehouse, oldest, with_headways, scratch) if oldest < log_version else None
+        pending = _pending_days(warehouse, marts, oldest, scratch) if oldest < log_version else None
 
         def refresh(chain: Sequence[Mart]) -> None:
             for mart in chain:
                 if applied[mart.table.name] is None:
                     _build(warehouse, mart, {_LOG.name: log_version})
                 elif applied[mart.table.name] < log_version:
-                    _merge(warehouse, mart, changes, {_LOG.name: log_version})
+                    _merge(warehouse, mart, *pending, {_LOG.name: log_version})
                 _follow_dimensions(warehouse, mart)
 
         run_together(warehouse.spark, [partial(refresh, chain) for chain in chains])
@@ -108,14 +98,15 @@ def _build(warehouse: Warehouse, mart: Mart, marks: Marks) -> None:
     warehouse.table(mart.table).overwrite(mart.build(*map(warehouse.read, mart.inputs)), marks)
 
 
-def _merge(warehouse: Warehouse, mart: Mart, changes: _Changes, marks: Marks) -> None:
+def _merge(warehouse: Warehouse, mart: Mart, changed: RouteDays, with_predecessors: RouteDays, marks: Marks) -> None:
     """Replace the ids of the changed days. An id that lost all its reports is not written again."""
     table = warehouse.table(mart.table)
-    upstream = (warehouse.table(earlier.table).read(changes.weeks) for earlier in mart.upstream)
-    rows = mart.build(changes.departures, *upstream, *map(warehouse.read, mart.dimensions))
+    departures = with_predecessors.departures if mart.uses_headways else changed.departures
+    upstream = (warehouse.table(earlier.table).read(changed.partitions) for earlier in mart.upstream)
+    rows = matching(mart.build(departures, *upstream, *map(warehouse.read, mart.dimensions)), changed.days)
     # Ids hash joined text, which can coincide between routes when names contain the separator.
-    outdated = matching(table.read(changes.weeks), changes.days).select("id", "route_global_id")
-    replace_matching(table, outdated, matching(rows, changes.days), partitions=changes.weeks, marks=marks)
+    outdated = matching(table.read(changed.partitions), changed.days).select("id", "route_global_id")
+    replace_matching(table, outdated, rows, partitions=changed.partitions, marks=marks)
 
 
 def _follow_dimensions(warehouse: Warehouse, mart: Mart) -> None:
@@ -125,30 +116,13 @@ def _follow_dimensions(warehouse: Warehouse, mart: Mart) -> None:
         table.overwrite(mart.renew(table.read(), *map(warehouse.read, mart.dimensions)), versions)
 
 
-def _changes_since(warehouse: Warehouse, version: int, with_headways: bool, scratch: Scratch) -> _Changes:
-    raw = warehouse.table(tables.RAW_DEPARTURES)
-    changed = _slots(warehouse.table(_LOG).written_since(version))
-    days = context = changed.select(*ROUTE_DAY)
-    if with_headways:
-        # A changed departure alters the headway of its successor, which may be scheduled on another
-        # day. Recomputing that day in turn needs the predecessors of all its departures.
-        slots = _slots(raw.read())
-        days = days.union(_neighbouring_days(slots, changed, +1))
-        context = _neighbouring_days(slots, matching(slots, days), -1)
-    flagged = days.withColumn("is_changed", F.lit(True)).union(context.withColumn("is_changed", F.lit(False)))
-    needed = scratch.keep(flagged.groupBy(*ROUTE_DAY).agg(F.bool_or("is_changed").alias("is_changed")))
-    weeks = raw.partitions_of(needed.select(F.unix_timestamp("departure_date").alias("scheduled_departure_time")))
-    departures = matching(with_route_hour(raw.read(weeks)), needed.select(*ROUTE_DAY))
-    return _Changes(needed.where("is_changed").select(*ROUTE_DAY), departures.select(*raw.spec.schema.names), weeks)
-
-
-def _slots(departures: DataFrame) -> DataFrame:
-    """The stretches of actual time, each as long as the longest headway, that each route-day reaches."""
-    slot = F.floor(F.col("actual_departure_time") / LONGEST_HEADWAY)
-    return with_route_hour(departures).select(*ROUTE_DAY, slot.alias("slot")).distinct()
-
-
-def _neighbouring_days(slots: DataFrame, around: DataFrame, step: int) -> DataFrame:
-    """The route-days with a departure in one of the slots `around`, or one `step` away from it."""
-    reach = F.explode(F.array("slot", F.col("slot") + step)).alias("slot")
-    return matching(slots, around.select("route_global_id", reach).dropna()).select(*ROUTE_DAY)
+def _pending_days(
+    warehouse: Warehouse, marts: Sequence[Mart], applied: int, scratch: Scratch
+) -> tuple[RouteDays, RouteDays]:
+    """The days that changed after a version of the log: alone, and with those that their headways need."""
+    raw, logged = warehouse.table(tables.RAW_DEPARTURES), warehouse.table(_LOG).written_since(applied)
+    if not any(mart.uses_headways for mart in marts):
+        changed = RouteDays.of(raw, scratch.keep(days_of(logged)))
+        return changed, changed
+    involved = scratch.keep(days_by_headway(logged, raw.read()))
+    return RouteDays.of(raw, involved.where("is_changed")), RouteDays.of(raw, involved)

@@ -20,6 +20,8 @@ SETTINGS = {
     # This is also the smallest split. Timetables compress so well that the default, 4 MB, would
     # leave close to a million rows to one task while other cores idle.
     "spark.sql.files.openCostInBytes": "512k",
+    # For the same reason, a table must be well below the broadcast limit on disk to be below it in memory.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Unlike the default INT96, these carry the statistics that time filters skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key is still valid; its last value counts.
@@ -40,6 +42,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         SparkSession.builder.appName("routeloom")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Incremental runs and streams repeat more plans than the default cache of 100 classes holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=settings or {})
     )
     if master:

@@ -222,11 +222,10 @@ class Table:
         return F.coalesce(self.spec.partition(), F.expr("DATE '1970-01-01'"))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """The declared columns, null where `rows` lack them, and each row's partition as `part`."""
+        """The declared columns and each row's partition as `part`. Columns that `rows` lack read as null."""
         if self.spec.schema is not None:
-            given = {name: f"`{name}`" for name in rows.columns}
-            kinds = {column.name: column.dataType.simpleString() for column in self.spec.schema}
-            rows = rows.selectExpr(*(f"CAST({given.get(name, 'NULL')} AS {kinds[name]}) AS `{name}`" for name in kinds))
+            given = [column for column in self.spec.schema if column.name in rows.columns]
+            rows = rows.selectExpr(*(f"CAST({one.name} AS {one.dataType.simpleString()}) {one.name}" for one in given))
         return rows.withColumn("part", self._partition())
 
     def _change(self, emptied: Collection[str], placed: DataFrame, marks: Marks | None) -> None:

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from routeloom.storage.scratch import Scratch
 from routeloom.storage.warehouse import Marks, TableSpec, Warehouse
 
+# A slice is written by only its share of the tasks. Small row groups let all of them read it.
+_REPLAY_ROW_GROUP_BYTES = 4 << 20
+
 
 def run_available(job: DataStreamWriter) -> None:
     """Process all input that has arrived since the job's checkpoint, then stop."""
@@ -51,7 +54,8 @@ def replay(rows: DataFrame, arrival: str, batches: int, job: Callable[[DataFrame
     slice_no = sum(((second > cut).cast("int") for cut in cuts), start=F.lit(0))
     with Scratch(spark) as scratch:
         waiting, arrived, progress = (scratch.location / name for name in ("waiting", "arrived", "progress"))
-        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(waiting.uri)
+        writer = rows.withColumn("slice", slice_no).write.option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES)
+        writer.partitionBy("slice").parquet(waiting.uri)
         arrived.make_folder()
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(arrived.uri)
         query = job(stream).option("checkpointLocation", progress.uri).start()

@@ -15,8 +15,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # The same small plans run again and again, so keep their compiled code.
-        "spark.sql.codegen.cache.maxEntries": "3000",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -49,7 +49,7 @@ def test_the_model_recovers_a_trend_with_a_weekend_dip(spark):
     truth = "1000 + 2 * datediff({0}, DATE '2025-12-01') - if(weekday({0}) > 4, 200, 0)"
     days = spark.tvf.explode(days_from(TODAY - timedelta(84), 84))
     history = days.selectExpr("'r' AS route_id", "col AS day", f"{truth.format('col')} AS value")
-    week = predict(TrendModel().fit(history, ["route_id"]), days_from(TODAY, 7))
+    week = predict(TrendModel().fit(history, ["route_id"], TODAY), days_from(TODAY, 7))
     for predicted, expected in tuples_of(week.selectExpr("predicted", truth.format("forecast_date"))):
         assert predicted == pytest.approx(expected, rel=0.025)
 

@@ -61,6 +61,14 @@ def test_a_late_report_changes_the_headway_of_a_successor_scheduled_weeks_away(d
     mart = warehouse.table(tables.RELIABILITY_METRICS)
     with_gaps = mart.read().where("headway_count > 0")
     assert tuples_of(with_gaps, "departure_hour", "avg_headway_minutes") == [(8, 30), (9, 10)]
+    assert {folder[-10:] for folder in old_folders & set(mart.folders())} == {"2025-09-29", "2025-11-10"}
+
+
+def test_reports_with_a_placeholder_time_do_not_make_old_weeks_change(deliver, warehouse):
+    deliver([report("old", "10-01 12:00", departure_time=0), report("recent", "11-20 08:00")], [RELIABILITY])
+    mart = warehouse.table(tables.RELIABILITY_METRICS)
+    old_folders = set(mart.folders())
+    deliver([report("new", "11-20 08:10", departure_time=0)], [RELIABILITY])
     assert [folder[-10:] for folder in old_folders & set(mart.folders())] == ["2025-09-29"]
 
 
