@@ -16,19 +16,22 @@ _PROVENANCE = ("ingestion_id", "place_in_file")
 
 
 def departure_files_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per polled stop, whatever the shape of its file, with route and departure counts."""
+    """Bring departure files of all four shapes to one row per polled stop, with route and departure counts."""
     return backfill.polled_stops(Inputs(spark, data_dir).documents("departure_files"))
 
 
 def archive_departures_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the departures table; the last prediction of each departure."""
+    """Backfill the archive from departure files of every shape; returns the last prediction of each departure.
+
+    Files may be of any age and may be loaded again. Those that are not JSON are recorded in `rejected_files`.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     backfill.load_departures(warehouse, Inputs(spark, data_dir).documents("departure_files"))
     return warehouse.read(tables.ARCHIVE_DEPARTURES).drop("city", "load_timestamp", *_PROVENANCE)
 
 
 def archive_routes_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the routes table; each route's latest display name."""
+    """Backfill the archive's routes from departure files of every shape; returns each one's latest name."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     backfill.ROUTES.merge(warehouse, Inputs(spark, data_dir).documents("departure_files"))
     return warehouse.read(tables.ARCHIVE_ROUTES).drop(*_PROVENANCE)
@@ -37,11 +40,15 @@ def archive_routes_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def archive_stop_activity(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, agency: str = ALL_AGENCIES
 ) -> DataFrame:
-    """Backfill the stops table; each stop with its number of observed departures."""
+    """Backfill the archive's stops from nearby-stop files; returns each with its number of observed departures.
+
+    Those are counted in the warehouse's archive or, if it has none yet, in the departure files of `data_dir`.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     backfill.STOPS.merge(warehouse, Inputs(spark, data_dir).documents("stop_files"))
     stops = warehouse.read(tables.ARCHIVE_STOPS).drop("city", "load_timestamp", *_PROVENANCE)
-    return reports.stop_activity(open_tables(spark, data_dir).read(tables.ARCHIVE_DEPARTURES), stops, agency)
+    source = warehouse if warehouse.table(tables.ARCHIVE_DEPARTURES).exists() else open_tables(spark, data_dir)
+    return reports.stop_activity(source.read(tables.ARCHIVE_DEPARTURES), stops, agency)
 
 
 def archive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +58,7 @@ def archive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_route_health(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
-    """Each backfilled route rated by its observed departures."""
+    """Rate each archived route by its observed departures: punctuality, mean delay and load against the busiest."""
     source = open_tables(spark, data_dir)
     return reports.route_ratings(source.read(tables.ARCHIVE_DEPARTURES), source.read(tables.ARCHIVE_ROUTES), agency)
 

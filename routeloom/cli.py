@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,16 @@ from routeloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The parameters that many commands share. The others are explained in their command's description.
+_PARAMETER_HELP = {
+    "data_dir": "a folder of inputs or, for commands that read only tables, a warehouse",
+    "warehouse_dir": "the warehouse; a job that is given none keeps nothing",
+    "now": "an ISO date and time (default: the clock)",
+    "agency": "keep only this agency (default: %(default)s)",
+    "hours": "the horizon (default: %(default)s)",
+    "strict": "exit with status 1 on a failure",
+}
+
 
 def list_tables(spark: SparkSession, warehouse_dir: str, strict: bool = False) -> DataFrame:
     """Every stored or expected table with its row count. With `strict`, a missing one is an error."""
@@ -42,11 +53,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("routeloom").setLevel(logging.INFO)
     try:
         result = command(build_session(master), **options)
-    except (QualityError, inventory.MissingTablesError) as failure:
+    except (QualityError, inventory.MissingTablesError, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     if output:
-        result.write.save(output, file_format, header=True)
+        result.write.save(output, file_format, header=True, escape='"')
     elif rows:
         result.show(rows, truncate=False)
     return 0
@@ -72,17 +83,16 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable[..., Dat
     """Offer every parameter after the session: required ones by position, the others as options."""
     parser.set_defaults(command=function)
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-        option, kind = f"--{name.replace('_', '-')}", (*get_args(parameter.annotation), parameter.annotation)[0]
-        if parameter.default is parameter.empty:
-            parser.add_argument(name)
+        option, default = f"--{name.replace('_', '-')}", datetime.now(UTC) if name == "now" else parameter.default
+        kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+        add = partial(parser.add_argument, help=_PARAMETER_HELP.get(name))
+        if default is parameter.empty:
+            add(name)
         elif kind is bool:
-            parser.add_argument(option, action="store_true")
-        elif name == "now":
-            parser.add_argument(option, type=_moment, default=datetime.now(UTC), help="ISO time (default: the clock)")
+            add(option, action="store_true")
         else:
             count = "*" if get_origin(parameter.annotation) is Sequence else None
-            read = _moment if kind is datetime else kind
-            parser.add_argument(option, type=read, nargs=count, default=parameter.default, help="default: %(default)s")
+            add(option, type=_moment if kind is datetime else kind, nargs=count, default=default)
 
 
 def _moment(text: str) -> datetime:

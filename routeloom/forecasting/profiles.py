@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.agencies import of_agency
@@ -21,7 +21,7 @@ def demand_by_profile(departures: DataFrame, now: datetime, hours: int = 24, age
         F.weekday(epoch_date("scheduled_departure_time")).alias("weekday"),
         epoch_hour("scheduled_departure_time").alias("hour"),
     )
-    horizon = departures.sparkSession.range(0, 1, numPartitions=1).select(F.explode(hours_from(now, hours)).alias("forecast_time"))
+    horizon = departures.sparkSession.tvf.explode(hours_from(now, hours)).toDF("forecast_time")
     tenths = F.when(is_rush_hour("hour"), 13).otherwise(8)
     return (
         horizon.withColumns({"weekday": F.weekday("forecast_time"), "hour": F.hour("forecast_time")})
@@ -54,5 +54,5 @@ def delay_by_profile(departures: DataFrame, now: datetime, hours: int = 24, rout
     )
 
 
-def _in_profile(now: datetime):
+def _in_profile(now: datetime) -> Column:
     return F.col("scheduled_departure_time") >= int((now - PROFILE_SPAN).timestamp())

@@ -24,7 +24,11 @@ DELAY_TRAINING_VIEW = "delay_training_series"
 def demand_forecast_7d(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Publish each route's scheduled departures for the next seven days, with bounds."""
+    """Publish each route's scheduled departures for the next seven days, with bounds.
+
+    The model learns from 90 days of the route's total in `route_performance`. For observed demand, see
+    `live_demand_forecast_7d`.
+    """
     table = Warehouse.at(spark, warehouse_dir).table(tables.DEMAND_FORECAST)
     publishing.publish(table, _demand_forecast(open_tables(spark, data_dir), now), now)
     return table.read().where(F.col("generated_at") == now).drop("generated_at")
@@ -33,24 +37,33 @@ def demand_forecast_7d(
 def demand_outlook(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 24, agency: str = ALL_AGENCIES
 ) -> DataFrame:
-    """The demand forecast of every route for the dates that the next `hours` reach."""
+    """Serve the demand forecast of every route for the dates that the next `hours` reach.
+
+    It is the one published in the warehouse or, where there is none, a fresh one.
+    """
     return publishing.by_date(_served_demand(open_tables(spark, data_dir), now, hours, agency))
 
 
 def forecast_daily_totals(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 24, agency: str = ALL_AGENCIES
 ) -> DataFrame:
-    """The demand forecast for a horizon, totalled per agency and day, with the peak day."""
+    """Total the served demand forecast per agency and day, with the peak day and a crowding estimate."""
     return publishing.daily_totals(_served_demand(open_tables(spark, data_dir), now, hours, agency))
 
 
 def live_demand_forecast_7d(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """Each route's observed departures forecast for the next week, beside a held-out week."""
+    """Forecast each regularly observed route's departures for the next week, with 95% bounds.
+
+    The past week is forecast too, from the days before it only, to show how far the model can be trusted.
+    """
     return demand.forecast_observed_demand(_departures(spark, data_dir), utc_date(now))
 
 
 def delay_training_series(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """Each route's mean delay per day; also registered as the view `delay_training_series`."""
+    """Prepare what the delay model learns from: each route's mean delay on days with five or more reports.
+
+    The result is also registered as the view `delay_training_series`.
+    """
     series = _delay_series(open_tables(spark, data_dir), now)
     series.createOrReplaceTempView(DELAY_TRAINING_VIEW)
     return series
@@ -64,7 +77,11 @@ def delay_forecast_7d(
     hours: int | None = None,
     agency: str = ALL_AGENCIES,
 ) -> DataFrame:
-    """Publish each route's mean delay for the next seven days, with 95% bounds; all of it, or a horizon."""
+    """Publish each route's mean delay for the next seven days, with 95% bounds.
+
+    `hours` and `agency` narrow down what is returned, not what is published. Too little data publishes
+    nothing.
+    """
     table = Warehouse.at(spark, warehouse_dir).table(tables.DELAY_FORECAST)
     publishing.publish(table, _delay_forecast(open_tables(spark, data_dir), now), now)
     return publishing.within(publishing.newest(table.read()), now, hours, agency)
@@ -73,7 +90,10 @@ def delay_forecast_7d(
 def delay_outlook(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 6, agency: str = ALL_AGENCIES
 ) -> DataFrame:
-    """The delay forecast for a horizon or, if there is none, the ten least punctual routes."""
+    """Serve the delay forecast for the next `hours` or, if there is none, the ten least punctual routes.
+
+    It is the one published in the warehouse or, where none ever was, a fresh one.
+    """
     source = open_tables(spark, data_dir)
     published = publishing.published_in(source, tables.DELAY_FORECAST)
     forecast = materialize(_delay_forecast(source, now)) if published is None else published
@@ -85,28 +105,31 @@ def delay_outlook(
 
 
 def delay_forecast_backtest(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """The delay model's forecast of the last full week, beside what happened."""
+    """Test the delay model: its forecast of the last full week, beside what happened and the plain mean."""
     return delay.backtest_delays(materialize(_delay_series(open_tables(spark, data_dir), now)), utc_date(now))
 
 
 def hourly_forecast_models(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Retrain the hourly models if they are due; demand and crowding for 24 hours, delay for 48."""
+    """Forecast by the hour: demand per route and stop and crowding for 24 hours, delay for 48.
+
+    The models are stored, and retrained when they are a week old.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     hourly.retrain_if_due(warehouse, _departures(spark, data_dir), now)
     return hourly.forecast(warehouse.read(tables.HOURLY_MODELS), now)
 
 
 def hourly_forecast_backtest(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """The error of each hourly model on hours that it was not trained on."""
+    """Test the hourly models: each one's error and coverage on hours that it was not trained on."""
     return hourly.backtest(_departures(spark, data_dir), now)
 
 
 def demand_baseline_forecast(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Rebuild the table of scheduled stop times per route and load date over the last 90 days."""
+    """Rebuild the yardstick for demand forecasts: stop times per route and load date over the last 90 days."""
     source, today = open_tables(spark, data_dir), utc_date(now)
     recent = Timetable.of(source)._replace(stop_times=source.read(tables.RAW_STOP_TIMES, history_start(today)))
     baseline = demand.demand_baseline(recent, today)
@@ -116,7 +139,7 @@ def demand_baseline_forecast(
 def delay_baseline_forecast(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Rebuild the table of mean and exact median delay per route and load date over the last 90 days."""
+    """Rebuild the yardstick for delay forecasts: mean and exact median per route and day over the last 90 days."""
     source, today = open_tables(spark, data_dir), utc_date(now)
     baseline = delay.delay_baseline(source.read(tables.RAW_DEPARTURES, history_start(today)), today)
     return Warehouse.at(spark, warehouse_dir).rebuild(tables.DELAY_BASELINE_FORECAST, baseline)
@@ -125,14 +148,14 @@ def delay_baseline_forecast(
 def demand_profile_forecast(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 24, agency: str = ALL_AGENCIES
 ) -> DataFrame:
-    """Fallback demand for the coming hours, from the last 30 days by hour and weekday."""
+    """Forecast demand for the coming hours without a model, from the last 30 days by hour and weekday."""
     return profiles.demand_by_profile(_departures(spark, data_dir), now, hours, agency)
 
 
 def delay_profile_forecast(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 24, route_id: str | None = None
 ) -> DataFrame:
-    """Fallback delay of every route for the coming hours, from its usual lateness at each hour."""
+    """Forecast every route's delay for the coming hours without a model, from its usual lateness at each."""
     return profiles.delay_by_profile(_departures(spark, data_dir), now, hours, route_id)
 
 

@@ -86,13 +86,14 @@ def load_nested_feeds(warehouse: Warehouse, archives: DataFrame, dry_run: bool =
     A dry run stores nothing and returns the rows that it would have stored.
     """
     limits = {"routes": None, "stops": None, "trips": None, "stop_times": PREVIEW_STOP_TIMES, "calendar": None}
-    nested = archives.withColumn("members", feeds.nested_members(limits)).select(
+    described = archives.select(
         "source_file",
         path_agency("source_file").alias("path_agency"),
         F.length("zip_bytes").cast("long").alias("file_size_bytes"),
         "fetched_at",
-        "members.*",
+        "zip_bytes",
     )
+    nested = feeds.nest(described, limits)
     if dry_run:
         return nested
     replace_matching(warehouse.table(tables.RAW_FEEDS), archives.select("source_file"), nested)

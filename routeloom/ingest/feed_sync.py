@@ -21,7 +21,7 @@ CALENDAR_FILES = [member.file_name for member in feeds.CALENDAR_MEMBERS]
 
 
 def validate(archives: DataFrame) -> DataFrame:
-    """Judge each archive by its signature and member list alone."""
+    """Check each archive by its signature and member list alone."""
     is_zip = (F.length("zip_bytes") >= 4) & (F.substring("zip_bytes", 1, 2) == F.lit(b"PK"))
     missing = F.array_except(F.lit(REQUIRED_FILES), "members")
     problem = first_match(

@@ -15,21 +15,32 @@ from routeloom.views import open_tables
 
 
 def feed_sync(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Validate the downloaded archives and store the good ones; one outcome per archive."""
+    """Check the downloaded archives and keep the good ones as files; returns one outcome per archive.
+
+    An archive is good if it is a ZIP with the four core members at its top level. It is stored unchanged,
+    extracted and described, so that any past timetable can be loaded again.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     sync_feeds(warehouse, Inputs(spark, data_dir).documents("feed_archives"))
     return with_run_status(warehouse.read(tables.FEED_SYNCS).drop("feed_url", "fetched_at"))
 
 
 def feed_load_plan(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Which downloaded feeds can be skipped, and from which date the others load."""
+    """Say, without opening any archive, which downloaded feeds a load would skip and from when the others load.
+
+    A feed is skipped if its agency has landed stops: in the warehouse if one is given, else in `data_dir`.
+    """
     landed = open_tables(spark, data_dir) if warehouse_dir is None else Warehouse.at(spark, warehouse_dir)
     archives = Inputs(spark, data_dir).read("feed_archives")
     return feed_loading.plan_loads(archives, landed.read(tables.LOAD_HISTORY), landed.read(tables.LANDING_STOPS))
 
 
 def feed_landing_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Land the archives of new agencies; the load history afterwards."""
+    """Land the timetables of agencies that have none yet; returns the load history.
+
+    Stops, routes, trips and stop times of a feed land together or not at all. Unreadable archives are
+    recorded in `rejected_files`.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, inputs, [*tables.LANDED_TIMETABLE, tables.LOAD_HISTORY])
     feed_loading.load_new_agencies(warehouse, inputs.read("feed_archives"))
@@ -37,13 +48,21 @@ def feed_landing_load(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def feed_stop_times_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stop times of every readable archive, typed, cleaned and tagged."""
+    """Read the stop times of every readable archive as landing rows, without storing them.
+
+    Cells are found by header name and kept as they are. Missing or unreadable numbers take their GTFS
+    defaults.
+    """
     unpacked = feeds.unpack(Inputs(spark, data_dir).read("feed_archives"), [feeds.STOP_TIMES])
     return feeds.landing_rows(unpacked, feeds.STOP_TIMES)
 
 
 def feed_stops_reload(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Reload the stops of every downloaded feed; the landed stops afterwards."""
+    """Reload the stops of every downloaded feed, landed before or not; returns the landed stops.
+
+    Use it when an agency corrects a feed. The day's last readable download replaces that feed's rows and no
+    others.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, inputs, [tables.LANDING_STOPS])
     feed_loading.reload_feeds(warehouse, inputs.read("feed_archives"), [feeds.STOPS])
@@ -51,7 +70,10 @@ def feed_stops_reload(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def feed_calendars_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Land the calendars of every downloaded feed; from when to when each landed feed has service."""
+    """Land the calendars of every downloaded feed; returns from when to when each landed feed has service.
+
+    `historical_departures` needs them, and the last date shows when a timetable runs out.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     calendars = (tables.FEED_CALENDAR, tables.FEED_CALENDAR_DATES)
     import_landing(warehouse, inputs, calendars)
@@ -62,7 +84,11 @@ def feed_calendars_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def feed_documents_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
 ) -> DataFrame:
-    """Store each archive as one nested row; the sizes of its lists."""
+    """Store each archive as one nested row for browsing; returns the sizes of its lists.
+
+    The row holds all routes, stops, trips and calendar entries, and the first thousand stop times. With
+    `dry_run`, nothing is stored.
+    """
     archives = Inputs(spark, data_dir).documents("feed_archives")
     return feed_loading.load_nested_feeds(Warehouse.at(spark, warehouse_dir), archives, dry_run).selectExpr(
         "source_file",
@@ -80,7 +106,10 @@ def feed_documents_load(
 def departure_files_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
 ) -> DataFrame:
-    """Load polled departure files whole; each one's stop, fetch time and completeness."""
+    """Keep each polled departure file whole in the raw layer; returns its stop, fetch time and completeness.
+
+    Files that are not JSON objects are recorded in `rejected_files`. With `dry_run`, nothing is stored.
+    """
     files = Inputs(spark, data_dir).documents("departure_files")
     loaded = poll_loading.load_departure_files(Warehouse.at(spark, warehouse_dir), files, dry_run)
     return loaded.drop("ingestion_timestamp", "raw_json")
@@ -89,14 +118,29 @@ def departure_files_load(
 def stop_files_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
 ) -> DataFrame:
-    """Load polled nearby-stop files; each one's location and number of stops."""
+    """Keep each polled file's list of nearby stops in the raw layer; returns its location and length.
+
+    Files that are not JSON objects are recorded in `rejected_files`. With `dry_run`, nothing is stored.
+    """
     files = Inputs(spark, data_dir).documents("stop_files")
     loaded = poll_loading.load_stop_files(Warehouse.at(spark, warehouse_dir), files, dry_run)
     return loaded.drop("ingestion_timestamp", "raw_json")
 
 
 def departure_files_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """File the polled departure documents by hour; what each folder then holds."""
-    archive = DocumentArchive(Warehouse.at(spark, warehouse_dir), "departures")
-    archive.store(Inputs(spark, data_dir).read("departure_files"))
+    """File the polled departure documents under year, month, day and hour; returns what each folder holds.
+
+    Every distinct text is kept once and unchanged, broken or not, and announced in `document_notices`.
+    """
+    return _filed("departures", Inputs(spark, data_dir).read("departure_files"), warehouse_dir)
+
+
+def stop_files_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """File the polled nearby-stop documents under year, month, day and hour; returns what each folder holds."""
+    return _filed("stops", Inputs(spark, data_dir).read("stop_files"), warehouse_dir)
+
+
+def _filed(kind: str, files: DataFrame, warehouse_dir: str | None) -> DataFrame:
+    archive = DocumentArchive(Warehouse.at(files.sparkSession, warehouse_dir), kind)
+    archive.store(files)
     return folder_sizes(archive.read())

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.functions.clock import DAY
 from routeloom.marts.grain import ROUTE_DAY, with_route_hour
 from routeloom.marts.reliability import LONGEST_HEADWAY
 from routeloom.operators.joins import matching
@@ -20,7 +21,7 @@ class RouteDays(NamedTuple):
 
     @classmethod
     def of(cls, raw: Table, days: DataFrame) -> "RouteDays":
-        midnights = days.select(F.unix_timestamp("departure_date").alias("scheduled_departure_time"))
+        midnights = days.select((F.unix_date("departure_date").cast("long") * DAY).alias("scheduled_departure_time"))
         partitions, days = raw.partitions_of(midnights), days.select(*ROUTE_DAY)
         departures = matching(with_route_hour(raw.read(partitions)), days)
         return cls(days, partitions, departures.select(*raw.spec.schema.names))

@@ -7,7 +7,7 @@ from routeloom.marts import performance, refresh
 from routeloom.marts.building import merge_dimensions, rebuild_performance, update_marts
 from routeloom.marts.recommendations import most_urgent_first, recommend, worded_recommendations
 from routeloom.marts.reliability import headways
-from routeloom.marts.summary import SHARED_BY_MARTS, LiveMarts, summary_by_activity, summary_by_day
+from routeloom.marts.summary import LiveMarts, summary_by_activity, summary_by_day
 from routeloom.raw.current import Timetable
 from routeloom.storage.warehouse import Warehouse
 from routeloom.timetable.facts import departures_by_trip
@@ -15,33 +15,52 @@ from routeloom.views import open_tables
 
 
 def headway_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time between consecutive departures of a route at a stop."""
+    """Measure the time between consecutive departures of a route at a stop.
+
+    Gaps under a minute are repeated predictions and those over two hours are breaks in service, so neither
+    counts.
+    """
     gaps = headways(open_tables(spark, data_dir).read(tables.RAW_DEPARTURES))
     return gaps.select("id", "stop_id", "route_id", "departure_date", "departure_hour", "headway_seconds")
 
 
 def reliability_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Update the mart of punctuality, delay statistics, headway regularity and a score per route and hour."""
+    """Update the mart of punctuality, delay statistics, headway regularity and a score per route and hour.
+
+    Any positive delay is late here. An hour needs three departures to be scored.
+    """
     return _updated(refresh.RELIABILITY, data_dir, Warehouse.at(spark, warehouse_dir))
 
 
 def demand_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Update the mart of daily departures per stop and route, by time of day, with an intensity score."""
+    """Update the mart of daily departures per stop and route, by time of day, with an intensity score.
+
+    Stops and routes are described from the current timetable where it knows their ids.
+    """
     return _updated(refresh.DEMAND, data_dir, Warehouse.at(spark, warehouse_dir)).drop("id")
 
 
 def crowding_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Update the mart of estimated occupancy, capacity use and real-time coverage per route and hour."""
+    """Update the mart of estimated occupancy, capacity use and real-time coverage per route and hour.
+
+    Feeds carry no rider counts, so occupancy is inferred from rush hours and long delays.
+    """
     return _updated(refresh.CROWDING, data_dir, Warehouse.at(spark, warehouse_dir)).drop("id")
 
 
 def revenue_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Update the mart of estimated riders and revenue per route and day, with the effects of delays."""
+    """Update the mart of estimated revenue per route and day, with what delays cost and punctuality would add.
+
+    It rests on the reliability mart, which is updated first.
+    """
     return _updated(refresh.REVENUE, data_dir, Warehouse.at(spark, warehouse_dir)).drop("id")
 
 
 def route_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the mart of every route's live punctuality, beside the scheduled totals of its agency."""
+    """Rebuild the mart of every route's live punctuality, beside the scheduled totals of its whole agency.
+
+    These are the totals that `route_departures` gives. Within five minutes either way is on time.
+    """
     source = open_tables(spark, data_dir)
     service = performance.service_by_agency(Timetable.of(source))
     return rebuild_performance(Warehouse.at(spark, warehouse_dir), service, source.read(tables.RAW_DEPARTURES))
@@ -56,24 +75,33 @@ def route_performance_by_trip(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures of all four live marts per route, weighted as the recommendations weigh them."""
+    """Combine the four live marts into the measures per route that `decision_support` decides by.
+
+    A day weighs as much as it has combinations of hours and stops, and its revenue counts as often.
+    """
     return summary_by_activity(_live_marts(spark, data_dir))
 
 
 def decision_support(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the mart of one recommended action per route; most urgent first."""
+    """Rebuild the mart of one recommended action per route; returns it with the most urgent first.
+
+    The actions range from adding buses to merely monitoring; `marts.recommendations` has the rules.
+    """
     advice = worded_recommendations(_live_marts(spark, data_dir))
     return most_urgent_first(Warehouse.at(spark, warehouse_dir).rebuild(tables.DECISION_SUPPORT, advice))
 
 
 def decision_support_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations in which every day weighs the same and its revenue counts once."""
+    """Recommend an action per route with every day weighing the same and its revenue counting once.
+
+    Unlike those of `decision_support`, its revenue totals are real sums.
+    """
     return recommend(summary_by_day(_live_marts(spark, data_dir)))
 
 
 def recommendation_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's recommendation as the sentence that operators read, most urgent first."""
-    advice = open_tables(spark, data_dir, reused=SHARED_BY_MARTS).read(tables.DECISION_SUPPORT)
+    """Word each route's recommendation as the sentence that operators read, most urgent first."""
+    advice = open_tables(spark, data_dir).read(tables.DECISION_SUPPORT)
     return most_urgent_first(advice).select(
         "route_global_id", "route_short_name", "recommendation_type", "priority_score", "recommendation_description"
     )
@@ -87,4 +115,4 @@ def _updated(mart: refresh.Mart, data_dir: str, warehouse: Warehouse) -> DataFra
 
 
 def _live_marts(spark: SparkSession, data_dir: str) -> LiveMarts:
-    return LiveMarts.of(open_tables(spark, data_dir, reused=SHARED_BY_MARTS))
+    return LiveMarts.of(open_tables(spark, data_dir))

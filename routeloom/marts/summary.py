@@ -9,9 +9,6 @@ from routeloom import tables
 from routeloom.marts.grain import ROUTE_DAY
 from routeloom.storage.warehouse import TableSource
 
-# The tables that several of the live marts are computed from.
-SHARED_BY_MARTS = (tables.RAW_DEPARTURES, tables.RELIABILITY_METRICS)
-
 # The summary's averaged measures, by the mart and the column that each comes from.
 _MEANS = {
     "reliability": {

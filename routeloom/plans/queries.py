@@ -33,7 +33,11 @@ BACKLOG_CUTOFFS = (datetime(2025, 11, 1, tzinfo=UTC), datetime(2025, 11, 30, 8,
 def schedule_batch_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stages: Sequence[str] = STAGES
 ) -> DataFrame:
-    """Run the batch from downloaded feeds to all marts, or some of its stages; the route performance mart."""
+    """Run the six-hourly batch from downloaded feeds to all marts; returns the route performance mart.
+
+    The stages land the feeds of new agencies, merge the raw tables, rebuild the by-trip fact table, and
+    update the six marts. Pass `stages` to run only some. After a failure, run it again.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, inputs)
     run_batch(warehouse, inputs.read("feed_archives"), stages)
@@ -41,23 +45,32 @@ def schedule_batch_run(
 
 
 def live_stream_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, kafka_servers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    kafka_servers: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Run producer, consumer and merge over the polled files; the raw departures.
+    """Run the hourly live load from polled files to the raw departures; returns those.
 
+    New files become messages, the messages are appended to the landing table, and that is merged by id.
     Without `kafka_servers`, the messages pass through a folder of the warehouse.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, inputs, [tables.LANDING_DEPARTURES])
     topic = KafkaTopic(kafka_servers) if kafka_servers else None
-    run_live(warehouse, inputs.documents("departure_files", streaming=True), topic)
+    run_live(warehouse, inputs.document_stream("departure_files", files_per_batch), topic)
     return warehouse.read(tables.RAW_DEPARTURES)
 
 
 def incremental_marts_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[datetime] = BACKLOG_CUTOFFS
 ) -> DataFrame:
-    """Update the live marts with the reports landed before each cutoff, and then with all; the revenue mart."""
+    """Bring the four live marts up to date with the newly landed reports; returns the revenue mart.
+
+    It runs once for the reports landed before each of `cutoffs` and once more for the rest, so a long backlog
+    is stored step by step. After every step the marts equal a full rebuild.
+    """
     source, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     landed = source.read(tables.LANDING_DEPARTURES)
     merge_dimensions(warehouse, source)
@@ -70,9 +83,10 @@ def incremental_marts_run(
 def forecast_daily_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW, catch_up: int = 2
 ) -> DataFrame:
-    """Make up for the last `catch_up` daily runs, then run as of now; the forecasts that have not expired.
+    """Retrain and publish the demand and delay forecasts; returns all that have not expired.
 
-    Each run sees only the reports that had landed by its time.
+    It first makes up for the last `catch_up` daily runs, each of which sees only the reports that had landed
+    by its time. Forecasts expire after 24 hours.
     """
     source, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     service = scheduled_totals(Timetable.of(source))
@@ -85,7 +99,11 @@ def forecast_daily_run(
 def warehouse_inventory(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Build every layer from the landing tables; the row counts of the twenty expected tables."""
+    """Build every layer from the landing tables; returns the row counts of the twenty expected tables.
+
+    Use it to set up a warehouse for the dashboards. It raises `MissingTablesError` if a table is absent
+    afterwards.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, Inputs(spark, data_dir))
     inventory.build_all_layers(warehouse, utc_date(now))
@@ -96,7 +114,11 @@ def warehouse_inventory(
 def table_migration(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, old_layer: str = tables.ANALYTICS
 ) -> DataFrame:
-    """Move the landing tables that sit in `old_layer` to their own, with a backup; each one's outcome."""
+    """Move the landing tables that sit in `old_layer` to their own layer; returns each one's outcome.
+
+    Every table is first copied to `<old_layer>_backup`. One that fails stays behind and does not stop the
+    others.
+    """
     warehouse, backup_layer = Warehouse.at(spark, warehouse_dir), f"{old_layer}_backup"
     unmoved = [spec for spec in tables.LANDING_TABLES if not warehouse.table(spec).exists()]
     import_landing(warehouse, Inputs(spark, data_dir), migration.in_layer(old_layer, unmoved))

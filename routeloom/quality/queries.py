@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import tables
-from routeloom.marts.summary import SHARED_BY_MARTS, LiveMarts
+from routeloom.marts.summary import LiveMarts
 from routeloom.quality import suites
 from routeloom.quality.checks import require_passed
 from routeloom.raw.current import Timetable
@@ -11,28 +11,31 @@ from routeloom.views import open_tables
 
 
 def quality_schedule_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The twenty checks on the current timetable tables."""
+    """Run the twenty checks on the current timetables: nulls, uniqueness, ranges, agencies and references."""
     source = open_tables(spark, data_dir)
     results = suites.check_timetable(Timetable.of(source), source.read(tables.LOAD_HISTORY))
     return require_passed(results) if strict else results
 
 
 def quality_live_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The seven checks on the raw live departures."""
+    """Run the seven checks on the raw departures: required fields, known agencies and plausible delays."""
     source = open_tables(spark, data_dir)
     results = suites.check_departures(source.read(tables.RAW_DEPARTURES), source.read(tables.LOAD_HISTORY))
     return require_passed(results) if strict else results
 
 
 def quality_staging_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The six checks on the staged departures and stops."""
+    """Run the six checks on the staged tables: required fields, valid coordinates and known delay statuses."""
     source = open_tables(spark, data_dir)
     results = suites.check_staging(source.read(tables.STG_DEPARTURES), source.read(tables.STG_STOPS))
     return require_passed(results) if strict else results
 
 
 def quality_mart_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The seven checks on the marts and recommendations."""
-    source = open_tables(spark, data_dir, reused=SHARED_BY_MARTS)
+    """Run the seven checks on the marts: scores in range, revenue not negative, recommendations complete.
+
+    Routes that run early can score above 100; that is reported here rather than capped.
+    """
+    source = open_tables(spark, data_dir)
     results = suites.check_marts(LiveMarts.of(source), source.read(tables.DECISION_SUPPORT))
     return require_passed(results) if strict else results

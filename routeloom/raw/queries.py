@@ -9,27 +9,42 @@ from routeloom.views import open_tables
 
 
 def raw_stops_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The current stops: the latest row of each stop id, over all agencies and feeds."""
+    """Merge newly landed stops into the current stops: the latest row of each stop id.
+
+    Ids are compared exactly and across agencies. A stop that later feeds omit stays.
+    """
     return _merged(open_tables(spark, data_dir).read(tables.LANDING_STOPS), tables.RAW_STOPS, warehouse_dir)
 
 
 def raw_routes_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The current routes: the latest row of each route id and agency."""
+    """Merge newly landed routes into the current routes: the latest row of each route id and agency.
+
+    Agencies may use the same id. A route that later feeds omit stays.
+    """
     return _merged(open_tables(spark, data_dir).read(tables.LANDING_ROUTES), tables.RAW_ROUTES, warehouse_dir)
 
 
 def raw_trips_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The current trips: the latest row of each trip id."""
+    """Merge newly landed trips into the current trips: the latest row of each trip id.
+
+    A trip stays even if its route is unknown or later feeds omit it.
+    """
     return _merged(open_tables(spark, data_dir).read(tables.LANDING_TRIPS), tables.RAW_TRIPS, warehouse_dir)
 
 
 def raw_stop_times_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The current stop times: the latest row of each trip, stop and sequence number."""
+    """Merge newly landed stop times into the current ones: the latest row of each trip, stop and sequence.
+
+    The sequence number tells apart the two calls that a loop makes at one stop. Clock times stay text.
+    """
     return _merged(open_tables(spark, data_dir).read(tables.LANDING_STOP_TIMES), tables.RAW_STOP_TIMES, warehouse_dir)
 
 
 def raw_departures_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The live departures that all marts read: the latest report of each id."""
+    """Merge newly landed reports into the live departures that all marts read: the latest of each id.
+
+    Copies, redeliveries and outdated predictions drop out here. No value is changed.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     merge_newer_departures(warehouse, open_tables(spark, data_dir).read(tables.LANDING_DEPARTURES))
     return warehouse.read(tables.RAW_DEPARTURES)

@@ -16,7 +16,8 @@ from routeloom.reports.routes import display_name
 
 def most_delayed_routes(landed: DataFrame, count: int = 15, min_reports: int = 6) -> DataFrame:
     """The named routes with the most delayed reports."""
-    routes = _by_named_route(landed).where(F.col("total_departures") >= min_reports).select(
+    observed = _by_named_route(landed).where(F.col("total_departures") >= min_reports)
+    routes = observed.select(
         *ROUTE_NAMES,
         display_name(F.lit("Unknown")),
         "total_departures",
@@ -41,7 +42,8 @@ def longest_mean_delays(landed: DataFrame, count: int = 10) -> DataFrame:
         ranked = top(listed, [F.desc("avg_delay_seconds"), *BY_NAME], count, "report_rank")
         return ranked.select(F.lit(report).alias("report"), "*")
 
-    return ranking("late_only", "delayed_count", "mean_lateness").union(ranking("all_reports", "total_departures", "mean_delay"))
+    late_only = ranking("late_only", "delayed_count", "mean_lateness")
+    return late_only.union(ranking("all_reports", "total_departures", "mean_delay"))
 
 
 def on_time_by_route(landed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.basics import clamp, first_match, first_non_empty, whole_quotient
@@ -81,7 +81,9 @@ def agency_totals(network: Network) -> DataFrame:
         F.avg(F.when(on_earth, F.col("stop_lat"))).alias("center_lat"),
         F.avg(F.when(on_earth, F.col("stop_lon"))).alias("center_lon"),
     )
-    listed = network.routes.groupBy("agency").agg(F.count("*").alias("route_count"), F.max("loaded_at").alias("last_loaded_at"))
+    listed = network.routes.groupBy("agency").agg(
+        F.count("*").alias("route_count"), F.max("loaded_at").alias("last_loaded_at")
+    )
     return (
         listed.join(reach, "agency", "left")
         .fillna({"stop_count": 0, "departure_count": 0})
@@ -111,11 +113,11 @@ def estimated_reach(landed_stop_times: DataFrame, sketch_bits: int = 14) -> Data
     and within about 1% beyond, do not depend on row order, and merge into the network's figure.
     """
 
-    def sketch(name: str):
+    def sketch(name: str) -> Column:
         # Sketches skip empty text, which is an id like any other here.
         return F.theta_sketch_agg(F.concat(F.lit("#"), name), sketch_bits).alias(name)
 
-    def estimate(name: str):
+    def estimate(name: str) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(name, sketch_bits))
 
     sketches = landed_stop_times.groupBy("agency").agg(F.count("*").alias("rows"), sketch("stop_id"), sketch("trip_id"))

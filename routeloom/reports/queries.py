@@ -27,7 +27,10 @@ def routes_list(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES)
 def route_health(
     spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, report_folder: str | None = None
 ) -> DataFrame:
-    """Every served route's health, least punctual first; also exported as CSV to `report_folder`."""
+    """Rate every served route by the size of its timetable and its live delays, least punctual first.
+
+    The ratings are also exported as CSV: to `report_folder`, which must be new, or else to scratch space.
+    """
     scratch = Scratch(spark)
     ratings = scratch.keep(health.rate_routes(_network(spark, data_dir, agency), _landed(spark, data_dir, agency)))
     health.export_report(ratings, report_folder or (scratch.location / "route_health").uri)
@@ -75,7 +78,10 @@ def agency_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_network_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct stops and trips per agency and overall, over all landed feeds."""
+    """Estimate the distinct stops and trips per agency and overall, straight from all landed feeds.
+
+    It takes one pass and next to no shuffle, and is within about 1%.
+    """
     return overview.estimated_reach(open_tables(spark, data_dir).read(tables.LANDING_STOP_TIMES))
 
 
@@ -89,7 +95,7 @@ def live_departures(
 def live_stats(
     spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Today's volume, real-time share, mean delay, punctuality and freshness."""
+    """Today's volume, real-time share, mean delay, punctuality and freshness; the week's if today has none."""
     return live.todays_figures(live.recent_reports(_landed(spark, data_dir, agency), now), now)
 
 
@@ -128,7 +134,7 @@ def agency_delay_report(spark: SparkSession, data_dir: str, now: datetime = DEFA
 
 
 def approx_delay_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median delay per route and hour of day, over the whole history."""
+    """Estimate the median delay per route and hour of day over the whole history, within 0.1% in rank."""
     return delays.estimated_medians(open_tables(spark, data_dir).read(tables.RAW_DEPARTURES))
 
 
@@ -142,7 +148,10 @@ def hourly_heatmap(
 
 
 def route_reliability_report(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
-    """Every timetable route's measured reliability, with the fifty lowest marked."""
+    """Give every timetable route its measured reliability and a severity band, and mark the fifty lowest.
+
+    Routes without live data score 0, so they are marked first.
+    """
     source = open_tables(spark, data_dir)
     listed = source.read(tables.RAW_ROUTES).where(of_agency(agency))
     return reliability.measured_routes(listed, source.read(tables.RELIABILITY_METRICS))

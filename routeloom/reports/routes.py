@@ -45,15 +45,15 @@ def route_listing(network: Network) -> DataFrame:
 
 def busiest_and_quietest(network: Network, count: int = 10) -> DataFrame:
     """The routes at both ends of the ranking by departures, found without ranking those between."""
-    served = materialize(
-        network.route_service().select("route_id", "agency", display_name(F.col("route_id")), "departures", "stops", "trips")
-    )
+    columns = ("route_id", "agency", display_name(F.col("route_id")), "departures", "stops", "trips")
+    served = materialize(network.route_service().select(*columns))
     busiest = top(served, [F.desc("departures"), "route_id", "agency"], count, "place")
     quietest = top(served, ["departures", F.desc("route_id"), F.desc("agency")], count, "place")
     from_the_top = overall(served, F.count("*")) + 1 - F.col("place")
 
     def listed(routes: DataFrame, category: str, rank: Column) -> DataFrame:
-        return routes.select(F.lit(category).alias("category"), rank.cast("long").alias("overall_rank"), *served.columns)
+        labels = F.lit(category).alias("category"), rank.cast("long").alias("overall_rank")
+        return routes.select(*labels, *served.columns)
 
     both = listed(busiest, "top", F.col("place")).union(listed(quietest, "bottom", from_the_top))
     return both.select("*", stop_coverage(served))
@@ -62,9 +62,8 @@ def busiest_and_quietest(network: Network, count: int = 10) -> DataFrame:
 def coverage_by_name(network: Network) -> DataFrame:
     """Stop coverage of named routes. An agency's routes with the same names count as one."""
     named = _named_routes(network)
-    return named.select(
-        "route_long_name", "route_short_name", "agency", display_name(F.lit("Unknown")), "stops", "departures", stop_coverage(named)
-    )
+    names = ("route_long_name", "route_short_name", "agency", display_name(F.lit("Unknown")))
+    return named.select(*names, "stops", "departures", stop_coverage(named))
 
 
 def service_rankings(network: Network) -> DataFrame:

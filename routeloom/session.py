@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a small batch that is cached would be written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # This is also the smallest split. Timetables compress so well that the default, 4 MB, would
     # leave close to a million rows to one task while other cores idle.
     "spark.sql.files.openCostInBytes": "512k",

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import MapType, StructField, StructType
 
 from routeloom import schemas
 from routeloom.functions.basics import or_else
@@ -114,22 +114,23 @@ def listed_members() -> Column:
     return list_members.asNondeterministic()("zip_bytes")
 
 
-def nested_members(row_limits: Mapping[str, int | None]) -> Column:
-    """A struct with the rows of each named member of `zip_bytes`, as lists of column-to-cell maps."""
-    arrow_type = pa.struct([(name, pa.list_(pa.map_(pa.string(), pa.string()))) for name in row_limits])
-
-    def nest(content: bytes) -> dict[str, list]:
-        archive = zip_members.open_intact(content)
-        return {
-            name: zip_members.records(archive, f"{name}.txt", limit) if archive else []
-            for name, limit in row_limits.items()
-        }
-
-    @F.arrow_udf(", ".join(f"{name} array<map<string, string>>" for name in row_limits))
-    def nest_members(contents: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([nest(content.as_py())], arrow_type) for content in contents])
+def nest(archives: DataFrame, row_limits: Mapping[str, int | None]) -> DataFrame:
+    """Replace `zip_bytes` by a column for each named member, which lists its rows as column-to-cell maps."""
+    lists = dict.fromkeys(row_limits, list_of(MapType(TEXT, TEXT)))
+    schema = record(schemas.without(archives.schema, "zip_bytes"), **lists)
+    arrow_schema = to_arrow_schema(schema)
 
-    return nest_members("zip_bytes")
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (one for batch in batches for one in batch.to_pylist()):
+            archive = zip_members.open_intact(row.pop("zip_bytes"))
+            members = {
+                name: zip_members.records(archive, f"{name}.txt", limit) if archive else []
+                for name, limit in row_limits.items()
+            }
+            # A feed grows many times over, so each is handed on before the next is opened.
+            yield pa.RecordBatch.from_pylist([row | members], arrow_schema)
+
+    return archives.mapInArrow(expand, schema)
 
 
 def _typed(column: StructField) -> Column:

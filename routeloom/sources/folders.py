@@ -9,6 +9,8 @@ from routeloom.sources import zip_members
 from routeloom.sources.feeds import CALENDAR_MEMBERS, CORE_MEMBERS
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Hadoop's usual local file system cannot open names with a colon, as in departures_2025-11-19T10:52:40.json.
+_PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def polled_files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
@@ -56,5 +58,5 @@ def _packed_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
-    whole = reader.format("binaryFile").schema(_WHOLE_FILES)
+    whole = reader.format("binaryFile").schema(_WHOLE_FILES).options(**_PLAIN_LOCAL_FILES)
     return whole.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)

@@ -40,7 +40,10 @@ class Inputs:
         return folders.feed_archives(self.spark, (self.folder / name).uri)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table as a stream, which also picks up files that are added to it later."""
+        """Read a table as a stream, which also picks up files that are added to it later.
+
+        Spark passes over added files that are dated more than a week before the newest it has seen.
+        """
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -49,15 +52,17 @@ class Inputs:
         # A file stream takes a folder or a pattern. The braces let the table be a single file too.
         return reader.schema(INPUT_TABLES[name]).parquet((self.folder / f"{{{name}}}.parquet").uri)
 
-    def documents(self, name: str, streaming: bool = False) -> DataFrame:
-        """Read a table of JSON documents or archives, which take far longer to parse than to scan.
+    def documents(self, name: str) -> DataFrame:
+        """Read a table of JSON documents or archives, which take far longer to parse than to scan."""
+        return self._dealt_out(name, self.read(name))
 
-        If it is stored in too few files to occupy every core, it is dealt out to them first.
-        """
-        stored, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        rows = self.stream(name) if streaming else stored
-        unique_id = rows.columns[0]
-        return rows.repartition(cores, unique_id) if len(stored.inputFiles()) < cores else rows
+    def document_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        return self._dealt_out(name, self.stream(name, files_per_batch))
+
+    def _dealt_out(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal the rows out to all cores if their table is stored in too few files to occupy them."""
+        cores, unique_id = self.spark.sparkContext.defaultParallelism, rows.columns[0]
+        return rows.repartition(cores, unique_id) if len(self.read(name).inputFiles()) < cores else rows
 
     def _is_tree(self, name: str) -> bool:
         return name in ("feed_archives", *_POLL_PATTERNS) and (self.folder / name).exists()

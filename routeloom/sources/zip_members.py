@@ -5,12 +5,13 @@ Members are streamed, so memory follows the compressed size of one archive, not
 
 import csv
 import io
+import lzma
 import re
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import zip_longest
+from itertools import islice, zip_longest
 from typing import IO
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark import cloudpickle
 BLOCK_SIZE = 1 << 20
 
 # What zipfile raises for cut-off, garbled or encrypted archives.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 # As many whole CSV rows as a text starts with. A quote counts only where it opens a cell.
 _WHOLE_ROWS = re.compile(r'(?:(?:[^"\r\n]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+[\r\n])*+')
 
@@ -83,13 +84,11 @@ def cells(header: list[str], block: str, columns: Sequence[str]) -> list[pa.Arra
 
 def records(archive: zipfile.ZipFile, member: str, limit: int | None) -> list[dict[str, str]]:
     """A member's rows, or its first `limit`, as cells by column; none if any of it is not UTF-8."""
-    try:
-        rows = _rows(_text(archive, member))
-        header = next(rows, [])
-        kept = (row for number, row in enumerate(rows) if limit is None or number < limit)
-        return [dict(zip(header, row, strict=False)) for row in kept]
-    except UnicodeDecodeError:
+    if member not in archive.namelist() or not is_sound(archive, member, as_text=True):
         return []
+    rows = _rows(_text(archive, member))
+    header = next(rows, [])
+    return [dict(zip(header, row, strict=False)) for row in islice(rows, limit)]
 
 
 def _text(archive: zipfile.ZipFile, member: str) -> IO[str]:

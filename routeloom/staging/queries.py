@@ -15,9 +15,10 @@ from routeloom.storage.warehouse import Warehouse
 def stg_departures(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, fall_back: bool = False
 ) -> DataFrame:
-    """One row per polled departure, with its delay, delay status and date parts.
+    """Flatten new single-stop files into one row per departure and poll, with delay, status and date parts.
 
-    With `fall_back`, a departure without a trip id takes its real-time trip id.
+    From one minute early to five minutes late is on time. With `fall_back`, a departure without a trip id
+    takes its real-time trip id.
     """
     model = replace(models.DEPARTURES, sightings=partial(models.departure_sightings, fall_back=fall_back))
     return _staged(model, Inputs(spark, data_dir), warehouse_dir)
@@ -26,21 +27,22 @@ def stg_departures(
 def stg_routes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, fall_back: bool = False
 ) -> DataFrame:
-    """Each route seen in live documents, with its latest names, type and fares.
+    """Keep each route seen in single-stop files with its latest names, type and fares.
 
-    With `fall_back`, a route without a mode takes its mode name.
+    This describes routes for which no timetable has landed. With `fall_back`, a route without a mode takes
+    its mode name.
     """
     model = replace(models.ROUTES, sightings=partial(models.route_sightings, fall_back=fall_back))
     return _staged(model, Inputs(spark, data_dir), warehouse_dir).drop("fares", *FILE_ORDER)
 
 
 def stg_stops(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """One row per polled nearby stop, with labels for its type and accessibility."""
+    """Flatten new nearby-stop files into one row per stop and poll, with its type and accessibility in words."""
     return _staged(models.STOPS, Inputs(spark, data_dir), warehouse_dir)
 
 
 def stg_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """One row per service alert and poll that showed it."""
+    """Extract the service alerts of new single-stop files: one row per alert and poll that showed it."""
     return _staged(models.ALERTS, Inputs(spark, data_dir), warehouse_dir)
 
 

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,8 @@ from routeloom.storage.scratch import Scratch
 # How far a job has read its inputs, stored together with the rows that it made from them.
 Marks = dict[str, int]
 
+_FIRST_PARTITION, _LAST_PARTITION = date(2000, 1, 1), date(2100, 1, 1)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -219,7 +221,8 @@ class Table:
     def _partition(self) -> Column:
         if self.spec.partition is None:
             return F.lit("all")
-        return F.coalesce(self.spec.partition(), F.expr("DATE '1970-01-01'"))
+        # Null and absurd dates go to the first or last partition, so bad data cannot make countless ones.
+        return F.least(F.greatest(self.spec.partition(), F.lit(_FIRST_PARTITION)), F.lit(_LAST_PARTITION))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """The declared columns and each row's partition as `part`. Columns that `rows` lack read as null."""

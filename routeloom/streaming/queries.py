@@ -18,30 +18,40 @@ from routeloom.views import Views
 
 
 def stream_departure_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish one keyed message per polled departure; the messages, decoded."""
+    """The producer: publish one keyed JSON message per polled departure; returns the messages, decoded.
+
+    Only files that describe a single stop are used. Each is published once, also across restarts.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     topic = FolderTopic(warehouse.files("messages").uri)
-    files = Inputs(spark, data_dir).documents("departure_files", streaming=True)
+    files = Inputs(spark, data_dir).document_stream("departure_files")
     run_available(producer.produce(files, warehouse, topic))
     decoded = topic.read(spark).select("message_key", F.from_json("message_value", producer.MESSAGE).alias("body"))
     return decoded.select("message_key", "body.*").withColumnRenamed("timestamp", "event_timestamp")
 
 
 def stream_messages_to_landing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Consume the departure messages; the rows of the landing table that came from messages."""
+    """The consumer: give each departure message an id and append it to the landing table; returns those rows.
+
+    A message that the broker delivers twice lands once. Malformed ones go to `rejected_messages`.
+    """
     landed = _consumed(spark, data_dir, warehouse_dir).read(tables.LANDING_DEPARTURES)
     columns = ("partition_no", "message_offset", *schemas.LANDING_DEPARTURES.names)
     return landed.where("message_offset IS NOT NULL").select(*columns)
 
 
 def stream_rejected_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Consume the departure messages; those that could not land, each with the reason."""
+    """Run the consumer; returns the departure messages that could not land, each with the reason."""
     rejected = _consumed(spark, data_dir, warehouse_dir).read(tables.REJECTED_MESSAGES)
     return rejected.select("partition_no", "message_offset", "received_at", "problem")
 
 
 def stream_prediction_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Land the polled departures whose predicted time has moved; those rows of the landing table."""
+    """Land a polled departure only if its trip's predicted time has moved; returns those landed rows.
+
+    Successive polls mostly repeat themselves, so this keeps the landing table small. Trips are remembered for
+    good.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     run_available(predictions.land_changes(Inputs(spark, data_dir).stream("departure_files"), warehouse))
     changes = warehouse.read(tables.LANDING_DEPARTURES).where("trip_key IS NOT NULL")
@@ -60,7 +70,7 @@ def stream_prediction_changes(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def stream_departures_dedup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The first report of each id in the stream of landed reports."""
+    """Keep the first landed report of each id, however late its copies come; returns those reports."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     run_available(first_seen.keep_first_reports(Inputs(spark, data_dir).stream("landing_departures"), warehouse))
     return warehouse.read(tables.FIRST_REPORTS)
@@ -69,9 +79,9 @@ def stream_departures_dedup(spark: SparkSession, data_dir: str, warehouse_dir: s
 def stream_recent_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Add the last hour's messages to the archive's departures; the rows that were not there yet.
+    """Add the last hour's messages to the archive's departures; returns the rows that were not there yet.
 
-    A new archive first takes in the landed reports of `data_dir`.
+    A new archive first takes in the landed reports of `data_dir`. Stored rows never change.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     departures = warehouse.table(tables.ARCHIVE_DEPARTURES)
@@ -96,9 +106,10 @@ def stream_recent_merge(
 def stream_reliability_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, replay_batches: int = 3
 ) -> DataFrame:
-    """The reliability mart, kept current from the stream of landed reports.
+    """Keep the reliability mart current from the stream of landed reports, in any order; returns the mart.
 
-    All reports are replayed in `replay_batches` batches. With 0, only files added since the last run are read.
+    All reports are replayed in `replay_batches` batches. With 0, only files added since the last run are
+    read.
     """
     return _streamed_into(refresh.RELIABILITY, Inputs(spark, data_dir), warehouse_dir, replay_batches)
 
@@ -106,15 +117,19 @@ def stream_reliability_refresh(
 def stream_demand_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, replay_batches: int = 3
 ) -> DataFrame:
-    """The demand mart, kept current from the stream of landed reports.
+    """Keep the demand mart current from the stream of landed reports, in any order; returns the mart.
 
-    All reports are replayed in `replay_batches` batches. With 0, only files added since the last run are read.
+    All reports are replayed in `replay_batches` batches. With 0, only files added since the last run are
+    read.
     """
     return _streamed_into(refresh.DEMAND, Inputs(spark, data_dir), warehouse_dir, replay_batches).drop("id")
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Arriving reports per agency and hour: all, real-time and delayed."""
+    """Count the arriving reports per agency and hour, with how many are real-time and how many delayed.
+
+    The running hour is included, and grows with every batch.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     run_available(monitoring.count_hourly(Inputs(spark, data_dir).stream("landing_departures"), warehouse))
     return warehouse.read(tables.HOURLY_COUNTS)
@@ -123,21 +138,21 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, warehouse_dir: str
 def stream_freshness(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
-    """Whether each agency's stream is active, and how old its newest report is."""
+    """Tell whether each agency has reported in the last hour, and how old its newest report is."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     run_available(monitoring.track_activity(Inputs(spark, data_dir).stream("landing_departures"), warehouse, now))
     return monitoring.freshness(warehouse.read(tables.STREAM_ACTIVITY), now)
 
 
 def stream_stop_discovery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The stops to watch, each from the first nearby-stop poll that showed it."""
+    """Collect the stops to watch from overlapping nearby-stop polls; the first place to show a stop tags it."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(first_seen.discover_stops(Inputs(spark, data_dir).documents("stop_files", streaming=True), warehouse))
+    run_available(first_seen.discover_stops(Inputs(spark, data_dir).document_stream("stop_files"), warehouse))
     return warehouse.read(tables.WATCHED_STOPS)
 
 
 def stream_storage_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The newly stored objects that storage notifications announce."""
+    """Turn storage notifications into the list of newly stored objects that await loading."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     run_available(consumers.list_stored_objects(Inputs(spark, data_dir).stream("queue_messages"), warehouse))
     columns = ("partition_no", "message_offset", "record_index", "bucket_name", "object_key")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routeloom.functions.basics import or_else
 from routeloom.functions.clock import compact_date
 from routeloom.schemas import WEEKDAYS
+from routeloom.session import shuffle_width
 
 SERVICE = ("agency", "feed_id", "service_id")
 
@@ -34,8 +35,10 @@ def running_dates(
         .withColumns({"start_date": F.greatest("start_date", first_day), "end_date": F.least("end_date", last_day)})
         .where("start_date <= end_date")
     )
+    # A pattern becomes hundreds of rows, so the patterns of even one file are dealt out first.
     regular = (
-        patterns.withColumn("service_date", F.explode(F.sequence("start_date", "end_date")))
+        patterns.repartition(shuffle_width(calendar.sparkSession))
+        .withColumn("service_date", F.explode(F.sequence("start_date", "end_date")))
         .where("flags[weekday(service_date)] = '1'")
         .select(*SERVICE, "service_date", F.lit(True).alias("runs"))
     )

@@ -16,25 +16,35 @@ from routeloom.views import open_tables
 
 
 def route_departures(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the schedule fact table that lists every stop time under every route of its agency."""
+    """Rebuild the schedule fact table that lists every stop time under every route of its agency.
+
+    Existing dashboards read this form. For anything new, use `route_departures_by_trip`, which is far
+    smaller.
+    """
     fact = facts.departures_by_agency(Timetable.of(open_tables(spark, data_dir)))
     return Warehouse.at(spark, warehouse_dir).rebuild(tables.ROUTE_DEPARTURES, fact)
 
 
 def route_departures_by_trip(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the schedule fact table that lists each stop time under the route its trip runs."""
+    """Rebuild the schedule fact table that lists each stop time under the route its trip runs.
+
+    Stop times whose trip or route is unknown are left out; those at an unknown stop are kept.
+    """
     fact = facts.departures_by_trip(Timetable.of(open_tables(spark, data_dir)))
     return Warehouse.at(spark, warehouse_dir).rebuild(tables.ROUTE_DEPARTURES_BY_TRIP, fact)
 
 
 def service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates on which each service of each feed runs."""
+    """Expand weekly calendars and their exceptions into the dates on which each service of each feed runs.
+
+    A date that is both added and removed is removed. Rows with unreadable dates are ignored.
+    """
     source = open_tables(spark, data_dir)
     return calendars.running_dates(source.read(tables.FEED_CALENDAR), source.read(tables.FEED_CALENDAR_DATES))
 
 
 def feed_operating_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates on which each feed runs any service, and how many."""
+    """List the dates on which each feed runs any service, and how many, to find gaps in a timetable."""
     return calendars.operating_days(service_dates(spark, data_dir))
 
 
@@ -47,7 +57,11 @@ def historical_departures(
     agency: str = ALL_AGENCIES,
     daily_cap: int | None = None,
 ) -> DataFrame:
-    """Backfill the archive with the dated scheduled departures of the past months; its departures afterwards."""
+    """Backfill the archive with the scheduled departures of the past months; returns its departures.
+
+    Each agency's newest timetable is laid over its service dates, which gives reports a history from before
+    live data was collected. `daily_cap` keeps only an agency's earliest departures of a day.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     backfill = history.Backfill(utc_date(now), months_back, agency, daily_cap)
     history.backfill_departures(warehouse, open_tables(spark, data_dir), backfill)
@@ -64,7 +78,10 @@ def historical_departures(
 
 
 def station_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stop with the top station above it and that station's total departures."""
+    """Give each stop the top station above it, through any number of parents, and that station's departures.
+
+    Stops whose parents form a loop have no station.
+    """
     source = open_tables(spark, data_dir)
     stops, stop_times = source.read(tables.RAW_STOPS), source.read(tables.RAW_STOP_TIMES)
     return stations.stops_with_stations(stops, stop_times, Scratch(spark))

@@ -1,8 +1,7 @@
 """The warehouse's tables as views over a folder of inputs, for use without running any job first."""
 
-from collections.abc import Collection
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from routeloom.marts.summary import LiveMarts
 from routeloom.raw.current import TIMETABLE_SOURCES, current_departures, current_rows
 from routeloom.sources.inputs import Inputs
 from routeloom.staging import models
-from routeloom.storage.scratch import materialize
 from routeloom.storage.warehouse import TableSource, TableSpec, Warehouse
 
 # Each view's function, followed by the inputs or other views that it takes.
@@ -32,25 +30,22 @@ _DEFINITIONS = {
 
 
 class Views:
-    """Computes a table from the inputs whenever it is read. Those in `reused` are computed only once."""
+    """Computes a table from the inputs whenever it is read."""
 
-    def __init__(self, inputs: Inputs, reused: Collection[TableSpec] = ()):
+    def __init__(self, inputs: Inputs):
         self._inputs = inputs
-        self._reused = {spec.name for spec in reused}
-        self._built: dict[tuple[str, datetime | None], DataFrame] = {}
 
     def read(self, spec: TableSpec, since: datetime | None = None) -> DataFrame:
         """A table keeps the row of each key that arrived last, so `since` can be applied to its input."""
-        return self._view(spec.name, since)
 
-    def _view(self, name: str, since: datetime | None) -> DataFrame:
-        if name in schemas.INPUT_TABLES:
-            return self._input(name, since)
-        if (name, since) not in self._built:
+        @cache
+        def view(name: str) -> DataFrame:
+            if name in schemas.INPUT_TABLES:
+                return self._input(name, since)
             build, *sources = _DEFINITIONS[name]
-            rows = build(*(self._view(source, since) for source in sources))
-            self._built[name, since] = materialize(rows) if name in self._reused else rows
-        return self._built[name, since]
+            return build(*map(view, sources))
+
+        return view(spec.name)
 
     def _input(self, name: str, since: datetime | None) -> DataFrame:
         is_polled = schemas.INPUT_TABLES[name] == schemas.POLLED_FILES
@@ -58,11 +53,11 @@ class Views:
         return rows if since is None else rows.where(F.col(schemas.arrival_column(name)) >= since)
 
 
-def open_tables(spark: SparkSession, folder: str, reused: Collection[TableSpec] = ()) -> TableSource:
+def open_tables(spark: SparkSession, folder: str) -> TableSource:
     """Views over the inputs in `folder` or, if it is a warehouse, its stored tables."""
     inputs = Inputs(spark, folder)
     if any(map(inputs.has, schemas.INPUT_TABLES)):
-        return Views(inputs, reused)
+        return Views(inputs)
     if any((inputs.folder / layer).exists() for layer in tables.LAYERS):
         return Warehouse.at(spark, folder)
     raise FileNotFoundError(f"{folder} holds neither input tables nor a warehouse")

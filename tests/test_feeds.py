@@ -183,7 +183,7 @@ def test_nested_feeds_equal_a_plain_reading(spark, sample, inputs, warehouse):
     assert stored.stops == [{"stop_id": "s", "stop_name": "Quay"}]
 
 
-def test_sync_judges_every_archive_and_stores_the_good_ones(spark, inputs, warehouse_dir, caplog):
+def test_sync_checks_every_archive_and_stores_the_good_ones(spark, inputs, warehouse_dir, caplog):
     good = download("A", "11-01 08:00", feed(calendar_dates="date\n") | {"../up.txt": "x", "logo.png": ""})
     inputs.add(
         feed_archives=[

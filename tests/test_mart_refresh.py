@@ -38,7 +38,7 @@ def test_random_late_and_replaced_reports(deliver):
             str(chance.randrange(150)),
             global_stop_id=chance.choice(["A:1", "A:2", None]),
             global_route_id=chance.choice(["A:r", "A:r", "A:q", None]),
-            scheduled_departure_time=chance.choices([scheduled, 0, None], [20, 1, 1])[0],
+            scheduled_departure_time=chance.choices([scheduled, 0, None, scheduled * 3], [20, 1, 1, 1])[0],
             departure_time=chance.choices([actual, 0, None], [20, 1, 1])[0],
             delay_seconds=chance.choice([None, -30, 100, 700]),
             consumed_at=at(f"11-{chance.randrange(10, 14)}"),

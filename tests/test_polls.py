@@ -45,7 +45,7 @@ def test_stop_files_are_stored_as_their_list_of_stops(spark, inputs, warehouse):
 
 
 def test_a_folder_tree_can_stand_in_for_the_table_of_files(spark, tmp_path):
-    for kind, name in (("departure_files", "departures_1.json"), ("stop_files", "stops_1.json")):
+    for kind, name in (("departure_files", "departures_07:30:00.json"), ("stop_files", "stops_1.json")):
         hour = tmp_path / kind / "year=2025" / "month=11" / "day=09" / "hour=07"
         hour.mkdir(parents=True)
         (hour / "notes.json").write_text("{}")

@@ -78,10 +78,11 @@ def test_a_chosen_stage_runs_alone(spark, inputs, warehouse):
 def test_the_live_run_resumes_and_takes_reports_older_than_those_merged(spark, inputs, warehouse):
     inputs.add(landing_departures=[report("landed", "11-30")], departure_files=[polled(1, entry(route(item())))])
     queries.live_stream_run(spark, inputs.path, warehouse.root.uri)
-    inputs.add(departure_files=[polled(2, entry(route(item(5), item(7))), "11-01")])
+    for number in (2, 3):
+        inputs.add(departure_files=[polled(number, entry(route(item(number))), "11-01")])
     for crash_point in ("landing_departures", "raw_departures"):
         with crashing_at(crash_point, after=True):
-            queries.live_stream_run(spark, inputs.path, warehouse.root.uri)
+            queries.live_stream_run(spark, inputs.path, warehouse.root.uri, files_per_batch=1)
     merged = queries.live_stream_run(spark, inputs.path, warehouse.root.uri)
     assert_same_rows(merged, defined_rows(duckdb_over(inputs.path), "live_stream_run"))
     assert (merged.count(), warehouse.read(tables.LANDING_DEPARTURES).count()) == (3, 4)

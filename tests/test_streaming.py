@@ -118,7 +118,8 @@ def test_the_producer_follows_a_folder_tree(spark, tmp_path, warehouse_dir):
     for hour in (7, 8):
         folder = tmp_path / "polls" / "departure_files" / f"hour={hour}"
         folder.mkdir(parents=True)
-        (folder / "departures_1.json").write_text(json.dumps(entry(route(item(trip_search_key=str(hour))))))
+        document = entry(route(item(trip_search_key=str(hour))))
+        (folder / f"departures_{hour}:00.json").write_text(json.dumps(document))
         published = queries.stream_departure_messages(spark, str(tmp_path / "polls"), warehouse_dir)
     assert tuples_of(published, "message_key") == [("A:s_A:r_7",), ("A:s_A:r_8",)]
 
