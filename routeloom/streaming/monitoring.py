@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from routeloom import tables
 from routeloom.functions.basics import first_match
-from routeloom.functions.clock import DAY, MINUTE, age_seconds, age_text, iso_timestamp
-from routeloom.reports.live import volume_counts
+from routeloom.functions.clock import DAY, MINUTE, age_seconds, age_text
+from routeloom.reports.live import last_seen, volume_counts
 from routeloom.storage.merge import stored_partitions_of, upsert
 from routeloom.storage.scratch import cached
 from routeloom.storage.warehouse import Marks, Warehouse
@@ -40,10 +40,8 @@ def track_activity(landed: DataFrame, warehouse: Warehouse, now: datetime | None
     Reports of the last hour are counted by the second in which they were last seen. Older ones can
     never be recent again, so each batch folds them into one row per agency.
     """
-    last_seen = F.date_trunc("second", F.greatest("consumed_at", iso_timestamp("event_timestamp")))
-    sightings = landed.select(
-        "agency", last_seen.alias("seen_at"), F.lit(1).alias("reports"), F.col("consumed_at").alias("latest_at")
-    )
+    second = F.date_trunc("second", last_seen()).alias("seen_at")
+    sightings = landed.select("agency", second, F.lit(1).alias("reports"), F.col("consumed_at").alias("latest_at"))
     since = (F.current_timestamp() if now is None else F.lit(now)) - F.lit(RECENT)
 
     def fold(batch: DataFrame, marks: Marks) -> None:
