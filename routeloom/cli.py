@@ -39,6 +39,12 @@ def list_tables(spark: SparkSession, warehouse_dir: str, strict: bool = False) -
     return inventory.take_inventory(warehouse, list(distinct.values())).orderBy("layer", "table_name")
 
 
+def list_superseded(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The data folders that no table uses any more. They may be expired while no job is running."""
+    folders = Warehouse.at(spark, warehouse_dir).superseded_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def run_sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL over a warehouse, in which every table is a view under its name."""
     Warehouse.at(spark, warehouse_dir).create_views()
@@ -72,7 +78,8 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="routeloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {**named_queries(), "tables": list_tables, "sql": run_sql}.items():
+    tools = {"tables": list_tables, "superseded": list_superseded, "sql": run_sql}
+    for name, function in (named_queries() | tools).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_parameters(commands.add_parser(name, parents=[shared], help=summary, description=description), function)

@@ -20,6 +20,7 @@ from routeloom.plans import inventory, migration
 from routeloom.plans.batch import STAGES, run_batch
 from routeloom.plans.forecasts import daily_runs_before, run_forecasts
 from routeloom.plans.live import run_live
+from routeloom.plans.polls import POLLED_TABLES, run_polled_files
 from routeloom.raw.current import Timetable, current_departures
 from routeloom.sources.inputs import DEFAULT_NOW, Inputs
 from routeloom.storage.warehouse import Warehouse
@@ -63,6 +64,16 @@ def live_stream_run(
     return warehouse.read(tables.RAW_DEPARTURES)
 
 
+def polled_files_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Take the polled files through the raw, staging and archive layers; returns those tables' row counts.
+
+    It fills the tables that the alerts, the archive reports and the staging checks read.
+    """
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    run_polled_files(warehouse, Inputs(spark, data_dir))
+    return inventory.take_inventory(warehouse, POLLED_TABLES)
+
+
 def incremental_marts_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[datetime] = BACKLOG_CUTOFFS
 ) -> DataFrame:

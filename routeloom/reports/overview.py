@@ -1,5 +1,6 @@
 """Timetable reports on the network as a whole, its agencies, hours and stops."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from routeloom.operators.joins import lookup
 from routeloom.operators.ranking import overall, top_per_group
 from routeloom.raw.current import Timetable
 from routeloom.reports.health import ASSUMED_ON_TIME_PCT
+from routeloom.reports.live import ACTIVE_FOR, last_seen
 from routeloom.reports.network import Network
 from routeloom.storage.scratch import materialize
 
@@ -29,6 +31,24 @@ def headline_figures(network: Network) -> DataFrame:
     )
 
 
+def holdings(timetable: Timetable, landed: DataFrame, now: datetime) -> DataFrame:
+    """One row: the size of the current timetables, and whether live reports are coming in."""
+    recent = F.count_if(last_seen() >= now - ACTIVE_FOR)
+    stream = landed.agg(
+        F.count("*").alias("landed_reports"),
+        recent.alias("recent_reports"),
+        F.when(recent > 0, "active").otherwise("inactive").alias("stream_status"),
+        F.max("consumed_at").alias("last_landed_at"),
+    )
+    return stream.select(
+        overall(timetable.routes, F.count_distinct("agency")).alias("agencies"),
+        overall(timetable.routes, F.count("*")).alias("routes"),
+        overall(timetable.stops, F.count("*")).alias("stops"),
+        overall(timetable.stop_times, F.count("*")).alias("stop_times"),
+        "*",
+    )
+
+
 def hourly_service(network: Network) -> DataFrame:
     """Departures and running routes for each of the 24 hours, beside an estimate from the daily total."""
     hour = (clock_seconds("departure_time", below_hours=24) / HOUR).cast("int").alias("hour_of_day")

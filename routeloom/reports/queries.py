@@ -19,6 +19,11 @@ def network_kpis(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES)
     return overview.headline_figures(_network(spark, data_dir, agency))
 
 
+def network_status(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """The admin page's summary: how much timetable data there is, and whether live reports are coming in."""
+    return overview.holdings(Timetable.of(open_tables(spark, data_dir)), _landed(spark, data_dir), now)
+
+
 def routes_list(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
     """Every route with its display name, colour, stop utilization and estimated revenue."""
     return routes.route_listing(_network(spark, data_dir, agency))

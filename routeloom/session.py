@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SETTINGS = {
+# Results depend on these.
+REQUIRED_SETTINGS = {
     # Every date and hour in the warehouse is a UTC one.
     "spark.sql.session.timeZone": "UTC",
+    # A JSON object that repeats a key is still valid; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+# Only speed depends on these, so they give way to whatever the session has set.
+PREFERRED_SETTINGS = {
     # One interchange or agency can hold a large share of a table: split its join partitions even
     # where that costs the next aggregation a shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this, a small batch that is cached would be written as one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -26,14 +30,13 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # Unlike the default INT96, these carry the statistics that time filters skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON object that repeats a key is still valid; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a running session."""
-    for name, value in SETTINGS.items():
+    """Apply the required and preferred settings to a running session."""
+    unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
     return spark
 

@@ -7,7 +7,8 @@ up the table. Large tables are partitioned by date, and a change rewrites only t
     <root>/<layer>/<table>/data/<write>/part=<date>/*.parquet
     <root>/<layer>/<table>/versions/<number>.json
 
-Nothing is ever deleted here; see `Warehouse.superseded_folders`. A table has one writer at a time.
+Of two jobs that change a table at once, one fails with `FileExistsError` and can be run again.
+Nothing is ever deleted here; see `Warehouse.superseded_folders`.
 """
 
 import json
@@ -114,10 +115,16 @@ class Warehouse:
             return
         name = uuid.uuid4().hex
         yield replace(self, open_transaction=name)
-        (self.root / "_commits" / name).publish_text("")
+        self.outcome_of(name).publish_text("committed")
+
+    def outcome_of(self, transaction: str) -> Location:
+        """The file that settles a transaction for good, once somebody has written it."""
+        return self.root / "_commits" / transaction
 
     def can_see(self, transaction: str | None) -> bool:
-        return transaction in (None, self.open_transaction) or (self.root / "_commits" / transaction).exists()
+        if transaction in (None, self.open_transaction):
+            return True
+        return self.outcome_of(transaction).exists() and self.outcome_of(transaction).read_text() == "committed"
 
     def tables(self) -> list["Table"]:
         """Every table that exists here, by layer and name."""
@@ -146,11 +153,14 @@ class Warehouse:
 
 
 class Table:
+    """One job's handle on a table. A write fails if another job has written since this one read."""
+
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.warehouse = warehouse
         self.spec = spec
         self._data = f"{spec.layer}/{spec.name}/data"
         self._versions = warehouse.root / spec.layer / spec.name / "versions"
+        self._version_read: int | None = None
 
     def exists(self) -> bool:
         return self._current().schema is not None
@@ -183,6 +193,8 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not affect the result."""
         current = self._current()
+        if self._version_read is None:
+            self._version_read = current.number
         wanted = [one for one in current.folders if partitions is None or _partition_name(one) in partitions]
         return self._scan(current, wanted)
 
@@ -194,7 +206,7 @@ class Table:
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists():
-            self._publish(_Version(self._next_number(), self.spec.schema.jsonValue()))
+            self._publish(replace(self._draft(), schema=self.spec.schema.jsonValue()))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows without shuffling them, which suits rows that came in at about the same time."""
@@ -215,8 +227,9 @@ class Table:
             source, target = together.table(self.spec), together.table(replace(self.spec, layer=layer))
             if target.exists():
                 raise FileExistsError(f"{layer}.{self.spec.name} exists already")
-            target._publish(replace(source._current(), number=target._next_number()))
-            source._publish(_Version(source._next_number()))
+            contents = source._draft()
+            target._publish(replace(contents, number=target._draft().number))
+            source._publish(_Version(contents.number))
 
     def _partition(self) -> Column:
         if self.spec.partition is None:
@@ -232,7 +245,7 @@ class Table:
         return rows.withColumn("part", self._partition())
 
     def _change(self, emptied: Collection[str], placed: DataFrame, marks: Marks | None) -> None:
-        number, before = self._next_number(), self._current()
+        before = self._draft()
         write = f"{self._data}/{uuid.uuid4().hex}"
         placed.write.partitionBy("part").parquet((self.warehouse.root / write).uri)
         kept = [folder for folder in before.folders if _partition_name(folder) not in emptied]
@@ -243,7 +256,20 @@ class Table:
             marks=before.marks | (marks or {}),
         )
         if after != before:
-            self._publish(replace(after, number=number))
+            self._publish(after)
+
+    def _draft(self) -> _Version:
+        """The current state under the next number, which only one job can publish."""
+        number, current = self._next_number(), self._current()
+        version_read, self._version_read = self._version_read, None
+        if version_read not in (None, current.number):
+            raise FileExistsError(f"Another job has changed {self.spec.layer}.{self.spec.name} since it was read")
+        for passed_over in map(self._load, range(current.number + 1, number)):
+            # Its job has probably died. If not, it must no longer commit, since this change will hide its own.
+            outcome = self.warehouse.outcome_of(passed_over.transaction)
+            if not outcome.exists() or outcome.read_text() != "abandoned":
+                outcome.publish_text("abandoned")
+        return replace(current, number=number)
 
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in (self.warehouse.root / write).names()]

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from routeloom import tables
 from routeloom.functions.basics import first_match
 from routeloom.functions.clock import DAY, MINUTE, age_seconds, age_text
-from routeloom.reports.live import last_seen, volume_counts
+from routeloom.reports.live import ACTIVE_FOR, last_seen, volume_counts
 from routeloom.storage.merge import stored_partitions_of, upsert
 from routeloom.storage.scratch import cached
 from routeloom.storage.warehouse import Marks, Warehouse
-from routeloom.streaming.consumers import RECENT
 from routeloom.streaming.running import for_each_batch, once_per_batch
 
 
@@ -42,7 +41,7 @@ def track_activity(landed: DataFrame, warehouse: Warehouse, now: datetime | None
     """
     second = F.date_trunc("second", last_seen()).alias("seen_at")
     sightings = landed.select("agency", second, F.lit(1).alias("reports"), F.col("consumed_at").alias("latest_at"))
-    since = (F.current_timestamp() if now is None else F.lit(now)) - F.lit(RECENT)
+    since = (F.current_timestamp() if now is None else F.lit(now)) - F.lit(ACTIVE_FOR)
 
     def fold(batch: DataFrame, marks: Marks) -> None:
         table = warehouse.table(tables.STREAM_ACTIVITY)
@@ -55,7 +54,7 @@ def track_activity(landed: DataFrame, warehouse: Warehouse, now: datetime | None
 
 def freshness(activity: DataFrame, now: datetime) -> DataFrame:
     """Whether each agency reported in the last hour, and the age of its newest report."""
-    recent = F.when(F.col("seen_at") >= now - RECENT, F.col("reports")).otherwise(0)
+    recent = F.when(F.col("seen_at") >= now - ACTIVE_FOR, F.col("reports")).otherwise(0)
     age = F.col("age_seconds")
     band = first_match([(age < MINUTE, "good"), (age < 5 * MINUTE, "warning"), (age <= DAY, "bad")], "none")
     agencies = activity.groupBy("agency").agg(

@@ -29,6 +29,14 @@ def test_a_job_fills_a_warehouse_that_can_be_listed_and_queried(inputs, warehous
     assert main(["tables", warehouse_dir, "--strict"]) == 1
 
 
+def test_a_rebuild_leaves_one_superseded_folder(inputs, warehouse_dir, capsys):
+    inputs.add(landing_routes=[landed(route_id="r")])
+    for _ in range(2):
+        main(["route_performance", inputs.path, "--warehouse-dir", warehouse_dir, "--rows", "0"])
+    assert main(["superseded", warehouse_dir]) == 0
+    assert capsys.readouterr().out.count("analytics/route_performance/data/") == 1
+
+
 def test_options_reach_the_report_and_its_result_can_be_saved(spark, inputs, tmp_path):
     inputs.add(landing_departures=[report("a", "03-01 08:00"), report("b", "03-01 08:00", agency="B")])
     output = str(tmp_path / "board")

@@ -89,6 +89,24 @@ def test_a_transaction_shows_all_of_its_writes_or_none(warehouse, notes):
     assert contents(warehouse.table(NOTES)) == contents(warehouse.table(COPIES)) == {"kept": 1}
 
 
+def test_a_write_that_rests_on_an_outdated_read_fails(warehouse, notes):
+    slow_job = warehouse.table(NOTES)
+    extended = slow_job.read().union(notes(("slow", 1, 1)))
+    warehouse.table(NOTES).append(notes(("fast", 1, 1)))
+    with pytest.raises(FileExistsError):
+        slow_job.overwrite(extended)
+    assert contents(warehouse.table(NOTES)) == {"fast": 1}
+
+
+def test_a_transaction_that_was_overtaken_fails_as_a_whole(warehouse, notes):
+    with pytest.raises(FileExistsError), warehouse.transaction() as slow_job:
+        for spec in (NOTES, COPIES):
+            slow_job.table(spec).append(notes(("slow", 1, 1)))
+        warehouse.table(NOTES).append(notes(("fast", 1, 1)))
+    assert contents(warehouse.table(NOTES)) == {"fast": 1}
+    assert not warehouse.table(COPIES).exists()
+
+
 def test_old_data_stays_readable_and_is_listed_as_superseded(warehouse, notes):
     table = warehouse.table(NOTES)
     table.append(notes(("old", 1, 1)))
