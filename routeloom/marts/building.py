@@ -26,10 +26,10 @@ def merge_dimensions(warehouse: Warehouse, landed: TableSource, marts: Sequence[
     run_together(warehouse.spark, merges)
 
 
-def update_marts(warehouse: Warehouse, landed_reports: DataFrame, marts: Sequence[Mart] = ALL_MARTS) -> None:
-    """Merge the reports landed since the last run, and bring these live marts up to date."""
+def update_marts(warehouse: Warehouse, landed_reports: DataFrame) -> None:
+    """Merge the reports landed since the last run, and bring the four live marts up to date."""
     merge_newer_departures(warehouse, landed_reports)
-    refresh_marts(warehouse, marts)
+    refresh_marts(warehouse)
 
 
 def refresh_recommendations(warehouse: Warehouse) -> None:

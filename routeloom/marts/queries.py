@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import tables
 from routeloom.marts import performance, refresh
-from routeloom.marts.building import merge_dimensions, rebuild_performance, update_marts
+from routeloom.marts.building import merge_dimensions, rebuild_performance
 from routeloom.marts.recommendations import most_urgent_first, recommend, worded_recommendations
 from routeloom.marts.reliability import headways
 from routeloom.marts.summary import LiveMarts, summary_by_activity, summary_by_day
 from routeloom.raw.current import Timetable
+from routeloom.raw.merges import merge_newer_departures
 from routeloom.storage.warehouse import Warehouse
 from routeloom.timetable.facts import departures_by_trip
 from routeloom.views import open_tables
@@ -29,7 +30,7 @@ def reliability_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     Any positive delay is late here. An hour needs three departures to be scored.
     """
-    return _updated(refresh.RELIABILITY, data_dir, Warehouse.at(spark, warehouse_dir))
+    return _updated(refresh.RELIABILITY, spark, data_dir, warehouse_dir)
 
 
 def demand_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def demand_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
     Stops and routes are described from the current timetable where it knows their ids.
     """
-    return _updated(refresh.DEMAND, data_dir, Warehouse.at(spark, warehouse_dir)).drop("id")
+    return _updated(refresh.DEMAND, spark, data_dir, warehouse_dir).drop("id")
 
 
 def crowding_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -45,15 +46,15 @@ def crowding_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
     Feeds carry no rider counts, so occupancy is inferred from rush hours and long delays.
     """
-    return _updated(refresh.CROWDING, data_dir, Warehouse.at(spark, warehouse_dir)).drop("id")
+    return _updated(refresh.CROWDING, spark, data_dir, warehouse_dir).drop("id")
 
 
 def revenue_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Update the mart of estimated revenue per route and day, with what delays cost and punctuality would add.
 
-    It rests on the reliability mart, which is updated first.
+    It rests on the reliability mart, which a lasting warehouse updates first.
     """
-    return _updated(refresh.REVENUE, data_dir, Warehouse.at(spark, warehouse_dir)).drop("id")
+    return _updated(refresh.REVENUE, spark, data_dir, warehouse_dir).drop("id")
 
 
 def route_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -107,10 +108,13 @@ def recommendation_descriptions(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _updated(mart: refresh.Mart, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    landed = open_tables(warehouse.spark, data_dir)
-    merge_dimensions(warehouse, landed, [mart])
-    update_marts(warehouse, landed.read(tables.LANDING_DEPARTURES), [mart])
+def _updated(mart: refresh.Mart, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """The tables that a mart reads are stored for later runs, so a temporary warehouse does without them."""
+    source, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    if warehouse_dir is not None:
+        merge_dimensions(warehouse, source, [mart])
+        merge_newer_departures(warehouse, source.read(tables.LANDING_DEPARTURES))
+    refresh.refresh_marts(warehouse, [mart], source if warehouse_dir is None else None)
     return warehouse.read(mart.table)
 
 

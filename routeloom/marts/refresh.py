@@ -22,7 +22,7 @@ from routeloom.operators.joins import matching
 from routeloom.session import run_together
 from routeloom.storage.merge import replace_matching
 from routeloom.storage.scratch import Scratch
-from routeloom.storage.warehouse import Marks, TableSpec, Warehouse
+from routeloom.storage.warehouse import Marks, TableSource, TableSpec, Warehouse
 
 _LOG = tables.DEPARTURE_CHANGES
 
@@ -57,14 +57,17 @@ REVENUE = Mart(tables.REVENUE_METRICS, revenue_mart, upstream=(RELIABILITY,), us
 ALL_MARTS = (RELIABILITY, DEMAND, CROWDING, REVENUE)
 
 
-def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = ALL_MARTS) -> None:
+def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = ALL_MARTS, source: TableSource | None = None) -> None:
     """Bring marts up to date with the raw tables, each after the marts that it reads.
 
-    An empty mart is built in full. A mart's rows and its place in the log are stored in one step,
-    so a stopped refresh can simply be run again.
+    An empty mart is built in full; from the tables of `source`, if the warehouse does not keep those
+    that it reads. A mart's rows and its place in the log are stored in one step, so a stopped
+    refresh can simply be run again.
     """
     upstream = [earlier for mart in marts for earlier in mart.upstream]
     chains = [(*mart.upstream, mart) for mart in marts if mart not in upstream]
+    if source is not None:
+        chains = [(mart,) for mart in marts]
     log_version = warehouse.table(_LOG).version()
     applied = {mart.table.name: _log_applied(warehouse, mart) for chain in chains for mart in chain}
     oldest = min((version for version in applied.values() if version is not None), default=log_version)
@@ -75,7 +78,7 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = ALL_MARTS) -> No
         def refresh(chain: Sequence[Mart]) -> None:
             for mart in chain:
                 if applied[mart.table.name] is None:
-                    _build(warehouse, mart, {_LOG.name: log_version})
+                    _build(warehouse, mart, source or warehouse, {_LOG.name: log_version})
                 elif applied[mart.table.name] < log_version:
                     _merge(warehouse, mart, *pending, {_LOG.name: log_version})
                 _follow_dimensions(warehouse, mart)
@@ -93,9 +96,9 @@ def _dimension_versions(warehouse: Warehouse, mart: Mart) -> Marks:
     return {dimension.name: warehouse.table(dimension).version() for dimension in mart.dimensions}
 
 
-def _build(warehouse: Warehouse, mart: Mart, marks: Marks) -> None:
+def _build(warehouse: Warehouse, mart: Mart, source: TableSource, marks: Marks) -> None:
     marks = marks | _dimension_versions(warehouse, mart)
-    warehouse.table(mart.table).overwrite(mart.build(*map(warehouse.read, mart.inputs)), marks)
+    warehouse.table(mart.table).overwrite(mart.build(*map(source.read, mart.inputs)), marks)
 
 
 def _merge(warehouse: Warehouse, mart: Mart, changed: RouteDays, with_predecessors: RouteDays, marks: Marks) -> None:

@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 REQUIRED_SETTINGS = {
     # Every date and hour in the warehouse is a UTC one.
     "spark.sql.session.timeZone": "UTC",
+    # One mistyped field of a message leaves the others readable.
+    "spark.sql.json.enablePartialResults": "true",
     # A JSON object that repeats a key is still valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -10,54 +10,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField
 
-from routeloom import schemas, tables
-from routeloom.functions.basics import first_match
-from routeloom.functions.keys import event_id
-from routeloom.functions.variants import field, has, parsed_json
+from routeloom import tables
 from routeloom.ingest.rejects import report
 from routeloom.operators.dedup import first_per_key
-from routeloom.schemas import FLAG, TEXT, list_of, record
-from routeloom.sources.documents import each
 from routeloom.storage.merge import insert_missing, stored_partitions_of
 from routeloom.storage.scratch import cached
 from routeloom.storage.warehouse import Table, Warehouse
-from routeloom.streaming.producer import MESSAGE
+from routeloom.streaming.messages import POSITION, announced_objects, parse_reports
 from routeloom.streaming.running import for_each_batch
 from routeloom.streaming.topics import DEPARTURES_TOPIC, STORAGE_EVENTS_TOPIC, of_topic
 
 RECENT = timedelta(hours=1)
 LIVE_ID_PREFIX = "STREAM_"
-OBJECT_STORE_SOURCE = "aws:s3"
-
-_POSITION = tuple(tables.MESSAGE_POSITION.names)
-_ID_FIELDS = ("global_stop_id", "global_route_id", "trip_search_key", "timestamp")
-_STORAGE_RECORD = record(eventSource=TEXT, s3=record(bucket=record(name=TEXT), object=record(key=TEXT)))
-
-
-def parse_reports(messages: DataFrame) -> DataFrame:
-    """Each departure message as a landing row with its id, or with the `problem` that rejects it."""
-
-    def or_if_absent(name: str, default: object) -> Column:
-        return F.coalesce(f"sent.{name}", F.when(~has("body", name), default))
-
-    mistyped = [(_is_mistyped(column), f"mistyped {column.name}") for column in MESSAGE if column.dataType != TEXT]
-    values = {name: F.col(f"sent.{name}") for name in MESSAGE.names}
-    values["is_real_time"] = or_if_absent("is_real_time", False)
-    return (
-        messages.select("*", parsed_json("message_value").alias("body"))
-        .withColumn("sent", field("body", "$", MESSAGE))
-        .withColumn("problem", first_match([(F.isnull("sent"), "not a JSON object"), *mistyped]))
-        .select(
-            *_POSITION,
-            event_id(*(or_if_absent(name, "") for name in _ID_FIELDS)).alias("id"),
-            *(value.alias(name) for value, name in zip(values.values(), schemas.DEPARTURE_REPORT.names, strict=True)),
-            "received_at",
-            "problem",
-            F.when(F.isnotnull("problem"), F.col("message_value")).alias("message_value"),
-        )
-    )
 
 
 def land_reports(
@@ -71,7 +36,7 @@ def land_reports(
 
     def land(batch: DataFrame) -> None:
         # Dropping copies first also deals out the parsing, however uneven the topic's partitions are.
-        with cached(parse_reports(first_per_key(batch, _POSITION))) as parsed:
+        with cached(parse_reports(first_per_key(batch, POSITION))) as parsed:
             accepted = parsed.where("problem IS NULL").withColumn("consumed_at", landed_at)
             _insert_deliveries(warehouse.table(tables.LANDING_DEPARTURES), accepted)
             report(warehouse.table(tables.REJECTED_MESSAGES), parsed.where("problem IS NOT NULL"))
@@ -99,27 +64,14 @@ def archive_recent_reports(messages: DataFrame, warehouse: Warehouse, now: datet
     return for_each_batch(departures, warehouse, "recent_reports", insert)
 
 
-def announced_objects(messages: DataFrame) -> DataFrame:
-    """One row per object that a storage notification names."""
-    parsed = of_topic(messages, STORAGE_EVENTS_TOPIC).select("*", parsed_json("message_value").alias("body"))
-    records = each(parsed, field("body", "$.Records", list_of(_STORAGE_RECORD)), "record")
-    objects = records.where(F.col("record.eventSource") == OBJECT_STORE_SOURCE).selectExpr(
-        *_POSITION,
-        "record_no AS record_index",
-        "record.s3.bucket.name AS bucket_name",
-        "record.s3.object.key AS object_key",
-        "received_at",
-    )
-    return objects.where("bucket_name != '' AND object_key != ''")
-
-
 def list_stored_objects(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """The job that keeps the list of newly stored objects that await loading."""
 
     def insert(batch: DataFrame) -> None:
         _insert_deliveries(warehouse.table(tables.STORED_OBJECTS), batch.distinct())
 
-    return for_each_batch(announced_objects(messages), warehouse, "storage_events", insert)
+    objects = announced_objects(of_topic(messages, STORAGE_EVENTS_TOPIC))
+    return for_each_batch(objects, warehouse, "storage_events", insert)
 
 
 def _as_archive_departures(landed: DataFrame) -> DataFrame:
@@ -127,13 +79,6 @@ def _as_archive_departures(landed: DataFrame) -> DataFrame:
     return renamed.withColumn("departure_id", F.concat(F.lit(LIVE_ID_PREFIX), "id"))
 
 
-def _is_mistyped(column: StructField) -> Column:
-    """A cast would read "7" or 7.5 as a number, so the type that was sent is checked as well."""
-    sent_as = F.schema_of_variant(field("body", f"$.{column.name}"))
-    expected = "BOOLEAN" if column.dataType == FLAG else "BIGINT"
-    return sent_as != F.when(F.isnull(f"sent.{column.name}"), "VOID").otherwise(expected)
-
-
 def _insert_deliveries(table: Table, rows: DataFrame) -> None:
     """A message delivered again has the same time, so only the partitions of the batch can hold it."""
     insert_missing(table, rows, partitions=stored_partitions_of(table, rows))

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from routeloom import schemas
 from routeloom.functions.agencies import id_prefix
 from routeloom.functions.basics import or_else
 from routeloom.functions.clock import iso_text
@@ -12,10 +11,9 @@ from routeloom.functions.keys import event_key
 from routeloom.functions.service import known_delay
 from routeloom.sources import documents
 from routeloom.storage.warehouse import Warehouse
+from routeloom.streaming.messages import DEPARTURE_MESSAGE
 from routeloom.streaming.topics import Topic
 
-MESSAGE = schemas.renamed(schemas.DEPARTURE_REPORT, {"event_timestamp": "timestamp"})
-
 # What a message says in place of a text that its document lacks.
 _TEXT_DEFAULTS = {
     "stop_name": "Unknown",
@@ -53,7 +51,7 @@ def departure_messages(files: DataFrame) -> DataFrame:
     reports = polled_reports(files).fillna(_TEXT_DEFAULTS).withColumnRenamed("event_timestamp", "timestamp")
     return reports.withColumn("agency", id_prefix("global_route_id", "Unknown")).select(
         event_key("global_stop_id", "global_route_id", "trip_search_key").alias("key"),
-        F.to_json(F.struct(*MESSAGE.names), {"ignoreNullFields": "false"}).alias("value"),
+        F.to_json(F.struct(*DEPARTURE_MESSAGE.names), {"ignoreNullFields": "false"}).alias("value"),
     )
 
 

@@ -12,6 +12,7 @@ from routeloom.sources.inputs import DEFAULT_NOW, Inputs
 from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming import consumers, first_seen, monitoring, predictions, producer
 from routeloom.streaming.live_marts import keep_marts_current
+from routeloom.streaming.messages import DEPARTURE_MESSAGE
 from routeloom.streaming.running import replay, run_available
 from routeloom.streaming.topics import FolderTopic
 from routeloom.views import Views
@@ -26,7 +27,7 @@ def stream_departure_messages(spark: SparkSession, data_dir: str, warehouse_dir:
     topic = FolderTopic(warehouse.files("messages").uri)
     files = Inputs(spark, data_dir).document_stream("departure_files")
     run_available(producer.produce(files, warehouse, topic))
-    decoded = topic.read(spark).select("message_key", F.from_json("message_value", producer.MESSAGE).alias("body"))
+    decoded = topic.read(spark).select("message_key", F.from_json("message_value", DEPARTURE_MESSAGE).alias("body"))
     return decoded.select("message_key", "body.*").withColumnRenamed("timestamp", "event_timestamp")
 
 

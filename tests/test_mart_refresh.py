@@ -86,6 +86,16 @@ def test_a_row_that_loses_its_reports_disappears_even_if_the_refresh_stopped(spa
     assert [table.version() for table in warehouse.tables()] == versions
 
 
+def test_marts_that_are_updated_one_by_one_each_catch_up(spark, inputs, warehouse_dir):
+    first = [report("moves", "11-03 08:00"), report("stays", "11-04 08:10")]
+    later = [report("moves", "11-04 08:00", delay=90, landed="11-09"), report("new", "11-20 08:00")]
+    for reports in (first, later):
+        inputs.add(landing_departures=reports)
+        for mart in tables.LIVE_MARTS:
+            updated = getattr(queries, mart.name)(spark, inputs.path, warehouse_dir)
+            assert_same_rows(updated, defined_rows(duckdb_over(inputs.path), mart.name))
+
+
 def test_stored_demand_follows_a_new_timetable(spark, inputs, warehouse_dir):
     inputs.add(landing_departures=[report("a", "11-03")], landing_stops=[landed(stop_id="A:s", stop_lat=1.0)])
     queries.demand_metrics(spark, inputs.path, warehouse_dir)

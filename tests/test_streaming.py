@@ -7,9 +7,9 @@ import pytest
 
 from routeloom.schemas import arrival_column
 from routeloom.streaming import queries
-from routeloom.streaming.consumers import parse_reports
+from routeloom.streaming.messages import parse_reports
 from routeloom.streaming.topics import DEPARTURES_TOPIC, from_kafka_records, of_topic
-from tests.support.building import at, entry, item, message, polled, report, route, sample_rows
+from tests.support.building import at, entry, frame, item, message, polled, report, route, sample_rows
 from tests.support.comparing import assert_same_rows, defined_rows, duckdb_over, tuples_of
 from tests.support.failing import crashing_at
 
@@ -55,8 +55,9 @@ def test_a_mart_follows_files_that_come_in_any_order(spark, sample_data, inputs,
 
 def test_the_consumer_tells_absent_from_null_and_rejects_wrong_types(spark, inputs, warehouse_dir):
     accepted = [{}, {"global_stop_id": None, "is_real_time": None, "timestamp": "t", "extra": [1]}]
-    mistyped = [{"departure_time": "7"}, {"departure_time": 7.0}, {"delay_seconds": 2**31}, {"is_real_time": 1}]
-    values = [*accepted, *mistyped, [{}], '{"agency": "A"', "", None]
+    mistyped = [{"departure_time": "7"}, {"departure_time": 7.0}, {"delay_seconds": 2**31}, {"is_real_time": [1]}]
+    malformed = [[{}], '{"agency": "A"', '{"agency": "A"}}', "{'agency': 'A'}", "null", "7", "", None]
+    values = [*accepted, *mistyped, *malformed]
     messages = [message(offset, value) for offset, value in enumerate(values)]
     queries.stream_messages_to_landing(spark, inputs.add(queue_messages=messages * 2), warehouse_dir)
 
@@ -72,10 +73,28 @@ def test_the_consumer_tells_absent_from_null_and_rejects_wrong_types(spark, inpu
         *["mistyped departure_time"] * 2,
         "mistyped delay_seconds",
         "mistyped is_real_time",
-        *["not a JSON object"] * 4,
+        *["not a JSON object"] * len(malformed),
     ]
 
 
+def test_the_consumer_accepts_exactly_the_garbled_messages_that_a_plain_parser_does(spark):
+    def is_acceptable(text: str) -> bool:
+        try:
+            body = json.loads(text)
+        except ValueError:
+            return False
+        kinds = {"departure_time": int, "is_real_time": bool, "delay_seconds": int}
+        return isinstance(body, dict) and all(type(body.get(name)) in (kinds[name], type(None)) for name in kinds)
+
+    sound = '{"agency": "A\\n", "departure_time": 17, "x": [{"y": 1}], "is_real_time": true, "delay_seconds": null}'
+    inserts = ["", *'"{}[],:\\.e-0 \t']
+    cuts = ((place, place + dropped) for place in range(len(sound) + 1) for dropped in (0, 1))
+    texts = [sound[:start] + insert + sound[end:] for start, end in cuts for insert in inserts]
+    messages = frame(spark, "queue_messages", (message(offset, text) for offset, text in enumerate(texts)))
+    accepted = parse_reports(of_topic(messages, DEPARTURES_TOPIC)).where("problem IS NULL")
+    assert {texts[offset] for (offset,) in tuples_of(accepted, "message_offset")} == set(filter(is_acceptable, texts))
+
+
 def test_a_trip_is_remembered_across_stops_runs_and_weeks(spark, inputs, warehouse_dir):
     def poll(number, departure, day="11-01", stop_id="A:s"):
         return polled(number, entry(route(item(departure, trip_search_key="trip")), stop_id=stop_id), day)
