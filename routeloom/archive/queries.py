@@ -47,7 +47,7 @@ def archive_stop_activity(
     warehouse = Warehouse.at(spark, warehouse_dir)
     backfill.STOPS.merge(warehouse, Inputs(spark, data_dir).documents("stop_files"))
     stops = warehouse.read(tables.ARCHIVE_STOPS).drop("city", "load_timestamp", *_PROVENANCE)
-    source = warehouse if warehouse.table(tables.ARCHIVE_DEPARTURES).exists() else open_tables(spark, data_dir)
+    source = warehouse if warehouse.stores(tables.ARCHIVE_DEPARTURES) else open_tables(spark, data_dir)
     return reports.stop_activity(source.read(tables.ARCHIVE_DEPARTURES), stops, agency)
 
 

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeloom import tables
 from routeloom.forecasting.trend_model import TrendModel, predict
 from routeloom.forecasting.windows import (
     HORIZON_DAYS,
@@ -20,6 +21,7 @@ from routeloom.marts.performance import service_by_agency
 from routeloom.operators.joins import lookup
 from routeloom.raw.current import Timetable
 from routeloom.storage.scratch import materialize
+from routeloom.storage.warehouse import TableSource
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +29,11 @@ DEMAND_MODEL = TrendModel()
 _ROUTE = ("route_id", "route_short_name", "agency")
 
 
-def scheduled_totals(timetable: Timetable) -> DataFrame:
-    """Every route with the total departures that the route performance mart gives it, computed once."""
-    return materialize(service_by_agency(timetable).select(*_ROUTE, "total_departures"))
+def scheduled_totals(source: TableSource) -> DataFrame:
+    """Every route's total departures: from the stored performance mart, or else as `route_performance` counts."""
+    if source.stores(tables.ROUTE_PERFORMANCE):
+        return source.read(tables.ROUTE_PERFORMANCE)
+    return materialize(service_by_agency(Timetable(source)).select(*_ROUTE, "total_departures"))
 
 
 def scheduled_history(service: DataFrame, today: date) -> DataFrame:
@@ -82,7 +86,7 @@ def forecast_observed_demand(departures: DataFrame, today: date) -> DataFrame:
 
 def demand_baseline(timetable: Timetable, today: date) -> DataFrame:
     """Stop times per route and the date they were loaded, as a yardstick that fits no model."""
-    loaded = timetable.stop_times.where(F.col("loaded_at") >= history_start(today))
+    loaded = timetable.stop_times_loaded_since(history_start(today))
     per_trip = loaded.groupBy("trip_id", F.to_date("loaded_at").alias("forecast_date")).count()
     per_route = (
         per_trip.join(timetable.trips.where("route_id IS NOT NULL").select("trip_id", "route_id"), "trip_id")

@@ -22,7 +22,6 @@ from routeloom.functions.service import estimated_occupancy
 from routeloom.storage.warehouse import Warehouse
 
 TRAINING_WEEKS = 8
-RETRAIN_EVERY = timedelta(weeks=1)
 
 _SERIES = ("route_id", "stop_id", "measure")
 # The patterns, coarsest first, by the number of hours after which each repeats.
@@ -75,9 +74,7 @@ def train(departures: DataFrame, now: datetime, models: Sequence[HourlyModel] =
     )
 
 
-def retrain_if_due(
-    warehouse: Warehouse, departures: DataFrame, now: datetime, every: timedelta = RETRAIN_EVERY
-) -> bool:
+def retrain_if_due(warehouse: Warehouse, departures: DataFrame, now: datetime, every: timedelta) -> bool:
     """Train and store the models if there are none yet or they have aged. Says whether it did."""
     table = warehouse.table(tables.HOURLY_MODELS)
     is_due = table.is_empty() or now.timestamp() - table.mark(_TRAINED_AT) >= every.total_seconds()

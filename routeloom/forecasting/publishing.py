@@ -11,7 +11,7 @@ from routeloom.functions.agencies import ALL_AGENCIES, of_agency
 from routeloom.functions.clock import utc_date
 from routeloom.operators.dedup import last_per_key
 from routeloom.reports.health import least_punctual_first
-from routeloom.storage.warehouse import Table, TableSource, TableSpec, Warehouse
+from routeloom.storage.warehouse import Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +38,6 @@ def newest(stored: DataFrame) -> DataFrame:
     return last_per_key(stored, ["route_id", "agency", "forecast_date"], ["generated_at"]).drop("generated_at")
 
 
-def published_in(source: TableSource, spec: TableSpec) -> DataFrame | None:
-    """A warehouse's newest forecasts; None if none were ever published there, or it is no warehouse."""
-    return newest(source.read(spec)) if isinstance(source, Warehouse) and source.table(spec).exists() else None
-
-
 def all_published(warehouse: Warehouse) -> DataFrame:
     """The stored demand and delay forecasts as one table."""
 

@@ -1,6 +1,6 @@
 """Named jobs that train models and publish their forecasts, and named reports on forecasts."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,11 +95,13 @@ def delay_outlook(
     It is the one published in the warehouse or, where none ever was, a fresh one.
     """
     source = open_tables(spark, data_dir)
-    published = publishing.published_in(source, tables.DELAY_FORECAST)
-    forecast = materialize(_delay_forecast(source, now)) if published is None else published
+    if source.stores(tables.DELAY_FORECAST):
+        forecast = publishing.newest(source.read(tables.DELAY_FORECAST))
+    else:
+        forecast = materialize(_delay_forecast(source, now))
     outlook, basis = publishing.by_date(publishing.within(forecast, now, hours, agency)), "forecast"
     if outlook.isEmpty():
-        health = rate_routes(Network(Timetable.of(source), agency), source.read(tables.LANDING_DEPARTURES))
+        health = rate_routes(Network(Timetable(source), agency), source.read(tables.LANDING_DEPARTURES))
         outlook, basis = publishing.delay_placeholders(health, utc_date(now)), "route_health"
     return outlook.drop("lower_bound", "upper_bound").withColumn("source", F.lit(basis))
 
@@ -110,14 +112,18 @@ def delay_forecast_backtest(spark: SparkSession, data_dir: str, now: datetime =
 
 
 def hourly_forecast_models(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    retrain_days: int = 7,
 ) -> DataFrame:
     """Forecast by the hour: demand per route and stop and crowding for 24 hours, delay for 48.
 
-    The models are stored, and retrained when they are a week old.
+    The models are stored, and retrained when they are `retrain_days` old.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    hourly.retrain_if_due(warehouse, _departures(spark, data_dir), now)
+    hourly.retrain_if_due(warehouse, _departures(spark, data_dir), now, timedelta(retrain_days))
     return hourly.forecast(warehouse.read(tables.HOURLY_MODELS), now)
 
 
@@ -130,9 +136,7 @@ def demand_baseline_forecast(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Rebuild the yardstick for demand forecasts: stop times per route and load date over the last 90 days."""
-    source, today = open_tables(spark, data_dir), utc_date(now)
-    recent = Timetable.of(source)._replace(stop_times=source.read(tables.RAW_STOP_TIMES, history_start(today)))
-    baseline = demand.demand_baseline(recent, today)
+    baseline = demand.demand_baseline(Timetable(open_tables(spark, data_dir)), utc_date(now))
     return Warehouse.at(spark, warehouse_dir).rebuild(tables.DEMAND_BASELINE_FORECAST, baseline)
 
 
@@ -164,12 +168,15 @@ def _departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _demand_forecast(source: TableSource, now: datetime) -> DataFrame:
-    return demand.forecast_scheduled_demand(demand.scheduled_totals(Timetable.of(source)), utc_date(now))
+    return demand.forecast_scheduled_demand(demand.scheduled_totals(source), utc_date(now))
 
 
 def _served_demand(source: TableSource, now: datetime, hours: int, agency: str) -> DataFrame:
-    published = publishing.published_in(source, tables.DEMAND_FORECAST)
-    return publishing.within(_demand_forecast(source, now) if published is None else published, now, hours, agency)
+    if source.stores(tables.DEMAND_FORECAST):
+        forecast = publishing.newest(source.read(tables.DEMAND_FORECAST))
+    else:
+        forecast = _demand_forecast(source, now)
+    return publishing.within(forecast, now, hours, agency)
 
 
 def _delay_series(source: TableSource, now: datetime) -> DataFrame:

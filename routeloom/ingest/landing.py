@@ -11,5 +11,5 @@ from routeloom.storage.warehouse import TableSpec, Warehouse
 
 def import_landing(warehouse: Warehouse, inputs: Inputs, specs: Sequence[TableSpec] = tables.LANDING_TABLES) -> None:
     """Copy the like-named input tables, where there are any. Tables that exist already are left alone."""
-    missing = [warehouse.table(spec) for spec in specs if inputs.has(spec.name) and not warehouse.table(spec).exists()]
+    missing = [warehouse.table(spec) for spec in specs if inputs.has(spec.name) and not warehouse.stores(spec)]
     run_together(warehouse.spark, [partial(table.append, inputs.read(table.spec.name)) for table in missing])

@@ -63,14 +63,14 @@ def route_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     These are the totals that `route_departures` gives. Within five minutes either way is on time.
     """
     source = open_tables(spark, data_dir)
-    service = performance.service_by_agency(Timetable.of(source))
+    service = performance.service_by_agency(Timetable(source))
     return rebuild_performance(Warehouse.at(spark, warehouse_dir), service, source.read(tables.RAW_DEPARTURES))
 
 
 def route_performance_by_trip(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the mart of every route's live punctuality, beside the scheduled totals of its own trips."""
     source = open_tables(spark, data_dir)
-    timetable = Timetable.of(source)
+    timetable = Timetable(source)
     service = performance.service_by_trip(timetable.routes, departures_by_trip(timetable))
     return rebuild_performance(Warehouse.at(spark, warehouse_dir), service, source.read(tables.RAW_DEPARTURES))
 

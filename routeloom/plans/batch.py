@@ -40,7 +40,7 @@ def run_batch(warehouse: Warehouse, archives: DataFrame, stages: Collection[str]
 
 
 def _build_facts(warehouse: Warehouse) -> None:
-    warehouse.table(tables.ROUTE_DEPARTURES_BY_TRIP).overwrite(departures_by_trip(Timetable.of(warehouse)))
+    warehouse.table(tables.ROUTE_DEPARTURES_BY_TRIP).overwrite(departures_by_trip(Timetable(warehouse)))
 
 
 def _build_marts(warehouse: Warehouse) -> None:

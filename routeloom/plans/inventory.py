@@ -39,7 +39,7 @@ class MissingTablesError(Exception):
 def build_all_layers(warehouse: Warehouse, today: date) -> None:
     """Build every expected table from the warehouse's landing tables."""
     merge_stored_landing(warehouse)
-    timetable, departures = Timetable.of(warehouse), warehouse.read(tables.RAW_DEPARTURES)
+    timetable, departures = Timetable(warehouse), warehouse.read(tables.RAW_DEPARTURES)
     steps = [
         partial(refresh_recommendations, warehouse),
         partial(rebuild_performance, warehouse, service_by_agency(timetable), departures),
@@ -52,7 +52,7 @@ def build_all_layers(warehouse: Warehouse, today: date) -> None:
 
 def take_inventory(warehouse: Warehouse, specs: Sequence[TableSpec] = EXPECTED_TABLES) -> DataFrame:
     """Each table's row count and status: ok, empty or missing. Counting reads no column."""
-    exists = [warehouse.table(spec).exists() for spec in specs]
+    exists = [warehouse.stores(spec) for spec in specs]
     listed = (
         F.struct(F.lit(spec.layer.upper()), F.lit(spec.name), F.lit(0 if found else None).cast("int"))
         for spec, found in zip(specs, exists, strict=True)
@@ -71,6 +71,6 @@ def take_inventory(warehouse: Warehouse, specs: Sequence[TableSpec] = EXPECTED_T
 
 def require_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = EXPECTED_TABLES) -> None:
     """Raise `MissingTablesError` unless all these tables exist."""
-    missing = [f"{spec.layer}.{spec.name}" for spec in specs if not warehouse.table(spec).exists()]
+    missing = [f"{spec.layer}.{spec.name}" for spec in specs if not warehouse.stores(spec)]
     if missing:
         raise MissingTablesError(f"Missing tables: {', '.join(missing)}")

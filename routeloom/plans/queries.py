@@ -21,7 +21,7 @@ from routeloom.plans.batch import STAGES, run_batch
 from routeloom.plans.forecasts import daily_runs_before, run_forecasts
 from routeloom.plans.live import run_live
 from routeloom.plans.polls import POLLED_TABLES, run_polled_files
-from routeloom.raw.current import Timetable, current_departures
+from routeloom.raw.current import current_departures
 from routeloom.sources.inputs import DEFAULT_NOW, Inputs
 from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming.topics import KafkaTopic
@@ -100,7 +100,7 @@ def forecast_daily_run(
     by its time. Forecasts expire after 24 hours.
     """
     source, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    service = scheduled_totals(Timetable.of(source))
+    service = scheduled_totals(source)
     for run_time in (*daily_runs_before(now, catch_up), now):
         landed = source.read(tables.LANDING_DEPARTURES, since=history_start(utc_date(run_time)))
         run_forecasts(warehouse, service, current_departures(landed.where(F.col("consumed_at") <= run_time)), run_time)
@@ -131,7 +131,7 @@ def table_migration(
     others.
     """
     warehouse, backup_layer = Warehouse.at(spark, warehouse_dir), f"{old_layer}_backup"
-    unmoved = [spec for spec in tables.LANDING_TABLES if not warehouse.table(spec).exists()]
+    unmoved = [spec for spec in tables.LANDING_TABLES if not warehouse.stores(spec)]
     import_landing(warehouse, Inputs(spark, data_dir), migration.in_layer(old_layer, unmoved))
     migration.migrate_tables(warehouse, tables.LANDING_TABLES, old_layer, backup_layer)
     return migration.migration_report(warehouse, tables.LANDING_TABLES, old_layer, backup_layer)

@@ -13,7 +13,7 @@ from routeloom.views import open_tables
 def quality_schedule_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Run the twenty checks on the current timetables: nulls, uniqueness, ranges, agencies and references."""
     source = open_tables(spark, data_dir)
-    results = suites.check_timetable(Timetable.of(source), source.read(tables.LOAD_HISTORY))
+    results = suites.check_timetable(Timetable(source), source.read(tables.LOAD_HISTORY))
     return require_passed(results) if strict else results
 
 

@@ -13,7 +13,7 @@ DELAY_STATUSES = ("EARLY", "ON_TIME", "LATE", "VERY_LATE", "UNKNOWN")
 
 def check_timetable(timetable: Timetable, agencies: DataFrame) -> DataFrame:
     """Nulls, uniqueness, ranges, known agencies and references in the current timetable tables."""
-    stops, routes, trips, stop_times = timetable
+    stops, routes, trips, stop_times = timetable.stops, timetable.routes, timetable.trips, timetable.stop_times
     agency_checks = [not_null("agency"), accepted("agency", agencies)]
     stop_checks = [not_null("stop_id"), in_range("stop_lat", -90, 90), in_range("stop_lon", -180, 180)]
     route_checks = [not_null("route_id"), unique("route_id"), in_range("route_type", 0, 7)]

@@ -1,6 +1,7 @@
 """Which of the landed rows are the current ones."""
 
-from typing import NamedTuple
+from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -16,17 +17,30 @@ LANDED_REPORT_ORDER = tuple(dict.fromkeys(("consumed_at", *schemas.LANDING_DEPAR
 RAW_REPORT_ORDER = tuple(tables.RAW_DEPARTURE_NAMES.get(name, name) for name in LANDED_REPORT_ORDER)
 
 
-class Timetable(NamedTuple):
-    """The current stops, routes, trips and stop times of all agencies."""
+class Timetable:
+    """The current timetables of all agencies. A table is read, and has to exist, only if it is used."""
 
-    stops: DataFrame
-    routes: DataFrame
-    trips: DataFrame
-    stop_times: DataFrame
+    def __init__(self, source: TableSource):
+        self._source = source
 
-    @classmethod
-    def of(cls, source: TableSource) -> "Timetable":
-        return cls(*map(source.read, tables.RAW_TIMETABLE))
+    @cached_property
+    def stops(self) -> DataFrame:
+        return self._source.read(tables.RAW_STOPS)
+
+    @cached_property
+    def routes(self) -> DataFrame:
+        return self._source.read(tables.RAW_ROUTES)
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        return self._source.read(tables.RAW_TRIPS)
+
+    @cached_property
+    def stop_times(self) -> DataFrame:
+        return self._source.read(tables.RAW_STOP_TIMES)
+
+    def stop_times_loaded_since(self, moment: datetime) -> DataFrame:
+        return self._source.read(tables.RAW_STOP_TIMES, moment)
 
 
 def current_rows(landed: DataFrame, raw: TableSpec) -> DataFrame:

@@ -25,7 +25,7 @@ class Network:
     def __init__(self, timetable: Timetable, agency: str | None = ALL_AGENCIES):
         trips = timetable.trips.where("route_id IS NOT NULL").select("trip_id", "route_id")
         stop_times = timetable.stop_times.select("trip_id", "stop_id", "departure_time")
-        self.stops = timetable.stops
+        self.timetable = timetable
         self.routes = timetable.routes.where(of_agency(agency))
         self.calls = lookup(stop_times, trips, ["trip_id"], "inner")
 

@@ -75,7 +75,7 @@ def stop_markers(network: Network) -> DataFrame:
     served = network.departures_by("stop_id").groupBy("stop_id", "agency").agg(
         F.sum("departures").alias("departures"), F.count("*").alias("routes_served")
     )
-    places = network.stops.select("stop_id", "stop_name", "stop_lat", "stop_lon")
+    places = network.timetable.stops.select("stop_id", "stop_name", "stop_lat", "stop_lon")
     band = first_match(((F.col("departures") <= most, name) for most, name in DEMAND_BANDS.items()), TOP_DEMAND_BAND)
     return lookup(served, places, ["stop_id"], "inner").select(
         "stop_id",
@@ -94,7 +94,7 @@ def agency_totals(network: Network) -> DataFrame:
     """Each agency's routes, served stops and departures, and the centre of its stops on the map."""
     served = network.departures_by("stop_id").groupBy("agency", "stop_id").agg(F.sum("departures").alias("departures"))
     on_earth = F.expr("stop_lat BETWEEN -90 AND 90 AND stop_lon BETWEEN -180 AND 180")
-    places = network.stops.select("stop_id", "stop_lat", "stop_lon", F.lit(True).alias("is_known"))
+    places = network.timetable.stops.select("stop_id", "stop_lat", "stop_lon", F.lit(True).alias("is_known"))
     reach = lookup(served, places, ["stop_id"]).groupBy("agency").agg(
         F.count("is_known").alias("stop_count"),
         F.sum("departures").alias("departure_count"),

@@ -21,7 +21,7 @@ def network_kpis(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES)
 
 def network_status(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The admin page's summary: how much timetable data there is, and whether live reports are coming in."""
-    return overview.holdings(Timetable.of(open_tables(spark, data_dir)), _landed(spark, data_dir), now)
+    return overview.holdings(Timetable(open_tables(spark, data_dir)), _landed(spark, data_dir), now)
 
 
 def routes_list(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
@@ -79,7 +79,7 @@ def agency_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agency_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five routes, stops and stop times of every agency, for the admin page."""
-    return overview.previews(Timetable.of(open_tables(spark, data_dir)))
+    return overview.previews(Timetable(open_tables(spark, data_dir)))
 
 
 def approx_network_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def active_alerts(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NO
 
 
 def _network(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> Network:
-    return Network(Timetable.of(open_tables(spark, data_dir)), agency)
+    return Network(Timetable(open_tables(spark, data_dir)), agency)
 
 
 def _landed(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:

@@ -57,6 +57,9 @@ class TableSource(Protocol):
     def read(self, spec: TableSpec, since: datetime | None = None) -> DataFrame:
         """A table's rows: all of them, or those that arrived at `since` or later."""
 
+    def stores(self, spec: TableSpec) -> bool:
+        """Whether a job has written this table here."""
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -91,6 +94,9 @@ class Warehouse:
         rows = self.table(spec).read()
         return rows if since is None else rows.where(F.col(spec.arrival) >= since)
 
+    def stores(self, spec: TableSpec) -> bool:
+        return self.table(spec).exists()
+
     def rebuild(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table as a whole, and return it as stored."""
         self.table(spec).overwrite(rows)

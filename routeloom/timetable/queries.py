@@ -21,7 +21,7 @@ def route_departures(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     Existing dashboards read this form. For anything new, use `route_departures_by_trip`, which is far
     smaller.
     """
-    fact = facts.departures_by_agency(Timetable.of(open_tables(spark, data_dir)))
+    fact = facts.departures_by_agency(Timetable(open_tables(spark, data_dir)))
     return Warehouse.at(spark, warehouse_dir).rebuild(tables.ROUTE_DEPARTURES, fact)
 
 
@@ -30,7 +30,7 @@ def route_departures_by_trip(spark: SparkSession, data_dir: str, warehouse_dir:
 
     Stop times whose trip or route is unknown are left out; those at an unknown stop are kept.
     """
-    fact = facts.departures_by_trip(Timetable.of(open_tables(spark, data_dir)))
+    fact = facts.departures_by_trip(Timetable(open_tables(spark, data_dir)))
     return Warehouse.at(spark, warehouse_dir).rebuild(tables.ROUTE_DEPARTURES_BY_TRIP, fact)
 
 

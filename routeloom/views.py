@@ -47,6 +47,9 @@ class Views:
 
         return view(spec.name)
 
+    def stores(self, spec: TableSpec) -> bool:
+        return False
+
     def _input(self, name: str, since: datetime | None) -> DataFrame:
         is_polled = schemas.INPUT_TABLES[name] == schemas.POLLED_FILES
         rows = self._inputs.documents(name) if is_polled else self._inputs.read(name)

@@ -6,11 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from routeloom import tables
 from routeloom.forecasting import delay, hourly, queries
 from routeloom.forecasting.trend_model import TrendModel, predict
 from routeloom.functions.clock import days_from
-from routeloom.raw.current import current_departures
+from routeloom.marts.queries import route_performance_by_trip
 from routeloom.sources.inputs import DEFAULT_NOW
 from tests.support.building import at, frame, landed, report, sample_rows
 from tests.support.comparing import assert_same_rows, defined_rows, duckdb_over, tuples_of, values_of
@@ -134,6 +133,17 @@ def test_sample_delay_forecast_covers_every_series_and_is_served_by_horizon(spar
         assert_same_rows(queries.delay_outlook(spark, folder, hours=24, agency=agency), expected)
 
 
+def test_demand_is_forecast_from_the_performance_mart_that_the_warehouse_stores(spark, inputs, warehouse_dir):
+    inputs.add(
+        landing_routes=[landed(route_id="served"), landed(route_id="idle")],
+        landing_trips=[landed(trip_id="t", route_id="served")],
+        landing_stop_times=[landed(trip_id="t", stop_id=stop_id) for stop_id in "ab"],
+    )
+    route_performance_by_trip(spark, inputs.path, warehouse_dir)
+    for folder, expected in {inputs.path: {"served": 2, "idle": 2}, warehouse_dir: {"served": 2}}.items():
+        assert dict(tuples_of(queries.demand_outlook(spark, folder), "route_id", "predicted_departures")) == expected
+
+
 def test_without_a_forecast_the_outlook_lists_the_least_punctual_routes(spark, inputs):
     inputs.add(
         landing_routes=[landed(route_id="r", route_long_name="Harbour line")],
@@ -157,11 +167,11 @@ def test_hourly_models_learn_a_daily_pattern(spark, inputs):
     assert [predicted["crowding", hour] for hour in (morning, noon)] == pytest.approx([0.75, 0.5], abs=0.01)
 
 
-def test_hourly_models_are_retrained_weekly(spark, warehouse):
-    departures = current_departures(frame(spark, "landing_departures", [report("a", "11-01 08:00")]))
-    retrained = [hourly.retrain_if_due(warehouse, departures, at(day)) for day in ("11-02", "11-08", "11-09")]
-    assert retrained == [True, False, True]
-    assert set(values_of(warehouse.read(tables.HOURLY_MODELS), "trained_at")) == {at("11-09")}
+def test_hourly_models_are_retrained_weekly(spark, inputs, warehouse_dir):
+    inputs.add(landing_departures=[report("a", "11-01 08:00")])
+    for day, trained_on in {"11-02": "11-02", "11-08": "11-02", "11-09": "11-09"}.items():
+        forecast = queries.hourly_forecast_models(spark, inputs.path, warehouse_dir, now=at(day))
+        assert set(values_of(forecast, "trained_at")) == {at(trained_on)}
 
 
 def test_hourly_models_beat_each_series_mean_on_held_out_hours(spark, sample_data):

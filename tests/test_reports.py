@@ -2,13 +2,13 @@
 
 import csv
 import inspect
+import shutil
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from routeloom.reports import overview, queries
-from routeloom.schemas import INPUT_TABLES
 from routeloom.sql_definitions import definition_names
 from tests.support.building import InputFolder, at, landed, report, sample_rows
 from tests.support.comparing import assert_same_rows, defined_rows, duckdb_over, tuples_of, values_of
@@ -120,10 +120,16 @@ def test_estimated_reach_of_many_ids_is_close_and_ignores_order_and_repeats(spar
 
 
 def test_estimated_reach_of_nothing_is_zero(spark, inputs):
-    inputs.add(**dict.fromkeys(INPUT_TABLES, ()))
     assert tuples_of(queries.approx_network_reach(spark, inputs.path)) == [("network", None, 0, 0, 0)]
 
 
 def test_a_folder_without_tables_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         queries.network_kpis(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_report_needs_only_the_tables_that_it_reads(spark, sample_data, tmp_path):
+    sample = sample_data / "sf0.001"
+    for name in ("landing_routes", "landing_trips", "landing_stop_times"):
+        shutil.copy(sample / f"{name}.parquet", tmp_path)
+    assert_same_rows(queries.routes_list(spark, str(tmp_path)), defined_rows(duckdb_over(sample), "routes_list"))
