@@ -35,7 +35,7 @@ def list_tables(spark: SparkSession, warehouse_dir: str, strict: bool = False) -
     if strict:
         inventory.require_tables(warehouse)
     specs = (*inventory.EXPECTED_TABLES, *(table.spec for table in warehouse.tables()))
-    distinct = {(spec.layer, spec.name): spec for spec in specs}
+    distinct = {str(spec): spec for spec in specs}
     return inventory.take_inventory(warehouse, list(distinct.values())).orderBy("layer", "table_name")
 
 

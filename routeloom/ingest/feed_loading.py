@@ -18,7 +18,7 @@ from routeloom.session import run_together
 from routeloom.sources import feeds
 from routeloom.storage.merge import replace_matching
 from routeloom.storage.scratch import Scratch
-from routeloom.storage.warehouse import Table, Warehouse
+from routeloom.storage.warehouse import Warehouse
 
 INITIAL_LOAD_DATE = date(2025, 8, 1)
 # A nested feed row is a preview: it holds the other members whole, but only this many stop times.
@@ -51,30 +51,29 @@ def plan_loads(
     )
 
 
-def load_new_agencies(warehouse: Warehouse, archives: DataFrame) -> None:
-    """Land the archives of agencies that have no stops yet, and record each load in the history.
+def load_feeds(warehouse: Warehouse, archives: DataFrame, skip_landed: bool = True) -> None:
+    """Land the four core members of the archives, and record each load in the history.
 
-    An agency's archives load in the order of their download until one brings stops. The four
-    landing tables and the history change together or not at all.
+    With `skip_landed`, an agency's archives load in the order of their download only until it has
+    stops. The four landing tables and the history change together or not at all.
     """
     for spec in (*tables.LANDED_TIMETABLE, tables.LOAD_HISTORY):
         warehouse.table(spec).create()
-    versions = [warehouse.table(spec).version() for spec in tables.LANDED_TIMETABLE]
+    versions_before = [(spec, warehouse.table(spec).version()) for spec in tables.LANDED_TIMETABLE]
     with Scratch(warehouse.spark) as scratch, warehouse.transaction() as together:
-        # Once stored, the list has a known size, which spares the archives a shuffle if it is small.
-        landed_agencies = scratch.keep(warehouse.read(tables.LANDING_STOPS).select("agency").distinct())
-        unpacked = feeds.unpack(not_matching(archives, landed_agencies), feeds.CORE_MEMBERS)
-        unpacked = scratch.keep(unpacked, partition_by="member")
-        chosen = scratch.keep(_latest_per_feed(_up_to_first_stops(unpacked)))
+        if skip_landed:
+            # Once stored, the list has a known size, which spares the archives a shuffle if it is small.
+            landed_agencies = scratch.keep(warehouse.read(tables.LANDING_STOPS).select("agency").distinct())
+            archives = not_matching(archives, landed_agencies)
+        unpacked = scratch.keep(feeds.unpack(archives, feeds.CORE_MEMBERS), partition_by="member")
+        chosen = scratch.keep(_latest_per_feed(_up_to_first_stops(unpacked) if skip_landed else _readable(unpacked)))
         _replace_feeds(together, unpacked, chosen, feeds.CORE_MEMBERS)
-        written = map(Table.written_since, map(together.table, tables.LANDED_TIMETABLE), versions)
+        written = [together.table(spec).written_since(version) for spec, version in versions_before]
         replace_matching(together.table(tables.LOAD_HISTORY), chosen.select("feed_id"), _history(chosen, written))
 
 
-def reload_feeds(
-    warehouse: Warehouse, archives: DataFrame, members: Sequence[feeds.Member] = feeds.CORE_MEMBERS
-) -> None:
-    """Replace every downloaded feed's landed rows by those of its latest readable archive, skipping none."""
+def reload_members(warehouse: Warehouse, archives: DataFrame, members: Sequence[feeds.Member]) -> None:
+    """Replace some members of every downloaded feed by those of its latest readable archive, skipping none."""
     with Scratch(warehouse.spark) as scratch, warehouse.transaction() as together:
         unpacked = scratch.keep(feeds.unpack(archives, members), partition_by="member")
         _replace_feeds(together, unpacked, scratch.keep(_latest_per_feed(_readable(unpacked))), members)

@@ -35,15 +35,17 @@ def feed_load_plan(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return feed_loading.plan_loads(archives, landed.read(tables.LOAD_HISTORY), landed.read(tables.LANDING_STOPS))
 
 
-def feed_landing_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def feed_landing_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, all_agencies: bool = False
+) -> DataFrame:
     """Land the timetables of agencies that have none yet; returns the load history.
 
-    Stops, routes, trips and stop times of a feed land together or not at all. Unreadable archives are
-    recorded in `rejected_files`.
+    With `all_agencies`, the new versions of landed timetables load too. Stops, routes, trips and stop times
+    of a feed land together or not at all. Unreadable archives are recorded in `rejected_files`.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, inputs, [*tables.LANDED_TIMETABLE, tables.LOAD_HISTORY])
-    feed_loading.load_new_agencies(warehouse, inputs.read("feed_archives"))
+    feed_loading.load_feeds(warehouse, inputs.read("feed_archives"), skip_landed=not all_agencies)
     return warehouse.read(tables.LOAD_HISTORY)
 
 
@@ -65,7 +67,7 @@ def feed_stops_reload(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, inputs, [tables.LANDING_STOPS])
-    feed_loading.reload_feeds(warehouse, inputs.read("feed_archives"), [feeds.STOPS])
+    feed_loading.reload_members(warehouse, inputs.read("feed_archives"), [feeds.STOPS])
     return warehouse.read(tables.LANDING_STOPS)
 
 
@@ -77,7 +79,7 @@ def feed_calendars_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     calendars = (tables.FEED_CALENDAR, tables.FEED_CALENDAR_DATES)
     import_landing(warehouse, inputs, calendars)
-    feed_loading.reload_feeds(warehouse, inputs.read("feed_archives"), feeds.CALENDAR_MEMBERS)
+    feed_loading.reload_members(warehouse, inputs.read("feed_archives"), feeds.CALENDAR_MEMBERS)
     return service_spans(running_dates(*map(warehouse.read, calendars)))
 
 

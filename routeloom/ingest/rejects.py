@@ -24,4 +24,4 @@ def report(table: Table, rejected: DataFrame) -> None:
     before = table.folders()
     insert_missing(table, rejected)
     if table.folders() != before:
-        log.warning("Some input was rejected; see the table %s.%s", table.spec.layer, table.spec.name)
+        log.warning("Some input was rejected; see the table %s", table.spec)

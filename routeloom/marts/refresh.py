@@ -22,7 +22,8 @@ from routeloom.operators.joins import matching
 from routeloom.session import run_together
 from routeloom.storage.merge import replace_matching
 from routeloom.storage.scratch import Scratch
-from routeloom.storage.warehouse import Marks, TableSource, TableSpec, Warehouse
+from routeloom.storage.versions import Marks
+from routeloom.storage.warehouse import TableSource, TableSpec, Warehouse
 
 _LOG = tables.DEPARTURE_CHANGES
 
@@ -33,7 +34,8 @@ class Mart(NamedTuple):
     Attributes:
         build: Takes the raw departures, then the `upstream` marts, then the `dimensions`.
         renew: Takes stored rows and the `dimensions`, and updates what the rows copied from those.
-        uses_headways: Whether a departure also counts in the row of the departure after it.
+        uses_headways: Whether a departure also counts in the row of the departure after it. If so,
+            `build` also takes `with_predecessors`.
     """
 
     table: TableSpec
@@ -53,7 +55,7 @@ DEMAND = Mart(
     tables.DEMAND_METRICS, demand_mart, dimensions=(tables.RAW_STOPS, tables.RAW_ROUTES), renew=with_timetable_details
 )
 CROWDING = Mart(tables.CROWDING_METRICS, crowding_mart)
-REVENUE = Mart(tables.REVENUE_METRICS, revenue_mart, upstream=(RELIABILITY,), uses_headways=True)
+REVENUE = Mart(tables.REVENUE_METRICS, revenue_mart, upstream=(RELIABILITY,))
 ALL_MARTS = (RELIABILITY, DEMAND, CROWDING, REVENUE)
 
 
@@ -64,16 +66,14 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = ALL_MARTS, sourc
     that it reads. A mart's rows and its place in the log are stored in one step, so a stopped
     refresh can simply be run again.
     """
-    upstream = [earlier for mart in marts for earlier in mart.upstream]
-    chains = [(*mart.upstream, mart) for mart in marts if mart not in upstream]
-    if source is not None:
-        chains = [(mart,) for mart in marts]
+    chains = _chains(marts) if source is None else [(mart,) for mart in marts]
+    involved = [mart for chain in chains for mart in chain]
     log_version = warehouse.table(_LOG).version()
-    applied = {mart.table.name: _log_applied(warehouse, mart) for chain in chains for mart in chain}
+    applied = {mart.table.name: _log_applied(warehouse, mart) for mart in involved}
     oldest = min((version for version in applied.values() if version is not None), default=log_version)
 
     with Scratch(warehouse.spark) as scratch:
-        pending = _pending_days(warehouse, marts, oldest, scratch) if oldest < log_version else None
+        pending = _pending_days(warehouse, involved, oldest, scratch) if oldest < log_version else None
 
         def refresh(chain: Sequence[Mart]) -> None:
             for mart in chain:
@@ -86,6 +86,12 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = ALL_MARTS, sourc
         run_together(warehouse.spark, [partial(refresh, chain) for chain in chains])
 
 
+def _chains(marts: Sequence[Mart]) -> list[tuple[Mart, ...]]:
+    """Independent sequences in which each mart comes after those that it reads."""
+    upstream = [earlier for mart in marts for earlier in mart.upstream]
+    return [(*mart.upstream, mart) for mart in marts if mart not in upstream]
+
+
 def _log_applied(warehouse: Warehouse, mart: Mart) -> int | None:
     """The version of the log that the mart reflects; None if it has to be built."""
     table = warehouse.table(mart.table)
@@ -104,9 +110,9 @@ def _build(warehouse: Warehouse, mart: Mart, source: TableSource, marks: Marks)
 def _merge(warehouse: Warehouse, mart: Mart, changed: RouteDays, with_predecessors: RouteDays, marks: Marks) -> None:
     """Replace the ids of the changed days. An id that lost all its reports is not written again."""
     table = warehouse.table(mart.table)
-    departures = with_predecessors.departures if mart.uses_headways else changed.departures
+    build = partial(mart.build, with_predecessors=with_predecessors.departures) if mart.uses_headways else mart.build
     upstream = (warehouse.table(earlier.table).read(changed.partitions) for earlier in mart.upstream)
-    rows = matching(mart.build(departures, *upstream, *map(warehouse.read, mart.dimensions)), changed.days)
+    rows = matching(build(changed.departures, *upstream, *map(warehouse.read, mart.dimensions)), changed.days)
     # Ids hash joined text, which can coincide between routes when names contain the separator.
     outdated = matching(table.read(changed.partitions), changed.days).select("id", "route_global_id")
     replace_matching(table, outdated, rows, partitions=changed.partitions, marks=marks)

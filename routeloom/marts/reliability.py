@@ -31,14 +31,17 @@ def headways(departures: DataFrame) -> DataFrame:
     return with_route_hour(gaps.where(F.col("headway_seconds") >= SHORTEST_HEADWAY))
 
 
-def reliability_mart(departures: DataFrame) -> DataFrame:
+def reliability_mart(departures: DataFrame, with_predecessors: DataFrame | None = None) -> DataFrame:
     """Delay counts and statistics, headway regularity and a score for every route and hour.
 
+    If `departures` are those of only some days, pass them `with_predecessors` for the headways.
+
     The medians are exact. Spark counts each distinct value on the map side, and these are whole
     seconds, so even the busiest hour reduces to a few thousand counters.
     """
-    placed = departures.where("route_id IS NOT NULL AND scheduled_departure_time IS NOT NULL")
-    hours = _punctuality(with_route_hour(placed)).join(_regularity(headways(placed)), list(ROUTE_HOUR), "left")
+    placed = "route_id IS NOT NULL AND scheduled_departure_time IS NOT NULL"
+    gaps = headways((departures if with_predecessors is None else with_predecessors).where(placed))
+    hours = _punctuality(with_route_hour(departures.where(placed))).join(_regularity(gaps), list(ROUTE_HOUR), "left")
     return hours.withColumn("on_time_pct", percent("on_time_departures", "total_departures")).select(
         surrogate_key(*ROUTE_HOUR).alias("id"),
         "route_global_id",

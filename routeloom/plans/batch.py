@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from routeloom import tables
-from routeloom.ingest.feed_loading import load_new_agencies
+from routeloom.ingest.feed_loading import load_feeds
 from routeloom.marts.building import rebuild_performance, refresh_recommendations
 from routeloom.marts.performance import service_by_trip
 from routeloom.raw.current import Timetable
@@ -32,7 +32,7 @@ def run_batch(warehouse: Warehouse, archives: DataFrame, stages: Collection[str]
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
     for spec in (*tables.LANDING_TABLES, *tables.RAW_TIMETABLE, tables.RAW_DEPARTURES, tables.ROUTE_PERFORMANCE):
         warehouse.table(spec).create()
-    jobs = (partial(load_new_agencies, archives=archives), merge_stored_landing, _build_facts, _build_marts)
+    jobs = (partial(load_feeds, archives=archives), merge_stored_landing, _build_facts, _build_marts)
     for stage, job in zip(STAGES, jobs, strict=True):
         if stage in stages:
             log.info("Batch stage: %s", stage)

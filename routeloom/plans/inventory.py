@@ -71,6 +71,6 @@ def take_inventory(warehouse: Warehouse, specs: Sequence[TableSpec] = EXPECTED_T
 
 def require_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = EXPECTED_TABLES) -> None:
     """Raise `MissingTablesError` unless all these tables exist."""
-    missing = [f"{spec.layer}.{spec.name}" for spec in specs if not warehouse.stores(spec)]
+    missing = [str(spec) for spec in specs if not warehouse.stores(spec)]
     if missing:
         raise MissingTablesError(f"Missing tables: {', '.join(missing)}")

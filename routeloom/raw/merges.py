@@ -16,7 +16,8 @@ from routeloom.operators.joins import matching
 from routeloom.raw.current import RAW_REPORT_ORDER, TIMETABLE_SOURCES, as_raw_departures
 from routeloom.session import run_together
 from routeloom.storage.merge import newest_arrival, upsert
-from routeloom.storage.warehouse import Marks, TableSpec, Warehouse
+from routeloom.storage.versions import Marks
+from routeloom.storage.warehouse import TableSpec, Warehouse
 
 _LANDING_VERSION = "landing_version"
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from routeloom.operators.dedup import last_per_key
 from routeloom.operators.joins import matching, not_matching
-from routeloom.storage.warehouse import Marks, Table
+from routeloom.storage.versions import Marks
+from routeloom.storage.warehouse import Table
 
 RowChooser = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 

@@ -7,15 +7,14 @@ up the table. Large tables are partitioned by date, and a change rewrites only t
     <root>/<layer>/<table>/data/<write>/part=<date>/*.parquet
     <root>/<layer>/<table>/versions/<number>.json
 
-Of two jobs that change a table at once, one fails with `FileExistsError` and can be run again.
 Nothing is ever deleted here; see `Warehouse.superseded_folders`.
 """
 
-import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import Protocol
 
@@ -26,11 +25,13 @@ from pyspark.sql.types import StructType
 from routeloom.session import configure
 from routeloom.storage.location import Location
 from routeloom.storage.scratch import Scratch
+from routeloom.storage.versions import COMMITTED, Marks, Version, Versions
 
-# How far a job has read its inputs, stored together with the rows that it made from them.
-Marks = dict[str, int]
+log = logging.getLogger(__name__)
 
 _FIRST_PARTITION, _LAST_PARTITION = date(2000, 1, 1), date(2100, 1, 1)
+# The folders beside the layers.
+_FILES, _STREAMS, _COMMITS = "files", "_streams", "_commits"
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,9 @@ class TableSpec:
     partition: Callable[[], Column] | None = None
     arrival: str | None = None
 
+    def __str__(self) -> str:
+        return f"{self.layer}.{self.name}"
+
 
 class TableSource(Protocol):
     """What reports read from: a `Warehouse`, or views that compute its tables from the inputs."""
@@ -61,17 +65,6 @@ class TableSource(Protocol):
         """Whether a job has written this table here."""
 
 
-@dataclass(frozen=True)
-class _Version:
-    """One state of a table. The schema is None if the table does not exist in that state."""
-
-    number: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    marks: Marks = field(default_factory=dict)
-    transaction: str | None = None
-
-
 @dataclass(frozen=True)
 class Warehouse:
     root: Location
@@ -107,11 +100,11 @@ class Warehouse:
 
     def files(self, name: str) -> Location:
         """A folder for files that are kept as such, beside the tables."""
-        return self.root / "files" / name
+        return self.root / _FILES / name
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""
-        return (self.root / "_streams" / stream_name).uri
+        return (self.root / _STREAMS / stream_name).uri
 
     @contextmanager
     def transaction(self) -> Iterator["Warehouse"]:
@@ -121,16 +114,7 @@ class Warehouse:
             return
         name = uuid.uuid4().hex
         yield replace(self, open_transaction=name)
-        self.outcome_of(name).publish_text("committed")
-
-    def outcome_of(self, transaction: str) -> Location:
-        """The file that settles a transaction for good, once somebody has written it."""
-        return self.root / "_commits" / transaction
-
-    def can_see(self, transaction: str | None) -> bool:
-        if transaction in (None, self.open_transaction):
-            return True
-        return self.outcome_of(transaction).exists() and self.outcome_of(transaction).read_text() == "committed"
+        (self.root / _COMMITS / name).publish_text(COMMITTED)
 
     def tables(self) -> list["Table"]:
         """Every table that exists here, by layer and name."""
@@ -154,7 +138,7 @@ class Warehouse:
         return [(self.root / folder).uri for folder in written if folder not in in_use]
 
     def _ever_written(self) -> list["Table"]:
-        layers = [layer for layer in self.root.names() if layer != "files"]
+        layers = [layer for layer in self.root.names() if layer != _FILES]
         return [self.table(TableSpec(layer, name)) for layer in layers for name in (self.root / layer).names()]
 
 
@@ -164,25 +148,26 @@ class Table:
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.warehouse = warehouse
         self.spec = spec
-        self._data = f"{spec.layer}/{spec.name}/data"
-        self._versions = warehouse.root / spec.layer / spec.name / "versions"
+        root, home = warehouse.root, f"{spec.layer}/{spec.name}"
+        self._data = f"{home}/data"
+        self._versions = Versions(root / home / "versions", root / _COMMITS, warehouse.open_transaction)
         self._version_read: int | None = None
 
     def exists(self) -> bool:
-        return self._current().schema is not None
+        return self._versions.current().schema is not None
 
     def is_empty(self) -> bool:
         return not self.folders()
 
     def version(self) -> int:
         """A number that rises with every change; 0 before the first."""
-        return self._current().number
+        return self._versions.current().number
 
     def mark(self, name: str, default: int | None = None) -> int | None:
-        return self._current().marks.get(name, default)
+        return self._versions.current().marks.get(name, default)
 
     def folders(self) -> list[str]:
-        return self._current().folders
+        return self._versions.current().folders
 
     def written_folders(self) -> list[str]:
         writes = (self.warehouse.root / self._data).names()
@@ -198,7 +183,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not affect the result."""
-        current = self._current()
+        current = self._versions.current()
         if self._version_read is None:
             self._version_read = current.number
         wanted = [one for one in current.folders if partitions is None or _partition_name(one) in partitions]
@@ -206,13 +191,13 @@ class Table:
 
     def written_since(self, version: int) -> DataFrame:
         """Every row added after `version`, along with any older rows that were rewritten since."""
-        current, seen = self._current(), set(self._load(version).folders)
+        current, seen = self._versions.current(), set(self._versions.load(version).folders)
         return self._scan(current, [folder for folder in current.folders if folder not in seen])
 
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists():
-            self._publish(replace(self._draft(), schema=self.spec.schema.jsonValue()))
+            self._versions.publish(replace(self._versions.draft(), schema=self.spec.schema.jsonValue()))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows without shuffling them, which suits rows that came in at about the same time."""
@@ -232,10 +217,10 @@ class Table:
         with self.warehouse.transaction() as together:
             source, target = together.table(self.spec), together.table(replace(self.spec, layer=layer))
             if target.exists():
-                raise FileExistsError(f"{layer}.{self.spec.name} exists already")
-            contents = source._draft()
-            target._publish(replace(contents, number=target._draft().number))
-            source._publish(_Version(contents.number))
+                raise FileExistsError(f"{target.spec} exists already")
+            contents = source._versions.draft()
+            target._versions.publish(replace(contents, number=target._versions.draft().number))
+            source._versions.publish(Version(contents.number))
 
     def _partition(self) -> Column:
         if self.spec.partition is None:
@@ -247,65 +232,34 @@ class Table:
         """The declared columns and each row's partition as `part`. Columns that `rows` lack read as null."""
         if self.spec.schema is not None:
             given = [column for column in self.spec.schema if column.name in rows.columns]
-            rows = rows.selectExpr(*(f"CAST({one.name} AS {one.dataType.simpleString()}) {one.name}" for one in given))
+            rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in given))
         return rows.withColumn("part", self._partition())
 
     def _change(self, emptied: Collection[str], placed: DataFrame, marks: Marks | None) -> None:
-        before = self._draft()
+        before = self._versions.draft(based_on=self._version_read)
         write = f"{self._data}/{uuid.uuid4().hex}"
         placed.write.partitionBy("part").parquet((self.warehouse.root / write).uri)
         kept = [folder for folder in before.folders if _partition_name(folder) not in emptied]
-        after = replace(
-            before,
-            schema=(self.spec.schema or placed.drop("part").schema).jsonValue(),
-            folders=kept + self._folders_of(write),
-            marks=before.marks | (marks or {}),
-        )
+        added = self._folders_of(write)
+        schema = self.spec.schema or placed.drop("part").schema
+        after = replace(before, schema=schema.jsonValue(), folders=kept + added, marks=before.marks | (marks or {}))
         if after != before:
-            self._publish(after)
-
-    def _draft(self) -> _Version:
-        """The current state under the next number, which only one job can publish."""
-        number, current = self._next_number(), self._current()
-        version_read, self._version_read = self._version_read, None
-        if version_read not in (None, current.number):
-            raise FileExistsError(f"Another job has changed {self.spec.layer}.{self.spec.name} since it was read")
-        for passed_over in map(self._load, range(current.number + 1, number)):
-            # Its job has probably died. If not, it must no longer commit, since this change will hide its own.
-            outcome = self.warehouse.outcome_of(passed_over.transaction)
-            if not outcome.exists() or outcome.read_text() != "abandoned":
-                outcome.publish_text("abandoned")
-        return replace(current, number=number)
+            self._versions.publish(after)
+            log.info("Wrote version %d of %s: %d new folders, %d kept", after.number, self.spec, len(added), len(kept))
+        self._version_read = None
 
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in (self.warehouse.root / write).names()]
 
-    def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
+    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema) if version.schema else self.spec.schema
         if schema is None:
-            raise FileNotFoundError(f"{self.spec.layer}.{self.spec.name} has not been built")
+            raise FileNotFoundError(f"{self.spec} has not been built")
         spark, root = self.warehouse.spark, self.warehouse.root
         if not folders:
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(*((root / folder).uri for folder in folders))
 
-    def _next_number(self) -> int:
-        latest = self._versions.last_name("*.json")
-        return int(latest.removesuffix(".json")) + 1 if latest else 1
-
-    def _current(self) -> _Version:
-        newest_first = map(self._load, reversed(range(1, self._next_number())))
-        return next((one for one in newest_first if self.warehouse.can_see(one.transaction)), _Version())
-
-    def _load(self, number: int) -> _Version:
-        if number == 0:
-            return _Version()
-        return _Version(**json.loads((self._versions / f"{number:08}.json").read_text()))
-
-    def _publish(self, version: _Version) -> None:
-        content = asdict(replace(version, transaction=self.warehouse.open_transaction))
-        (self._versions / f"{version.number:08}.json").publish_text(json.dumps(content))
-
 
 def _partition_name(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -12,7 +12,8 @@ from routeloom.functions.clock import DAY, MINUTE, age_seconds, age_text
 from routeloom.reports.live import ACTIVE_FOR, last_seen, volume_counts
 from routeloom.storage.merge import stored_partitions_of, upsert
 from routeloom.storage.scratch import cached
-from routeloom.storage.warehouse import Marks, Warehouse
+from routeloom.storage.versions import Marks
+from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming.running import for_each_batch, once_per_batch
 
 

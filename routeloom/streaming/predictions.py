@@ -18,7 +18,8 @@ from routeloom.session import run_together
 from routeloom.sources.documents import FILE_ORDER, ITEM_PLACE
 from routeloom.storage.merge import replace_matching
 from routeloom.storage.scratch import Scratch
-from routeloom.storage.warehouse import Marks, Warehouse
+from routeloom.storage.versions import Marks
+from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming.producer import polled_reports
 from routeloom.streaming.running import once_per_batch
 

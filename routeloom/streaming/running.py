@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from routeloom.storage.scratch import Scratch
-from routeloom.storage.warehouse import Marks, TableSpec, Warehouse
+from routeloom.storage.versions import Marks
+from routeloom.storage.warehouse import TableSpec, Warehouse
 
 # A slice is written by only its share of the tasks. Small row groups let all of them read it.
 _REPLAY_ROW_GROUP_BYTES = 4 << 20

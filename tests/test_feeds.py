@@ -91,6 +91,13 @@ def test_sample_load_equals_loading_one_archive_after_another(spark, sample, sam
             assert_has_rows(warehouse.read(spec), expected[spec.name])
 
 
+def test_new_versions_of_landed_timetables_load_on_request(spark, sample, sample_landing, warehouse):
+    expected = plain_feeds.load(sample_rows(sample, "feed_archives"), sample_landing, skip_landed=False)
+    queries.feed_landing_load(spark, str(sample), warehouse.root.uri, all_agencies=True)
+    for spec in (*tables.LANDED_TIMETABLE, tables.LOAD_HISTORY):
+        assert_has_rows(warehouse.read(spec), expected[spec.name])
+
+
 def test_sample_reload_replaces_only_the_downloaded_feeds(spark, sample, sample_landing, warehouse_dir):
     expected = plain_feeds.load(sample_rows(sample, "feed_archives"), sample_landing, skip_landed=False)
     for _ in range(2):
