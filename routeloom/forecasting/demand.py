@@ -25,7 +25,9 @@ from routeloom.storage.warehouse import TableSource
 
 log = logging.getLogger(__name__)
 
-DEMAND_MODEL = TrendModel()
+SCHEDULED_MODEL = TrendModel()
+# How many departures are observed also moves with how closely a route is polled.
+OBSERVED_MODEL = TrendModel(level_risk=0.1)
 _ROUTE = ("route_id", "route_short_name", "agency")
 
 
@@ -50,7 +52,7 @@ def forecast_scheduled_demand(service: DataFrame, today: date) -> DataFrame:
     if not has_rows(history, MIN_TRAINING_POINTS):
         log.warning("Too little scheduled service to train the demand model")
         history = history.limit(0)
-    week = predict(DEMAND_MODEL.fit(history, _ROUTE, today), days_from(today, HORIZON_DAYS), floor=0)
+    week = predict(SCHEDULED_MODEL.fit(history, _ROUTE, today), days_from(today, HORIZON_DAYS), floor=0)
     figures = {"predicted": "predicted_departures", "lower_bound": "lower_bound", "upper_bound": "upper_bound"}
     rounded = (F.round(source).cast("long").alias(name) for source, name in figures.items())
     return week.select(*_ROUTE, "forecast_date", *rounded)
@@ -67,7 +69,7 @@ def forecast_observed_demand(departures: DataFrame, today: date) -> DataFrame:
     history = all_days.selectExpr("route_id", "day", "zeroifnull(by_day[day]) AS value")
 
     def week_from(start: date, phase: str) -> DataFrame:
-        models = DEMAND_MODEL.fit(history.where(F.col("day") < start), ["route_id"], start)
+        models = OBSERVED_MODEL.fit(history.where(F.col("day") < start), ["route_id"], start)
         return predict(models, days_from(start, HORIZON_DAYS), floor=0).withColumn("phase", F.lit(phase))
 
     actuals = history.where(F.col("day") >= held_out).toDF("route_id", "forecast_date", "actual_departures")

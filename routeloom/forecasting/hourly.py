@@ -36,13 +36,14 @@ class HourlyModel:
     Attributes:
         mean_of: A value of each departure, whose hourly mean per route is predicted. Without one,
             the model counts departures per route and stop, and an empty hour is a 0, not a gap.
-        prior_hours: How many observed hours it takes to move halfway from a coarser mean.
+        prior_hours: How many observed hours it takes to move halfway from the coarser mean: to that
+            of the hour of the day, and to that of the hour of the week.
     """
 
     measure: str
     horizon_hours: int
     mean_of: Callable[[], Column] | None = None
-    prior_hours: float = 8
+    prior_hours: tuple[float, float] = (8, 16)
     lowest: float = float("-inf")
     highest: float = float("inf")
 
@@ -52,9 +53,9 @@ def _occupancy() -> Column:
 
 
 MODELS = (
-    HourlyModel("demand", 24, lowest=0.0),
+    HourlyModel("demand", 24, prior_hours=(2, 32), lowest=0.0),
     HourlyModel("delay", 48, mean_of=lambda: F.col("delay_seconds")),
-    HourlyModel("crowding", 24, mean_of=_occupancy, prior_hours=1, lowest=0.0, highest=1.0),
+    HourlyModel("crowding", 24, mean_of=_occupancy, prior_hours=(1, 8), lowest=0.0, highest=1.0),
 )
 
 
@@ -166,10 +167,9 @@ def _slot(cycle: int) -> Column:
 
 def _blended(model: HourlyModel, moment: str, cycles: Sequence[int] = _CYCLES) -> Column:
     """The mean of a summed `moment`, refined through the patterns from coarse to fine."""
-    estimate, prior = F.lit(0.0), 0.0
-    for cycle in cycles:
+    estimate = F.lit(0.0)
+    for cycle, prior in zip(cycles, (0, *model.prior_hours), strict=False):
         all_hours = F.lit(TRAINING_WEEKS * _CYCLES[-1] // cycle)
         hours = all_hours if model.mean_of is None else or_else(f"every_{cycle}.hours", 0)
         estimate = (or_else(f"every_{cycle}.{moment}", 0.0) + prior * estimate) / (hours + prior)
-        prior = model.prior_hours
     return estimate

@@ -29,12 +29,14 @@ class TrendModel:
         weekday_prior: Weight of an imagined average day in each weekday's effect.
         outlier_fence: If set, values are first pulled in to this many interquartile ranges
             outside the quartiles.
+        level_risk: The share of a prediction by which the level may shift beyond what past errors show.
     """
 
     half_life_days: float = 28
     slope_penalty: float = 300
     weekday_prior: float = 0.5
     outlier_fence: float | None = None
+    level_risk: float = 0.0
 
     def fit(self, history: DataFrame, key: Sequence[str], as_of: date) -> DataFrame:
         """One row of parameters per series, from rows of `key`, `day` and `value`, one for each day."""
@@ -64,6 +66,7 @@ class TrendModel:
             F.array(*bases).alias("weekday_levels"),
             F.max("slope").alias("slope"),
             F.when(is_flat, 0.0).otherwise(F.sqrt(F.abs(variance))).alias("sigma"),
+            F.lit(self.level_risk).alias("level_risk"),
         )
 
     def _weekday_sums(self, history: DataFrame, key: Sequence[str], as_of: date) -> DataFrame:
@@ -95,10 +98,8 @@ def predict(models: DataFrame, dates: Column, floor: float | None = None) -> Dat
     """
     fitted = F.expr("weekday_levels[weekday(forecast_date)] + slope * datediff(forecast_date, as_of)")
     margin = (F.col("highest") - F.col("lowest")) / 2
-    expected = clamp(fitted, F.col("lowest") - margin, F.col("highest") + margin)
-    spread = Z_95 * F.col("sigma")
+    expected = clamp(F.round(fitted, _DECIMALS), F.col("lowest") - margin, F.col("highest") + margin)
+    spread = F.round(Z_95 * F.hypot("sigma", F.col("level_risk") * expected), _DECIMALS)
     outcomes = {"predicted": expected, "lower_bound": expected - spread, "upper_bound": expected + spread}
-    least = F.lit(floor).cast("double")
-    return models.withColumn("forecast_date", F.explode(dates)).withColumns(
-        {name: F.greatest(F.round(value, _DECIMALS), least) for name, value in outcomes.items()}
-    )
+    floored = {name: F.greatest(value, F.lit(floor).cast("double")) for name, value in outcomes.items()}
+    return models.withColumn("forecast_date", F.explode(dates)).withColumns(floored)

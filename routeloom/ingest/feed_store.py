@@ -4,6 +4,7 @@ Spark has no sink for named binary files. Names depend only on the archive, and
 complete or not at all, so a task that is run twice does no harm.
 """
 
+import hashlib
 import json
 import shutil
 import sys
@@ -19,6 +20,8 @@ from pyspark.sql import Row
 
 from routeloom.sources import zip_members
 
+_LONGEST_NAME = 255
+
 # Tasks get these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -71,6 +74,8 @@ def _new_file(store: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
 
 
 def _safe(name: str) -> str:
-    """One path segment for a name from outside, so that '../x' cannot leave its folder."""
+    """One path segment for a name from outside, so that '../x' cannot leave its folder and none is too long."""
     escaped = quote(name, safe="")
+    if len(escaped) > _LONGEST_NAME:
+        return hashlib.sha256(name.encode()).hexdigest()
     return escaped if escaped.strip(".") else f"%00{escaped}"

@@ -75,6 +75,22 @@ def load(archives: list[dict], landing: dict[str, list[dict]], skip_landed: bool
     return landing
 
 
+def sync_outcome(archive: dict) -> dict:
+    """What the sync should say of an archive, which depends only on its list of members."""
+    outcome = {"source_file": archive["source_file"], "status": "error", "extracted_files": 0}
+    if len(archive["zip_bytes"]) < 4 or not archive["zip_bytes"].startswith(b"PK"):
+        return outcome | {"problem": "not_zip"}
+    try:
+        names = zipfile.ZipFile(io.BytesIO(archive["zip_bytes"])).namelist()
+    except zipfile.BadZipFile:
+        return outcome | {"problem": "bad_zip"}
+    outcome["missing_members"] = ",".join(sorted({f"{name}.txt" for name in CORE} - set(names)))
+    outcome["has_calendar"] = "calendar.txt" in names or "calendar_dates.txt" in names
+    if outcome["missing_members"]:
+        return outcome | {"problem": "missing_members"}
+    return outcome | {"status": "success", "extracted_files": sum(name.endswith(".txt") for name in names)}
+
+
 def _value(cell: str | None, column) -> object:
     if column.dataType == schemas.TEXT:
         return cell

@@ -190,6 +190,13 @@ def test_nested_feeds_equal_a_plain_reading(spark, sample, inputs, warehouse):
     assert stored.stops == [{"stop_id": "s", "stop_name": "Quay"}]
 
 
+def test_sample_sync_equals_a_plain_check_whatever_the_names(spark, sample, inputs):
+    odd_names = [download(agency, "11-01", feed() | {f"{'駅' * 200}.txt": ""}) for agency in ("", "..", "線" * 90)]
+    archives = sample_rows(sample, "feed_archives") + odd_names
+    outcomes = queries.feed_sync(spark, inputs.add(feed_archives=archives))
+    assert_has_rows(outcomes.drop("agency", "sync_date", "run_status"), map(plain_feeds.sync_outcome, archives))
+
+
 def test_sync_checks_every_archive_and_stores_the_good_ones(spark, inputs, warehouse_dir, caplog):
     good = download("A", "11-01 08:00", feed(calendar_dates="date\n") | {"../up.txt": "x", "logo.png": ""})
     inputs.add(

@@ -55,7 +55,7 @@ def test_the_model_recovers_a_trend_with_a_weekend_dip(spark):
 
 def test_delay_forecasts_keep_their_laws_on_odd_series(spark, delay_series):
     values = {
-        "flat": [-42.5] * 20,
+        "flat": [-100 / 3] * 20,
         "two_days": [0, 900],
         "spike": [10] * 30 + [50_000],
         "steep": [2**power for power in range(20)],
