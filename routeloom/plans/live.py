@@ -1,12 +1,11 @@
 """The live run: polled files to messages, to landing, to the raw departures."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from routeloom.functions.clock import iso_timestamp
 from routeloom.raw.merges import merge_stored_departures
 from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming.consumers import land_reports
+from routeloom.streaming.messages import polled_at
 from routeloom.streaming.producer import produce
 from routeloom.streaming.running import run_available
 from routeloom.streaming.topics import FolderTopic, Topic
@@ -18,8 +17,7 @@ def run_live(warehouse: Warehouse, files: DataFrame, topic: Topic | None = None)
     Reports are dated by their poll, not by when this happens to run, so the outcome is the same
     however the files fall into runs. Each of the three steps resumes where it stopped.
     """
-    topic = topic or FolderTopic(warehouse.files("messages").uri)
-    polled_at = F.coalesce(iso_timestamp("event_timestamp"), "received_at")
+    topic = topic or FolderTopic.of(warehouse)
     run_available(produce(files, warehouse, topic))
-    run_available(land_reports(topic.subscribe(warehouse.spark), warehouse, topic.name, polled_at))
+    run_available(land_reports(topic.subscribe(warehouse.spark), warehouse, topic.name, polled_at()))
     merge_stored_departures(warehouse)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from routeloom import schemas, tables
 from routeloom.functions.basics import first_match
+from routeloom.functions.clock import iso_timestamp
 from routeloom.functions.keys import event_id
 from routeloom.functions.variants import field, parsed_json
 from routeloom.schemas import FLAG, TEXT, list_of, record
@@ -39,6 +40,17 @@ def parse_reports(messages: DataFrame) -> DataFrame:
     )
 
 
+def polled_at() -> Column:
+    """When a parsed report was polled or, if it does not say, when its message was received."""
+    return F.coalesce(iso_timestamp("event_timestamp"), "received_at")
+
+
+def accepted_reports(messages: DataFrame) -> DataFrame:
+    """The landing rows that the live run makes of departure messages."""
+    accepted = parse_reports(messages).where("problem IS NULL")
+    return accepted.withColumn("consumed_at", polled_at()).select(*schemas.LANDING_DEPARTURES.names)
+
+
 def announced_objects(messages: DataFrame) -> DataFrame:
     """One row per object that a storage notification names."""
     parsed = messages.select("*", parsed_json("message_value").alias("body"))

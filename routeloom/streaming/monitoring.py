@@ -17,12 +17,14 @@ from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming.running import for_each_batch, once_per_batch
 
 
-def count_hourly(landed: DataFrame, warehouse: Warehouse, keep_open: str = "7 days") -> DataStreamWriter:
+def count_hourly(landed: DataFrame, warehouse: Warehouse, open_days: int) -> DataStreamWriter:
     """The job that counts reports per agency and hour of landing, the running hour included.
 
-    Landing time only moves forward, so the watermark merely frees the state of hours long past.
+    Reports come in the order of their landing, so the watermark merely frees the state of hours that
+    lie more than `open_days` back.
     """
-    hours = landed.withWatermark("consumed_at", keep_open).groupBy("agency", F.window("consumed_at", "1 hour"))
+    watermarked = landed.withWatermark("consumed_at", f"{open_days} days")
+    hours = watermarked.groupBy("agency", F.window("consumed_at", "1 hour"))
     counts = hours.agg(*volume_counts()).withColumn("hour_start", F.col("window.start")).drop("window")
 
     def store(updated: DataFrame) -> None:

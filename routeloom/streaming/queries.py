@@ -1,6 +1,10 @@
-"""Named jobs: each streams what is new in an input of `data_dir`, stops, and returns what it has stored."""
+"""Named jobs: each streams what is new in an input of `data_dir`, stops, and returns what it has stored.
+
+Those that read landed reports can also follow a warehouse, through the messages of its live run.
+"""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +16,10 @@ from routeloom.sources.inputs import DEFAULT_NOW, Inputs
 from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming import consumers, first_seen, monitoring, predictions, producer
 from routeloom.streaming.live_marts import keep_marts_current
-from routeloom.streaming.messages import DEPARTURE_MESSAGE
+from routeloom.streaming.messages import DEPARTURE_MESSAGE, accepted_reports
 from routeloom.streaming.running import replay, run_available
 from routeloom.streaming.topics import FolderTopic
-from routeloom.views import Views
+from routeloom.views import open_tables
 
 
 def stream_departure_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -24,7 +28,7 @@ def stream_departure_messages(spark: SparkSession, data_dir: str, warehouse_dir:
     Only files that describe a single stop are used. Each is published once, also across restarts.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    topic = FolderTopic(warehouse.files("messages").uri)
+    topic = FolderTopic.of(warehouse)
     files = Inputs(spark, data_dir).document_stream("departure_files")
     run_available(producer.produce(files, warehouse, topic))
     decoded = topic.read(spark).select("message_key", F.from_json("message_value", DEPARTURE_MESSAGE).alias("body"))
@@ -73,7 +77,7 @@ def stream_prediction_changes(spark: SparkSession, data_dir: str, warehouse_dir:
 def stream_departures_dedup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the first landed report of each id, however late its copies come; returns those reports."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(first_seen.keep_first_reports(Inputs(spark, data_dir).stream("landing_departures"), warehouse))
+    run_available(first_seen.keep_first_reports(_landed_stream(spark, data_dir), warehouse))
     return warehouse.read(tables.FIRST_REPORTS)
 
 
@@ -112,7 +116,7 @@ def stream_reliability_refresh(
     All reports are replayed in `replay_batches` batches. With 0, only files added since the last run are
     read.
     """
-    return _streamed_into(refresh.RELIABILITY, Inputs(spark, data_dir), warehouse_dir, replay_batches)
+    return _streamed_into(refresh.RELIABILITY, data_dir, Warehouse.at(spark, warehouse_dir), replay_batches)
 
 
 def stream_demand_refresh(
@@ -123,16 +127,19 @@ def stream_demand_refresh(
     All reports are replayed in `replay_batches` batches. With 0, only files added since the last run are
     read.
     """
-    return _streamed_into(refresh.DEMAND, Inputs(spark, data_dir), warehouse_dir, replay_batches).drop("id")
+    return _streamed_into(refresh.DEMAND, data_dir, Warehouse.at(spark, warehouse_dir), replay_batches).drop("id")
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, open_days: int = 7
+) -> DataFrame:
     """Count the arriving reports per agency and hour, with how many are real-time and how many delayed.
 
-    The running hour is included, and grows with every batch.
+    The running hour is included, and grows with every batch. A report that is more than `open_days` older than
+    those of earlier runs is not counted, and causes a warning.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(monitoring.count_hourly(Inputs(spark, data_dir).stream("landing_departures"), warehouse))
+    run_available(monitoring.count_hourly(_landed_stream(spark, data_dir), warehouse, open_days))
     return warehouse.read(tables.HOURLY_COUNTS)
 
 
@@ -141,7 +148,7 @@ def stream_freshness(
 ) -> DataFrame:
     """Tell whether each agency has reported in the last hour, and how old its newest report is."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(monitoring.track_activity(Inputs(spark, data_dir).stream("landing_departures"), warehouse, now))
+    run_available(monitoring.track_activity(_landed_stream(spark, data_dir), warehouse, now))
     return monitoring.freshness(warehouse.read(tables.STREAM_ACTIVITY), now)
 
 
@@ -166,14 +173,20 @@ def _consumed(spark: SparkSession, data_dir: str, warehouse_dir: str | None) ->
     return warehouse
 
 
-def _streamed_into(mart: refresh.Mart, inputs: Inputs, warehouse_dir: str | None, replay_batches: int) -> DataFrame:
-    warehouse = Warehouse.at(inputs.spark, warehouse_dir)
-    merge_dimensions(warehouse, Views(inputs), [mart])
+def _landed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = open_tables(spark, data_dir)
+    if isinstance(source, Warehouse):
+        return accepted_reports(FolderTopic.of(source).subscribe(spark))
+    return Inputs(spark, data_dir).stream("landing_departures")
+
+
+def _streamed_into(mart: refresh.Mart, data_dir: str, warehouse: Warehouse, replay_batches: int) -> DataFrame:
+    source, job = open_tables(warehouse.spark, data_dir), partial(keep_marts_current, warehouse=warehouse, marts=[mart])
+    merge_dimensions(warehouse, source, [mart])
     if replay_batches:
-        landed = inputs.read("landing_departures")
-        replay(landed, "consumed_at", replay_batches, lambda stream: keep_marts_current(stream, warehouse, [mart]))
+        replay(source.read(tables.LANDING_DEPARTURES), "consumed_at", replay_batches, job)
     else:
-        run_available(keep_marts_current(inputs.stream("landing_departures"), warehouse, [mart]))
+        run_available(job(_landed_stream(warehouse.spark, data_dir)))
     # Without a new batch, the mart may still have to be created, or to follow a new timetable.
     refresh.refresh_marts(warehouse, [mart])
     return warehouse.read(mart.table)

@@ -1,5 +1,6 @@
 """Start streams, and replay stored tables as streams."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,18 @@ from routeloom.storage.scratch import Scratch
 from routeloom.storage.versions import Marks
 from routeloom.storage.warehouse import TableSpec, Warehouse
 
+log = logging.getLogger(__name__)
+
 # A slice is written by only its share of the tasks. Small row groups let all of them read it.
 _REPLAY_ROW_GROUP_BYTES = 4 << 20
 
 
 def run_available(job: DataStreamWriter) -> None:
     """Process all input that has arrived since the job's checkpoint, then stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    query = job.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+        log.warning("Some rows came after their window had been closed, and were not counted")
 
 
 def for_each_batch(

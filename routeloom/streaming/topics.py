@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from routeloom.storage.location import Location
+from routeloom.storage.warehouse import Warehouse
 
 DEPARTURES_TOPIC = "departures"
 STORAGE_EVENTS_TOPIC = "storage-events"
@@ -36,6 +37,11 @@ class FolderTopic:
     folder: str
     name: str = DEPARTURES_TOPIC
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "FolderTopic":
+        """The departure messages that a warehouse keeps among its files."""
+        return cls(warehouse.files("messages").uri)
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.format("parquet").option("path", self.folder)
 

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from routeloom.plans.queries import live_stream_run
 from routeloom.schemas import arrival_column
 from routeloom.streaming import queries
 from routeloom.streaming.messages import parse_reports
@@ -124,6 +125,15 @@ def test_only_recent_timed_and_unknown_messages_enter_the_archive(spark, inputs,
     assert queries.stream_recent_merge(spark, inputs.add(queue_messages=messages), warehouse_dir).isEmpty()
 
 
+def test_hours_stay_open_for_a_week_and_later_reports_cause_a_warning(spark, inputs, warehouse_dir, caplog):
+    queries.stream_hourly_counts(spark, inputs.add(landing_departures=[report("a", "11-20")]), warehouse_dir)
+    assert "not counted" not in caplog.text
+    inputs.add(landing_departures=[report("in time", "11-14"), report("too late", "11-01")])
+    counts = queries.stream_hourly_counts(spark, inputs.path, warehouse_dir)
+    assert tuples_of(counts, "hour_start") == [(at("11-14"),), (at("11-20"),)]
+    assert "not counted" in caplog.text
+
+
 def test_an_agency_goes_inactive_as_time_passes(spark, inputs, warehouse_dir):
     inputs.add(landing_departures=[report("a", "12-01 17:59:18"), report("b", "12-01 09:00")])
     columns = ("total_rows", "recent_rows", "status", "freshness_band", "age_text")
@@ -133,6 +143,14 @@ def test_an_agency_goes_inactive_as_time_passes(spark, inputs, warehouse_dir):
     assert tuples_of(stale, *columns) == [(2, 0, "inactive", "bad", "3h 20m ago")]
 
 
+def test_monitors_follow_a_warehouse_that_the_live_run_fills(spark, inputs, warehouse_dir):
+    for number in (1, 2):
+        late = item(1_060, is_real_time=True)
+        live_stream_run(spark, inputs.add(departure_files=[polled(number, entry(route(item(), late)))]), warehouse_dir)
+        counts = queries.stream_hourly_counts(spark, warehouse_dir, warehouse_dir)
+        assert tuples_of(counts) == [("A", at("11-28 08:00"), 2 * number, number, number)]
+
+
 def test_the_producer_follows_a_folder_tree(spark, tmp_path, warehouse_dir):
     for hour in (7, 8):
         folder = tmp_path / "polls" / "departure_files" / f"hour={hour}"
