@@ -1,12 +1,16 @@
 """Scheduled service as the timetable reports count it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.agencies import ALL_AGENCIES, of_agency
 from routeloom.functions.service import AVERAGE_FARE
 from routeloom.operators.joins import lookup
+from routeloom.operators.unions import sums_over_unions
 from routeloom.raw.current import Timetable
+from routeloom.storage.scratch import materialize
 
 # Timetable reports assume fewer riders per departure than the revenue mart does.
 RIDERS_PER_SCHEDULED_DEPARTURE = 20
@@ -38,10 +42,22 @@ class Network:
         )
         return lookup(self.routes, service, ["route_id"], how)
 
+    def calls_by(self, *grain: Column | str) -> DataFrame:
+        """The `departures` of each route id at a finer grain, such as per stop."""
+        return self.calls.groupBy("route_id", *grain).agg(F.count("*").alias("departures"))
+
     def departures_by(self, *grain: Column | str) -> DataFrame:
-        """The `departures` of each route at a finer grain, such as per stop, with the route's names."""
-        counts = self.calls.groupBy("route_id", *grain).agg(F.count("*").alias("departures"))
-        return lookup(counts, self.routes.select("route_id", *ROUTE_NAMES), ["route_id"], "inner")
+        """The same for every route with that id, with its `agency`."""
+        return lookup(self.calls_by(*grain), self.routes.select("route_id", "agency"), ["route_id"], "inner")
+
+    def reach_by(self, group: Sequence[str], route_stops: DataFrame, **stop_values: Column) -> DataFrame:
+        """Each served group of routes with its `departures`, and sums of values over its distinct stops.
+
+        `route_stops` are the calls by stop, with any further columns that the values need.
+        """
+        contents = route_stops.withColumns(stop_values).select("route_id", "stop_id", "departures", *stop_values)
+        members = self.routes.select("route_id", *group)
+        return sums_over_unions(members, materialize(contents), "route_id", "stop_id", [*stop_values], ["departures"])
 
 
 def scheduled_revenue(departures: Column) -> Column:

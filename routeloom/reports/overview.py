@@ -92,22 +92,27 @@ def stop_markers(network: Network) -> DataFrame:
 
 def agency_totals(network: Network) -> DataFrame:
     """Each agency's routes, served stops and departures, and the centre of its stops on the map."""
-    served = network.departures_by("stop_id").groupBy("agency", "stop_id").agg(F.sum("departures").alias("departures"))
     on_earth = F.expr("stop_lat BETWEEN -90 AND 90 AND stop_lon BETWEEN -180 AND 180")
-    places = network.timetable.stops.select("stop_id", "stop_lat", "stop_lon", F.lit(True).alias("is_known"))
-    reach = lookup(served, places, ["stop_id"]).groupBy("agency").agg(
-        F.count("is_known").alias("stop_count"),
-        F.sum("departures").alias("departure_count"),
-        F.avg(F.when(on_earth, F.col("stop_lat"))).alias("center_lat"),
-        F.avg(F.when(on_earth, F.col("stop_lon"))).alias("center_lon"),
+    places = network.timetable.stops.select("stop_id", "stop_lat", "stop_lon", F.lit(1).alias("known"))
+    reach = network.reach_by(
+        ["agency"],
+        lookup(network.calls_by("stop_id"), places, ["stop_id"]),
+        known=F.col("known"),
+        located=on_earth.cast("int"),
+        lat=F.when(on_earth, F.col("stop_lat")),
+        lon=F.when(on_earth, F.col("stop_lon")),
     )
     listed = network.routes.groupBy("agency").agg(
         F.count("*").alias("route_count"), F.max("loaded_at").alias("last_loaded_at")
     )
-    return (
-        listed.join(reach, "agency", "left")
-        .fillna({"stop_count": 0, "departure_count": 0})
-        .select("agency", "route_count", "stop_count", "departure_count", "center_lat", "center_lon", "last_loaded_at")
+    return listed.join(reach, "agency", "left").select(
+        "agency",
+        "route_count",
+        F.zeroifnull("known").alias("stop_count"),
+        F.zeroifnull("departures").alias("departure_count"),
+        F.try_divide("lat", "located").alias("center_lat"),
+        F.try_divide("lon", "located").alias("center_lon"),
+        "last_loaded_at",
     )
 
 

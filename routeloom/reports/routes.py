@@ -77,6 +77,7 @@ def service_rankings(network: Network) -> DataFrame:
 
 
 def _named_routes(network: Network) -> DataFrame:
-    located = F.when(F.isnotnull("stop_id"), F.col("departures")).otherwise(0)
-    counts = F.count_distinct("stop_id").alias("stops"), F.sum(located).alias("departures")
-    return materialize(network.departures_by("stop_id").groupBy(*ROUTE_NAMES).agg(*counts))
+    """A call without a stop counts for nothing here, but still makes its route a served one."""
+    has_stop = F.isnotnull("stop_id").cast("long")
+    route_stops = network.calls_by("stop_id").withColumn("departures", F.col("departures") * has_stop)
+    return materialize(network.reach_by(ROUTE_NAMES, route_stops, stops=has_stop))

@@ -23,6 +23,7 @@ from routeloom.timetable.calendars import SERVICE, running_dates
 
 DAYS_PER_MONTH = 30
 _DAYS_PER_BITMAP = 64
+_TRIP = ("trip_id", "agency", "feed_id")
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,9 @@ def dated_departures(landed: TableSource, backfill: Backfill) -> DataFrame:
     specs = (tables.LANDING_TRIPS, tables.LANDING_STOP_TIMES, tables.FEED_CALENDAR, tables.FEED_CALENDAR_DATES)
     trips, stop_times, calendar, exceptions = (landed.read(spec).where(of_agency(backfill.agency)) for spec in specs)
     service_dates = running_dates(calendar, exceptions, backfill.first_day, backfill.today - timedelta(1))
-    calls = _calls_with_days(_newest_calls(trips, stop_times), _day_bitmaps(service_dates, backfill.first_day))
+    newest_feeds = trips.groupBy("agency").agg(F.max("feed_id").alias("feed_id"))
+    runs = _runs(matching(trips, newest_feeds), _day_bitmaps(service_dates, backfill.first_day))
+    calls = _calls(matching(stop_times, newest_feeds), runs)
     dated = (
         calls.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_BITMAP - 1))))
         .where("getbit(days, bit) = 1")
@@ -68,22 +71,6 @@ def dated_departures(landed: TableSource, backfill: Backfill) -> DataFrame:
     )
 
 
-def _newest_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Trips lose their repeats before they meet the stop times, so that copies never multiply."""
-    trip = ["trip_id", "agency", "feed_id"]
-    newest_feeds = trips.groupBy("agency").agg(F.max("feed_id").alias("feed_id"))
-    runs = (
-        matching(trips, newest_feeds)
-        .where("route_id != ''")
-        .select(*trip, "service_id", global_id("agency", "route_id").alias("route_id"))
-        .distinct()
-    )
-    times = matching(stop_times, newest_feeds).select(*trip, "stop_id", "departure_time").dropna().distinct()
-    return lookup(times, runs, trip, "inner").withColumns(
-        {"stop_id": global_id("agency", "stop_id"), "seconds": clock_seconds("departure_time")}
-    )
-
-
 def _day_bitmaps(service_dates: DataFrame, origin: date) -> DataFrame:
     """Each service's `days`, counted from `first_day`: once as they are, and once for calls `after_midnight`."""
     day_no = F.datediff("service_date", F.lit(origin)) + F.col("after_midnight").cast("int")
@@ -95,20 +82,28 @@ def _day_bitmaps(service_dates: DataFrame, origin: date) -> DataFrame:
     )
 
 
-def _calls_with_days(calls: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Merge the days of the calls that would give equal ids, such as one at 25:00 and one at 01:00."""
-    timed = calls.withColumns(
-        {
-            "call_id": event_key("route_id", "stop_id", "trip_id"),
-            "after_midnight": F.col("seconds") >= DAY,
-            "time_of_day": F.col("seconds") % DAY,
-        }
+def _runs(trips: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The `days` of each trip and route over all its rows, so that repeats never multiply the stop times."""
+    routed = trips.where("route_id != ''").withColumn("route_id", global_id("agency", "route_id"))
+    dated = lookup(routed, bitmaps, SERVICE, "inner")
+    return dated.groupBy(*_TRIP, "route_id", "after_midnight", "first_day").agg(F.bit_or("days").alias("days"))
+
+
+def _calls(stop_times: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each `call` with its `days`. Those that would give equal ids, as one at 25:00 and one at 01:00 do, merge."""
+    # As a generator, the clock time is parsed once rather than again in every filter and key.
+    timed = stop_times.where("stop_id IS NOT NULL").select(
+        *_TRIP,
+        global_id("agency", "stop_id").alias("stop_id"),
+        F.explode(F.array(clock_seconds("departure_time"))).alias("seconds"),
     )
-    same_ids = ["time_of_day", "call_id", "first_day"]
+    seconds, same_ids = F.col("seconds"), ["time_of_day", "call_id", "first_day"]
+    split = timed.distinct().withColumns({"after_midnight": seconds >= DAY, "time_of_day": seconds % DAY})
     # A fixed count, because adaptive execution would size the tasks by the rows before they multiply.
     return (
-        lookup(timed, bitmaps, [*SERVICE, "after_midnight"], "inner")
-        .repartition(shuffle_width(calls.sparkSession), *same_ids)
+        lookup(split, runs, [*_TRIP, "after_midnight"], "inner")
+        .withColumn("call_id", event_key("route_id", "stop_id", "trip_id"))
+        .repartition(shuffle_width(runs.sparkSession), *same_ids)
         .groupBy(*same_ids)
         .agg(F.min(F.struct("agency", "route_id", "stop_id", "trip_id")).alias("call"), F.bit_or("days").alias("days"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from routeloom.operators import dedup, joins, ranking, sequences
 from routeloom.operators.hierarchy import resolve_roots
+from routeloom.operators.unions import sums_over_unions
 from routeloom.storage.scratch import Scratch
 from tests.support.comparing import assert_same_rows, tuples_of
 
@@ -66,6 +67,24 @@ def test_fan_out_is_a_left_join_that_spreads_a_large_key(spark, rows):
     assert max(count for _, count in tuples_of(per_task)) < 1_500 * 8 / 2
 
 
+def test_sums_over_unions_equal_those_of_a_plain_join(spark, rows):
+    contents = rows.groupBy("key", F.expr("nullif(pmod(instant, 500), 7) AS element")).count()
+    contents = contents.withColumn("weight", F.col("element") * 2)
+    members = spark.range(60).selectExpr("nullif(id % 25, 3) AS team", "pmod(hash(id), 14) AS key").distinct()
+    elements = members.join(contents, "key").groupBy("team", "element", "weight").agg(F.sum("count").alias("count"))
+    expected = elements.groupBy("team").agg(F.sum("weight").alias("weight"), F.sum("count").alias("count"))
+    assert_same_rows(sums_over_unions(members, contents, "key", "element", ["weight"], ["count"]), expected)
+
+
+def test_a_huge_set_in_every_union_is_not_paired_with_each(spark):
+    # A plain join would make ten billion rows.
+    size = 100_000
+    contents = spark.range(2 * size).selectExpr(f"greatest(id, {size - 1}) AS key", "id AS element", "1 AS one")
+    members = spark.range(size).selectExpr("id AS team", f"explode(array({size - 1}, {size} + id)) AS key")
+    unions = sums_over_unions(members, contents, "key", "element", ["one"], [])
+    assert tuples_of(unions.groupBy("one").count()) == [(size + 1, size)]
+
+
 def test_null_keys_match_in_set_operations_but_not_in_lookups(spark):
     left = spark.sql("VALUES (1), (2), (NULL) AS facts(key)")
     right = spark.sql("VALUES (1, 'one'), (NULL, 'none') AS names(key, name)")
