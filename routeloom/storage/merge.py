@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.operators.dedup import last_per_key
-from routeloom.operators.joins import matching, not_matching
+from routeloom.operators.joins import not_matching
 from routeloom.storage.versions import Marks
 from routeloom.storage.warehouse import Table
 
@@ -31,7 +31,7 @@ def upsert(
     The outcome does not depend on the order in which rows arrive. `rows` may carry extra columns
     that only break ties.
     """
-    touched = _partitions_holding(table, rows.select(*table.spec.key)) if partitions is None else partitions
+    touched = table.partitions_holding(rows.select(*table.spec.key)) if partitions is None else partitions
     if touched:
         rows = rows.unionByName(table.read(touched), allowMissingColumns=True)
     table.rewrite(touched, keep(rows, table.spec.key, order), marks)
@@ -53,7 +53,7 @@ def replace_matching(
     marks: Marks | None = None,
 ) -> None:
     """Delete the stored rows that match a row of `outdated` in all of its columns, and add `rows`."""
-    touched = _partitions_holding(table, outdated) if partitions is None else partitions
+    touched = table.partitions_holding(outdated) if partitions is None else partitions
     if touched and not table.is_empty():
         remaining = not_matching(table.read(touched), outdated)
         table.rewrite(touched, rows.unionByName(remaining, allowMissingColumns=True), marks)
@@ -72,7 +72,3 @@ def newest_arrival(table: Table) -> Column | None:
     if table.is_empty():
         return None
     return F.timestamp_micros(F.lit(table.read().agg(F.unix_micros(F.max(table.spec.arrival))).first()[0]))
-
-
-def _partitions_holding(table: Table, keys: DataFrame) -> set[str]:
-    return set() if table.is_empty() else table.partitions_of(matching(table.read(), keys))

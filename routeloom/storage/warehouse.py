@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routeloom.operators.joins import matching
 from routeloom.session import configure
 from routeloom.storage.location import Location
 from routeloom.storage.scratch import Scratch
@@ -178,8 +179,16 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to: one short name for each week or day among them."""
-        names = rows.select(self._partition().alias("part")).distinct().selectExpr("CAST(part AS string)")
-        return {name for (name,) in names.collect()}
+        return _distinct_names(rows.select(self._partition().alias("part")))
+
+    def partitions_holding(self, keys: DataFrame) -> set[str]:
+        """The partitions with a row that equals one of `keys` in all of its columns."""
+        if self.is_empty():
+            return set()
+        stored = self.read().select(*keys.columns, self._partition().alias("part"))
+        # Other columns than the table's key, such as a feed's id, can have one value in countless rows.
+        is_unique = tuple(keys.columns) == self.spec.key
+        return _distinct_names(matching(stored if is_unique else stored.distinct(), keys))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not affect the result."""
@@ -261,5 +270,9 @@ class Table:
         return spark.read.schema(schema).parquet(*((root / folder).uri for folder in folders))
 
 
+def _distinct_names(placed: DataFrame) -> set[str]:
+    return {name for (name,) in placed.select("part").distinct().selectExpr("CAST(part AS string)").collect()}
+
+
 def _partition_name(folder: str) -> str:
     return folder.rpartition("=")[2]

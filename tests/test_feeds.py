@@ -60,7 +60,7 @@ def test_one_large_member_is_parsed_in_several_blocks(spark):
 
 def test_cells_are_read_by_header_name_and_numbers_strictly(spark, inputs):
     stop_times = (
-        "﻿\r\nstop_sequence,note,trip_id,stop_headsign,timepoint\r\n"
+        "\ufeff\r\nstop_sequence,note,trip_id,stop_headsign,timepoint\r\n"
         ' 7 ,x, t1,"Quay, ""north""\r\nside",0,surplus\r\n'
         "\r\n"
         "1.0,x,t2,,\r\n"

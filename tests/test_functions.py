@@ -1,4 +1,4 @@
-"""The shared column expressions, at their boundaries."""
+"""The shared column expressions, at their boundaries. The malformed texts are made up for the tests."""
 
 import hashlib
 from datetime import date

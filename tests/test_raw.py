@@ -34,7 +34,7 @@ def test_later_runs_read_only_newer_rows(spark, inputs, warehouse_dir):
 
 
 def test_ties_go_to_the_greatest_row_by_code_point_and_null_is_an_id(spark, inputs):
-    names = [None, "", "Z", "￮", "\U0001f68c"]
+    names = [None, "", "Z", "\uffee", "\U0001f68c"]
     stops = [landed(stop_id=stop_id, stop_name=name) for stop_id in ("s", None) for name in names]
     merged = queries.raw_stops_merge(spark, inputs.add(landing_stops=[*stops, landed(stop_id="s ")]))
     assert dict(tuples_of(merged, "stop_id", "stop_name")) == {"s": names[-1], None: names[-1], "s ": None}
