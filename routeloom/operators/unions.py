@@ -13,7 +13,7 @@ def sums_over_unions(
 ) -> DataFrame:
     """One row of sums for each group of sets that has any contents.
 
-    `members` has the `set_id` of each set in a group, and its other columns name the group.
+    `members` has one row with the `set_id` for each set of a group, and its other columns name the group.
     `contents` has one row per set and `element`. Its columns `once` describe the element, and count
     once per group; those in `always` count for every set.
 

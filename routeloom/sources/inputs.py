@@ -30,11 +30,11 @@ class Inputs:
         self.folder = Location(spark, str(folder))
 
     def has(self, name: str) -> bool:
-        return (self.folder / f"{name}.parquet").exists() or self._is_tree(name)
+        return self._table(name).exists() or self._is_tree(name)
 
     def read(self, name: str) -> DataFrame:
         if not self._is_tree(name):
-            return self.spark.read.schema(INPUT_TABLES[name]).parquet((self.folder / f"{name}.parquet").uri)
+            return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._table(name).uri)
         if name in _POLL_PATTERNS:
             return folders.polled_files(self.spark.read, (self.folder / name).uri, _POLL_PATTERNS[name])
         return folders.feed_archives(self.spark, (self.folder / name).uri)
@@ -64,5 +64,10 @@ class Inputs:
         cores, unique_id = self.spark.sparkContext.defaultParallelism, rows.columns[0]
         return rows.repartition(cores, unique_id) if len(self.read(name).inputFiles()) < cores else rows
 
+    def _table(self, name: str) -> Location:
+        return self.folder / f"{name}.parquet"
+
     def _is_tree(self, name: str) -> bool:
-        return name in ("feed_archives", *_POLL_PATTERNS) and (self.folder / name).exists()
+        """Whether the input is a folder of files as they came. Where there is also a table, that counts."""
+        can_be_tree = name in ("feed_archives", *_POLL_PATTERNS)
+        return can_be_tree and not self._table(name).exists() and (self.folder / name).exists()

@@ -56,6 +56,11 @@ def test_a_folder_tree_can_stand_in_for_the_table_of_files(spark, tmp_path):
     assert tuples_of(ingest.stop_files_load(spark, str(tmp_path)), "stops_count") == [(1,)]
 
 
+def test_a_table_of_files_goes_before_a_folder_of_the_same_name(spark, inputs):
+    (inputs.folder / "stop_files").mkdir()
+    assert ingest.stop_files_load(spark, inputs.add(stop_files=[polled(1, {})])).count() == 1
+
+
 def test_each_document_is_filed_and_announced_once_even_after_a_crash(spark, inputs, warehouse):
     texts = ['{\r\n "name": "Gare \\u00e9 é"\n}', CUT_OFF, ""]
     files = [polled(number, text, "11-09 07:15:00.123456") for number, text in enumerate(texts)]
