@@ -15,7 +15,8 @@ UNDETERMINED = "und"
 _EXCERPT_CHARACTERS = 256
 # A long text soon becomes its own best dictionary, so it is encoded in frames of this many bytes.
 _FRAME_BYTES = 2048
-_COMPRESSION_LEVEL = 3
+# Lower levels take the first match that they find, and so say less about the dictionary.
+_COMPRESSION_LEVEL = 7
 _RESULT = "lang_pred string, score double, rejected boolean"
 
 
@@ -39,16 +40,16 @@ def fit_dictionaries(labelled: DataFrame, samples: int = 512, max_languages: int
     by_language: dict[str, list[bytes]] = {}
     for language, _, content in sorted(excerpts.collect()):
         by_language.setdefault(language, []).append(content)
-    return {language: b" ".join(contents) for language, contents in by_language.items()}
+    return {language: _lower_case(b" ".join(contents)).encode() for language, contents in by_language.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """Add `lang_pred`, `score` and `rejected`, which depend on nothing but the whole `text`. Nothing is shuffled.
 
-    The prediction is the language whose dictionary gives the shortest encoding, the first by name
-    in a tie. The score, from 0 to 1, is the share of bytes that it saves against the runner-up, or
-    against no dictionary if there is only one. A score below `min_margin` is rejected. A text that
-    is null or has no letter, and any text if there is no dictionary, is `und`, scores 0 and is rejected.
+    The prediction is the language whose dictionary gives the lower-cased text the shortest encoding,
+    the first by name in a tie. The score, from 0 to 1, is the share of bytes that it saves against the
+    runner-up, or against no dictionary if there is only one. A score below `min_margin` is rejected. A text
+    that is null or has no letter, and any text if there is no dictionary, is `und`, scores 0 and is rejected.
     """
     ship_library(docs.sparkSession)
     model, result_type = docs.sparkSession.sparkContext.broadcast(dict(dictionaries)), pa.struct(arrow_schema(_RESULT))
@@ -73,8 +74,10 @@ class _Classifier:
         self._plain = _compressor(b"")
 
     def guess(self, text: bytes) -> tuple[str, float] | None:
-        if not self._compressors or not any(map(str.isalpha, text.decode(errors="replace"))):
+        characters = _lower_case(text)
+        if not self._compressors or not any(map(str.isalpha, characters)):
             return None
+        text = characters.encode()
         frames = [text[start : start + _FRAME_BYTES] for start in range(0, len(text), _FRAME_BYTES)]
         sizes = sorted((_encoded_size(one, frames), language) for language, one in self._compressors.items())
         smallest, language = sizes[0]
@@ -82,6 +85,10 @@ class _Classifier:
         return language, max(1 - smallest / runner_up, 0.0)
 
 
+def _lower_case(text: bytes) -> str:
+    return text.decode(errors="replace").lower()
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(level=_COMPRESSION_LEVEL)
