@@ -1,0 +1,125 @@
+"""Which texts to align, given the buckets of equal sketches. No bucket is capped, and none is expanded to all pairs.
+
+A table of members has a row for each text in each bucket that it shares: `bucket`, `leader` (the
+bucket's first text) and `node`. A table of bitmaps has `node`, `length` in k-mers, and `bitmap`.
+"""
+
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from routeloom.llm.near_duplicates.alignment import allowed_edits
+from routeloom.llm.near_duplicates.sketches import folded
+from routeloom.llm.support.batches import map_batches, runs
+from routeloom.llm.support.frames import broadcast_if_small, stored
+from routeloom.session import shuffle_width
+from routeloom.storage.scratch import Scratch
+
+# The number of texts that a large bucket's blocks have, about.
+BLOCK_TEXTS = 1024
+PAIR = "one long, other long"
+
+_PAIRS_PER_BATCH = 1 << 14
+
+
+def bucket_members(sketched: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of all buckets, apart from their leaders."""
+    entries = sketched.select("node", F.explode("sketches").alias("bucket"))
+    leaders = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    shared = stored(leaders.where("leader < last").drop("last"), scratch)
+    return stored(entries.join(broadcast_if_small(shared, 64), "bucket").where("node != leader"), scratch)
+
+
+def leader_pairs(members: DataFrame, bitmaps: DataFrame, threshold: float) -> DataFrame:
+    """Each text with the leaders of its buckets, unless their bitmaps rule the pair out."""
+    pairs = members.select(F.col("leader").alias("one"), F.col("node").alias("other")).distinct()
+    for end in ("one", "other"):
+        pairs = pairs.join(bitmaps.toDF(end, f"{end}_length", f"{end}_bitmap"), end)
+    lengths = F.col("one_length") + F.col("other_length")
+    return map_batches(pairs.select("one", "other", lengths, "one_bitmap", "other_bitmap"), _sift_pairs, PAIR, threshold)
+
+
+def remaining_pairs(
+    members: DataFrame, bitmaps: DataFrame, classes: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """The pairs in any bucket that could still join two of the `classes` found through the leaders.
+
+    One end of such a pair is a stray: a member outside its leader's class. A bucket's strays are
+    hashed into blocks, and its other members into further ones. A tile is a block of strays with
+    itself or a later block, so every task works on a bounded number of texts.
+    """
+    for end in ("leader", "node"):
+        members = members.join(classes.toDF(end, f"{end}_class"), end, "left")
+    component = F.coalesce("node_class", "node")
+    is_stray = component != F.coalesce("leader_class", "leader")
+    members = stored(members.select("bucket", "node", component.alias("component"), is_stray.alias("stray")), scratch)
+
+    strays, others = F.count_if("stray"), F.count_if(~F.col("stray"))
+    stray_blocks, other_blocks = F.ceil(strays / BLOCK_TEXTS), F.ceil(others / BLOCK_TEXTS)
+    is_open = F.min("component") < F.max("component")
+    buckets = members.groupBy("bucket").agg(
+        stray_blocks.alias("stray_blocks"), other_blocks.alias("other_blocks"), is_open.alias("is_open")
+    )
+    draw = F.xxhash64("node")
+    block = F.when(F.col("stray"), F.pmod(draw, "stray_blocks")).otherwise(
+        F.col("stray_blocks") + F.pmod(draw, "other_blocks")
+    )
+    partners = F.col("stray_blocks") + F.when(F.col("stray"), F.col("other_blocks")).otherwise(0)
+    tiled = (
+        members.join(stored(buckets.where("is_open"), scratch), "bucket")
+        .join(bitmaps, "node")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select("bucket", "low", "high", "length", "node", "component", "block", "bitmap")
+        .repartition(shuffle_width(members.sparkSession), "bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high", "length", "node")
+    )
+    return map_batches(tiled, _sift_tiles, PAIR, threshold).distinct()
+
+
+def _sift_pairs(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[dict]:
+    for batch in batches:
+        one, other, lengths, *bitmaps = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        possible = np.array([_differing_bits(*pair) for pair in zip(*bitmaps)]) <= allowed_edits(lengths, threshold)
+        yield {"one": one[possible], "other": other[possible]}
+
+
+def _differing_bits(one: bytes, other: bytes) -> int:
+    size = min(len(one), len(other))
+    return np.bitwise_count(folded(one, size) ^ folded(other, size)).sum()
+
+
+def _sift_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[list]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    pairs = []
+    for _, tile in groupby(rows, itemgetter(0, 1, 2)):
+        for pair in _possible_pairs(list(tile), threshold):
+            pairs.append(pair)
+            if len(pairs) == _PAIRS_PER_BATCH:
+                yield pairs
+                pairs = []
+    yield pairs
+
+
+def _possible_pairs(tile: list[tuple], threshold: float) -> Iterator[tuple[int, int]]:
+    """Compare each text of a tile, which is sorted by length, with the following ones that are not too long."""
+    *numbers, bitmaps = zip(*tile)
+    _, low, high, lengths, nodes, components, blocks = np.array(numbers)
+    sides = nodes if low[0] == high[0] else blocks
+    reach = np.searchsorted(lengths, lengths / threshold + 1e-9, side="right")
+    for start, end in runs(np.array([len(bitmap) for bitmap in bitmaps])):
+        # Words run down the columns, so that numpy's inner loops are the long ones.
+        words = np.stack([folded(bitmap, len(bitmaps[start])) for bitmap in bitmaps[start : reach[end - 1]]], axis=1)
+        for row in range(start, end):
+            later = slice(row + 1, reach[row])
+            partners = row + 1 + np.flatnonzero((components[later] != components[row]) & (sides[later] != sides[row]))
+            if len(partners):
+                bits = np.bitwise_count(words.take(partners - start, axis=1) ^ words[:, row - start, None])
+                near = bits.sum(axis=0, dtype=np.int32) <= allowed_edits(lengths[partners] + lengths[row], threshold)
+                yield from ((nodes[row], other) for other in nodes[partners[near]])

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.llm import language, mixing, sharding, url_filter
-from routeloom.llm.support.frames import local_table
+from routeloom.llm import language, mixing, near_duplicates, repeats, sharding, url_filter
+from routeloom.llm.support.frames import local_table, text_bytes
 from routeloom.session import configure
 
 # The weights that the sources get in turn, in the order of their names.
@@ -37,6 +37,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(*described, (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own address or by those of its aliases."""
     pages = read_table(spark, data_dir, "pages")
@@ -53,6 +58,17 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.length(text_bytes()).cast("long").alias("n_bytes"),
+        (F.length(text_bytes()) - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with equal texts together where they fit."""
     places = sharding.assign_shards(read_table(spark, data_dir, "documents"))
