@@ -11,6 +11,7 @@ from routeloom.llm.support.batches import arrow_schema, ship_library
 from routeloom.llm.support.frames import stored, text_bytes, unused_name
 
 UNDETERMINED = "und"
+MIN_MARGIN = 0.01
 
 _EXCERPT_CHARACTERS = 256
 # A long text soon becomes its own best dictionary, so it is encoded in frames of this many bytes.
@@ -43,7 +44,7 @@ def fit_dictionaries(labelled: DataFrame, samples: int = 512, max_languages: int
     return {language: _lower_case(b" ".join(contents)).encode() for language, contents in by_language.items()}
 
 
-def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
+def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Add `lang_pred`, `score` and `rejected`, which depend on nothing but the whole `text`. Nothing is shuffled.
 
     The prediction is the language whose dictionary gives the lower-cased text the shortest encoding,
@@ -68,6 +69,12 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     return classified.withColumns({field.name: F.col(result)[field.name] for field in result_type}).drop(result)
 
 
+def drop_rejected(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
+    """The rows that `identify_languages` does not reject, with the columns that they came with."""
+    wrapped = docs.select("text", F.struct("*").alias("row"))
+    return identify_languages(wrapped, dictionaries, min_margin).where("NOT rejected").select("row.*")
+
+
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._compressors = {language: _compressor(content) for language, content in dictionaries.items()}

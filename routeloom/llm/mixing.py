@@ -81,3 +81,9 @@ def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, keep_unused:
         .withColumns({"source_size": F.col(plan).source_size, "target": F.col(plan).target})
         .drop(plan, draw)
     )
+
+
+def resample(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows that `mix_sources` emits, with the columns that they came with."""
+    wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    return mix_sources(wrapped, targets, seed).select("row.*")

@@ -1,0 +1,96 @@
+"""Searching the index. Queries go to their lists; long lists and crowds of queries are cut into bounded tiles."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from routeloom.llm.neighbours.centroids import squared_distances
+from routeloom.llm.neighbours.index import PostingIndex, as_matrix, usable_vectors
+from routeloom.llm.support.batches import arrow_schema, map_batches
+from routeloom.llm.support.frames import local_table, stored
+from routeloom.session import shuffle_width
+
+# The vectors and the queries of one tile, about.
+TILE_VECTORS = 4096
+TILE_QUERIES = 1024
+
+_TILE = ["list", "part", "block"]
+_HIT = "query_id long, vec_id long, score double"
+
+
+def search(index: PostingIndex, queries: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
+
+    `queries` has `vec_id` and `embedding`; only usable vectors of the index's length are answered. The
+    score is the Euclidean distance in double precision, and ties go to the smaller id. The query's own
+    id is never a result. If an id repeats, its nearest vector counts, and as a query its smallest one.
+    """
+    asking = _distinct_queries(index, queries)
+    schema = f"query_id long, query {asking.schema['query'].dataType.simpleString()}, lists array<int>"
+    probes = map_batches(asking, _select_lists, schema, index.graph, index.ratio, index.home_sizes, k + 1)
+    return _nearest(index.postings, index.sizes, stored(probes), k)
+
+
+def measure_recall(index: PostingIndex, queries: DataFrame, k: int = 10) -> float:
+    """The share of the true neighbours that `search` finds, against a scan of all vectors; 1 if there are none."""
+    everywhere = _distinct_queries(index, queries).withColumn("lists", F.sequence(F.lit(0), F.lit(len(index.sizes) - 1)))
+    true = _nearest(index.postings.where("is_home"), index.home_sizes, everywhere, k).select("query_id", "vec_id")
+    compared = true.join(search(index, queries, k), ["query_id", "vec_id"], "left")
+    return compared.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
+
+
+def _distinct_queries(index: PostingIndex, queries: DataFrame) -> DataFrame:
+    fitting = usable_vectors(queries).where(F.size("embedding") == index.dimensions)
+    spread = fitting.repartition(shuffle_width(queries.sparkSession), "vec_id")
+    return spread.groupBy("vec_id").agg(F.min("embedding")).toDF("query_id", "query")
+
+
+def _nearest(postings: DataFrame, sizes: np.ndarray, probes: DataFrame, k: int) -> DataFrame:
+    probes = probes.select("query_id", "query", F.explode("lists").alias("list"))
+    cuts = [
+        (number, -(-int(sizes[number]) // TILE_VECTORS), -(-asking // TILE_QUERIES))
+        for number, asking in probes.groupBy("list").count().collect()
+        if sizes[number]
+    ]
+
+    def tiled(rows: DataFrame, id_column: str, split: str, repeated: str):
+        joined = rows.join(F.broadcast(local_table(rows, cuts, "list int, part int, block int")), "list")
+        placed = joined.withColumn(split, F.pmod(F.xxhash64(id_column), split).cast("int"))
+        copied = placed.withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
+        return copied.repartition(shuffle_width(rows.sparkSession), *_TILE).groupBy(_TILE)
+
+    hit_schema = arrow_schema(_HIT)
+
+    def scan_tile(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+        hits = list(_tile_hits(vectors, queries, k)) if len(vectors) and len(queries) else []
+        return pa.Table.from_struct_array(pa.array(hits, pa.struct(hit_schema)))
+
+    tiles = tiled(postings, "vec_id", "part", "block").cogroup(tiled(probes, "query_id", "block", "part"))
+    hits = tiles.applyInArrow(scan_tile, _HIT).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _select_lists(
+    batches: Iterator[pa.RecordBatch], graph: Broadcast, ratio: float, sizes: np.ndarray, needed: int
+) -> Iterator[dict]:
+    for batch in filter(len, batches):
+        lists = [graph.value.select(query, ratio, sizes, needed).astype(np.int32) for query in as_matrix(batch["query"])]
+        yield {"query_id": batch["query_id"], "query": batch["query"], "lists": lists}
+
+
+def _tile_hits(vectors: pa.Table, queries: pa.Table, k: int) -> Iterator[tuple[int, int, float]]:
+    """Shortlist by the fast distances, with a margin far above their rounding, and rank by the exact ones."""
+    ids, matrix, asked = vectors["vec_id"].to_numpy(), as_matrix(vectors["embedding"]), as_matrix(queries["query"])
+    last_needed = min(k + len(ids) - len(np.unique(ids)), len(ids) - 1)
+    for query_id, query, squares in zip(queries["query_id"].to_pylist(), asked, squared_distances(asked, matrix)):
+        limit = np.partition(squares, last_needed)[last_needed] + 1e-10 * squares.max()
+        near = np.flatnonzero((squares <= limit) & (ids != query_id))
+        scores = np.sqrt(((matrix[near] - query) ** 2).sum(axis=1))
+        order = np.lexsort((ids[near], scores))
+        best = order[np.sort(np.unique(ids[near][order], return_index=True)[1])[:k]]
+        yield from ((query_id, *hit) for hit in zip(ids[near][best].tolist(), scores[best].tolist()))

@@ -1,9 +1,23 @@
 """Each corpus operator applied, with its production settings, to the tables of one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.llm import language, mixing, near_duplicates, repeats, sharding, url_filter
+from routeloom.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    repeats,
+    sharding,
+    url_filter,
+)
 from routeloom.llm.support.frames import local_table, text_bytes
 from routeloom.session import configure
 
@@ -16,6 +30,8 @@ URL_RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+IDENTIFIER_KINDS = ("email", "ip", "card", "phone")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +43,13 @@ def mix_targets(docs: DataFrame) -> DataFrame:
     return mixing.source_targets(mixing.with_cyclic_weights(mixing.source_sizes(docs), SOURCE_WEIGHTS))
 
 
+def production_vocabulary(spark: SparkSession, path: str | None = None) -> packing.Vocabulary:
+    """The vocabulary at `path`, or else `VOCABULARY_FILE` in the local folder that `TOKENIZER_DIR` names."""
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give the path of a vocabulary, or set TOKENIZER_DIR to a folder with {VOCABULARY_FILE}")
+    return packing.read_vocabulary(spark, path or f"file:{Path(os.environ['TOKENIZER_DIR'], VOCABULARY_FILE).absolute()}")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, beside its source's size and target."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -58,6 +81,49 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the one that it is most similar to."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    similarity = F.array_max("leaks.similarity")
+    closest = F.get(F.filter("leaks", lambda leak: leak.similarity == similarity), 0)
+    return decontamination.mark_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        closest.item_id.alias("item_id"),
+        F.coalesce(similarity, F.lit(0.0)).alias("similarity"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's direct identifiers, counted and digested, and all of its spans that are sanitised."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return personal_data.sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in IDENTIFIER_KINDS),
+        F.sha2(listed(of_kind(*IDENTIFIER_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kind("term")).cast("long").alias("n_term"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """All documents as training sequences of 2,048 token ids."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), production_vocabulary(spark, vocabulary_path))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes or more of earlier text, and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(

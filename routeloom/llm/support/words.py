@@ -24,6 +24,16 @@ class Words:
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    # The lower-cased characters of all texts, with zeros between words, and where each word starts in them.
+    symbols: np.ndarray
+    places: np.ndarray
+
+    def stems(self, characters: int) -> np.ndarray:
+        """A hash of each word's first characters, which differs from that of any whole word."""
+        combined, lengths = np.zeros(len(self.places), np.uint64), self.ends - self.starts
+        for offset in range(characters):
+            combined = (combined + self.symbols.take(self.places + np.minimum(offset, lengths))) * _MIX_1
+        return scrambled(combined)
 
 
 def split_words(texts: Sequence[str], keep_punctuation: bool = False) -> Words:
@@ -38,7 +48,7 @@ def split_words(texts: Sequence[str], keep_punctuation: bool = False) -> Words:
     origins = bounds_of([len(text) + 1 for text in texts]) + 1
     bounds = np.searchsorted(starts, origins)
     owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    return Words(hashes, bounds, owners, starts - origins[owners], ends - origins[owners])
+    return Words(hashes, bounds, owners, starts - origins[owners], ends - origins[owners], symbols, starts)
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
