@@ -10,11 +10,13 @@ from routeloom.functions.agencies import id_prefix
 from routeloom.functions.basics import first_non_empty, or_else
 from routeloom.functions.keys import event_key
 from routeloom.functions.service import known_delay
+from routeloom.ingest.progress import unread
 from routeloom.ingest.rejects import report_files
 from routeloom.session import run_together
 from routeloom.sources import documents
+from routeloom.sources.inputs import Inputs
 from routeloom.staging.sightings import PolledModel
-from routeloom.storage.warehouse import Warehouse
+from routeloom.storage.warehouse import TableSource, Warehouse
 
 UNKNOWN_AGENCY = "UNKNOWN"
 _SIGHTING_ORDER = ("load_timestamp", "ingestion_id", "place_in_file")
@@ -46,6 +48,7 @@ def departure_sightings(files: DataFrame) -> DataFrame:
     trip_id = F.coalesce("item.rt_trip_id", "item.trip_search_key", F.lit(""))
     return documents.schedule_items_of(documents.entries_of_any_shape(files)).select(
         event_key(stop_id, route_id, trip_id, "item.scheduled_departure_time").alias("departure_id"),
+        F.lit(tables.POLLED).alias("origin"),
         stop_id.alias("stop_id"),
         route_id.alias("route_id"),
         trip_id.alias("trip_id"),
@@ -97,17 +100,26 @@ def _sighting_order(*place: str) -> tuple[Column, ...]:
     return load_timestamp, F.col("ingestion_id"), F.array(*place).alias("place_in_file")
 
 
-DEPARTURES = PolledModel(tables.ARCHIVE_DEPARTURES, "departure_files", departure_sightings, _SIGHTING_ORDER)
+DEPARTURES = PolledModel(
+    tables.ARCHIVE_DEPARTURES, "departure_files", departure_sightings, _SIGHTING_ORDER, tables.POLLED
+)
 ROUTES = PolledModel(tables.ARCHIVE_ROUTES, "departure_files", route_sightings, _SIGHTING_ORDER)
 STOPS = PolledModel(tables.ARCHIVE_STOPS, "stop_files", stop_sightings, _SIGHTING_ORDER)
 ALL_MODELS = (DEPARTURES, ROUTES, STOPS)
 
 
-def load_departures(warehouse: Warehouse, files: DataFrame) -> None:
-    """Insert or replace departures by id, and record the files that are not JSON."""
-    broken = documents.parse_files(files).where("document IS NULL")
-    steps = [
-        partial(DEPARTURES.merge, warehouse, files),
-        partial(report_files, warehouse, "archive_backfill", broken, "ingestion_timestamp", "not valid JSON"),
-    ]
-    run_together(warehouse.spark, steps)
+def load_departures(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Insert or replace the departures of the files not yet loaded, and record those that are not JSON."""
+    if delivery := unread(warehouse, inputs, DEPARTURES.source, DEPARTURES.table.name):
+        broken = documents.parse_files(delivery.rows).where("document IS NULL")
+        steps = [
+            partial(DEPARTURES.merge, warehouse, delivery.rows),
+            partial(report_files, warehouse, "archive_backfill", broken, "ingestion_timestamp", "not valid JSON"),
+        ]
+        run_together(warehouse.spark, steps)
+        delivery.mark_as_read(warehouse)
+
+
+def archived_departures(source: TableSource, *origins: str) -> DataFrame:
+    """The departures that these kinds of load added to the archive."""
+    return source.read(tables.ARCHIVE_DEPARTURES).where(F.col("origin").isin(*origins))

@@ -8,7 +8,7 @@ from routeloom import tables
 from routeloom.archive import backfill, reports
 from routeloom.functions.agencies import ALL_AGENCIES
 from routeloom.sources.inputs import Inputs
-from routeloom.storage.warehouse import Warehouse
+from routeloom.storage.warehouse import TableSource, Warehouse
 from routeloom.views import open_tables
 
 WATCHED_AGENCIES = ("VELMAR", "QUINOR")
@@ -26,8 +26,8 @@ def archive_departures_load(spark: SparkSession, data_dir: str, warehouse_dir: s
     Files may be of any age and may be loaded again. Those that are not JSON are recorded in `rejected_files`.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    backfill.load_departures(warehouse, Inputs(spark, data_dir).documents("departure_files"))
-    return warehouse.read(tables.ARCHIVE_DEPARTURES).drop("city", "load_timestamp", *_PROVENANCE)
+    backfill.load_departures(warehouse, Inputs(spark, data_dir))
+    return _polled(warehouse).drop("origin", "city", "load_timestamp", *_PROVENANCE)
 
 
 def archive_routes_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -42,25 +42,27 @@ def archive_stop_activity(
 ) -> DataFrame:
     """Backfill the archive's stops from nearby-stop files; returns each with its number of observed departures.
 
-    Those are counted in the warehouse's archive or, if it has none yet, in the departure files of `data_dir`.
+    Those are the polled ones. A lasting warehouse first loads the new departure files of `data_dir`.
     """
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    backfill.STOPS.merge(warehouse, Inputs(spark, data_dir).documents("stop_files"))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    backfill.STOPS.merge(warehouse, inputs.documents("stop_files"))
     stops = warehouse.read(tables.ARCHIVE_STOPS).drop("city", "load_timestamp", *_PROVENANCE)
-    source = warehouse if warehouse.stores(tables.ARCHIVE_DEPARTURES) else open_tables(spark, data_dir)
-    return reports.stop_activity(source.read(tables.ARCHIVE_DEPARTURES), stops, agency)
+    if warehouse_dir is None:
+        return reports.stop_activity(_polled(open_tables(spark, data_dir)), stops, agency)
+    backfill.load_departures(warehouse, inputs)
+    return reports.stop_activity(_polled(warehouse), stops, agency)
 
 
 def archive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per agency: routes, backfilled departures, punctuality and trimmed mean delay."""
+    """Per agency: routes, polled departures, punctuality and trimmed mean delay."""
     source = open_tables(spark, data_dir)
-    return reports.agency_figures(source.read(tables.ARCHIVE_DEPARTURES), source.read(tables.ARCHIVE_ROUTES))
+    return reports.agency_figures(_polled(source), source.read(tables.ARCHIVE_ROUTES))
 
 
 def archive_route_health(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
     """Rate each archived route by its observed departures: punctuality, mean delay and load against the busiest."""
     source = open_tables(spark, data_dir)
-    return reports.route_ratings(source.read(tables.ARCHIVE_DEPARTURES), source.read(tables.ARCHIVE_ROUTES), agency)
+    return reports.route_ratings(_polled(source), source.read(tables.ARCHIVE_ROUTES), agency)
 
 
 def archive_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,7 @@ def archive_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def stops_by_agency(spark: SparkSession, data_dir: str, watched: Sequence[str] = WATCHED_AGENCIES) -> DataFrame:
     """Polled stops by place and operator, matched loosely to the watched agencies."""
     return reports.operators_by_place(Inputs(spark, data_dir).documents("stop_files"), watched)
+
+
+def _polled(source: TableSource) -> DataFrame:
+    return backfill.archived_departures(source, tables.POLLED)

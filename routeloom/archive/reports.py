@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeloom import tables
 from routeloom.archive.backfill import UNKNOWN_AGENCY
 from routeloom.functions.agencies import ALL_AGENCIES, id_prefix, of_agency, watched_agency
 from routeloom.functions.basics import clamp, first_non_empty, or_else, percent
@@ -14,6 +15,8 @@ from routeloom.operators.ranking import overall
 from routeloom.sources.documents import nearby_stops
 from routeloom.storage.scratch import materialize
 
+HISTORY_ORIGINS = (tables.POLLED, tables.SCHEDULED, tables.MESSAGED)
+
 
 def agency_figures(departures: DataFrame, routes: DataFrame) -> DataFrame:
     """Volume, punctuality and mean delay per agency. Early and extreme delays stay out of the mean."""
@@ -50,6 +53,24 @@ def route_ratings(departures: DataFrame, routes: DataFrame, agency: str | None =
     )
 
 
+def route_histories(departures: DataFrame) -> DataFrame:
+    """Each route id's departures by origin, its most frequent city, and its health by the observed delays."""
+    delay = F.when(F.col("origin") != tables.SCHEDULED, F.col("delay_seconds"))
+    counts = {f"{origin}_departures": F.count_if(F.col("origin") == origin) for origin in HISTORY_ORIGINS}
+    delays = {"measured": F.count(delay), "punctual": F.count_if(is_punctual(delay)), "delay": F.sum(delay * 1.0)}
+    by_city = departures.groupBy("route_id", "city").agg(
+        F.count("*").alias("rows"), *(value.alias(name) for name, value in (counts | delays).items())
+    )
+    commonest = F.min(F.when(F.col("city") != "", F.struct(-F.col("rows"), "city"))).city
+    routes = by_city.groupBy("route_id").agg(
+        or_else(commonest, "Unknown").alias("city"),
+        *(F.sum(name).alias(name) for name in counts),
+        percent(F.sum("punctual"), F.sum("measured"), 100.0).alias("on_time_pct"),
+        F.zeroifnull(F.try_divide(F.sum("delay"), F.sum("measured"))).alias("avg_delay_seconds"),
+    )
+    return routes.withColumn("status", score_band("on_time_pct", best="healthy"))
+
+
 def stop_activity(departures: DataFrame, stops: DataFrame, agency: str | None = ALL_AGENCIES) -> DataFrame:
     """Each stop with its number of observed departures."""
     observed = departures.groupBy("stop_id").agg(F.count("*").alias("departures"), F.lit("active").alias("status"))

@@ -17,11 +17,12 @@ from routeloom.forecasting.windows import (
     history_start,
 )
 from routeloom.functions.clock import days_from, epoch_date
-from routeloom.marts.performance import service_by_agency
+from routeloom.marts.performance import service_by_agency, service_by_trip
 from routeloom.operators.joins import lookup
 from routeloom.raw.current import Timetable
 from routeloom.storage.scratch import materialize
 from routeloom.storage.warehouse import TableSource
+from routeloom.timetable.facts import departures_by_trip
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +32,23 @@ OBSERVED_MODEL = TrendModel(level_risk=0.1)
 _ROUTE = ("route_id", "route_short_name", "agency")
 
 
-def scheduled_totals(source: TableSource) -> DataFrame:
-    """Every route's total departures: from the stored performance mart, or else as `route_performance` counts."""
-    if source.stores(tables.ROUTE_PERFORMANCE):
-        return source.read(tables.ROUTE_PERFORMANCE)
-    return materialize(service_by_agency(Timetable(source)).select(*_ROUTE, "total_departures"))
+def scheduled_totals(source: TableSource, by_trip: bool = False) -> DataFrame:
+    """Every route's total departures as one of the two performance marts counts them, which `basis` names."""
+    timetable, mart = Timetable(source), tables.ROUTE_PERFORMANCE_BY_TRIP if by_trip else tables.ROUTE_PERFORMANCE
+    if not by_trip:
+        service = service_by_agency(timetable)
+    elif source.stores(mart):
+        service = source.read(mart)
+    else:
+        service = service_by_trip(timetable.routes, departures_by_trip(timetable))
+    return materialize(service.select(*_ROUTE, "total_departures", F.lit(mart.name).alias("basis")))
 
 
 def scheduled_history(service: DataFrame, today: date) -> DataFrame:
     """A series per served route. A timetable is the same every day, so the series is level."""
-    served = service.where("total_departures > 0").selectExpr(
-        "route_id", "coalesce(route_short_name, route_id) AS route_short_name", "agency", "total_departures AS value"
-    )
+    name = F.coalesce("route_short_name", "route_id").alias("route_short_name")
+    value = F.col("total_departures").alias("value")
+    served = service.where("total_departures > 0").select("route_id", name, "agency", "basis", value)
     return served.withColumn("day", F.explode(history_days(today)))
 
 
@@ -52,10 +58,10 @@ def forecast_scheduled_demand(service: DataFrame, today: date) -> DataFrame:
     if not has_rows(history, MIN_TRAINING_POINTS):
         log.warning("Too little scheduled service to train the demand model")
         history = history.limit(0)
-    week = predict(SCHEDULED_MODEL.fit(history, _ROUTE, today), days_from(today, HORIZON_DAYS), floor=0)
+    week = predict(SCHEDULED_MODEL.fit(history, (*_ROUTE, "basis"), today), days_from(today, HORIZON_DAYS), floor=0)
     figures = {"predicted": "predicted_departures", "lower_bound": "lower_bound", "upper_bound": "upper_bound"}
     rounded = (F.round(source).cast("long").alias(name) for source, name in figures.items())
-    return week.select(*_ROUTE, "forecast_date", *rounded)
+    return week.select(*_ROUTE, "forecast_date", *rounded, "basis")
 
 
 def forecast_observed_demand(departures: DataFrame, today: date) -> DataFrame:

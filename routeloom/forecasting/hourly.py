@@ -1,9 +1,9 @@
 """Hourly models of demand, delay and crowding, stored between runs and retrained on a schedule.
 
 A model is a set of running sums per series: over all hours, per hour of the day, and per hour of
-the week. A forecast starts from the overall mean and moves toward each finer mean as far as that is
-backed by data, so sparse series fall back on their coarser pattern. A series is thus at most 193
-sums, however many departures it has.
+the week, with older hours weighing less. A forecast starts from the overall mean and moves toward
+each finer mean as far as that is backed by data, so sparse and erratic series fall back on their
+coarser pattern. A series is thus at most 193 sums, however many departures it has.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,22 +11,26 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom import tables
 from routeloom.forecasting.trend_model import Z_95
 from routeloom.functions.basics import clamp, or_else, percent
-from routeloom.functions.clock import HOUR, epoch_hour, hours_from
+from routeloom.functions.clock import HOUR, epoch_hour, epoch_timestamp, hours_from
 from routeloom.functions.service import estimated_occupancy
 from routeloom.storage.warehouse import Warehouse
 
-TRAINING_WEEKS = 8
+HALF_LIFE_DAYS = 28.0
 
 _SERIES = ("route_id", "stop_id", "measure")
 # The patterns, coarsest first, by the number of hours after which each repeats.
 _CYCLES = (1, 24, 168)
+_SPAN = ("first_hour", "last_hour", "decay")
 _TRAINED_AT = "trained_at"
+_MIN_REPEATS = 8
+# These keep a mean defined where its hours are ancient, or where a flawless series has none.
+_LEAST_WEIGHT, _LEAST_NOISE = 1e-100, 1e-9
 
 
 @dataclass(frozen=True)
@@ -36,8 +40,8 @@ class HourlyModel:
     Attributes:
         mean_of: A value of each departure, whose hourly mean per route is predicted. Without one,
             the model counts departures per route and stop, and an empty hour is a 0, not a gap.
-        prior_hours: How many observed hours it takes to move halfway from the coarser mean: to that
-            of the hour of the day, and to that of the hour of the week.
+        prior_hours: How many observed hours it takes an erratic series to move halfway from the coarser
+            mean: to that of the hour of the day, and to that of the week. A regular one needs fewer.
     """
 
     measure: str
@@ -59,28 +63,43 @@ MODELS = (
 )
 
 
-def train(departures: DataFrame, now: datetime, models: Sequence[HourlyModel] = MODELS) -> DataFrame:
-    """One row of sums per series, from the whole weeks before the current hour."""
-    end = _hour_of(now)
-    sums = F.expr("struct(count(*) AS hours, sum(actual) AS total, sum(actual * actual) AS squares)")
-    return (
-        _observed(departures, end - timedelta(weeks=TRAINING_WEEKS), end, models)
-        .repartition(*_SERIES)
-        .withColumn("slot", F.explode(F.array(*map(_slot, _CYCLES))))
-        .groupBy(*_SERIES, "slot")
+def train(
+    departures: DataFrame, now: datetime, models: Sequence[HourlyModel] = MODELS, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """One row of sums per series, from its first observed hour up to the current one.
+
+    A series that has only been seen in coming hours learns from the first of them.
+    """
+    hour, weight, actual = _hour_number(), F.col("weight"), F.col("actual")
+    first_hour = F.min(hour).over(Window.partitionBy(*_SERIES))
+    sums = F.struct(
+        F.sum(weight).alias("hours"),
+        F.sum(weight * actual).alias("total"),
+        F.sum(weight * actual * actual).alias("squares"),
+    )
+    trained = (
+        _observed(departures, models)
+        .withColumns({"first_hour": first_hour, "decay": F.lit(0.5 ** (1 / (24 * half_life_days)))})
+        .withColumn("last_hour", F.greatest("first_hour", F.lit(int(now.timestamp()) // HOUR - 1)))
+        .where(hour <= F.col("last_hour"))
+        .withColumn("weight", F.greatest(F.pow("decay", F.col("last_hour") - hour), F.lit(_LEAST_WEIGHT)))
+        .withColumn("slot", F.explode(F.array(*(_slot(cycle, hour) for cycle in _CYCLES))))
+        .groupBy(*_SERIES, *_SPAN, "slot")
         .agg(sums.alias("sums"))
-        .groupBy(*_SERIES)
+        .groupBy(*_SERIES, *_SPAN)
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "sums"))).alias("slots"))
-        .withColumn("trained_at", F.lit(now))
     )
+    return trained.withColumns({"noise": _noise(_is_count(models)), "trained_at": F.lit(now)})
 
 
-def retrain_if_due(warehouse: Warehouse, departures: DataFrame, now: datetime, every: timedelta) -> bool:
+def retrain_if_due(
+    warehouse: Warehouse, departures: DataFrame, now: datetime, every: timedelta, half_life_days: float = HALF_LIFE_DAYS
+) -> bool:
     """Train and store the models if there are none yet or they have aged. Says whether it did."""
     table = warehouse.table(tables.HOURLY_MODELS)
     is_due = table.is_empty() or now.timestamp() - table.mark(_TRAINED_AT) >= every.total_seconds()
     if is_due:
-        table.overwrite(train(departures, now), {_TRAINED_AT: int(now.timestamp())})
+        table.overwrite(train(departures, now, half_life_days=half_life_days), {_TRAINED_AT: int(now.timestamp())})
     return is_due
 
 
@@ -99,7 +118,7 @@ def forecast(trained: DataFrame, now: datetime, models: Sequence[HourlyModel] =
         return (
             trained.where(F.col("measure") == model.measure)
             .withColumn("forecast_time", F.explode(hours_from(_hour_of(now), model.horizon_hours)))
-            .withColumns({f"every_{cycle}": F.col("slots")[_slot(cycle)] for cycle in _CYCLES})
+            .withColumns({f"every_{cycle}": F.col("slots")[_slot(cycle, _hour_number())] for cycle in _CYCLES})
             .select(
                 "measure",
                 "route_id",
@@ -117,8 +136,9 @@ def backtest(departures: DataFrame, now: datetime, models: Sequence[HourlyModel]
     """Per model: its error over a horizon that it was not trained on, beside that of each series' mean."""
     end = _hour_of(now)
     held_out = end - timedelta(hours=max(model.horizon_hours for model in models))
-    predictions = forecast(train(departures, held_out, models), held_out, models).fillna({"stop_id": ""})
-    actuals = _observed(departures, held_out, end, models).fillna({"stop_id": ""})
+    known, past = (departures.where(F.col("scheduled_departure_time") < int(at.timestamp())) for at in (held_out, end))
+    predictions = forecast(train(known, held_out, models), held_out, models).fillna({"stop_id": ""})
+    actuals = _observed(past, models).where(F.col("forecast_time") >= held_out).fillna({"stop_id": ""})
     judged = (
         predictions.join(actuals, [*_SERIES, "forecast_time"], "left")
         .withColumn("actual", F.coalesce("actual", F.when(_is_count(models), 0.0)))
@@ -141,8 +161,11 @@ def _is_count(models: Sequence[HourlyModel]) -> Column:
     return F.col("measure").isin([model.measure for model in models if model.mean_of is None])
 
 
-def _observed(departures: DataFrame, start: datetime, end: datetime, models: Sequence[HourlyModel]) -> DataFrame:
-    """The `actual` value of every series in each hour that has departures, from one pass over them."""
+def _observed(departures: DataFrame, models: Sequence[HourlyModel]) -> DataFrame:
+    """The `actual` value of every series in each hour that has departures, from one pass over them.
+
+    Feeds send the time 0 for "unknown", so that is no hour.
+    """
 
     def observation(model: HourlyModel) -> Column:
         counted = F.col("stop_id"), F.when(F.isnotnull("stop_id"), 1)
@@ -150,26 +173,61 @@ def _observed(departures: DataFrame, start: datetime, end: datetime, models: Seq
         return F.struct(F.lit(model.measure).alias("measure"), stop_id.alias("stop_id"), (value * 1.0).alias("value"))
 
     scheduled = F.col("scheduled_departure_time")
-    hour = F.timestamp_seconds(scheduled - scheduled % HOUR).alias("forecast_time")
+    hour = epoch_timestamp(scheduled - scheduled % HOUR).alias("forecast_time")
     return (
-        departures.where(scheduled.between(int(start.timestamp()), int(end.timestamp()) - 1))
+        departures.where(scheduled > 0)
         .select("route_id", hour, F.inline(F.array(*map(observation, models))))
-        .where("route_id IS NOT NULL AND value IS NOT NULL")
+        .where("route_id IS NOT NULL AND value IS NOT NULL AND forecast_time IS NOT NULL")
         .groupBy(*_SERIES, "forecast_time")
         .agg(F.when(_is_count(models), F.sum("value")).otherwise(F.avg("value")).alias("actual"))
     )
 
 
-def _slot(cycle: int) -> Column:
-    """Numbers the place of `forecast_time` in a cycle. The numbers of different cycles do not overlap."""
-    return F.expr(f"CAST({cycle} + pmod(unix_seconds(forecast_time) div {HOUR}, {cycle}) AS int)")
+def _hour_number() -> Column:
+    return F.expr(f"unix_seconds(forecast_time) div {HOUR}")
+
+
+def _slot(cycle: int, hour: Column) -> Column:
+    """Numbers the place of an hour in a cycle. The numbers of different cycles do not overlap."""
+    return (cycle + F.pmod(hour, F.lit(cycle))).cast("int")
+
+
+def _weighted_hours(is_count: Column, cycle: int, hour: Column) -> Column:
+    """The weight of a series' hours at this place in a cycle.
+
+    For a mean those are the observed hours. For a count they are all since the series began, and at
+    least a day's, so their weights form a geometric series.
+    """
+    decay, last_hour = F.col("decay"), F.col("last_hour")
+    youngest = F.pmod(last_hour - hour, F.lit(cycle))
+    turns = F.floor((F.greatest(last_hour - F.col("first_hour"), F.lit(23)) - youngest) / cycle) + 1
+    elapsed = F.pow(decay, youngest) * (1 - F.pow(decay, cycle * turns)) / (1 - F.pow(decay, cycle))
+    return F.when(is_count, elapsed).otherwise(or_else(F.col("slots")[_slot(cycle, hour)].hours, 0.0))
+
+
+def _noise(is_count: Column) -> Column:
+    """The share of a series' variance that the hour of the day leaves unexplained; 1 if it is too short to tell."""
+
+    def over_day(term: Callable[[Column, Column], Column]) -> Column:
+        def add(so_far: Column, hour: Column) -> Column:
+            sums, hours = F.col("slots")[_slot(24, hour)], _weighted_hours(is_count, 24, hour)
+            return so_far + or_else(term(sums, hours), 0.0)
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(23)), F.lit(0.0), add)
+
+    overall, hours = F.col("slots")[1], _weighted_hours(is_count, 1, F.lit(0))
+    # An hour of the day shows its noise only from its second turn on.
+    repeats = over_day(lambda _, turns: F.greatest(turns - 1, F.lit(0.0)))
+    within = (overall.squares - over_day(lambda sums, turns: F.try_divide(sums.total**2, turns))) / repeats
+    variance = (overall.squares - overall.total**2 / hours) / (hours - 1)
+    return F.when(repeats >= _MIN_REPEATS, clamp(or_else(F.try_divide(within, variance), 1.0), 0.0, 1.0)).otherwise(1.0)
 
 
 def _blended(model: HourlyModel, moment: str, cycles: Sequence[int] = _CYCLES) -> Column:
     """The mean of a summed `moment`, refined through the patterns from coarse to fine."""
     estimate = F.lit(0.0)
-    for cycle, prior in zip(cycles, (0, *model.prior_hours), strict=False):
-        all_hours = F.lit(TRAINING_WEEKS * _CYCLES[-1] // cycle)
-        hours = all_hours if model.mean_of is None else or_else(f"every_{cycle}.hours", 0)
+    for cycle, prior_hours in zip(cycles, (0, *model.prior_hours), strict=False):
+        hours = _weighted_hours(F.lit(model.mean_of is None), cycle, _hour_number())
+        prior = prior_hours * F.greatest("noise", F.lit(_LEAST_NOISE))
         estimate = (or_else(f"every_{cycle}.{moment}", 0.0) + prior * estimate) / (hours + prior)
     return estimate

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.agencies import of_agency
 from routeloom.functions.basics import or_else, whole_quotient
-from routeloom.functions.clock import MINUTE, epoch_date, epoch_hour, hours_from
+from routeloom.functions.clock import MINUTE, day_of_week, epoch_date, epoch_hour, hours_from
 from routeloom.functions.service import MAX_TYPICAL_DELAY, is_rush_hour
 
 PROFILE_SPAN = timedelta(days=30)
@@ -34,6 +34,16 @@ def demand_by_profile(departures: DataFrame, now: datetime, hours: int = 24, age
     )
 
 
+def typical_week(departures: DataFrame, now: datetime, agency: str | None = None) -> DataFrame:
+    """Each agency's departures per hour of the week, and their mean over the dates that had any."""
+    day, hour = epoch_date("scheduled_departure_time"), epoch_hour("scheduled_departure_time")
+    recent = departures.where(of_agency(agency) & _in_profile(now))
+    dates = recent.groupBy("agency", day.alias("day"), hour.alias("hour_of_day")).count()
+    return dates.groupBy("agency", day_of_week("day").alias("day_of_week"), "hour_of_day").agg(
+        F.sum("count").alias("departures"), F.count("*").alias("dates_seen"), F.avg("count").alias("avg_departures")
+    )
+
+
 def delay_by_profile(departures: DataFrame, now: datetime, hours: int = 24, route_id: str | None = None) -> DataFrame:
     """Each route's usual lateness, in minutes, for each coming hour; 0 where it has not been late."""
     wanted = F.isnotnull("route_id") if route_id is None else F.col("route_id") == route_id

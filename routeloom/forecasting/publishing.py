@@ -1,7 +1,7 @@
 """Store daily forecasts, and serve them by horizon."""
 
 import logging
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,13 +10,11 @@ from routeloom import tables
 from routeloom.functions.agencies import ALL_AGENCIES, of_agency
 from routeloom.functions.clock import utc_date
 from routeloom.operators.dedup import last_per_key
-from routeloom.reports.health import least_punctual_first
 from routeloom.storage.warehouse import Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
 KEEP_FOR = timedelta(hours=24)
-FALLBACK_ROUTES = 10
 
 
 def publish(table: Table, forecast: DataFrame, now: datetime) -> int:
@@ -35,7 +33,7 @@ def publish(table: Table, forecast: DataFrame, now: datetime) -> int:
 
 def newest(stored: DataFrame) -> DataFrame:
     """The last published forecast of each route and date."""
-    return last_per_key(stored, ["route_id", "agency", "forecast_date"], ["generated_at"]).drop("generated_at")
+    return last_per_key(stored, ["route_id", "agency", "forecast_date"], ["generated_at"])
 
 
 def all_published(warehouse: Warehouse) -> DataFrame:
@@ -69,19 +67,6 @@ def by_date(forecast: DataFrame) -> DataFrame:
     return forecast.orderBy("forecast_date", "route_short_name", "agency", "route_id")
 
 
-def delay_placeholders(health: DataFrame, today: date) -> DataFrame:
-    """What stands in for a missing delay forecast: today's least punctual routes, with no figure."""
-    worst = least_punctual_first(health).limit(FALLBACK_ROUTES)
-    return worst.select(
-        "route_id",
-        F.col("route_name").alias("route_short_name"),
-        "agency",
-        F.lit(today).alias("forecast_date"),
-        F.lit(0.0).alias("predicted_avg_delay"),
-        F.lit(0.0).alias("predicted_median_delay"),
-    )
-
-
 def daily_totals(demand: DataFrame) -> DataFrame:
     """A served demand forecast per agency and day, with the agency's peak day and a crowding estimate."""
     days = demand.groupBy("agency", "forecast_date").agg(

@@ -1,5 +1,6 @@
 """Named jobs that train models and publish their forecasts, and named reports on forecasts."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +12,29 @@ from routeloom.forecasting.windows import history_start
 from routeloom.functions.agencies import ALL_AGENCIES
 from routeloom.functions.clock import utc_date
 from routeloom.raw.current import Timetable
-from routeloom.reports.health import rate_routes
-from routeloom.reports.network import Network
 from routeloom.sources.inputs import DEFAULT_NOW
 from routeloom.storage.scratch import materialize
-from routeloom.storage.warehouse import TableSource, Warehouse
+from routeloom.storage.warehouse import TableSource, TableSpec, Warehouse
 from routeloom.views import open_tables
 
 DELAY_TRAINING_VIEW = "delay_training_series"
 
 
 def demand_forecast_7d(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    by_trip: bool = False,
 ) -> DataFrame:
     """Publish each route's scheduled departures for the next seven days, with bounds.
 
-    The model learns from 90 days of the route's total in `route_performance`. For observed demand, see
-    `live_demand_forecast_7d`.
+    The model learns from 90 days of the route's total in `route_performance` or, with `by_trip`, in
+    `route_performance_by_trip`. For observed demand, see `live_demand_forecast_7d`.
     """
     table = Warehouse.at(spark, warehouse_dir).table(tables.DEMAND_FORECAST)
-    publishing.publish(table, _demand_forecast(open_tables(spark, data_dir), now), now)
-    return table.read().where(F.col("generated_at") == now).drop("generated_at")
+    publishing.publish(table, _demand_forecast(open_tables(spark, data_dir), now, by_trip), now)
+    return table.read().where(F.col("generated_at") == now).drop("basis", "generated_at")
 
 
 def demand_outlook(
@@ -39,7 +42,8 @@ def demand_outlook(
 ) -> DataFrame:
     """Serve the demand forecast of every route for the dates that the next `hours` reach.
 
-    It is the one published in the warehouse or, where there is none, a fresh one.
+    It is the one published in the warehouse or, where there is none, a fresh one. `generated_at` tells its age,
+    and `basis` the mart whose totals it rests on.
     """
     return publishing.by_date(_served_demand(open_tables(spark, data_dir), now, hours, agency))
 
@@ -84,26 +88,18 @@ def delay_forecast_7d(
     """
     table = Warehouse.at(spark, warehouse_dir).table(tables.DELAY_FORECAST)
     publishing.publish(table, _delay_forecast(open_tables(spark, data_dir), now), now)
-    return publishing.within(publishing.newest(table.read()), now, hours, agency)
+    return publishing.within(publishing.newest(table.read()), now, hours, agency).drop("generated_at")
 
 
 def delay_outlook(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 6, agency: str = ALL_AGENCIES
 ) -> DataFrame:
-    """Serve the delay forecast for the next `hours` or, if there is none, the ten least punctual routes.
+    """Serve the delay forecast for the dates that the next `hours` reach; no rows if there is none.
 
-    It is the one published in the warehouse or, where none ever was, a fresh one.
+    It is the one published in the warehouse or, where none ever was, a fresh one. `generated_at` tells its age.
     """
-    source = open_tables(spark, data_dir)
-    if source.stores(tables.DELAY_FORECAST):
-        forecast = publishing.newest(source.read(tables.DELAY_FORECAST))
-    else:
-        forecast = materialize(_delay_forecast(source, now))
-    outlook, basis = publishing.by_date(publishing.within(forecast, now, hours, agency)), "forecast"
-    if outlook.isEmpty():
-        health = rate_routes(Network(Timetable(source), agency), source.read(tables.LANDING_DEPARTURES))
-        outlook, basis = publishing.delay_placeholders(health, utc_date(now)), "route_health"
-    return outlook.drop("lower_bound", "upper_bound").withColumn("source", F.lit(basis))
+    forecast = _published_or_fresh(open_tables(spark, data_dir), tables.DELAY_FORECAST, _delay_forecast, now)
+    return publishing.by_date(publishing.within(forecast, now, hours, agency))
 
 
 def delay_forecast_backtest(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -117,13 +113,15 @@ def hourly_forecast_models(
     warehouse_dir: str | None = None,
     now: datetime = DEFAULT_NOW,
     retrain_days: int = 7,
+    half_life_days: float = hourly.HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast by the hour: demand per route and stop and crowding for 24 hours, delay for 48.
 
-    The models are stored, and retrained when they are `retrain_days` old.
+    The models learn from all history, in which an hour counts half as much for every `half_life_days` of its
+    age. They are stored, and retrained when they are `retrain_days` old.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    hourly.retrain_if_due(warehouse, _departures(spark, data_dir), now, timedelta(retrain_days))
+    hourly.retrain_if_due(warehouse, _departures(spark, data_dir), now, timedelta(retrain_days), half_life_days)
     return hourly.forecast(warehouse.read(tables.HOURLY_MODELS), now)
 
 
@@ -153,7 +151,7 @@ def demand_profile_forecast(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, hours: int = 24, agency: str = ALL_AGENCIES
 ) -> DataFrame:
     """Forecast demand for the coming hours without a model, from the last 30 days by hour and weekday."""
-    return profiles.demand_by_profile(_departures(spark, data_dir), now, hours, agency)
+    return profiles.demand_by_profile(_last_months_departures(spark, data_dir, now), now, hours, agency)
 
 
 def delay_profile_forecast(
@@ -163,22 +161,41 @@ def delay_profile_forecast(
     return profiles.delay_by_profile(_departures(spark, data_dir), now, hours, route_id)
 
 
+def weekly_demand_pattern(
+    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, agency: str = ALL_AGENCIES
+) -> DataFrame:
+    """Each agency's typical week: mean departures per weekday and hour over the last 30 days.
+
+    The mean is over the dates on which that hour was watched, so gaps in polling do not lower it.
+    """
+    return profiles.typical_week(_last_months_departures(spark, data_dir, now), now, agency)
+
+
+def _last_months_departures(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    return open_tables(spark, data_dir).read_from(tables.RAW_DEPARTURES, utc_date(now - profiles.PROFILE_SPAN))
+
+
 def _departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_tables(spark, data_dir).read(tables.RAW_DEPARTURES)
 
 
-def _demand_forecast(source: TableSource, now: datetime) -> DataFrame:
-    return demand.forecast_scheduled_demand(demand.scheduled_totals(source), utc_date(now))
+def _demand_forecast(source: TableSource, now: datetime, by_trip: bool = False) -> DataFrame:
+    return demand.forecast_scheduled_demand(demand.scheduled_totals(source, by_trip), utc_date(now))
 
 
 def _served_demand(source: TableSource, now: datetime, hours: int, agency: str) -> DataFrame:
-    if source.stores(tables.DEMAND_FORECAST):
-        forecast = publishing.newest(source.read(tables.DEMAND_FORECAST))
-    else:
-        forecast = _demand_forecast(source, now)
+    forecast = _published_or_fresh(source, tables.DEMAND_FORECAST, _demand_forecast, now)
     return publishing.within(forecast, now, hours, agency)
 
 
+def _published_or_fresh(
+    source: TableSource, spec: TableSpec, fresh: Callable[[TableSource, datetime], DataFrame], now: datetime
+) -> DataFrame:
+    if source.stores(spec):
+        return publishing.newest(source.read(spec))
+    return fresh(source, now).withColumn("generated_at", F.lit(now))
+
+
 def _delay_series(source: TableSource, now: datetime) -> DataFrame:
     today = utc_date(now)
     return delay.daily_delays(source.read(tables.RAW_DEPARTURES, history_start(today)), today)

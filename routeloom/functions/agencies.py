@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from routeloom.functions.basics import ColumnOrName, column, decode, first_match, or_else
 
 ALL_AGENCIES = "All"
+# One agency or several. None and `ALL_AGENCIES` stand for all.
+AgencyFilter = str | Sequence[str] | None
 
 
-def of_agency(agency: str | None) -> Column:
-    """Filter on the `agency` column. None and `ALL_AGENCIES` keep every row."""
-    return F.lit(True) if agency in (None, ALL_AGENCIES) else F.col("agency") == agency
+def means_all(agency: AgencyFilter) -> bool:
+    return agency is None or ALL_AGENCIES in _listed(agency)
+
+
+def of_agency(agency: AgencyFilter) -> Column:
+    """Filter on the `agency` column."""
+    return F.lit(True) if means_all(agency) else F.col("agency").isin(_listed(agency))
 
 
 def id_prefix(global_id: ColumnOrName, otherwise: Column | str | None = None) -> Column:
@@ -50,3 +56,7 @@ def path_agency(path: ColumnOrName) -> Column:
     segments = F.split(path, "/")
     place = F.array_position(segments, "gtfs").cast("int")
     return or_else(F.when(place > 0, F.get(segments, place)), "UNKNOWN")
+
+
+def _listed(agency: str | Sequence[str]) -> list[str]:
+    return [agency] if isinstance(agency, str) else list(agency)

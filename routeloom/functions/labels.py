@@ -31,6 +31,11 @@ def route_type_name(code: ColumnOrName) -> Column:
     return decode(code, ROUTE_TYPES, "Other")
 
 
+def route_type_or_number(code: ColumnOrName) -> Column:
+    """Unlike `route_type_name`, this keeps extended codes apart, as in "Type 700"."""
+    return decode(code, ROUTE_TYPES, F.coalesce(F.concat(F.lit("Type "), code), F.lit("Unknown")))
+
+
 def location_type_name(code: ColumnOrName) -> Column:
     return decode(code, LOCATION_TYPES, "Unknown")
 

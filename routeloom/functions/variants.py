@@ -5,12 +5,17 @@ it to a declared schema nulls only the element that does not fit, where `from_js
 whole list around it.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from routeloom.functions.basics import ColumnOrName
 
+# Put after a text to see whether the parser got to its end. It is random, so that no text can supply it.
+END_MARKER = f"end_{secrets.token_hex(16)}"
+
 
 def parsed_json(text: ColumnOrName) -> Column:
     """Generator: the text as one variant, null unless all of it is a single JSON value.
@@ -19,11 +24,11 @@ def parsed_json(text: ColumnOrName) -> Column:
     inside a list whose closing marker must be reached. Being a generator also keeps the optimizer
     from repeating the parse in every filter on its result.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
     return F.explode(
         F.transform(
             F.array(wrapped),
-            lambda pair: F.when(field(pair, "$[1]", "string") == "end", field(pair, "$[0]")),
+            lambda pair: F.when(field(pair, "$[1]", "string") == END_MARKER, field(pair, "$[0]")),
         )
     )
 

@@ -21,7 +21,7 @@ from routeloom.storage.scratch import Scratch
 from routeloom.storage.warehouse import Warehouse
 
 INITIAL_LOAD_DATE = date(2025, 8, 1)
-# A nested feed row is a preview: it holds the other members whole, but only this many stop times.
+# A nested feed row is a preview: it holds the other members whole, but by default only this many stop times.
 PREVIEW_STOP_TIMES = 1_000
 
 _LANDING_TABLES = {
@@ -79,12 +79,15 @@ def reload_members(warehouse: Warehouse, archives: DataFrame, members: Sequence[
         _replace_feeds(together, unpacked, scratch.keep(_latest_per_feed(_readable(unpacked))), members)
 
 
-def load_nested_feeds(warehouse: Warehouse, archives: DataFrame, dry_run: bool = False) -> DataFrame:
+def load_nested_feeds(
+    warehouse: Warehouse, archives: DataFrame, dry_run: bool = False, stop_times: int | None = PREVIEW_STOP_TIMES
+) -> DataFrame:
     """Store each archive as one row with its members as lists, and return the table.
 
+    The row has the first `stop_times` of those, or all for None, and always their full count.
     A dry run stores nothing and returns the rows that it would have stored.
     """
-    limits = {"routes": None, "stops": None, "trips": None, "stop_times": PREVIEW_STOP_TIMES, "calendar": None}
+    limits = {"routes": None, "stops": None, "trips": None, "stop_times": stop_times, "calendar": None}
     described = archives.select(
         "source_file",
         path_agency("source_file").alias("path_agency"),
@@ -100,15 +103,17 @@ def load_nested_feeds(warehouse: Warehouse, archives: DataFrame, dry_run: bool =
 
 
 def _readable(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where("member IS NULL AND readable").select(*feeds.DOWNLOAD.names)
+    """The downloads of which every file is readable."""
+    files = unpacked.where("member IS NULL").groupBy(*feeds.DOWNLOAD.names)
+    return files.agg(F.every("readable").alias("readable")).where("readable").drop("readable")
 
 
 def _up_to_first_stops(unpacked: DataFrame) -> DataFrame:
     """Each agency's readable downloads up to the first that has a stop; all of them if none has."""
-    order = F.struct(*_DOWNLOAD_ORDER)
-    with_stops = unpacked.where(F.col("member") == feeds.STOPS.file_name)
+    order, readable = F.struct(*_DOWNLOAD_ORDER), _readable(unpacked)
+    with_stops = matching(readable, unpacked.where(F.col("member") == feeds.STOPS.file_name).select("source_file"))
     firsts = with_stops.groupBy("agency").agg(F.min(order).alias("first"))
-    return lookup(_readable(unpacked), firsts, ["agency"]).where(order <= F.coalesce("first", order)).drop("first")
+    return lookup(readable, firsts, ["agency"]).where(order <= F.coalesce("first", order)).drop("first")
 
 
 def _latest_per_feed(downloads: DataFrame) -> DataFrame:

@@ -1,15 +1,27 @@
-"""Start a warehouse from landing tables that were exported elsewhere."""
+"""Take landing tables that were exported elsewhere into a warehouse."""
 
 from collections.abc import Sequence
 from functools import partial
 
 from routeloom import tables
+from routeloom.ingest.progress import unread
+from routeloom.operators.dedup import greatest_per_key
 from routeloom.session import run_together
 from routeloom.sources.inputs import Inputs
+from routeloom.storage.merge import upsert
 from routeloom.storage.warehouse import TableSpec, Warehouse
 
 
 def import_landing(warehouse: Warehouse, inputs: Inputs, specs: Sequence[TableSpec] = tables.LANDING_TABLES) -> None:
-    """Copy the like-named input tables, where there are any. Tables that exist already are left alone."""
-    missing = [warehouse.table(spec) for spec in specs if inputs.has(spec.name) and not warehouse.stores(spec)]
-    run_together(warehouse.spark, [partial(table.append, inputs.read(table.spec.name)) for table in missing])
+    """Add every file of the like-named input tables exactly once, beside whatever other jobs have landed."""
+    run_together(warehouse.spark, [partial(_import_table, warehouse, inputs, spec) for spec in specs])
+
+
+def _import_table(warehouse: Warehouse, inputs: Inputs, spec: TableSpec) -> None:
+    if delivery := unread(warehouse, inputs, spec.name, tables.LANDING):
+        with warehouse.transaction() as together:
+            if spec.name == tables.LOAD_HISTORY.name:
+                upsert(together.table(spec), delivery.rows, ["last_load_timestamp"], keep=greatest_per_key)
+            else:
+                together.table(spec).append(delivery.rows)
+            delivery.mark_as_read(together)

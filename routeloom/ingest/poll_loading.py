@@ -9,7 +9,7 @@ from routeloom.functions.clock import folder_hour, iso_timestamp
 from routeloom.functions.variants import field, has, is_object
 from routeloom.ingest.rejects import report_files
 from routeloom.sources.documents import FILE_COLUMNS, parse_files
-from routeloom.storage.warehouse import TableSpec, Warehouse
+from routeloom.storage.warehouse import Table, Warehouse
 
 REQUIRED_FIELDS = ("stop", "departures", "timestamp")
 
@@ -21,6 +21,8 @@ def load_departure_files(warehouse: Warehouse, files: DataFrame, dry_run: bool =
     """
     stated_time = iso_timestamp(field("document", "$.timestamp", "string"))
     fetch_time = F.when(has("document", "timestamp"), stated_time).otherwise(F.col("ingestion_timestamp"))
+    table = warehouse.table(tables.RAW_DEPARTURE_DOCUMENTS)
+    files = _not_loaded(table, files)
     documents = _objects(files).select(
         *FILE_COLUMNS,
         or_else(field("document", "$.stop.global_stop_id", "string"), "").alias("stop_global_id"),
@@ -30,7 +32,7 @@ def load_departure_files(warehouse: Warehouse, files: DataFrame, dry_run: bool =
         has("document", *REQUIRED_FIELDS).alias("has_required_fields"),
         "raw_json",
     )
-    return _load(warehouse, tables.RAW_DEPARTURE_DOCUMENTS, files, documents, dry_run)
+    return _load(table, files, documents, dry_run)
 
 
 def load_stop_files(warehouse: Warehouse, files: DataFrame, dry_run: bool = False) -> DataFrame:
@@ -39,6 +41,8 @@ def load_stop_files(warehouse: Warehouse, files: DataFrame, dry_run: bool = Fals
     A dry run stores nothing and returns the rows that it would have appended.
     """
     stops = F.coalesce(field("document", "$.stops", "array<variant>"), F.array())
+    table = warehouse.table(tables.RAW_STOP_DOCUMENTS)
+    files = _not_loaded(table, files)
     listed = _objects(files).withColumn("stops", stops)
     documents = listed.select(
         *FILE_COLUMNS,
@@ -47,21 +51,22 @@ def load_stop_files(warehouse: Warehouse, files: DataFrame, dry_run: bool = Fals
         F.size("stops").alias("stops_count"),
         F.to_json(F.struct("stops")).alias("raw_json"),
     )
-    return _load(warehouse, tables.RAW_STOP_DOCUMENTS, files, documents, dry_run)
+    return _load(table, files, documents, dry_run)
+
+
+def _not_loaded(table: Table, files: DataFrame) -> DataFrame:
+    return files if table.is_empty() else files.join(table.read(), "ingestion_id", "left_anti")
 
 
 def _objects(files: DataFrame) -> DataFrame:
     return parse_files(files).where(is_object("document"))
 
 
-def _load(warehouse: Warehouse, spec: TableSpec, files: DataFrame, documents: DataFrame, dry_run: bool) -> DataFrame:
-    table = warehouse.table(spec)
-    if not table.is_empty():
-        documents = documents.join(table.read(), "ingestion_id", "left_anti")
+def _load(table: Table, files: DataFrame, documents: DataFrame, dry_run: bool) -> DataFrame:
     if dry_run:
         return documents
     table.append(documents)
     # What did not arrive was rejected, which the ids tell without parsing anything again.
     rejected = files.join(table.read(), "ingestion_id", "left_anti")
-    report_files(warehouse, spec.name, rejected, "ingestion_timestamp", "not a JSON object")
+    report_files(table.warehouse, table.spec.name, rejected, "ingestion_timestamp", "not a JSON object")
     return table.read()

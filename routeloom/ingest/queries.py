@@ -45,7 +45,7 @@ def feed_landing_load(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, inputs, [*tables.LANDED_TIMETABLE, tables.LOAD_HISTORY])
-    feed_loading.load_feeds(warehouse, inputs.read("feed_archives"), skip_landed=not all_agencies)
+    feed_loading.load_feeds(warehouse, inputs.downloads(), skip_landed=not all_agencies)
     return warehouse.read(tables.LOAD_HISTORY)
 
 
@@ -67,7 +67,7 @@ def feed_stops_reload(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, inputs, [tables.LANDING_STOPS])
-    feed_loading.reload_members(warehouse, inputs.read("feed_archives"), [feeds.STOPS])
+    feed_loading.reload_members(warehouse, inputs.downloads(), [feeds.STOPS])
     return warehouse.read(tables.LANDING_STOPS)
 
 
@@ -79,20 +79,24 @@ def feed_calendars_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     calendars = (tables.FEED_CALENDAR, tables.FEED_CALENDAR_DATES)
     import_landing(warehouse, inputs, calendars)
-    feed_loading.reload_members(warehouse, inputs.read("feed_archives"), feeds.CALENDAR_MEMBERS)
+    feed_loading.reload_members(warehouse, inputs.downloads(), feeds.CALENDAR_MEMBERS)
     return service_spans(running_dates(*map(warehouse.read, calendars)))
 
 
 def feed_documents_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dry_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dry_run: bool = False,
+    stop_times: int | None = feed_loading.PREVIEW_STOP_TIMES,
 ) -> DataFrame:
     """Store each archive as one nested row for browsing; returns the sizes of its lists.
 
-    The row holds all routes, stops, trips and calendar entries, and the first thousand stop times. With
-    `dry_run`, nothing is stored.
+    The row holds all routes, stops, trips and calendar entries, the first `stop_times` (all, if that is 0),
+    and every member's full row count. With `dry_run`, nothing is stored.
     """
-    archives = Inputs(spark, data_dir).documents("feed_archives")
-    return feed_loading.load_nested_feeds(Warehouse.at(spark, warehouse_dir), archives, dry_run).selectExpr(
+    archives, warehouse = Inputs(spark, data_dir).documents("feed_archives"), Warehouse.at(spark, warehouse_dir)
+    return feed_loading.load_nested_feeds(warehouse, archives, dry_run, stop_times or None).selectExpr(
         "source_file",
         "path_agency",
         "file_size_bytes",

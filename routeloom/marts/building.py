@@ -1,43 +1,50 @@
 """Jobs that feed the live marts, and those for the marts that are rebuilt as a whole."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from routeloom import tables
-from routeloom.marts.performance import performance_mart
 from routeloom.marts.recommendations import worded_recommendations
 from routeloom.marts.refresh import ALL_MARTS, Mart, refresh_marts
 from routeloom.marts.summary import LiveMarts
-from routeloom.raw.current import TIMETABLE_SOURCES
-from routeloom.raw.merges import merge_newer_departures, merge_newer_timetable_rows
-from routeloom.session import run_together
-from routeloom.storage.warehouse import TableSource, Warehouse
+from routeloom.raw.merges import merge_landed_departures, merge_landed_timetable
+from routeloom.storage.warehouse import TableSpec, Warehouse
+from routeloom.views import Views
 
 
-def merge_dimensions(warehouse: Warehouse, landed: TableSource, marts: Sequence[Mart] = ALL_MARTS) -> None:
+def merge_dimensions(warehouse: Warehouse, source: Views | Warehouse, marts: Sequence[Mart] = ALL_MARTS) -> None:
     """Merge the landed timetable tables that these marts take descriptions from."""
-    merges = [
-        partial(merge_newer_timetable_rows, warehouse, raw, landed.read(landing))
-        for raw, landing in TIMETABLE_SOURCES
-        if any(raw in mart.dimensions for mart in marts)
-    ]
-    run_together(warehouse.spark, merges)
+    merge_landed_timetable(warehouse, source, [raw for mart in marts for raw in mart.dimensions])
 
 
-def update_marts(warehouse: Warehouse, landed_reports: DataFrame) -> None:
-    """Merge the reports landed since the last run, and bring the four live marts up to date."""
-    merge_newer_departures(warehouse, landed_reports)
-    refresh_marts(warehouse)
+def update_marts(
+    warehouse: Warehouse, source: Views | Warehouse, marts: Sequence[Mart] = ALL_MARTS, cutoffs: Sequence[datetime] = ()
+) -> None:
+    """Merge what has landed in `source` since the last run, and bring the marts up to date, also after each cutoff."""
+    refresh = partial(refresh_marts, warehouse, marts)
+    merge_dimensions(warehouse, source, marts)
+    merge_landed_departures(warehouse, source, cutoffs, refresh)
+    refresh()
 
 
 def refresh_recommendations(warehouse: Warehouse) -> None:
     """Refresh the four live marts, then replace the recommendations that rest on them."""
     refresh_marts(warehouse)
-    warehouse.table(tables.DECISION_SUPPORT).overwrite(worded_recommendations(LiveMarts.of(warehouse)))
+    rebuild_if_stale(warehouse, tables.DECISION_SUPPORT, tables.LIVE_MARTS, _recommendations)
+
+
+def rebuild_if_stale(
+    warehouse: Warehouse, spec: TableSpec, sources: Sequence[TableSpec], build: Callable[[Warehouse], DataFrame]
+) -> None:
+    """Replace a table as a whole, unless neither it nor any of the `sources` that it is built from has changed."""
+    table = warehouse.table(spec)
+    versions = {source.name: warehouse.table(source).version() for source in sources}
+    if any(table.mark(name) != version for name, version in (versions | {spec.name: table.version()}).items()):
+        table.overwrite(build(warehouse), versions | {spec.name: table.version() + 1})
 
 
-def rebuild_performance(warehouse: Warehouse, service: DataFrame, departures: DataFrame) -> DataFrame:
-    """Replace the route performance mart, from routes' scheduled `service` and the raw departures."""
-    return warehouse.rebuild(tables.ROUTE_PERFORMANCE, performance_mart(service, departures))
+def _recommendations(warehouse: Warehouse) -> DataFrame:
+    return worded_recommendations(LiveMarts.of(warehouse))

@@ -1,22 +1,31 @@
 """Work out which route-days a set of changed departures affects."""
 
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.functions.basics import clamp
 from routeloom.functions.clock import DAY
 from routeloom.marts.grain import ROUTE_DAY, with_route_hour
 from routeloom.marts.reliability import LONGEST_HEADWAY
 from routeloom.operators.joins import matching
+from routeloom.storage.scratch import Scratch
 from routeloom.storage.warehouse import Table
 
+# Times outside these days since 1970 are searched for as one stretch on either side.
+_FIRST_DAY, _LAST_DAY = -2, 50_000
+_MAX_STRETCHES = 32
+
 
 class RouteDays(NamedTuple):
-    """Some route-days, the partitions that they lie in, and all of their raw departures."""
+    """Some route-days, and all of their raw departures."""
 
     days: DataFrame
-    partitions: set[str]
     departures: DataFrame
 
     @classmethod
@@ -24,7 +33,7 @@ class RouteDays(NamedTuple):
         midnights = days.select((F.unix_date("departure_date").cast("long") * DAY).alias("scheduled_departure_time"))
         partitions, days = raw.partitions_of(midnights), days.select(*ROUTE_DAY)
         departures = matching(with_route_hour(raw.read(partitions)), days)
-        return cls(days, partitions, departures.select(*raw.spec.schema.names))
+        return cls(days, departures.select(*raw.spec.schema.names))
 
 
 def days_of(changed: DataFrame) -> DataFrame:
@@ -32,11 +41,41 @@ def days_of(changed: DataFrame) -> DataFrame:
     return with_route_hour(changed).select(*ROUTE_DAY).distinct()
 
 
-def days_by_headway(changed: DataFrame, departures: DataFrame) -> DataFrame:
-    """The route-days that recomputing headways involves, and whether each `is_changed` itself.
+def days_by_headway(changed: DataFrame, raw: Table, scratch: Scratch) -> tuple[RouteDays, RouteDays]:
+    """The route-days whose headways change: alone, and with the days that recomputing them needs.
 
     A changed departure also alters the headway of its successor, which may be scheduled on another
     day. Recomputing a day in turn needs the days that hold the predecessors of its departures.
+    Both are looked for only among the departures that left at about the same time.
+    """
+    altered = RouteDays.of(raw, scratch.keep(_involved(changed, departures_near(changed, raw)).where("is_changed")))
+    nearby = departures_near(changed.unionByName(altered.departures.select(changed.columns)), raw)
+    return altered, RouteDays.of(raw, scratch.keep(_involved(changed, nearby)))
+
+
+def departures_near(departures: DataFrame, raw: Table) -> DataFrame:
+    """The raw departures that left on the same days as these, or within a headway of them.
+
+    The filter is a few stretches of time, by which the scan skips all other files and row groups.
+    """
+    ends = (F.col("actual_departure_time").cast("double") + step for step in (-LONGEST_HEADWAY, LONGEST_HEADWAY))
+    day = F.explode(F.array(*(clamp(F.floor(end / DAY), _FIRST_DAY, _LAST_DAY) for end in ends)))
+    timed = departures.where("actual_departure_time IS NOT NULL")
+    days = sorted(one for (one,) in timed.select(day).distinct().collect())
+    gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+    gaps = sorted(nlargest(_MAX_STRETCHES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [*days[:1], *chain.from_iterable(gaps), *days[-1:]]
+    return raw.read().where(reduce(or_, map(_left_between, edges[::2], edges[1::2]), F.lit(False)))
+
+
+def _left_between(first_day: int, last_day: int) -> Column:
+    start = first_day * DAY if first_day > _FIRST_DAY else -(2**63)
+    end = (last_day + 1) * DAY if last_day < _LAST_DAY else 2**63
+    return F.col("actual_departure_time").between(start, end - 1)
+
+
+def _involved(changed: DataFrame, departures: DataFrame) -> DataFrame:
+    """The route-days of `departures` that a change involves, and whether each `is_changed` itself.
 
     Neighbours are found by slots of actual time, each as long as the longest headway. A route has
     only a dozen of those a day, however many departures it has, so the windows here stay small.

@@ -8,7 +8,7 @@ from routeloom.functions.clock import day_of_week
 from routeloom.functions.keys import surrogate_key
 from routeloom.functions.service import day_period
 from routeloom.marts.grain import ROUTE_DAY, with_route_hour
-from routeloom.operators.joins import lookup
+from routeloom.operators.joins import lookup, matching
 from routeloom.raw.current import routes_by_id
 
 # The intensity score from each number of daily departures upward.
@@ -27,10 +27,7 @@ def demand_mart(departures: DataFrame, stops: DataFrame, routes: DataFrame) -> D
 
 def with_timetable_details(days: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
     """Complete daily counts into mart rows. Given mart rows, it renews what they take from the timetable."""
-    places = stops.selectExpr("stop_id AS stop_global_id", *_STOP_DETAILS)
-    lines = routes_by_id(routes, "route_long_name", "route_type").withColumnRenamed("route_id", "route_global_id")
-    placed = lookup(days.drop(*_STOP_DETAILS, *_ROUTE_DETAILS), places, ["stop_global_id"])
-    return lookup(placed, lines, ["route_global_id"]).select(
+    return _described(days.drop(*_STOP_DETAILS, *_ROUTE_DETAILS), stops, routes).select(
         surrogate_key(*_STOP_DAY).alias("id"),
         "stop_global_id",
         "stop_name",
@@ -51,10 +48,24 @@ def with_timetable_details(days: DataFrame, stops: DataFrame, routes: DataFrame)
     )
 
 
+def redescribed_rows(mart: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """The mart rows whose stop or route the timetable now describes otherwise, renewed."""
+    pair, details = ("stop_global_id", "route_global_id"), (*_STOP_DETAILS, *_ROUTE_DETAILS)
+    stored = mart.select(*pair, F.struct(*details).alias("stored")).distinct()
+    outdated = _described(stored, stops, routes).where(F.col("stored") != F.struct(*details))
+    return with_timetable_details(matching(mart, outdated.select(*pair)), stops, routes)
+
+
 def intensity_score(departures: Column) -> Column:
     return first_match((departures >= least, score) for least, score in INTENSITY_SCORES.items())
 
 
+def _described(rows: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
+    places = stops.selectExpr("stop_id AS stop_global_id", *_STOP_DETAILS)
+    lines = routes_by_id(routes, "route_long_name", "route_type").withColumnRenamed("route_id", "route_global_id")
+    return lookup(lookup(rows, places, ["stop_global_id"]), lines, ["route_global_id"])
+
+
 def _daily_counts(departures: DataFrame) -> DataFrame:
     hours = (
         with_route_hour(departures.where("stop_id IS NOT NULL AND route_id IS NOT NULL"))

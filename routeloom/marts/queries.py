@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import tables
-from routeloom.marts import performance, refresh
-from routeloom.marts.building import merge_dimensions, rebuild_performance
+from routeloom.marts import occupancy, performance, refresh
+from routeloom.marts.building import update_marts
 from routeloom.marts.recommendations import most_urgent_first, recommend, worded_recommendations
 from routeloom.marts.reliability import headways
 from routeloom.marts.summary import LiveMarts, summary_by_activity, summary_by_day
 from routeloom.raw.current import Timetable
-from routeloom.raw.merges import merge_newer_departures
 from routeloom.storage.warehouse import Warehouse
 from routeloom.timetable.facts import departures_by_trip
 from routeloom.views import open_tables
@@ -64,7 +63,8 @@ def route_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """
     source = open_tables(spark, data_dir)
     service = performance.service_by_agency(Timetable(source))
-    return rebuild_performance(Warehouse.at(spark, warehouse_dir), service, source.read(tables.RAW_DEPARTURES))
+    mart = performance.performance_mart(service, source.read(tables.RAW_DEPARTURES))
+    return Warehouse.at(spark, warehouse_dir).rebuild(tables.ROUTE_PERFORMANCE, mart)
 
 
 def route_performance_by_trip(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -72,7 +72,8 @@ def route_performance_by_trip(spark: SparkSession, data_dir: str, warehouse_dir:
     source = open_tables(spark, data_dir)
     timetable = Timetable(source)
     service = performance.service_by_trip(timetable.routes, departures_by_trip(timetable))
-    return rebuild_performance(Warehouse.at(spark, warehouse_dir), service, source.read(tables.RAW_DEPARTURES))
+    mart = performance.performance_mart(service, source.read(tables.RAW_DEPARTURES))
+    return Warehouse.at(spark, warehouse_dir).rebuild(tables.ROUTE_PERFORMANCE_BY_TRIP, mart)
 
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +109,21 @@ def recommendation_descriptions(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def occupancy_capacity_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the routes that need more or less capacity, from the occupancy that their vehicles report.
+
+    Unlike the crowding mart, this rests on observed loads. Each departure counts as last polled.
+    """
+    return occupancy.capacity_review(open_tables(spark, data_dir).read(tables.STG_DEPARTURES))
+
+
 def _updated(mart: refresh.Mart, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     """The tables that a mart reads are stored for later runs, so a temporary warehouse does without them."""
     source, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    if warehouse_dir is not None:
-        merge_dimensions(warehouse, source, [mart])
-        merge_newer_departures(warehouse, source.read(tables.LANDING_DEPARTURES))
-    refresh.refresh_marts(warehouse, [mart], source if warehouse_dir is None else None)
+    if warehouse_dir is None:
+        refresh.refresh_marts(warehouse, [mart], source)
+    else:
+        update_marts(warehouse, source, [mart])
     return warehouse.read(mart.table)
 
 

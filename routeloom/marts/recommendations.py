@@ -98,14 +98,22 @@ def most_urgent_first(recommendations: DataFrame) -> DataFrame:
     return recommendations.orderBy(F.desc("priority_score"), F.desc("impact_score"), "route_global_id")
 
 
+def lacks_capacity() -> Column:
+    return (_measure("crowded_pct") > 20) & (_measure("capacity_utilization") > 70)
+
+
+def has_spare_capacity() -> Column:
+    return (_measure("capacity_utilization") < 30) & (_measure("demand_intensity") < 30)
+
+
 def _needs() -> dict[str, Column]:
     """When each action is called for. A route gets the first that applies."""
-    utilization, intensity = _measure("capacity_utilization"), _measure("demand_intensity")
+    intensity = _measure("demand_intensity")
     loss_share = F.round(F.try_divide("revenue_loss", "total_revenue"), 12)
     return {
-        "ADD_BUSES": (_measure("crowded_pct") > 20) & (utilization > 70),
+        "ADD_BUSES": lacks_capacity(),
         "IMPROVE_RELIABILITY": (_measure("on_time_pct") < 85) & (_measure("avg_delay_seconds") > 180),
-        "REDUCE_FREQUENCY": (utilization < 30) & (intensity < 30),
+        "REDUCE_FREQUENCY": has_spare_capacity(),
         "FLEET_REALLOCATION": (_measure("reliability_score") < 70) & (intensity > 60),
         "REVENUE_RECOVERY": loss_share > 0.05,
         "INCREASE_FREQUENCY": (_measure("avg_headway_minutes") > 15) & (intensity > 50),

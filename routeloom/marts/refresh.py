@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from routeloom import tables
 from routeloom.marts.changes import RouteDays, days_by_headway, days_of
 from routeloom.marts.crowding import crowding_mart
-from routeloom.marts.demand import demand_mart, with_timetable_details
+from routeloom.marts.demand import demand_mart, redescribed_rows
 from routeloom.marts.reliability import reliability_mart
 from routeloom.marts.revenue import revenue_mart
 from routeloom.operators.joins import matching
@@ -26,6 +26,8 @@ from routeloom.storage.versions import Marks
 from routeloom.storage.warehouse import TableSource, TableSpec, Warehouse
 
 _LOG = tables.DEPARTURE_CHANGES
+# Ids hash joined text, which can coincide between routes when names contain the separator.
+_ROW = ("id", "route_global_id")
 
 
 class Mart(NamedTuple):
@@ -33,7 +35,7 @@ class Mart(NamedTuple):
 
     Attributes:
         build: Takes the raw departures, then the `upstream` marts, then the `dimensions`.
-        renew: Takes stored rows and the `dimensions`, and updates what the rows copied from those.
+        renew: Takes stored rows and the `dimensions`, and returns the rows that those now describe otherwise.
         uses_headways: Whether a departure also counts in the row of the departure after it. If so,
             `build` also takes `with_predecessors`.
     """
@@ -52,7 +54,7 @@ class Mart(NamedTuple):
 
 RELIABILITY = Mart(tables.RELIABILITY_METRICS, reliability_mart, uses_headways=True)
 DEMAND = Mart(
-    tables.DEMAND_METRICS, demand_mart, dimensions=(tables.RAW_STOPS, tables.RAW_ROUTES), renew=with_timetable_details
+    tables.DEMAND_METRICS, demand_mart, dimensions=(tables.RAW_STOPS, tables.RAW_ROUTES), renew=redescribed_rows
 )
 CROWDING = Mart(tables.CROWDING_METRICS, crowding_mart)
 REVENUE = Mart(tables.REVENUE_METRICS, revenue_mart, upstream=(RELIABILITY,))
@@ -111,18 +113,21 @@ def _merge(warehouse: Warehouse, mart: Mart, changed: RouteDays, with_predecesso
     """Replace the ids of the changed days. An id that lost all its reports is not written again."""
     table = warehouse.table(mart.table)
     build = partial(mart.build, with_predecessors=with_predecessors.departures) if mart.uses_headways else mart.build
-    upstream = (warehouse.table(earlier.table).read(changed.partitions) for earlier in mart.upstream)
+    weeks = table.partitions_of(changed.days)
+    upstream = (warehouse.table(earlier.table).read(weeks) for earlier in mart.upstream)
     rows = matching(build(changed.departures, *upstream, *map(warehouse.read, mart.dimensions)), changed.days)
-    # Ids hash joined text, which can coincide between routes when names contain the separator.
-    outdated = matching(table.read(changed.partitions), changed.days).select("id", "route_global_id")
-    replace_matching(table, outdated, rows, partitions=changed.partitions, marks=marks)
+    outdated = matching(table.read(weeks), changed.days).select(*_ROW)
+    replace_matching(table, outdated, rows, partitions=weeks, marks=marks)
 
 
 def _follow_dimensions(warehouse: Warehouse, mart: Mart) -> None:
     """A new timetable changes how stored rows are described, which needs none of the departures."""
     table, versions = warehouse.table(mart.table), _dimension_versions(warehouse, mart)
     if any(table.mark(name) != version for name, version in versions.items()):
-        table.overwrite(mart.renew(table.read(), *map(warehouse.read, mart.dimensions)), versions)
+        with Scratch(warehouse.spark) as scratch:
+            renewed = scratch.keep(mart.renew(table.read(), *map(warehouse.read, mart.dimensions)))
+            outdated = renewed.select(*_ROW)
+            replace_matching(table, outdated, renewed, partitions=table.partitions_of(renewed), marks=versions)
 
 
 def _pending_days(
@@ -133,5 +138,4 @@ def _pending_days(
     if not any(mart.uses_headways for mart in marts):
         changed = RouteDays.of(raw, scratch.keep(days_of(logged)))
         return changed, changed
-    involved = scratch.keep(days_by_headway(logged, raw.read()))
-    return RouteDays.of(raw, involved.where("is_changed")), RouteDays.of(raw, involved)
+    return days_by_headway(logged, raw, scratch)

@@ -1,17 +1,20 @@
 """Joins that stay balanced when one key holds much of a table.
 
-None of them hints a broadcast: every dimension here grows with the network, so Spark decides from
-measured sizes and falls back to a shuffle.
+Only a filter of fixed size is broadcast by hint. Every dimension here grows with the network, so for
+those Spark decides from measured sizes and falls back to a shuffle.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.session import shuffle_width
 
 PAIRS_PER_TASK = 1_000_000
+# The 64-bit words of a Bloom filter. With ten million keys, it lets one in fifteen other rows pass.
+FILTER_WORDS = 1 << 20
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,6 +37,16 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _join_null_safe(rows, keys.distinct(), keys.columns, "left_anti")
 
 
+def probably_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All `matching` rows and a few others, without a shuffle of `rows` however many keys there are."""
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
+    bits = reduce(Column.bitwiseOR, (_bit(F.shiftright(hashed, shift).bitwiseAND(63)) for shift in (0, 6, 12)))
+    words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def fan_out(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Many-to-many left join whose output, rather than input, is spread evenly over tasks.
 
@@ -60,6 +73,10 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = P
     return spread.join(copied, [key, "slice"], "left").drop("slice")
 
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     right_names = {name: f"right_{name}" for name in key}
     condition = " AND ".join(f"`{name}` <=> `{other}`" for name, other in right_names.items())

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from routeloom import tables
 from routeloom.ingest.feed_loading import load_feeds
-from routeloom.marts.building import rebuild_performance, refresh_recommendations
-from routeloom.marts.performance import service_by_trip
+from routeloom.marts.building import rebuild_if_stale, refresh_recommendations
+from routeloom.marts.performance import performance_mart, service_by_trip
 from routeloom.raw.current import Timetable
 from routeloom.raw.merges import merge_stored_landing
 from routeloom.session import run_together
@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 STAGES = ("landing", "raw", "facts", "marts")
 
+_DECLARED = (*tables.LANDING_TABLES, *tables.RAW_TIMETABLE, tables.RAW_DEPARTURES, tables.ROUTE_PERFORMANCE_BY_TRIP)
+_PERFORMANCE_SOURCES = (tables.RAW_ROUTES, tables.ROUTE_DEPARTURES_BY_TRIP, tables.RAW_DEPARTURES)
+
 
 def run_batch(warehouse: Warehouse, archives: DataFrame, stages: Collection[str] = STAGES) -> None:
     """Run all stages, or the chosen ones, in order.
@@ -30,7 +33,7 @@ def run_batch(warehouse: Warehouse, archives: DataFrame, stages: Collection[str]
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
-    for spec in (*tables.LANDING_TABLES, *tables.RAW_TIMETABLE, tables.RAW_DEPARTURES, tables.ROUTE_PERFORMANCE):
+    for spec in _DECLARED:
         warehouse.table(spec).create()
     jobs = (partial(load_feeds, archives=archives), merge_stored_landing, _build_facts, _build_marts)
     for stage, job in zip(STAGES, jobs, strict=True):
@@ -40,13 +43,21 @@ def run_batch(warehouse: Warehouse, archives: DataFrame, stages: Collection[str]
 
 
 def _build_facts(warehouse: Warehouse) -> None:
-    warehouse.table(tables.ROUTE_DEPARTURES_BY_TRIP).overwrite(departures_by_trip(Timetable(warehouse)))
+    rebuild_if_stale(warehouse, tables.ROUTE_DEPARTURES_BY_TRIP, tables.RAW_TIMETABLE, _facts)
 
 
 def _build_marts(warehouse: Warehouse) -> None:
-    service = service_by_trip(warehouse.read(tables.RAW_ROUTES), warehouse.read(tables.ROUTE_DEPARTURES_BY_TRIP))
     steps = [
         partial(refresh_recommendations, warehouse),
-        partial(rebuild_performance, warehouse, service, warehouse.read(tables.RAW_DEPARTURES)),
+        partial(rebuild_if_stale, warehouse, tables.ROUTE_PERFORMANCE_BY_TRIP, _PERFORMANCE_SOURCES, _performance),
     ]
     run_together(warehouse.spark, steps)
+
+
+def _facts(warehouse: Warehouse) -> DataFrame:
+    return departures_by_trip(Timetable(warehouse))
+
+
+def _performance(warehouse: Warehouse) -> DataFrame:
+    routes, facts, departures = map(warehouse.read, _PERFORMANCE_SOURCES)
+    return performance_mart(service_by_trip(routes, facts), departures)

@@ -3,14 +3,18 @@
 from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from routeloom import tables
 from routeloom.forecasting.delay import daily_delays, forecast_delays
 from routeloom.forecasting.demand import forecast_scheduled_demand
 from routeloom.forecasting.publishing import publish
+from routeloom.forecasting.windows import history_start
 from routeloom.functions.clock import utc_date
+from routeloom.raw.current import current_departures
+from routeloom.raw.merges import departures_are_merged
 from routeloom.storage.scratch import Scratch
-from routeloom.storage.warehouse import Warehouse
+from routeloom.storage.warehouse import TableSource, Warehouse
 
 DAILY_RUN_TIME = time(2, tzinfo=UTC)
 
@@ -29,6 +33,20 @@ def run_forecasts(warehouse: Warehouse, service: DataFrame, departures: DataFram
     return {"demand": demand, "delay": delay}
 
 
+def departures_as_of(source: TableSource, moment: datetime) -> DataFrame:
+    """The current report of each id in the training window, as things stood at `moment`.
+
+    That is a warehouse's raw table, if it is up to date and holds nothing later. Otherwise the
+    landed reports have to be reduced again.
+    """
+    since = history_start(utc_date(moment))
+    if isinstance(source, Warehouse) and departures_are_merged(source):
+        later = source.read(tables.RAW_DEPARTURES).where(F.col("load_timestamp") > moment)
+        if later.isEmpty():
+            return source.read(tables.RAW_DEPARTURES, since)
+    return current_departures(source.read(tables.LANDING_DEPARTURES, since).where(F.col("consumed_at") <= moment))
+
+
 def daily_runs_before(now: datetime, count: int) -> list[datetime]:
     """The last `count` times before `now` at which the daily run was due, oldest first."""
     latest = datetime.combine(utc_date(now), DAILY_RUN_TIME)

@@ -11,8 +11,8 @@ from routeloom import tables
 from routeloom.forecasting.delay import delay_baseline
 from routeloom.forecasting.demand import demand_baseline
 from routeloom.functions.basics import first_match
-from routeloom.marts.building import rebuild_performance, refresh_recommendations
-from routeloom.marts.performance import service_by_agency
+from routeloom.marts.building import refresh_recommendations
+from routeloom.marts.performance import performance_mart, service_by_agency
 from routeloom.raw.current import Timetable
 from routeloom.raw.merges import merge_stored_landing
 from routeloom.session import run_together
@@ -40,9 +40,10 @@ def build_all_layers(warehouse: Warehouse, today: date) -> None:
     """Build every expected table from the warehouse's landing tables."""
     merge_stored_landing(warehouse)
     timetable, departures = Timetable(warehouse), warehouse.read(tables.RAW_DEPARTURES)
+    performance = performance_mart(service_by_agency(timetable), departures)
     steps = [
         partial(refresh_recommendations, warehouse),
-        partial(rebuild_performance, warehouse, service_by_agency(timetable), departures),
+        partial(warehouse.rebuild, tables.ROUTE_PERFORMANCE, performance),
         partial(warehouse.rebuild, tables.ROUTE_DEPARTURES, departures_by_agency(timetable)),
         partial(warehouse.rebuild, tables.DEMAND_BASELINE_FORECAST, demand_baseline(timetable, today)),
         partial(warehouse.rebuild, tables.DELAY_BASELINE_FORECAST, delay_baseline(departures, today)),

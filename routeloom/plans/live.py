@@ -1,23 +1,54 @@
-"""The live run: polled files to messages, to landing, to the raw departures."""
+"""The runs that pass messages through a topic."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
 
-from routeloom.raw.merges import merge_stored_departures
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from routeloom import tables
+from routeloom.operators.joins import matching
+from routeloom.raw.merges import merge_landed_departures
+from routeloom.sources.streams import Stream
 from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming.consumers import land_reports
-from routeloom.streaming.messages import polled_at
+from routeloom.streaming.messages import POSITION, polled_at
 from routeloom.streaming.producer import produce
 from routeloom.streaming.running import run_available
-from routeloom.streaming.topics import FolderTopic, Topic
+from routeloom.streaming.topics import KafkaTopic, Topic, of_topic
 
 
-def run_live(warehouse: Warehouse, files: DataFrame, topic: Topic | None = None) -> None:
+def run_live(warehouse: Warehouse, files: Stream, topic: Topic) -> None:
     """Publish what is new in a stream of polled files, consume it and merge it; then stop.
 
-    Reports are dated by their poll, not by when this happens to run, so the outcome is the same
-    however the files fall into runs. Each of the three steps resumes where it stopped.
+    Reports are dated by their poll, not by when a broker happens to receive them, so the outcome is
+    the same however the files fall into runs. Each of the three steps resumes where it stopped.
     """
-    topic = topic or FolderTopic.of(warehouse)
-    run_available(produce(files, warehouse, topic))
-    run_available(land_reports(topic.subscribe(warehouse.spark), warehouse, topic.name, polled_at()))
-    merge_stored_departures(warehouse)
+    consumed_at = polled_at() if isinstance(topic, KafkaTopic) else None
+    run_available(produce, [files], warehouse, topic)
+    run_available(land_reports, topic.subscribe(), warehouse, topic.name, consumed_at)
+    merge_landed_departures(warehouse, warehouse)
+
+
+def message_accounts(warehouse: Warehouse, topic: Topic) -> DataFrame:
+    """For each hour: the messages that a stored topic received, and how many of them landed or were rejected."""
+
+    def per_hour(rows: DataFrame, moment: str, **counts: Column) -> DataFrame:
+        hours = rows.groupBy(F.date_trunc("hour", moment).alias("received_hour"))
+        return hours.agg(*(count.alias(name) for name, count in counts.items()))
+
+    stored = topic.read().withColumn("is_backlog", F.isnull("segment"))
+    messages = of_topic(stored, topic.name).select(*POSITION, "received_at", "is_backlog").distinct()
+    landed, rejected = (
+        matching(warehouse.read(spec).where("message_offset IS NOT NULL"), messages.select(*POSITION))
+        for spec in (tables.LANDING_DEPARTURES, tables.REJECTED_MESSAGES)
+    )
+    backlog, produced = F.count_if("is_backlog"), F.count_if(~F.col("is_backlog"))
+    tallies = (
+        per_hour(messages, "received_at", backlog_messages=backlog, produced_messages=produced),
+        per_hour(landed, "consumed_at", landed_rows=F.count("*"), distinct_ids=F.count_distinct("id")),
+        per_hour(rejected, "received_at", rejected_messages=F.count("*")),
+    )
+    hours = reduce(lambda one, other: one.join(other, "received_hour", "full"), tallies).fillna(0)
+    return hours.select(
+        "received_hour", "backlog_messages", "produced_messages", "landed_rows", "rejected_messages", "distinct_ids"
+    )

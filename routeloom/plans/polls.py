@@ -5,27 +5,27 @@ from functools import partial
 from routeloom import tables
 from routeloom.archive import backfill
 from routeloom.ingest.poll_loading import load_departure_files, load_stop_files
+from routeloom.ingest.progress import unread
 from routeloom.session import run_together
 from routeloom.sources.inputs import Inputs
 from routeloom.staging import models
 from routeloom.storage.warehouse import Warehouse
 
+_MODELS = (*models.ALL_MODELS, *backfill.ALL_MODELS)
 POLLED_TABLES = (
     tables.RAW_DEPARTURE_DOCUMENTS,
     tables.RAW_STOP_DOCUMENTS,
-    *(model.table for model in (*models.ALL_MODELS, *backfill.ALL_MODELS)),
+    *(model.table for model in _MODELS),
 )
 
 
 def run_polled_files(warehouse: Warehouse, inputs: Inputs) -> None:
-    """Keep the files whole, stage them and add them to the archive. Every step can be repeated."""
-    files = {name: inputs.documents(name) for name in ("departure_files", "stop_files")}
+    """Keep the new files whole, stage them and add them to the archive, however old they are.
 
-    def keep_whole() -> None:
-        """One after the other, because both record their rejects in the same table."""
-        load_departure_files(warehouse, files["departure_files"])
-        load_stop_files(warehouse, files["stop_files"])
-
-    staged = (partial(model.merge_newer, warehouse, files[model.source]) for model in models.ALL_MODELS)
-    archived = (partial(model.merge, warehouse, files[model.source]) for model in backfill.ALL_MODELS)
-    run_together(warehouse.spark, [keep_whole, *staged, *archived])
+    Every step can be repeated. The two inputs take turns, because both record their rejects in one table.
+    """
+    for name, keep_whole in {"departure_files": load_departure_files, "stop_files": load_stop_files}.items():
+        if delivery := unread(warehouse, inputs, name, "documents"):
+            steps = [keep_whole, *(model.merge for model in _MODELS if model.source == name)]
+            run_together(warehouse.spark, [partial(step, warehouse, delivery.rows) for step in steps])
+            delivery.mark_as_read(warehouse)

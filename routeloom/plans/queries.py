@@ -1,30 +1,33 @@
 """Named jobs that perform whole runs, and return their main table.
 
-A warehouse that lacks a landing table starts from the copy in `data_dir`, if there is one.
+A warehouse takes in each file of the landing tables in `data_dir` once, if there are any.
 """
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from routeloom import tables
+from routeloom.archive.backfill import archived_departures
+from routeloom.archive.reports import HISTORY_ORIGINS, route_histories
 from routeloom.forecasting.demand import scheduled_totals
 from routeloom.forecasting.publishing import all_published
-from routeloom.forecasting.windows import history_start
 from routeloom.functions.clock import utc_date
 from routeloom.ingest.landing import import_landing
-from routeloom.marts.building import merge_dimensions, update_marts
-from routeloom.plans import inventory, migration
+from routeloom.marts.building import update_marts
+from routeloom.plans import chain, inventory, migration
 from routeloom.plans.batch import STAGES, run_batch
-from routeloom.plans.forecasts import daily_runs_before, run_forecasts
-from routeloom.plans.live import run_live
+from routeloom.plans.forecasts import daily_runs_before, departures_as_of, run_forecasts
+from routeloom.plans.history import run_history
+from routeloom.plans.live import message_accounts, run_live
 from routeloom.plans.polls import POLLED_TABLES, run_polled_files
-from routeloom.raw.current import current_departures
 from routeloom.sources.inputs import DEFAULT_NOW, Inputs
 from routeloom.storage.warehouse import Warehouse
-from routeloom.streaming.topics import KafkaTopic
+from routeloom.streaming.consumers import land_reports
+from routeloom.streaming.producer import copy_backlog, produce
+from routeloom.streaming.running import run_available
+from routeloom.streaming.topics import DEPARTURES_TOPIC, FILES_PER_BATCH, MESSAGES_PER_BATCH, open_topic
 from routeloom.views import open_tables
 
 # A backlog is taken in steps: up to the last month, up to the last day, and then the rest.
@@ -34,15 +37,15 @@ BACKLOG_CUTOFFS = (datetime(2025, 11, 1, tzinfo=UTC), datetime(2025, 11, 30, 8,
 def schedule_batch_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stages: Sequence[str] = STAGES
 ) -> DataFrame:
-    """Run the six-hourly batch from downloaded feeds to all marts; returns the route performance mart.
+    """Run the six-hourly batch from downloaded feeds to all marts; returns the route performance by trip.
 
     The stages land the feeds of new agencies, merge the raw tables, rebuild the by-trip fact table, and
     update the six marts. Pass `stages` to run only some. After a failure, run it again.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, inputs)
-    run_batch(warehouse, inputs.read("feed_archives"), stages)
-    return warehouse.read(tables.ROUTE_PERFORMANCE)
+    run_batch(warehouse, inputs.downloads(), stages)
+    return warehouse.read(tables.ROUTE_PERFORMANCE_BY_TRIP)
 
 
 def live_stream_run(
@@ -50,7 +53,9 @@ def live_stream_run(
     data_dir: str,
     warehouse_dir: str | None = None,
     kafka_servers: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    topic: str = DEPARTURES_TOPIC,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
 ) -> DataFrame:
     """Run the hourly live load from polled files to the raw departures; returns those.
 
@@ -59,11 +64,62 @@ def live_stream_run(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     import_landing(warehouse, inputs, [tables.LANDING_DEPARTURES])
-    topic = KafkaTopic(kafka_servers) if kafka_servers else None
-    run_live(warehouse, inputs.document_stream("departure_files", files_per_batch), topic)
+    through = open_topic(warehouse, topic, kafka_servers, files_per_batch, messages_per_batch)
+    run_live(warehouse, inputs.document_stream("departure_files", files_per_batch), through)
     return warehouse.read(tables.RAW_DEPARTURES)
 
 
+def warehouse_chain_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW, cycles: int = 2
+) -> DataFrame:
+    """Run the batch, the live load and the forecasts on one warehouse; returns what it then knows of each route.
+
+    A cycle loads only what is new. The second of the `cycles` brings the first one's live reports into the marts.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    for _ in range(cycles):
+        chain.run_cycle(warehouse, inputs, now)
+    return chain.route_overview(warehouse, now)
+
+
+def stream_topic_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    topic: str = DEPARTURES_TOPIC,
+) -> DataFrame:
+    """Consume a stored topic's backlog, produce to it and consume again; returns every hour's message counts.
+
+    The backlog is the topic's share of `queue_messages`. Every message is either landed or rejected. To run
+    one side alone, or against a broker, use `stream_departure_messages` and `stream_messages_to_landing`.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    stored = open_topic(warehouse, topic, files_per_batch=files_per_batch)
+    backlog = inputs.stream("queue_messages", files_per_batch)
+    files = inputs.document_stream("departure_files", files_per_batch)
+    for publish, stream in ((copy_backlog, backlog), (produce, files)):
+        run_available(publish, [stream], warehouse, stored)
+        run_available(land_reports, stored.subscribe(), warehouse, topic)
+    return message_accounts(warehouse, stored)
+
+
+def departure_history_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    origins: Sequence[str] = HISTORY_ORIGINS,
+) -> DataFrame:
+    """Fill the archive from polled files, the timetable and live messages; returns each route's city and health.
+
+    Pass `origins` to run only some of the three loads. None of them changes another's rows.
+    """
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    run_history(warehouse, Inputs(spark, data_dir), now, origins)
+    return route_histories(archived_departures(warehouse, *HISTORY_ORIGINS))
+
+
 def polled_files_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Take the polled files through the raw, staging and archive layers; returns those tables' row counts.
 
@@ -82,28 +138,28 @@ def incremental_marts_run(
     It runs once for the reports landed before each of `cutoffs` and once more for the rest, so a long backlog
     is stored step by step. After every step the marts equal a full rebuild.
     """
-    source, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    landed = source.read(tables.LANDING_DEPARTURES)
-    merge_dimensions(warehouse, source)
-    for cutoff in sorted(cutoffs):
-        update_marts(warehouse, landed.where(F.col("consumed_at") < cutoff))
-    update_marts(warehouse, landed)
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    update_marts(warehouse, open_tables(spark, data_dir), cutoffs=cutoffs)
     return warehouse.read(tables.REVENUE_METRICS).drop("id")
 
 
 def forecast_daily_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW, catch_up: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    catch_up: int = 2,
+    by_trip: bool = False,
 ) -> DataFrame:
     """Retrain and publish the demand and delay forecasts; returns all that have not expired.
 
     It first makes up for the last `catch_up` daily runs, each of which sees only the reports that had landed
-    by its time. Forecasts expire after 24 hours.
+    by its time. Forecasts expire after 24 hours. `by_trip` is as for `demand_forecast_7d`.
     """
     source, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    service = scheduled_totals(source)
+    service = scheduled_totals(source, by_trip)
     for run_time in (*daily_runs_before(now, catch_up), now):
-        landed = source.read(tables.LANDING_DEPARTURES, since=history_start(utc_date(run_time)))
-        run_forecasts(warehouse, service, current_departures(landed.where(F.col("consumed_at") <= run_time)), run_time)
+        run_forecasts(warehouse, service, departures_as_of(source, run_time), run_time)
     return all_published(warehouse)
 
 

@@ -1,9 +1,12 @@
 """Jobs that keep the stored raw tables current.
 
-Rows from outside the warehouse count as new if they arrived after the newest stored one. Rows from
-its own landing tables go by the version of that table, so one with an old timestamp is not missed.
+Landed rows count as new if their input file has not been read, or if a warehouse's landing table
+gained them after the version last merged. Their times do not matter, so late and tied rows arrive.
+Only the `merge_newer_` functions go by time, for sources that are known to deliver in order.
 """
 
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,15 +14,15 @@ from pyspark.sql import functions as F
 
 from routeloom import tables
 from routeloom.functions.clock import HOUR
+from routeloom.ingest.progress import unread
 from routeloom.operators.dedup import greatest_per_key
-from routeloom.operators.joins import matching
 from routeloom.raw.current import RAW_REPORT_ORDER, TIMETABLE_SOURCES, as_raw_departures
 from routeloom.session import run_together
-from routeloom.storage.merge import newest_arrival, upsert
+from routeloom.storage.merge import find_changes, newest_arrival, upsert
+from routeloom.storage.scratch import Scratch
 from routeloom.storage.versions import Marks
 from routeloom.storage.warehouse import TableSpec, Warehouse
-
-_LANDING_VERSION = "landing_version"
+from routeloom.views import Views
 
 
 def merge_timetable_rows(warehouse: Warehouse, raw: TableSpec, landed: DataFrame, marks: Marks | None = None) -> None:
@@ -36,12 +39,11 @@ def merge_departures(warehouse: Warehouse, landed: DataFrame, marks: Marks | Non
     if warehouse.table(tables.RAW_DEPARTURES).is_empty():
         upsert(warehouse.table(tables.RAW_DEPARTURES), reports, RAW_REPORT_ORDER, marks=marks)
         return
-    with warehouse.transaction() as together:
+    with Scratch(warehouse.spark) as scratch, warehouse.transaction() as together:
         raw, log = together.table(tables.RAW_DEPARTURES), together.table(tables.DEPARTURE_CHANGES)
-        logged_before = log.version()
-        log.append(_hours_covered(reports.union(matching(raw.read(), reports.select("id")))))
-        weeks = raw.partitions_of(log.written_since(logged_before))
-        upsert(raw, reports, RAW_REPORT_ORDER, partitions=weeks, marks=marks)
+        changes = find_changes(raw, reports, RAW_REPORT_ORDER, scratch)
+        logged = _hours_covered(changes.added.unionByName(changes.replaced))
+        run_together(warehouse.spark, [partial(log.append, logged), partial(changes.apply_to, raw, marks)])
 
 
 def merge_newer_timetable_rows(warehouse: Warehouse, raw: TableSpec, landed: DataFrame) -> None:
@@ -56,24 +58,70 @@ def merge_newer_departures(warehouse: Warehouse, landed: DataFrame) -> None:
     merge_departures(warehouse, landed if newest is None else landed.where(F.col("consumed_at") > newest))
 
 
-def merge_stored_departures(warehouse: Warehouse) -> None:
-    """Merge the reports that the warehouse's own landing table gained since the last merge."""
-    merge_departures(warehouse, *_unmerged(warehouse, tables.RAW_DEPARTURES, tables.LANDING_DEPARTURES))
+def merge_landed_timetable(
+    warehouse: Warehouse, source: Views | Warehouse, specs: Sequence[TableSpec] = tables.RAW_TIMETABLE
+) -> None:
+    """Bring these raw timetable tables up to date with the landing tables of `source`."""
 
+    def merge(raw: TableSpec, landing: TableSpec) -> None:
+        _merge_new(warehouse, source, raw, landing, partial(merge_timetable_rows, warehouse, raw))
 
-def merge_stored_landing(warehouse: Warehouse) -> None:
-    """Bring all five raw tables up to date with the warehouse's own landing tables."""
-    timetable = [
-        partial(merge_timetable_rows, warehouse, raw, *_unmerged(warehouse, raw, landing))
-        for raw, landing in TIMETABLE_SOURCES
-    ]
-    run_together(warehouse.spark, [partial(merge_stored_departures, warehouse), *timetable])
+    run_together(warehouse.spark, [partial(merge, raw, landing) for raw, landing in TIMETABLE_SOURCES if raw in specs])
 
 
-def _unmerged(warehouse: Warehouse, raw: TableSpec, landing: TableSpec) -> tuple[DataFrame, Marks]:
-    source = warehouse.table(landing)
-    marks = {_LANDING_VERSION: source.version()}
-    return source.written_since(warehouse.table(raw).mark(_LANDING_VERSION, 0)), marks
+def merge_landed_departures(
+    warehouse: Warehouse,
+    source: Views | Warehouse,
+    cutoffs: Sequence[datetime] = (),
+    after_cutoff: Callable[[], None] = lambda: None,
+) -> None:
+    """Bring the raw departures up to date with the landed reports of `source`.
+
+    Those consumed before each of `cutoffs` are merged in a step of their own.
+    """
+
+    def merge(landed: DataFrame, marks: Marks) -> None:
+        for cutoff in sorted(cutoffs):
+            merge_departures(warehouse, landed.where(F.col("consumed_at") < cutoff))
+            after_cutoff()
+            landed = landed.where(F.col("consumed_at") >= cutoff)
+        merge_departures(warehouse, landed, marks)
+
+    _merge_new(warehouse, source, tables.RAW_DEPARTURES, tables.LANDING_DEPARTURES, merge)
+
+
+def merge_stored_landing(warehouse: Warehouse) -> None:
+    """Bring all five raw tables up to date with the warehouse's own landing tables."""
+    merges = (merge_landed_departures, merge_landed_timetable)
+    run_together(warehouse.spark, [partial(merge, warehouse, warehouse) for merge in merges])
+
+
+def departures_are_merged(warehouse: Warehouse) -> bool:
+    """Whether the raw departures reflect all of the warehouse's own landing table."""
+    merged = warehouse.table(tables.RAW_DEPARTURES).mark(_version_mark(warehouse), 0)
+    return merged == warehouse.table(tables.LANDING_DEPARTURES).version()
+
+
+def _version_mark(source: Warehouse) -> str:
+    return f"landing version of {source.root.qualified_uri()}"
+
+
+def _merge_new(
+    warehouse: Warehouse,
+    source: Views | Warehouse,
+    raw: TableSpec,
+    landing: TableSpec,
+    merge: Callable[[DataFrame, Marks], None],
+) -> None:
+    if isinstance(source, Warehouse):
+        mark = _version_mark(source)
+        version, merged = source.table(landing).version(), warehouse.table(raw).mark(mark, 0)
+        if version > merged:
+            merge(source.table(landing).written_since(merged), {mark: version})
+    elif delivery := unread(warehouse, source.inputs, landing.name, raw.name):
+        merge(delivery.rows, {})
+        delivery.mark_as_read(warehouse)
+    warehouse.table(raw).create()
 
 
 def _hours_covered(departures: DataFrame) -> DataFrame:

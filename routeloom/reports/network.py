@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.functions.agencies import ALL_AGENCIES, of_agency
+from routeloom.functions.agencies import ALL_AGENCIES, AgencyFilter, means_all, of_agency
 from routeloom.functions.service import AVERAGE_FARE
-from routeloom.operators.joins import lookup
+from routeloom.operators.joins import lookup, matching
 from routeloom.operators.unions import sums_over_unions
 from routeloom.raw.current import Timetable
 from routeloom.storage.scratch import materialize
@@ -20,17 +20,19 @@ BY_NAME = ("agency", "route_short_name", "route_long_name")
 
 
 class Network:
-    """One agency's routes, or all, and the calls that trips make on them.
+    """Some agencies' routes, or all, and the calls that trips make on them.
 
     A call belongs to every route with its trip's route id, whichever agency lists that route.
     Reports reduce the calls before they meet the routes.
     """
 
-    def __init__(self, timetable: Timetable, agency: str | None = ALL_AGENCIES):
+    def __init__(self, timetable: Timetable, agency: AgencyFilter = ALL_AGENCIES):
         trips = timetable.trips.where("route_id IS NOT NULL").select("trip_id", "route_id")
         stop_times = timetable.stop_times.select("trip_id", "stop_id", "departure_time")
         self.timetable = timetable
         self.routes = timetable.routes.where(of_agency(agency))
+        if not means_all(agency):
+            trips = matching(trips, self.routes.select("route_id"))
         self.calls = lookup(stop_times, trips, ["trip_id"], "inner")
 
     def route_service(self, how: str = "inner") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.basics import clamp, first_match, first_non_empty, whole_quotient
 from routeloom.functions.clock import HOUR, clock_seconds
+from routeloom.functions.labels import route_type_or_number
 from routeloom.functions.service import is_rush_hour
 from routeloom.operators.joins import lookup
 from routeloom.operators.ranking import overall, top_per_group
@@ -116,6 +117,12 @@ def agency_totals(network: Network) -> DataFrame:
     )
 
 
+def service_by_mode(network: Network) -> DataFrame:
+    """Each agency's routes and scheduled departures per kind of vehicle."""
+    modes = network.route_service("left").groupBy("agency", route_type_or_number("route_type").alias("mode"))
+    return modes.agg(F.count("*").alias("routes"), F.zeroifnull(F.sum("departures")).alias("departures"))
+
+
 def previews(timetable: Timetable, count: int = 5) -> DataFrame:
     """The first few routes, stops and stop times of every agency."""
 

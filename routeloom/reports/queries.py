@@ -1,13 +1,16 @@
 """Named reports for the dashboard. `data_dir` is a warehouse, or a folder of inputs."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routeloom import tables
 from routeloom.functions.agencies import ALL_AGENCIES, of_agency
+from routeloom.functions.clock import utc_date
 from routeloom.raw.current import Timetable
-from routeloom.reports import alerts, delays, health, live, overview, reliability, routes
+from routeloom.reports import alerts, delays, health, live, overview, reliability, routes, stops
 from routeloom.reports.network import Network
 from routeloom.sources.inputs import DEFAULT_NOW
 from routeloom.storage.scratch import Scratch, materialize
@@ -26,7 +29,15 @@ def network_status(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_N
 
 def routes_list(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
     """Every route with its display name, colour, stop utilization and estimated revenue."""
-    return routes.route_listing(_network(spark, data_dir, agency))
+    return routes.route_listing(_network(spark, data_dir, agency)).drop("route_short_name")
+
+
+def route_scorecard(spark: SparkSession, data_dir: str, agencies: Sequence[str] = (ALL_AGENCIES,)) -> DataFrame:
+    """The routes page for any set of agencies: timetable figures beside measured punctuality and reliability."""
+    source = open_tables(spark, data_dir)
+    listed = routes.route_listing(Network(Timetable(source), agencies))
+    scored = reliability.with_measured_service(listed, source.read(tables.RELIABILITY_METRICS))
+    return scored.orderBy("agency", F.asc_nulls_last("route_short_name"), "route_id")
 
 
 def route_health(
@@ -67,11 +78,23 @@ def stop_map(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) ->
     return overview.stop_markers(_network(spark, data_dir, agency))
 
 
+def stop_punctuality(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
+    """Punctuality and mean delay at every stop with live departures, with the map's performance band."""
+    source = open_tables(spark, data_dir)
+    departures = source.read(tables.RAW_DEPARTURES).where(of_agency(agency))
+    return stops.punctuality_by_stop(departures, source.read(tables.RAW_STOPS))
+
+
 def agency_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's routes, served stops, departures and map centre."""
     return overview.agency_totals(_network(spark, data_dir))
 
 
+def agency_modes(spark: SparkSession, data_dir: str, agency: str = ALL_AGENCIES) -> DataFrame:
+    """How each agency's routes and scheduled departures divide among buses, trams, ferries and other modes."""
+    return overview.service_by_mode(_network(spark, data_dir, agency))
+
+
 def agency_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agencies compared by the health of their routes."""
     return health.compare_agencies(materialize(health.rate_routes(_network(spark, data_dir), _landed(spark, data_dir))))
@@ -135,7 +158,8 @@ def route_on_time_report(spark: SparkSession, data_dir: str, agency: str = ALL_A
 
 def agency_delay_report(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Each agency's delays over the last seven days."""
-    return delays.weekly_delays_by_agency(_landed(spark, data_dir), now)
+    week = open_tables(spark, data_dir).read(tables.LANDING_DEPARTURES, since=now - live.LOOK_BACK)
+    return delays.weekly_delays_by_agency(week, now)
 
 
 def approx_delay_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +172,7 @@ def hourly_heatmap(
 ) -> DataFrame:
     """Punctuality by date and hour over the last week."""
     source = open_tables(spark, data_dir)
-    mart = source.read(tables.RELIABILITY_METRICS)
+    mart = source.read_from(tables.RELIABILITY_METRICS, utc_date(now - live.LOOK_BACK))
     return reliability.weekly_heatmap(reliability.of_agencys_routes(mart, source, agency), now)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom import tables
-from routeloom.functions.agencies import ALL_AGENCIES, of_agency
+from routeloom.functions.agencies import means_all, of_agency
 from routeloom.functions.clock import MINUTE, utc_date
 from routeloom.functions.service import score_band
 from routeloom.operators.joins import lookup, matching
@@ -18,7 +18,7 @@ from routeloom.storage.warehouse import TableSource
 
 def of_agencys_routes(mart: DataFrame, source: TableSource, agency: str | None) -> DataFrame:
     """Filter a mart, which names no agency, through the timetable's routes."""
-    if agency in (None, ALL_AGENCIES):
+    if means_all(agency):
         return mart
     routes = source.read(tables.RAW_ROUTES).where(of_agency(agency))
     return matching(mart, routes.selectExpr("route_id AS route_global_id"))
@@ -49,6 +49,17 @@ def measured_routes(routes: DataFrame, reliability: DataFrame, lowest: int = 50)
     return scored.select("*", score_band(score).alias("severity"), is_listed.alias(f"in_lowest_{lowest}"))
 
 
+def with_measured_service(routes: DataFrame, reliability: DataFrame) -> DataFrame:
+    """Add each route's measured departures, and its mean punctuality and reliability: 100 where none is known."""
+    measured = reliability.groupBy(F.col("route_global_id").alias("route_id")).agg(
+        F.sum("total_departures").alias("measured_departures"),
+        F.avg("on_time_pct").alias("on_time_pct"),
+        F.avg("reliability_score").alias("reliability_score"),
+    )
+    defaults = {"measured_departures": 0, "on_time_pct": 100.0, "reliability_score": 100.0}
+    return lookup(routes, measured, ["route_id"]).fillna(defaults)
+
+
 def mart_headlines(reliability: DataFrame, revenue: DataFrame) -> DataFrame:
     """One row: mean hourly punctuality, total revenue and the number of measured routes."""
     measured = reliability.agg(

@@ -30,12 +30,13 @@ def stop_coverage(routes: DataFrame) -> Column:
 
 
 def route_listing(network: Network) -> DataFrame:
-    """Every route with its display name, colour, stop utilization and estimated revenue."""
+    """Every route with its names, colour, stop utilization and estimated revenue."""
     departures = F.zeroifnull("departures")
     return network.route_service("left").select(
         "route_id",
         "agency",
         display_name(F.lit("Unknown")),
+        "route_short_name",
         F.concat(F.lit("#"), first_non_empty("route_color", otherwise=DEFAULT_COLOR)).alias("color"),
         departures.alias("departures"),
         or_else(F.nullifzero("stops") / 10, DEFAULT_UTILIZATION).alias("utilization"),

@@ -30,6 +30,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # For the same reason, a table must be well below the broadcast limit on disk to be below it in memory.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # A year of daily folders is listed faster by the session itself than by a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Unlike the default INT96, these carry the statistics that time filters skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

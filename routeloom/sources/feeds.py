@@ -49,15 +49,16 @@ def unpack(archives: DataFrame, members: Sequence[Member]) -> DataFrame:
     """One row per archive that says if it is `readable`, and if so one per `block` of each `member`.
 
     Readable means an intact ZIP whose core members and `members`, where present, are UTF-8. Every
-    row carries the `DOWNLOAD` columns.
+    row carries the `DOWNLOAD` columns. A row of `archives` with a `loose_member` holds just that
+    extracted file, and is judged by itself.
     """
     wanted = [member.file_name for member in members]
     text_members = [member.file_name for member in (*CORE_MEMBERS, *members)]
     schema = record(DOWNLOAD, _BLOCK)
     arrow_schema = to_arrow_schema(schema)
 
-    def rows_of(content: bytes) -> Iterator[dict]:
-        archive = zip_members.open_intact(content, text_members)
+    def rows_of(content: bytes, loose_member: str | None) -> Iterator[dict]:
+        archive = zip_members.open_intact(content, text_members, loose_member)
         yield {"readable": archive is not None}
         for member in wanted if archive else ():
             for header, block in zip_members.blocks(archive, member):
@@ -65,8 +66,8 @@ def unpack(archives: DataFrame, members: Sequence[Member]) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for download in (one for batch in batches for one in batch.to_pylist()):
-            for row in rows_of(download.pop("zip_bytes")):
+        for download in (one.as_py() for batch in batches for one in batch.to_struct_array()):
+            for row in rows_of(download.pop("zip_bytes"), download.pop("loose_member", None)):
                 rows.append(download | row)
                 size += len(row.get("block", ""))
                 if size >= zip_members.BLOCK_SIZE:
@@ -80,7 +81,7 @@ def unpack(archives: DataFrame, members: Sequence[Member]) -> DataFrame:
         feed_id("agency", "fetched_at").alias("feed_id"),
         F.date_format("fetched_at", "yyyy-MM-dd").alias("service_date"),
         F.col("fetched_at").alias("loaded_at"),
-        "zip_bytes",
+        *(name for name in ("zip_bytes", "loose_member") if name in archives.columns),
     ).mapInArrow(cut, schema)
 
 
@@ -115,20 +116,22 @@ def listed_members() -> Column:
 
 
 def nest(archives: DataFrame, row_limits: Mapping[str, int | None]) -> DataFrame:
-    """Replace `zip_bytes` by a column for each named member, which lists its rows as column-to-cell maps."""
+    """Replace `zip_bytes` by a column for each named member, which lists its rows as column-to-cell maps.
+
+    `row_counts` says how many rows each member has, whatever its limit.
+    """
     lists = dict.fromkeys(row_limits, list_of(MapType(TEXT, TEXT)))
-    schema = record(schemas.without(archives.schema, "zip_bytes"), **lists)
+    schema = record(schemas.without(archives.schema, "zip_bytes"), **lists, row_counts=MapType(TEXT, schemas.LONG))
     arrow_schema = to_arrow_schema(schema)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (one for batch in batches for one in batch.to_pylist()):
+        for row in (one.as_py() for batch in batches for one in batch.to_struct_array()):
             archive = zip_members.open_intact(row.pop("zip_bytes"))
-            members = {
-                name: zip_members.records(archive, f"{name}.txt", limit) if archive else []
-                for name, limit in row_limits.items()
-            }
+            counts = row["row_counts"] = {}
+            for name, limit in row_limits.items():
+                row[name], counts[name] = zip_members.records(archive, f"{name}.txt", limit) if archive else ([], 0)
             # A feed grows many times over, so each is handed on before the next is opened.
-            yield pa.RecordBatch.from_pylist([row | members], arrow_schema)
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
     return archives.mapInArrow(expand, schema)
 

@@ -7,13 +7,14 @@ from pyspark.sql.streaming import DataStreamReader
 from routeloom.functions.agencies import path_agency
 from routeloom.sources import zip_members
 from routeloom.sources.feeds import CALENDAR_MEMBERS, CORE_MEMBERS
+from routeloom.storage.scratch import materialize
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Hadoop's usual local file system cannot open names with a colon, as in departures_2025-11-19T10:52:40.json.
 _PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
-def polled_files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+def polled_files(reader: DataFrameReader | DataStreamReader, folder: str | list[str], pattern: str) -> DataFrame:
     """Every file below `folder` whose name fits `pattern`, as a table or a stream of polled files.
 
     A file's id is a hash of its path and time, so reading a tree again gives the same ids.
@@ -26,37 +27,50 @@ def polled_files(reader: DataFrameReader | DataStreamReader, folder: str, patter
     )
 
 
-def feed_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ZIP file and every folder of extracted members below `folder`, as one archive each.
+def listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return _files(spark.read, folder, pattern).selectExpr("path", "modificationTime AS modified_at", "length AS size")
+
+
+def feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ZIP file and every extracted member below `folder`, each in a row of its own.
 
-    The folder after gtfs/ names the agency, and the time of the file is that of the download.
+    A member's row has its name as `loose_member`, and otherwise describes its folder as the download.
+    The folder after gtfs/ names the agency, and the time of the newest file is that of the download.
     """
-    zipped = _files(spark.read, folder, "*.zip").drop("length")
-    return zipped.unionByName(_packed_folders(spark, folder)).select(
+    members = _loose_members(spark, folder)
+    times = members.groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
+    dated = members.drop("modificationTime").join(materialize(times), "path")
+    files = _files(spark.read, folder, "*.zip").unionByName(dated, allowMissingColumns=True)
+    return _as_downloads(files, "loose_member")
+
+
+def feed_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `feed_files`, for the jobs that keep a feed as one archive: a folder's members, six at most, are zipped."""
+    members = F.map_from_entries(F.collect_list(F.struct("loose_member", "content")))
+    pack = F.udf(zip_members.pack, "binary", useArrow=True)
+    packed = _loose_members(spark, folder).groupBy("path").agg(
+        F.max("modificationTime").alias("modificationTime"), pack(members).alias("content")
+    )
+    return _as_downloads(_files(spark.read, folder, "*.zip").drop("length").unionByName(packed))
+
+
+def _loose_members(spark: SparkSession, folder: str) -> DataFrame:
+    names = ",".join(member.file_name for member in (*CORE_MEMBERS, *CALENDAR_MEMBERS))
+    places = {"loose_member": F.substring_index("path", "/", -1), "path": F.regexp_replace("path", "/[^/]*$", "")}
+    return _files(spark.read, folder, f"{{{names}}}").withColumns(places)
+
+
+def _as_downloads(files: DataFrame, *more: str) -> DataFrame:
+    return files.select(
         F.col("path").alias("source_file"),
         path_agency("path").alias("agency"),
         F.col("path").alias("feed_url"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").alias("zip_bytes"),
+        *more,
     )
 
 
-def _packed_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed has its own column order, which one CSV scan cannot follow.
-
-    So a folder's members, six at most, are packed up and take the same way as a download.
-    """
-    names = ",".join(member.file_name for member in (*CORE_MEMBERS, *CALENDAR_MEMBERS))
-    members = F.map_from_entries(F.collect_list(F.struct(F.substring_index("member_path", "/", -1), "content")))
-    pack = F.udf(zip_members.pack, "binary", useArrow=True)
-    return (
-        _files(spark.read, folder, f"{{{names}}}")
-        .withColumnRenamed("path", "member_path")
-        .groupBy(F.regexp_replace("member_path", "/[^/]*$", "").alias("path"))
-        .agg(F.max("modificationTime").alias("modificationTime"), pack(members).alias("content"))
-    )
-
-
-def _files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+def _files(reader: DataFrameReader | DataStreamReader, folder: str | list[str], pattern: str) -> DataFrame:
     whole = reader.format("binaryFile").schema(_WHOLE_FILES).options(**_PLAIN_LOCAL_FILES)
     return whole.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)

@@ -8,6 +8,7 @@ Downloads and polls may instead lie there as they came:
     stop_files/**/stops_*.json
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routeloom.schemas import INPUT_TABLES
 from routeloom.session import configure
 from routeloom.sources import folders
+from routeloom.sources.streams import Stream, file_stream_reader
 from routeloom.storage.location import Location
 
 # The moment that the named queries treat as "now" unless they are given another. It is fixed, so
@@ -39,30 +41,54 @@ class Inputs:
             return folders.polled_files(self.spark.read, (self.folder / name).uri, _POLL_PATTERNS[name])
         return folders.feed_archives(self.spark, (self.folder / name).uri)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table as a stream, which also picks up files that are added to it later.
-
-        Spark passes over added files that are dated more than a week before the newest it has seen.
-        """
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def downloads(self) -> DataFrame:
+        """The feed archives as `feeds.unpack` takes them. Extracted members stay files of their own."""
+        if self._is_tree("feed_archives"):
+            return folders.feed_files(self.spark, (self.folder / "feed_archives").uri)
+        return self.read("feed_archives")
+
+    def listing(self, name: str) -> DataFrame:
+        """The `path`, `modified_at` and `size` of each file of a table or a tree of polls. None is opened."""
+        if self._is_tree(name):
+            return folders.listing(self.spark, (self.folder / name).uri, _POLL_PATTERNS[name])
+        return folders.listing(self.spark, self._table(name).uri, "*")
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of some files of the `listing`."""
+        if not paths:
+            return self.read(name).limit(0)
+        # Names are taken as they are, even if they look like patterns.
+        reader = self.spark.read.option("__globPaths__", False)
+        if self._is_tree(name):
+            return folders.polled_files(reader, list(paths), _POLL_PATTERNS[name])
+        if self._table(name).is_folder():
+            reader = reader.option("basePath", self._table(name).uri)
+        rows = reader.schema(INPUT_TABLES[name]).parquet(*paths)
+        return self._dealt_out(rows, len(paths)) if name in _POLL_PATTERNS else rows
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> Stream:
+        """Read a table as a stream, which also picks up files that are added to it later, however old."""
+        reader = file_stream_reader(self.spark, files_per_batch)
         if name in _POLL_PATTERNS and self._is_tree(name):
-            return folders.polled_files(reader, (self.folder / name).uri, _POLL_PATTERNS[name])
+            tree = self.folder / name
+            return Stream(folders.polled_files(reader, tree.uri, _POLL_PATTERNS[name]), tree.qualified_uri())
         # A file stream takes a folder or a pattern. The braces let the table be a single file too.
-        return reader.schema(INPUT_TABLES[name]).parquet((self.folder / f"{{{name}}}.parquet").uri)
+        rows = reader.schema(INPUT_TABLES[name]).parquet((self.folder / f"{{{name}}}.parquet").uri)
+        return Stream(rows, self._table(name).qualified_uri())
 
     def documents(self, name: str) -> DataFrame:
         """Read a table of JSON documents or archives, which take far longer to parse than to scan."""
-        return self._dealt_out(name, self.read(name))
+        rows = self.read(name)
+        return self._dealt_out(rows, len(rows.inputFiles()))
 
-    def document_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        return self._dealt_out(name, self.stream(name, files_per_batch))
+    def document_stream(self, name: str, files_per_batch: int | None = None) -> Stream:
+        rows, source = self.stream(name, files_per_batch)
+        return Stream(self._dealt_out(rows, len(self.read(name).inputFiles())), source)
 
-    def _dealt_out(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal the rows out to all cores if their table is stored in too few files to occupy them."""
+    def _dealt_out(self, rows: DataFrame, files: int) -> DataFrame:
+        """Deal the rows out to all cores if they are stored in too few files to occupy them."""
         cores, unique_id = self.spark.sparkContext.defaultParallelism, rows.columns[0]
-        return rows.repartition(cores, unique_id) if len(self.read(name).inputFiles()) < cores else rows
+        return rows.repartition(cores, unique_id) if files < cores else rows
 
     def _table(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"

@@ -18,6 +18,7 @@ SELECT
     * EXCLUDE (entry),
     entry ->> '$.stop.global_stop_id' AS stop_id,
     entry ->> '$.stop.stop_name' AS stop_name,
+    entry ->> '$.stop.city_name' AS city,
     list_filter(
         json_extract(entry, '$.departures.route_departures[*]') || json_extract(entry, '$.departures[*]'),
         lambda route: json_type(route) = 'OBJECT'

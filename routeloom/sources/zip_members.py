@@ -15,6 +15,7 @@ from itertools import islice, zip_longest
 from typing import IO
 
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyspark import cloudpickle
 
 BLOCK_SIZE = 1 << 20
@@ -28,6 +29,22 @@ _WHOLE_ROWS = re.compile(r'(?:(?:[^"\r\n]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+[
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class LooseMember:
+    """An extracted file, offered like an archive that has nothing else."""
+
+    def __init__(self, name: str, content: bytes):
+        self._name, self._content = name, content
+
+    def namelist(self) -> list[str]:
+        return [self._name]
+
+    def open(self, name: str) -> IO[bytes]:
+        return io.BytesIO(self._content)
+
+
+Archive = zipfile.ZipFile | LooseMember
+
+
 def open_archive(content: bytes) -> zipfile.ZipFile | None:
     """None if not even the list of members can be read."""
     try:
@@ -36,15 +53,15 @@ def open_archive(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
-def open_intact(content: bytes, text_members: Sequence[str] = ()) -> zipfile.ZipFile | None:
+def open_intact(content: bytes, text_members: Sequence[str] = (), loose_member: str | None = None) -> Archive | None:
     """None if any member is damaged, or one of `text_members` is not UTF-8."""
-    archive = open_archive(content)
+    archive = LooseMember(loose_member, content) if loose_member else open_archive(content)
     if archive and all(is_sound(archive, name, as_text=name in text_members) for name in archive.namelist()):
         return archive
     return None
 
 
-def is_sound(archive: zipfile.ZipFile, member: str, as_text: bool = False) -> bool:
+def is_sound(archive: Archive, member: str, as_text: bool = False) -> bool:
     """Whether a member reads to its end with the right checksum and, `as_text`, as UTF-8."""
     try:
         with _text(archive, member) if as_text else archive.open(member) as stream:
@@ -63,7 +80,7 @@ def pack(members: Mapping[str, bytes]) -> bytes:
     return packed.getvalue()
 
 
-def blocks(archive: zipfile.ZipFile, member: str, size: int = BLOCK_SIZE) -> Iterator[tuple[list[str], str]]:
+def blocks(archive: Archive, member: str, size: int = BLOCK_SIZE) -> Iterator[tuple[list[str], str]]:
     """A member's data rows as unparsed texts of about `size` characters, each with the header."""
     stream = _text(archive, member)
     header, pending = next(_rows(stream), []), stream.read(size)
@@ -77,21 +94,43 @@ def blocks(archive: zipfile.ZipFile, member: str, size: int = BLOCK_SIZE) -> Ite
 
 def cells(header: list[str], block: str, columns: Sequence[str]) -> list[pa.Array]:
     """The named columns of a block. Absent columns and cells are null; surplus cells are ignored."""
-    rows = list(_rows(io.StringIO(block, newline="")))
-    by_name = dict(zip(header, zip_longest(*rows), strict=False))
-    return [pa.array(by_name.get(name, [None] * len(rows)), pa.string()) for name in columns]
+    found = _regular_columns(block, len(header)) or _any_columns(block)
+    by_name = dict(zip(header, found, strict=False))
+    return [by_name.get(name, pa.nulls(len(found[0]), pa.string())) for name in columns]
 
 
-def records(archive: zipfile.ZipFile, member: str, limit: int | None) -> list[dict[str, str]]:
-    """A member's rows, or its first `limit`, as cells by column; none if any of it is not UTF-8."""
+def records(archive: Archive, member: str, limit: int | None) -> tuple[list[dict[str, str]], int]:
+    """A member's rows, or its first `limit`, as cells by column, and the number of all; none if it is not UTF-8."""
     if member not in archive.namelist() or not is_sound(archive, member, as_text=True):
-        return []
+        return [], 0
     rows = _rows(_text(archive, member))
     header = next(rows, [])
-    return [dict(zip(header, row, strict=False)) for row in islice(rows, limit)]
+    kept = [dict(zip(header, row, strict=False)) for row in islice(rows, limit)]
+    return kept, len(kept) + sum(1 for _ in rows)
+
+
+def _regular_columns(block: str, width: int) -> list[pa.Array] | None:
+    """The columns by Arrow's vectorized reader; None unless every row has `width` cells."""
+    if block.startswith("\ufeff"):
+        return None
+    names = [str(number) for number in range(width)]
+    try:
+        table = arrow_csv.read_csv(
+            pa.BufferReader(content := block.encode()),
+            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(content) + 1),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+        )
+    except pa.ArrowInvalid:
+        return None
+    return [column.combine_chunks() for column in table.columns]
+
+
+def _any_columns(block: str) -> list[pa.Array]:
+    return [pa.array(column, pa.string()) for column in zip_longest(*_rows(io.StringIO(block, newline="")))]
 
 
-def _text(archive: zipfile.ZipFile, member: str) -> IO[str]:
+def _text(archive: Archive, member: str) -> IO[str]:
     """A member without its byte-order mark. One that is missing reads as empty."""
     if member not in archive.namelist():
         return io.StringIO()

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.operators.dedup import last_per_key
+from routeloom.operators.joins import not_matching
 from routeloom.sources.documents import FILE_ORDER
 from routeloom.storage.merge import newest_arrival, stored_partitions_of, upsert
+from routeloom.storage.scratch import Scratch
 from routeloom.storage.warehouse import TableSpec, Warehouse
 
 
@@ -20,12 +22,14 @@ class PolledModel:
         source: The input that holds the polled files.
         sightings: Flattens files into one row per sighting.
         order: Sorts sightings from first to last.
+        origin: Marks this model's rows in a table that others add to. It leaves their keys alone.
     """
 
     table: TableSpec
     source: str
     sightings: Callable[[DataFrame], DataFrame]
     order: tuple[str, ...] = (*FILE_ORDER, "place_in_file")
+    origin: str | None = None
 
     def rows(self, files: DataFrame) -> DataFrame:
         """What the table would hold after loading `files`, without storing anything."""
@@ -34,7 +38,16 @@ class PolledModel:
     def merge(self, warehouse: Warehouse, files: DataFrame) -> None:
         """Merge files of any age."""
         table, sightings = warehouse.table(self.table), self.sightings(files)
-        upsert(table, sightings, self.order, partitions=stored_partitions_of(table, sightings))
+        if table.is_empty():
+            upsert(table, sightings, self.order)
+            return
+        with Scratch(warehouse.spark) as scratch:
+            sightings = scratch.keep(sightings)
+            partitions = stored_partitions_of(table, sightings)
+            if self.origin:
+                foreign = table.read(partitions).where(F.col("origin") != self.origin)
+                sightings = not_matching(sightings, foreign.select(*self.table.key))
+            upsert(table, sightings, self.order, partitions=partitions)
 
     def merge_newer(self, warehouse: Warehouse, files: DataFrame) -> None:
         """Merge the files ingested since the last run.

@@ -27,6 +27,10 @@ class Location:
         file_system, path = self.resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        file_system, path = self.resolve()
+        return file_system.isDirectory(path)
+
     def names(self) -> list[str]:
         """The visible entries of this folder, sorted; none if it does not exist."""
         file_system, path = self.resolve()

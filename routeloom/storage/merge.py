@@ -5,18 +5,42 @@ the table's key columns are searched.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.operators.dedup import last_per_key
-from routeloom.operators.joins import not_matching
+from routeloom.operators.joins import matching, not_matching
+from routeloom.storage.scratch import Scratch
 from routeloom.storage.versions import Marks
 from routeloom.storage.warehouse import Table
 
 RowChooser = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
 
+class Changes(NamedTuple):
+    """What a merge does to a table: the rows that it gains, and the stored ones that they replace."""
+
+    added: DataFrame
+    replaced: DataFrame
+    # The partitions of the replaced rows, which are the only ones to rewrite.
+    partitions: set[str]
+
+    @classmethod
+    def of(cls, table: Table, added: DataFrame, rivals: DataFrame) -> "Changes":
+        """`rivals` are stored rows, among which are all that have a key of `added`."""
+        replaced = matching(rivals, added.select(*table.spec.key))
+        return cls(added, replaced, set() if table.is_empty() else table.partitions_of(replaced))
+
+    def apply_to(self, table: Table, marks: Marks | None = None) -> None:
+        rows = self.added
+        if self.partitions:
+            remaining = not_matching(table.read(self.partitions), self.added.select(*table.spec.key))
+            rows = rows.unionByName(remaining, allowMissingColumns=True)
+        table.rewrite(self.partitions, rows, marks)
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -28,13 +52,34 @@ def upsert(
 ) -> None:
     """Merge by the table's key: of a key's stored and new rows, `keep` chooses one by `order`.
 
-    The outcome does not depend on the order in which rows arrive. `rows` may carry extra columns
-    that only break ties.
+    New keys are appended, and rows that lose to the stored one or equal it change nothing. The
+    outcome does not depend on the order in which rows arrive. `rows` may carry extra columns that
+    only break ties.
     """
-    touched = table.partitions_holding(rows.select(*table.spec.key)) if partitions is None else partitions
-    if touched:
-        rows = rows.unionByName(table.read(touched), allowMissingColumns=True)
-    table.rewrite(touched, keep(rows, table.spec.key, order), marks)
+    if table.is_empty():
+        table.rewrite((), keep(rows, table.spec.key, order), marks)
+        return
+    with Scratch(rows.sparkSession) as scratch:
+        find_changes(table, rows, order, scratch, keep=keep, partitions=partitions).apply_to(table, marks)
+
+
+def find_changes(
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[str],
+    scratch: Scratch,
+    *,
+    keep: RowChooser = last_per_key,
+    partitions: Collection[str] | None = None,
+) -> Changes:
+    """What `upsert` would change in a table that has rows."""
+    key, rows = table.spec.key, scratch.keep(keep(rows, table.spec.key, order))
+    holding = table.partitions_holding(rows.select(*key)) if partitions is None else partitions
+    if not holding:
+        return Changes(rows, table.read(()), set())
+    rivals = scratch.keep(matching(table.read(holding), rows.select(*key)))
+    added = scratch.keep(not_matching(keep(rows.unionByName(rivals, allowMissingColumns=True), key, order), rivals))
+    return Changes.of(table, added, rivals)
 
 
 def insert_missing(table: Table, rows: DataFrame, *, partitions: Collection[str] | None = None) -> None:

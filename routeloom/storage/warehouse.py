@@ -10,19 +10,21 @@ up the table. Large tables are partitioned by date, and a change rewrites only t
 Nothing is ever deleted here; see `Warehouse.superseded_folders`.
 """
 
+import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from routeloom.operators.joins import matching
+from routeloom.functions.clock import epoch_date, midnight_before, utc_date
+from routeloom.operators.joins import matching, probably_matching
 from routeloom.session import configure
 from routeloom.storage.location import Location
 from routeloom.storage.scratch import Scratch
@@ -35,13 +37,31 @@ _FIRST_PARTITION, _LAST_PARTITION = date(2000, 1, 1), date(2100, 1, 1)
 _FILES, _STREAMS, _COMMITS = "files", "_streams", "_commits"
 
 
+@dataclass(frozen=True)
+class Periods:
+    """Partitions a table by the UTC day or week of a column: a timestamp, a date, or seconds since 1970."""
+
+    column: str
+    weekly: bool = False
+    is_epoch: bool = False
+
+    def __call__(self) -> Column:
+        day = epoch_date(self.column) if self.is_epoch else F.to_date(self.column)
+        return F.trunc(day, "week") if self.weekly else day
+
+    def is_from(self, day: date) -> Column:
+        return F.col(self.column) >= (int(midnight_before(day, 0).timestamp()) if self.is_epoch else day)
+
+    def start_of(self, day: date) -> date:
+        return day - timedelta(day.weekday() if self.weekly else 0)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Declares a table.
 
     Attributes:
         schema: Without one, the table takes that of the rows written to it.
-        partition: Gives the date that names a row's partition.
         arrival: The column that says when a row came in.
     """
 
@@ -49,7 +69,7 @@ class TableSpec:
     name: str
     schema: StructType | None = None
     key: tuple[str, ...] = ()
-    partition: Callable[[], Column] | None = None
+    partition: Periods | None = None
     arrival: str | None = None
 
     def __str__(self) -> str:
@@ -62,6 +82,9 @@ class TableSource(Protocol):
     def read(self, spec: TableSpec, since: datetime | None = None) -> DataFrame:
         """A table's rows: all of them, or those that arrived at `since` or later."""
 
+    def read_from(self, spec: TableSpec, first_day: date) -> DataFrame:
+        """The rows from `first_day` on, by the column that the table is partitioned by."""
+
     def stores(self, spec: TableSpec) -> bool:
         """Whether a job has written this table here."""
 
@@ -70,6 +93,7 @@ class TableSource(Protocol):
 class Warehouse:
     root: Location
     open_transaction: str | None = None
+    stream_source: str = ""
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None = None) -> "Warehouse":
@@ -85,8 +109,16 @@ class Warehouse:
         return Table(self, spec)
 
     def read(self, spec: TableSpec, since: datetime | None = None) -> DataFrame:
-        rows = self.table(spec).read()
-        return rows if since is None else rows.where(F.col(spec.arrival) >= since)
+        table = self.table(spec)
+        if since is None:
+            return table.read()
+        by_arrival = spec.partition and spec.partition.column == spec.arrival
+        rows = table.read(table.partitions_between(utc_date(since)) if by_arrival else None)
+        return rows.where(F.col(spec.arrival) >= since)
+
+    def read_from(self, spec: TableSpec, first_day: date) -> DataFrame:
+        table = self.table(spec)
+        return table.read(table.partitions_between(first_day)).where(spec.partition.is_from(first_day))
 
     def stores(self, spec: TableSpec) -> bool:
         return self.table(spec).exists()
@@ -103,9 +135,16 @@ class Warehouse:
         """A folder for files that are kept as such, beside the tables."""
         return self.root / _FILES / name
 
-    def checkpoint(self, stream_name: str) -> str:
+    def following(self, source: str) -> "Warehouse":
+        """This warehouse for streams that read `source`. A job's progress is kept apart for each source."""
+        return replace(self, stream_source=source)
+
+    def progress_name(self, job: str) -> str:
+        return f"{job}-{hashlib.sha256(self.stream_source.encode()).hexdigest()[:16]}"
+
+    def checkpoint(self, job: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""
-        return (self.root / _STREAMS / stream_name).uri
+        return (self.root / _STREAMS / self.progress_name(job)).uri
 
     @contextmanager
     def transaction(self) -> Iterator["Warehouse"]:
@@ -177,6 +216,11 @@ class Table:
     def partitions(self) -> set[str]:
         return {_partition_name(folder) for folder in self.folders()}
 
+    def partitions_between(self, first_day: date, last_day: date = date.max) -> set[str]:
+        """The partitions that can hold rows of these days."""
+        first, last = min(self.spec.partition.start_of(first_day), _LAST_PARTITION), max(last_day, _FIRST_PARTITION)
+        return {name for name in self.partitions() if first <= date.fromisoformat(name) <= last}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to: one short name for each week or day among them."""
         return _distinct_names(rows.select(self._partition().alias("part")))
@@ -185,7 +229,7 @@ class Table:
         """The partitions with a row that equals one of `keys` in all of its columns."""
         if self.is_empty():
             return set()
-        stored = self.read().select(*keys.columns, self._partition().alias("part"))
+        stored = probably_matching(self.read().select(*keys.columns, self._partition().alias("part")), keys)
         # Other columns than the table's key, such as a feed's id, can have one value in countless rows.
         is_unique = tuple(keys.columns) == self.spec.key
         return _distinct_names(matching(stored if is_unique else stored.distinct(), keys))

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from routeloom import tables
+from routeloom.ingest.progress import unread
 from routeloom.ingest.rejects import report
 from routeloom.operators.dedup import first_per_key
+from routeloom.operators.joins import not_matching
+from routeloom.sources.inputs import Inputs
 from routeloom.storage.merge import insert_missing, stored_partitions_of
 from routeloom.storage.scratch import cached
 from routeloom.storage.warehouse import Table, Warehouse
@@ -44,24 +47,28 @@ def land_reports(
     return for_each_batch(of_topic(messages, topic), warehouse, "consumer", land)
 
 
-def start_archive(warehouse: Warehouse, landed: DataFrame) -> None:
-    """Fill the archive's departures table with the first landed report of each id."""
-    table, departures = warehouse.table(tables.ARCHIVE_DEPARTURES), _as_archive_departures(landed)
-    order = ["load_timestamp", *(name for name in table.spec.schema.names if name in departures.columns)]
-    table.rewrite((), first_per_key(departures, ["id"], order))
+def archive_landed_reports(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Add the first landed report of each id to the archive's departures, from the files not yet taken in."""
+    if delivery := unread(warehouse, inputs, "landing_departures", tables.ARCHIVE):
+        departures = _as_archive_departures(delivery.rows, tables.LANDED)
+        columns = (name for name in tables.ARCHIVE_DEPARTURES.schema.names if name in departures.columns)
+        _insert_reported(warehouse, first_per_key(departures, ["id"], ["load_timestamp", *columns]))
+        delivery.mark_as_read(warehouse)
 
 
 def archive_recent_reports(messages: DataFrame, warehouse: Warehouse, now: datetime) -> DataStreamWriter:
     """The job that adds the last hour's fully timed messages to the archive, unless their id is there."""
     timed = "problem IS NULL AND scheduled_departure_time IS NOT NULL AND departure_time IS NOT NULL"
-    recent = parse_reports(of_topic(messages, DEPARTURES_TOPIC).where(F.col("received_at") >= now - RECENT))
-    departures = _as_archive_departures(recent.where(timed).withColumnRenamed("received_at", "consumed_at"))
 
     def insert(batch: DataFrame) -> None:
-        firsts = first_per_key(batch, ["id"], ["load_timestamp", "partition_no", "message_offset", "segment"])
-        insert_missing(warehouse.table(tables.ARCHIVE_DEPARTURES), firsts)
+        with cached(parse_reports(first_per_key(batch, POSITION))) as parsed:
+            reports = parsed.where(timed).withColumnRenamed("received_at", "consumed_at")
+            firsts = first_per_key(reports, ["id"], ["consumed_at", "partition_no", "message_offset", "segment"])
+            _insert_reported(warehouse, _as_archive_departures(firsts, tables.MESSAGED))
+            report(warehouse.table(tables.REJECTED_MESSAGES), parsed.where("problem IS NOT NULL"))
 
-    return for_each_batch(departures, warehouse, "recent_reports", insert)
+    recent = of_topic(messages, DEPARTURES_TOPIC).where(F.col("received_at") >= now - RECENT)
+    return for_each_batch(recent, warehouse, "recent_reports", insert)
 
 
 def list_stored_objects(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -74,9 +81,16 @@ def list_stored_objects(messages: DataFrame, warehouse: Warehouse) -> DataStream
     return for_each_batch(objects, warehouse, "storage_events", insert)
 
 
-def _as_archive_departures(landed: DataFrame) -> DataFrame:
+def _as_archive_departures(landed: DataFrame, origin: str) -> DataFrame:
     renamed = landed.withColumnsRenamed(tables.RAW_DEPARTURE_NAMES).fillna({"is_real_time": False})
-    return renamed.withColumn("departure_id", F.concat(F.lit(LIVE_ID_PREFIX), "id"))
+    return renamed.withColumns({"departure_id": F.concat(F.lit(LIVE_ID_PREFIX), "id"), "origin": F.lit(origin)})
+
+
+def _insert_reported(warehouse: Warehouse, departures: DataFrame) -> None:
+    """A report's id does not fix its date. Its prefix at least lets the scan skip the files of other origins."""
+    table = warehouse.table(tables.ARCHIVE_DEPARTURES)
+    known = table.read().where(F.col("departure_id").startswith(LIVE_ID_PREFIX)).select("departure_id")
+    table.rewrite((), not_matching(departures, known))
 
 
 def _insert_deliveries(table: Table, rows: DataFrame) -> None:

@@ -7,7 +7,7 @@ from routeloom import schemas, tables
 from routeloom.functions.basics import first_match
 from routeloom.functions.clock import iso_timestamp
 from routeloom.functions.keys import event_id
-from routeloom.functions.variants import field, parsed_json
+from routeloom.functions.variants import END_MARKER, field, parsed_json
 from routeloom.schemas import FLAG, TEXT, list_of, record
 from routeloom.sources.documents import each
 
@@ -46,9 +46,9 @@ def polled_at() -> Column:
 
 
 def accepted_reports(messages: DataFrame) -> DataFrame:
-    """The landing rows that the live run makes of departure messages."""
+    """The landing rows that the consumer makes of departure messages."""
     accepted = parse_reports(messages).where("problem IS NULL")
-    return accepted.withColumn("consumed_at", polled_at()).select(*schemas.LANDING_DEPARTURES.names)
+    return accepted.withColumnRenamed("received_at", "consumed_at").select(*schemas.LANDING_DEPARTURES.names)
 
 
 def announced_objects(messages: DataFrame) -> DataFrame:
@@ -68,12 +68,18 @@ def announced_objects(messages: DataFrame) -> DataFrame:
 def _parsed_body() -> Column:
     """Generator: a message's `body`, whether it `is_whole` JSON, and a `misfit` text if it breaks the schema.
 
-    Spark's parser ignores what follows the first value, so the body is read inside a wrapper whose
-    end must be reached. Being a generator keeps the optimizer from repeating the parse in filters.
+    Spark's parser ignores what follows the first value, so the body is read as the first of two list
+    elements. The list and its second element have a name that no text can foresee. Being a generator
+    keeps the optimizer from repeating the parse in filters.
     """
-    wrapped = F.concat(F.lit('{"body":'), "message_value", F.lit(',"is_whole":true}'))
-    wrapper = record(body=DEPARTURE_MESSAGE, is_whole=FLAG, misfit=TEXT)
-    return F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)))
+    wrapped = F.concat(F.lit(f'{{"{END_MARKER}":['), "message_value", F.lit(f',{{"{END_MARKER}":true}}]}}'))
+    wrapper = record(**{END_MARKER: list_of(record(DEPARTURE_MESSAGE, **{END_MARKER: FLAG}))}, misfit=TEXT)
+
+    def unwrapped(parsed: Column) -> Column:
+        body, end = (F.get(parsed[END_MARKER], place) for place in (0, 1))
+        return F.struct(body.alias("body"), end[END_MARKER].alias("is_whole"), parsed.misfit.alias("misfit"))
+
+    return F.inline(F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)), unwrapped))
 
 
 def _problem() -> Column:

@@ -10,30 +10,28 @@ from routeloom import tables
 from routeloom.functions.basics import first_match
 from routeloom.functions.clock import DAY, MINUTE, age_seconds, age_text
 from routeloom.reports.live import ACTIVE_FOR, last_seen, volume_counts
-from routeloom.storage.merge import stored_partitions_of, upsert
+from routeloom.storage.merge import stored_partitions_of
 from routeloom.storage.scratch import cached
 from routeloom.storage.versions import Marks
 from routeloom.storage.warehouse import Warehouse
-from routeloom.streaming.running import for_each_batch, once_per_batch
+from routeloom.streaming.running import once_per_batch
 
 
-def count_hourly(landed: DataFrame, warehouse: Warehouse, open_days: int) -> DataStreamWriter:
+def count_hourly(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """The job that counts reports per agency and hour of landing, the running hour included.
 
-    Reports come in the order of their landing, so the watermark merely frees the state of hours that
-    lie more than `open_days` back.
+    Each batch's counts are added to the stored ones, so no hour ever closes and no report is too late.
     """
-    watermarked = landed.withWatermark("consumed_at", f"{open_days} days")
-    hours = watermarked.groupBy("agency", F.window("consumed_at", "1 hour"))
-    counts = hours.agg(*volume_counts()).withColumn("hour_start", F.col("window.start")).drop("window")
 
-    def store(updated: DataFrame) -> None:
+    def add(batch: DataFrame, marks: Marks) -> None:
         table = warehouse.table(tables.HOURLY_COUNTS)
-        with cached(updated):
-            # Counts only grow, so the greater one is the newer one.
-            upsert(table, updated, ["departures"], partitions=stored_partitions_of(table, updated))
+        hours = batch.groupBy("agency", F.date_trunc("hour", "consumed_at").alias("hour_start"))
+        with cached(hours.agg(*volume_counts())) as counts:
+            touched = stored_partitions_of(table, counts)
+            sums = (F.sum(name).alias(name) for name in counts.columns if name not in table.spec.key)
+            table.rewrite(touched, counts.unionByName(table.read(touched)).groupBy(*table.spec.key).agg(*sums), marks)
 
-    return for_each_batch(counts, warehouse, tables.HOURLY_COUNTS.name, store).outputMode("update")
+    return once_per_batch(landed, warehouse, tables.HOURLY_COUNTS, add)
 
 
 def track_activity(landed: DataFrame, warehouse: Warehouse, now: datetime | None = None) -> DataStreamWriter:

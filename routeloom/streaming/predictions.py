@@ -12,11 +12,11 @@ from routeloom.functions.agencies import inferred_agency
 from routeloom.functions.basics import first_non_empty
 from routeloom.functions.keys import NULL_IN_EVENT_KEY, event_id, joined
 from routeloom.operators.dedup import last_per_key
-from routeloom.operators.joins import matching
+from routeloom.operators.joins import matching, not_matching
 from routeloom.operators.sequences import with_previous
 from routeloom.session import run_together
 from routeloom.sources.documents import FILE_ORDER, ITEM_PLACE
-from routeloom.storage.merge import replace_matching
+from routeloom.storage.merge import Changes
 from routeloom.storage.scratch import Scratch
 from routeloom.storage.versions import Marks
 from routeloom.storage.warehouse import Warehouse
@@ -47,8 +47,8 @@ def predictions(files: DataFrame, agency_aliases: Mapping[str, str] | None = Non
 
 def changed_predictions(polled: DataFrame, last_seen: DataFrame) -> DataFrame:
     """The predictions that differ from their trip's previous one, among these or in `last_seen`."""
-    remembered = matching(last_seen.select("trip_key", "departure_time"), polled.select("trip_key"))
-    timeline = polled.unionByName(remembered.withColumn("chunk", F.lit(-1)), allowMissingColumns=True)
+    remembered = last_seen.select("trip_key", "departure_time", F.lit(-1).alias("chunk"))
+    timeline = polled.unionByName(remembered, allowMissingColumns=True)
     compared = with_previous(timeline, "trip_key", "chunk", _ARRIVAL_ORDER, "departure_time", "previous")
     return compared.where("ingestion_id IS NOT NULL AND departure_time IS DISTINCT FROM previous").drop("previous")
 
@@ -67,10 +67,13 @@ def land_changes(
             landing, memory = together.table(tables.LANDING_DEPARTURES), together.table(tables.LAST_PREDICTIONS)
             # The ranges come from sampling, so they are stored to be the same for every reader.
             polled = scratch.keep(predictions(batch, agency_aliases))
+            trips = polled.select("trip_key")
+            remembered = matching(memory.read(memory.partitions_holding(trips)), trips)
             latest = last_per_key(polled, ["trip_key"], _ARRIVAL_ORDER)
+            moved = not_matching(latest, remembered.select("trip_key", "departure_time"))
             steps = [
-                partial(landing.append, changed_predictions(polled, memory.read())),
-                partial(replace_matching, memory, polled.select("trip_key"), latest, marks=marks),
+                partial(landing.append, changed_predictions(polled, remembered)),
+                partial(Changes.of(memory, moved, remembered).apply_to, memory, marks),
             ]
             run_together(warehouse.spark, steps)
 

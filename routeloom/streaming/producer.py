@@ -12,7 +12,7 @@ from routeloom.functions.service import known_delay
 from routeloom.sources import documents
 from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming.messages import DEPARTURE_MESSAGE
-from routeloom.streaming.topics import Topic
+from routeloom.streaming.topics import FolderTopic, Topic
 
 # What a message says in place of a text that its document lacks.
 _TEXT_DEFAULTS = {
@@ -47,14 +47,21 @@ def polled_reports(files: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def departure_messages(files: DataFrame) -> DataFrame:
-    """The `key` and JSON `value` of each departure. Works on a stream and on a table alike."""
-    reports = polled_reports(files).fillna(_TEXT_DEFAULTS).withColumnRenamed("event_timestamp", "timestamp")
+    """The key and JSON value of each departure, which counts as received when its file was picked up."""
+    reports = polled_reports(files, "ingestion_timestamp").fillna(_TEXT_DEFAULTS)
+    reports = reports.withColumnRenamed("event_timestamp", "timestamp")
     return reports.withColumn("agency", id_prefix("global_route_id", "Unknown")).select(
-        event_key("global_stop_id", "global_route_id", "trip_search_key").alias("key"),
-        F.to_json(F.struct(*DEPARTURE_MESSAGE.names), {"ignoreNullFields": "false"}).alias("value"),
+        event_key("global_stop_id", "global_route_id", "trip_search_key").alias("message_key"),
+        F.to_json(F.struct(*DEPARTURE_MESSAGE.names), {"ignoreNullFields": "false"}).alias("message_value"),
+        F.col("ingestion_timestamp").alias("received_at"),
     )
 
 
 def produce(files: DataFrame, warehouse: Warehouse, topic: Topic) -> DataStreamWriter:
     """The job that publishes a stream of polled files to a topic."""
-    return topic.writer(departure_messages(files)).option("checkpointLocation", warehouse.checkpoint("producer"))
+    return topic.writer(departure_messages(files), warehouse)
+
+
+def copy_backlog(messages: DataFrame, warehouse: Warehouse, topic: FolderTopic) -> DataStreamWriter:
+    """The job that adds messages exported from a broker to a stored topic, under the positions that they had."""
+    return topic.writer(messages.where(F.col("topic") == topic.name), warehouse)

@@ -1,10 +1,10 @@
 """Named jobs: each streams what is new in an input of `data_dir`, stops, and returns what it has stored.
 
-Those that read landed reports can also follow a warehouse, through the messages of its live run.
+Those that read messages or landed reports can also follow a warehouse, through the topic that it
+stores. `files_per_batch` bounds a batch; whatever exceeds it goes into the next one of the same run.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,52 +13,84 @@ from routeloom import schemas, tables
 from routeloom.marts import refresh
 from routeloom.marts.building import merge_dimensions
 from routeloom.sources.inputs import DEFAULT_NOW, Inputs
+from routeloom.sources.streams import Stream
 from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming import consumers, first_seen, monitoring, predictions, producer
 from routeloom.streaming.live_marts import keep_marts_current
 from routeloom.streaming.messages import DEPARTURE_MESSAGE, accepted_reports
-from routeloom.streaming.running import replay, run_available
-from routeloom.streaming.topics import FolderTopic
+from routeloom.streaming.running import run_available
+from routeloom.streaming.topics import DEPARTURES_TOPIC, FILES_PER_BATCH, MESSAGES_PER_BATCH, of_broker, open_topic
 from routeloom.views import open_tables
 
 
-def stream_departure_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_departure_messages(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    files_per_batch: int | None = None,
+    topic: str = DEPARTURES_TOPIC,
+    kafka_servers: str | None = None,
+) -> DataFrame:
     """The producer: publish one keyed JSON message per polled departure; returns the messages, decoded.
 
-    Only files that describe a single stop are used. Each is published once, also across restarts.
+    Only files that describe a single stop are used. Without `kafka_servers`, the warehouse stores the topic,
+    and each file is published exactly once, also across restarts.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    topic = FolderTopic.of(warehouse)
-    files = Inputs(spark, data_dir).document_stream("departure_files")
-    run_available(producer.produce(files, warehouse, topic))
-    decoded = topic.read(spark).select("message_key", F.from_json("message_value", DEPARTURE_MESSAGE).alias("body"))
+    target = open_topic(warehouse, topic, kafka_servers)
+    files = Inputs(spark, data_dir).document_stream("departure_files", files_per_batch)
+    run_available(producer.produce, [files], warehouse, target)
+    published = target.read() if kafka_servers else target.read().where("segment IS NOT NULL")
+    decoded = published.select("message_key", F.from_json("message_value", DEPARTURE_MESSAGE).alias("body"))
     return decoded.select("message_key", "body.*").withColumnRenamed("timestamp", "event_timestamp")
 
 
-def stream_messages_to_landing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_messages_to_landing(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    topic: str = DEPARTURES_TOPIC,
+    kafka_servers: str | None = None,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
+) -> DataFrame:
     """The consumer: give each departure message an id and append it to the landing table; returns those rows.
 
-    A message that the broker delivers twice lands once. Malformed ones go to `rejected_messages`.
+    It reads the broker at `kafka_servers`, or else the `queue_messages` of `data_dir`, or the topic stored
+    there. A message that is delivered twice lands once. Malformed ones go to `rejected_messages`.
     """
-    landed = _consumed(spark, data_dir, warehouse_dir).read(tables.LANDING_DEPARTURES)
-    columns = ("partition_no", "message_offset", *schemas.LANDING_DEPARTURES.names)
-    return landed.where("message_offset IS NOT NULL").select(*columns)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    is_exported = not kafka_servers and inputs.has("queue_messages")
+    source = open_topic(Warehouse.at(spark, data_dir), topic, kafka_servers, files_per_batch, messages_per_batch)
+    streams = [inputs.stream("queue_messages", files_per_batch)] if is_exported else source.subscribe()
+    run_available(consumers.land_reports, streams, warehouse, topic)
+    landed = warehouse.read(tables.LANDING_DEPARTURES).where("message_offset IS NOT NULL")
+    own = landed.where(of_broker(topic)) if is_exported or kafka_servers else landed
+    return own.select("partition_no", "message_offset", *schemas.LANDING_DEPARTURES.names)
 
 
-def stream_rejected_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the consumer; returns the departure messages that could not land, each with the reason."""
-    rejected = _consumed(spark, data_dir, warehouse_dir).read(tables.REJECTED_MESSAGES)
+def stream_rejected_messages(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """Run the consumer on `queue_messages`; returns those that could not land, each with the reason."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    messages = Inputs(spark, data_dir).stream("queue_messages", files_per_batch)
+    run_available(consumers.land_reports, [messages], warehouse)
+    rejected = warehouse.read(tables.REJECTED_MESSAGES).where(of_broker(DEPARTURES_TOPIC))
     return rejected.select("partition_no", "message_offset", "received_at", "problem")
 
 
-def stream_prediction_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_prediction_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Land a polled departure only if its trip's predicted time has moved; returns those landed rows.
 
     Successive polls mostly repeat themselves, so this keeps the landing table small. Trips are remembered for
     good.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(predictions.land_changes(Inputs(spark, data_dir).stream("departure_files"), warehouse))
+    files = Inputs(spark, data_dir).stream("departure_files", files_per_batch)
+    run_available(predictions.land_changes, [files], warehouse)
     changes = warehouse.read(tables.LANDING_DEPARTURES).where("trip_key IS NOT NULL")
     return changes.select(
         "id",
@@ -74,26 +106,31 @@ def stream_prediction_changes(spark: SparkSession, data_dir: str, warehouse_dir:
     )
 
 
-def stream_departures_dedup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_departures_dedup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the first landed report of each id, however late its copies come; returns those reports."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(first_seen.keep_first_reports(_landed_stream(spark, data_dir), warehouse))
+    run_available(first_seen.keep_first_reports, _landed_streams(spark, data_dir, files_per_batch), warehouse)
     return warehouse.read(tables.FIRST_REPORTS)
 
 
 def stream_recent_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Add the last hour's messages to the archive's departures; returns the rows that were not there yet.
 
-    A new archive first takes in the landed reports of `data_dir`. Stored rows never change.
+    The archive first takes in the landed reports of `data_dir`. Stored rows never change.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    consumers.archive_landed_reports(warehouse, inputs)
     departures = warehouse.table(tables.ARCHIVE_DEPARTURES)
-    if inputs.has("landing_departures") and not departures.exists():
-        consumers.start_archive(warehouse, inputs.read("landing_departures"))
     before = departures.version()
-    run_available(consumers.archive_recent_reports(inputs.stream("queue_messages"), warehouse, now))
+    run_available(consumers.archive_recent_reports, [inputs.stream("queue_messages", files_per_batch)], warehouse, now)
     return departures.written_since(before).selectExpr(
         "departure_id",
         "stop_id",
@@ -109,84 +146,82 @@ def stream_recent_merge(
 
 
 def stream_reliability_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, replay_batches: int = 3
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the reliability mart current from the stream of landed reports, in any order; returns the mart.
 
-    All reports are replayed in `replay_batches` batches. With 0, only files added since the last run are
-    read.
+    After every batch the mart equals a full rebuild from the reports so far.
     """
-    return _streamed_into(refresh.RELIABILITY, data_dir, Warehouse.at(spark, warehouse_dir), replay_batches)
+    return _streamed_into(refresh.RELIABILITY, data_dir, Warehouse.at(spark, warehouse_dir), files_per_batch)
 
 
 def stream_demand_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, replay_batches: int = 3
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the demand mart current from the stream of landed reports, in any order; returns the mart.
 
-    All reports are replayed in `replay_batches` batches. With 0, only files added since the last run are
-    read.
+    After every batch the mart equals a full rebuild from the reports so far.
     """
-    return _streamed_into(refresh.DEMAND, data_dir, Warehouse.at(spark, warehouse_dir), replay_batches).drop("id")
+    return _streamed_into(refresh.DEMAND, data_dir, Warehouse.at(spark, warehouse_dir), files_per_batch).drop("id")
 
 
 def stream_hourly_counts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, open_days: int = 7
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Count the arriving reports per agency and hour, with how many are real-time and how many delayed.
 
-    The running hour is included, and grows with every batch. A report that is more than `open_days` older than
-    those of earlier runs is not counted, and causes a warning.
+    The running hour is included. Any hour grows when a report of it arrives, however late.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(monitoring.count_hourly(_landed_stream(spark, data_dir), warehouse, open_days))
+    run_available(monitoring.count_hourly, _landed_streams(spark, data_dir, files_per_batch), warehouse)
     return warehouse.read(tables.HOURLY_COUNTS)
 
 
 def stream_freshness(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Tell whether each agency has reported in the last hour, and how old its newest report is."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(monitoring.track_activity(_landed_stream(spark, data_dir), warehouse, now))
+    run_available(monitoring.track_activity, _landed_streams(spark, data_dir, files_per_batch), warehouse, now)
     return monitoring.freshness(warehouse.read(tables.STREAM_ACTIVITY), now)
 
 
-def stream_stop_discovery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_stop_discovery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Collect the stops to watch from overlapping nearby-stop polls; the first place to show a stop tags it."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(first_seen.discover_stops(Inputs(spark, data_dir).document_stream("stop_files"), warehouse))
+    files = Inputs(spark, data_dir).document_stream("stop_files", files_per_batch)
+    run_available(first_seen.discover_stops, [files], warehouse)
     return warehouse.read(tables.WATCHED_STOPS)
 
 
-def stream_storage_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_storage_events(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Turn storage notifications into the list of newly stored objects that await loading."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(consumers.list_stored_objects(Inputs(spark, data_dir).stream("queue_messages"), warehouse))
+    messages = Inputs(spark, data_dir).stream("queue_messages", files_per_batch)
+    run_available(consumers.list_stored_objects, [messages], warehouse)
     columns = ("partition_no", "message_offset", "record_index", "bucket_name", "object_key")
     return warehouse.read(tables.STORED_OBJECTS).select(*columns)
 
 
-def _consumed(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    run_available(consumers.land_reports(Inputs(spark, data_dir).stream("queue_messages"), warehouse))
-    return warehouse
-
-
-def _landed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _landed_streams(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> list[Stream]:
     source = open_tables(spark, data_dir)
     if isinstance(source, Warehouse):
-        return accepted_reports(FolderTopic.of(source).subscribe(spark))
-    return Inputs(spark, data_dir).stream("landing_departures")
+        streams = open_topic(source, files_per_batch=files_per_batch).subscribe()
+        return [Stream(accepted_reports(messages), name) for messages, name in streams]
+    return [source.inputs.stream("landing_departures", files_per_batch)]
 
 
-def _streamed_into(mart: refresh.Mart, data_dir: str, warehouse: Warehouse, replay_batches: int) -> DataFrame:
-    source, job = open_tables(warehouse.spark, data_dir), partial(keep_marts_current, warehouse=warehouse, marts=[mart])
-    merge_dimensions(warehouse, source, [mart])
-    if replay_batches:
-        replay(source.read(tables.LANDING_DEPARTURES), "consumed_at", replay_batches, job)
-    else:
-        run_available(job(_landed_stream(warehouse.spark, data_dir)))
+def _streamed_into(mart: refresh.Mart, data_dir: str, warehouse: Warehouse, files_per_batch: int | None) -> DataFrame:
+    merge_dimensions(warehouse, open_tables(warehouse.spark, data_dir), [mart])
+    run_available(keep_marts_current, _landed_streams(warehouse.spark, data_dir, files_per_batch), warehouse, [mart])
     # Without a new batch, the mart may still have to be created, or to follow a new timetable.
     refresh.refresh_marts(warehouse, [mart])
     return warehouse.read(mart.table)

@@ -1,28 +1,21 @@
-"""Start streams, and replay stored tables as streams."""
+"""Start streaming jobs."""
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from routeloom.storage.scratch import Scratch
+from routeloom.sources.streams import Stream
 from routeloom.storage.versions import Marks
 from routeloom.storage.warehouse import TableSpec, Warehouse
 
-log = logging.getLogger(__name__)
 
-# A slice is written by only its share of the tasks. Small row groups let all of them read it.
-_REPLAY_ROW_GROUP_BYTES = 4 << 20
-
-
-def run_available(job: DataStreamWriter) -> None:
-    """Process all input that has arrived since the job's checkpoint, then stop."""
-    query = job.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-        log.warning("Some rows came after their window had been closed, and were not counted")
+def run_available(
+    job: Callable[..., DataStreamWriter], streams: Iterable[Stream], warehouse: Warehouse, *arguments
+) -> None:
+    """Let `job(rows, warehouse, *arguments)` process what each stream has gained since its last run, then stop."""
+    for rows, source in streams:
+        job(rows, warehouse.following(source), *arguments).trigger(availableNow=True).start().awaitTermination()
 
 
 def for_each_batch(
@@ -41,34 +34,11 @@ def once_per_batch(
     `apply` has to store the marks that it is given with its write to `ledger`. They record the
     batch, so that one that comes again after a stop is skipped.
     """
+    mark = warehouse.progress_name("batch")
 
     def apply_if_new(batch: DataFrame, number: int) -> None:
-        if number > warehouse.table(ledger).mark("batch", -1):
-            apply(batch, {"batch": number})
+        if number > warehouse.table(ledger).mark(mark, -1):
+            apply(batch, {mark: number})
 
     writer = stream.writeStream.option("checkpointLocation", warehouse.checkpoint(ledger.name))
     return writer.foreachBatch(apply_if_new)
-
-
-def replay(rows: DataFrame, arrival: str, batches: int, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Backfill: feed stored rows to a streaming job as slices of about equal size, oldest first.
-
-    A replay keeps its progress apart from the job's own, so the job must be one that can see a row twice.
-    """
-    spark, second = rows.sparkSession, F.unix_seconds(arrival)
-    shares = [number / batches for number in range(1, batches)]
-    cuts = rows.select(second.alias("second")).approxQuantile("second", shares, relativeError=0.01)
-    slice_no = sum(((second > cut).cast("int") for cut in cuts), start=F.lit(0))
-    with Scratch(spark) as scratch:
-        waiting, arrived, progress = (scratch.location / name for name in ("waiting", "arrived", "progress"))
-        writer = rows.withColumn("slice", slice_no).write.option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES)
-        writer.partitionBy("slice").parquet(waiting.uri)
-        arrived.make_folder()
-        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(arrived.uri)
-        query = job(stream).option("checkpointLocation", progress.uri).start()
-        try:
-            for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("slice="))):
-                (waiting / name).move_to(arrived / name)
-                query.processAllAvailable()
-        finally:
-            query.stop()

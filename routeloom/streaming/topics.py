@@ -1,75 +1,121 @@
-"""Where keyed messages travel: a Kafka topic, or a folder where there is no broker."""
+"""Where keyed messages travel: a Kafka topic, or a folder of the warehouse where there is no broker.
+
+Messages have the columns of the `queue_messages` input. New ones need no position; the topic gives them one.
+"""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from routeloom import schemas
+from routeloom.sources.streams import Stream, file_stream_reader
 from routeloom.storage.location import Location
 from routeloom.storage.warehouse import Warehouse
 
 DEPARTURES_TOPIC = "departures"
 STORAGE_EVENTS_TOPIC = "storage-events"
+# The default batch sizes of consumers, which cache each batch: from files, and from a broker.
+FILES_PER_BATCH = 1_000
+MESSAGES_PER_BATCH = 10_000_000
+
+_MESSAGES_PER_FILE = 1_000_000
+_STORED = schemas.without(schemas.QUEUE_MESSAGES, "topic")
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """Needs Spark's Kafka connector on the class path."""
 
+    spark: SparkSession
     servers: str
     name: str = DEPARTURES_TOPIC
+    messages_per_batch: int = MESSAGES_PER_BATCH
+
+    def writer(self, messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+        """The job that publishes a stream of messages."""
+        writer = messages.selectExpr("message_key AS key", "message_value AS value").writeStream.format("kafka")
+        progress = warehouse.checkpoint(f"to_broker_{self.name}")
+        return writer.options(**{"kafka.bootstrap.servers": self.servers}, topic=self.name, checkpointLocation=progress)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = messages.writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return writer.option("topic", self.name)
+    def reader_options(self) -> dict[str, str]:
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
+        }
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The topic from its earliest offset, as a stream of queue messages."""
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_records(reader.options(subscribe=self.name, startingOffsets="earliest").load())
+    def subscribe(self) -> list[Stream]:
+        """The topic from its earliest offset."""
+        records = self.spark.readStream.format("kafka").options(**self.reader_options()).load()
+        return [Stream(from_kafka_records(records), f"broker/{self.name}")]
+
+    def read(self) -> DataFrame:
+        """All messages that the broker still holds."""
+        return from_kafka_records(self.spark.read.format("kafka").options(**self.reader_options()).load())
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files. Spark's file sink makes each batch appear exactly once."""
+    """Messages as Parquet files. Every producer has a subfolder, in which Spark's file sink shows each batch once."""
 
-    folder: str
+    folder: Location
     name: str = DEPARTURES_TOPIC
+    files_per_batch: int | None = FILES_PER_BATCH
+
+    def writer(self, messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+        """The job that publishes a stream of messages."""
+        return messages.writeStream.format("parquet").options(
+            path=(self.folder / warehouse.progress_name("producer")).uri,
+            maxRecordsPerFile=_MESSAGES_PER_FILE,
+            checkpointLocation=warehouse.checkpoint(f"to_folder_{self.name}"),
+        )
 
-    @classmethod
-    def of(cls, warehouse: Warehouse) -> "FolderTopic":
-        """The departure messages that a warehouse keeps among its files."""
-        return cls(warehouse.files("messages").uri)
+    def subscribe(self) -> list[Stream]:
+        """Each producer's messages from the first."""
+        spark, parts = self.folder.spark, self._parts()
+        readers = (file_stream_reader(spark, self.files_per_batch) for _ in parts)
+        return [Stream(self._messages(part, reader), part.qualified_uri()) for part, reader in zip(parts, readers)]
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("parquet").option("path", self.folder)
+    def read(self) -> DataFrame:
+        """All messages published so far."""
+        spark = self.folder.spark
+        nothing = spark.createDataFrame([], schemas.record(schemas.QUEUE_MESSAGES, segment=schemas.TEXT)).limit(0)
+        return reduce(DataFrame.unionByName, (self._messages(part, spark.read) for part in self._parts()), nothing)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The topic from its first file, as a stream of queue messages."""
-        return self._messages(spark, spark.readStream)
+    def _parts(self) -> list[Location]:
+        return [self.folder / name for name in self.folder.names()]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages published so far."""
-        return self._messages(spark, spark.read)
-
-    def _messages(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        Location(spark, self.folder).make_folder()
-        stored = reader.schema("key string, value string").parquet(self.folder)
-        return stored.select(
-            F.lit(self.name).alias("topic"),
-            F.col("_metadata.file_name").alias("segment"),
-            F.lit(0).alias("partition_no"),
-            F.col("_metadata.row_index").alias("message_offset"),
-            F.col("key").alias("message_key"),
-            F.col("value").alias("message_value"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-        )
+    def _messages(self, part: Location, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """A message that was copied from a broker keeps its position there. Any other has that in its file."""
+        position = {
+            "topic": F.lit(self.name),
+            "segment": F.when(F.isnull("message_offset"), F.col("_metadata.file_name")),
+            "partition_no": F.zeroifnull("partition_no"),
+            "message_offset": F.coalesce("message_offset", "_metadata.row_index"),
+        }
+        return reader.schema(_STORED).parquet(part.uri).withColumns(position)
 
 
 Topic = KafkaTopic | FolderTopic
 
 
+def open_topic(
+    warehouse: Warehouse,
+    name: str = DEPARTURES_TOPIC,
+    kafka_servers: str | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
+) -> Topic:
+    """A broker's topic or, without servers, the one that the warehouse keeps among its files."""
+    if kafka_servers:
+        return KafkaTopic(warehouse.spark, kafka_servers, name, messages_per_batch)
+    return FolderTopic(warehouse.files("topics") / name, name, files_per_batch)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.selectExpr(
         "topic",
@@ -82,6 +128,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def of_topic(messages: DataFrame, name: str) -> DataFrame:
-    """One topic's messages, each with its full position. A broker's have no segment."""
-    segment = F.col("segment") if "segment" in messages.columns else F.lit(None).cast("string")
+    """One topic's messages, each with a position that no message of another topic or file has."""
+    in_file = F.col("segment") if "segment" in messages.columns else F.lit(None).cast("string")
+    segment = F.coalesce(in_file, F.nullif("topic", F.lit(DEPARTURES_TOPIC)))
     return messages.where(F.col("topic") == name).withColumn("segment", segment)
+
+
+def of_broker(name: str) -> Column:
+    """Whether a position is one that a broker gave out in this topic."""
+    return F.coalesce("segment", F.lit(DEPARTURES_TOPIC)) == name

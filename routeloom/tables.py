@@ -1,14 +1,8 @@
 """Every table of the warehouse, layer by layer."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from routeloom import schemas
-from routeloom.functions.clock import epoch_date
 from routeloom.schemas import DATE, DOUBLE, EPOCH, FLAG, INT, LONG, TEXT, TIMESTAMP, record, renamed, without
-from routeloom.storage.warehouse import TableSpec
+from routeloom.storage.warehouse import Periods, TableSpec
 
 LANDING = "landing"
 RAW = "raw"
@@ -20,31 +14,20 @@ ARCHIVE = "archive"
 LIVE = "live"
 LAYERS = (LANDING, RAW, STAGING, TRANSFORM, ANALYTICS, ML, ARCHIVE, LIVE)
 
-
-def _day_of(moment: str) -> Callable[[], Column]:
-    return lambda: F.to_date(moment)
-
-
-def _week_of(moment: str) -> Callable[[], Column]:
-    return lambda: F.trunc(moment, "week")
-
-
-def _scheduled_week() -> Column:
-    return F.trunc(epoch_date("scheduled_departure_time"), "week")
-
+_SCHEDULED_DAY = Periods("scheduled_departure_time", is_epoch=True)
 
 # Landing: rows as they arrived, repeats and all.
 LANDING_STOPS = TableSpec(LANDING, "landing_stops", schemas.LANDING_STOPS)
 LANDING_ROUTES = TableSpec(LANDING, "landing_routes", schemas.LANDING_ROUTES)
 LANDING_TRIPS = TableSpec(LANDING, "landing_trips", schemas.LANDING_TRIPS)
 LANDING_STOP_TIMES = TableSpec(
-    LANDING, "landing_stop_times", schemas.LANDING_STOP_TIMES, partition=_week_of("loaded_at")
+    LANDING, "landing_stop_times", schemas.LANDING_STOP_TIMES, partition=Periods("loaded_at", weekly=True)
 )
 FEED_CALENDAR = TableSpec(LANDING, "feed_calendar", schemas.FEED_CALENDAR)
 FEED_CALENDAR_DATES = TableSpec(LANDING, "feed_calendar_dates", schemas.FEED_CALENDAR_DATES)
 LOAD_HISTORY = TableSpec(LANDING, "load_history", schemas.LOAD_HISTORY, key=("feed_id",))
 
-# Where a message was read. The segment is set only by topics that are kept as files.
+# Where a message was read. The segment is null for a broker's main topic, and else names the topic or file.
 MESSAGE_POSITION = record(message_offset=LONG, partition_no=INT, segment=TEXT)
 # A landed report also says where it came from: a message, or a polled file and the trip in it.
 LANDING_DEPARTURES = TableSpec(
@@ -52,13 +35,13 @@ LANDING_DEPARTURES = TableSpec(
     "landing_departures",
     record(schemas.LANDING_DEPARTURES, MESSAGE_POSITION, ingestion_id=LONG, trip_key=TEXT),
     key=tuple(MESSAGE_POSITION.names),
-    partition=_week_of("consumed_at"),
+    partition=Periods("consumed_at", weekly=True),
     arrival="consumed_at",
 )
 LANDED_TIMETABLE = (LANDING_STOPS, LANDING_ROUTES, LANDING_TRIPS, LANDING_STOP_TIMES)
 LANDING_TABLES = (*LANDED_TIMETABLE, LANDING_DEPARTURES, LOAD_HISTORY)
 
-FEED_SYNCS = TableSpec(LANDING, "feed_syncs", key=("source_file",), partition=_week_of("fetched_at"))
+FEED_SYNCS = TableSpec(LANDING, "feed_syncs", key=("source_file",), partition=Periods("fetched_at", weekly=True))
 DOCUMENT_NOTICES = TableSpec(
     LANDING,
     "document_notices",
@@ -100,7 +83,7 @@ RAW_DEPARTURES = TableSpec(
     "raw_departures",
     renamed(schemas.LANDING_DEPARTURES, RAW_DEPARTURE_NAMES),
     key=("id",),
-    partition=_scheduled_week,
+    partition=_SCHEDULED_DAY,
     arrival="load_timestamp",
 )
 # The routes and times, to the hour, at which merges added or replaced raw departures.
@@ -113,7 +96,7 @@ RAW_STOP_DOCUMENTS = TableSpec(RAW, "raw_stop_documents", key=("ingestion_id",))
 
 
 def _staged_by_day(name: str, key: str) -> TableSpec:
-    return TableSpec(STAGING, name, key=(key,), partition=_day_of("ingestion_timestamp"), arrival="ingestion_timestamp")
+    return TableSpec(STAGING, name, key=(key,), partition=Periods("ingestion_timestamp"), arrival="ingestion_timestamp")
 
 
 # Staging: polled documents, flattened.
@@ -126,12 +109,18 @@ STG_ROUTES = TableSpec(STAGING, "stg_routes", key=("route_global_id",), arrival=
 ROUTE_DEPARTURES = TableSpec(TRANSFORM, "route_departures")
 ROUTE_DEPARTURES_BY_TRIP = TableSpec(TRANSFORM, "route_departures_by_trip")
 
-# Analytics: the marts. The four live ones have the same partitions as the raw departures.
-RELIABILITY_METRICS = TableSpec(ANALYTICS, "reliability_metrics", key=("id",), partition=_week_of("departure_date"))
-DEMAND_METRICS = TableSpec(ANALYTICS, "demand_metrics", key=("id",), partition=_week_of("departure_date"))
-CROWDING_METRICS = TableSpec(ANALYTICS, "crowding_metrics", key=("id",), partition=_week_of("departure_date"))
-REVENUE_METRICS = TableSpec(ANALYTICS, "revenue_metrics", key=("id",), partition=_week_of("departure_date"))
+
+def _live_mart(name: str) -> TableSpec:
+    return TableSpec(ANALYTICS, name, key=("id",), partition=Periods("departure_date", weekly=True))
+
+
+# Analytics: the marts.
+RELIABILITY_METRICS = _live_mart("reliability_metrics")
+DEMAND_METRICS = _live_mart("demand_metrics")
+CROWDING_METRICS = _live_mart("crowding_metrics")
+REVENUE_METRICS = _live_mart("revenue_metrics")
 LIVE_MARTS = (RELIABILITY_METRICS, DEMAND_METRICS, CROWDING_METRICS, REVENUE_METRICS)
+# The first has the scheduled totals of each route's agency, the second those of its own trips.
 ROUTE_PERFORMANCE = TableSpec(
     ANALYTICS,
     "route_performance",
@@ -148,6 +137,7 @@ ROUTE_PERFORMANCE = TableSpec(
         on_time_performance=DOUBLE,
     ),
 )
+ROUTE_PERFORMANCE_BY_TRIP = TableSpec(ANALYTICS, "route_performance_by_trip", ROUTE_PERFORMANCE.schema)
 DECISION_SUPPORT = TableSpec(ANALYTICS, "decision_support")
 
 # ML: forecasts and the models behind them.
@@ -155,7 +145,9 @@ _FORECAST_DAY = record(route_id=TEXT, route_short_name=TEXT, agency=TEXT, foreca
 DEMAND_FORECAST = TableSpec(
     ML,
     "demand_forecast",
-    record(_FORECAST_DAY, predicted_departures=LONG, lower_bound=LONG, upper_bound=LONG, generated_at=TIMESTAMP),
+    record(
+        _FORECAST_DAY, predicted_departures=LONG, lower_bound=LONG, upper_bound=LONG, basis=TEXT, generated_at=TIMESTAMP
+    ),
 )
 DELAY_FORECAST = TableSpec(
     ML,
@@ -174,11 +166,14 @@ DELAY_BASELINE_FORECAST = TableSpec(ML, "delay_baseline_forecast")
 HOURLY_MODELS = TableSpec(ML, "hourly_models")
 
 # Archive: departures, routes and stops backfilled from stored files, timetables and messages.
+# A departure's origin is a polled file, the timetable, a live message, or a landed report.
+POLLED, SCHEDULED, MESSAGED, LANDED = "polled", "scheduled", "live", "landed"
 ARCHIVE_DEPARTURES = TableSpec(
     ARCHIVE,
     "archive_departures",
     record(
         departure_id=TEXT,
+        origin=TEXT,
         stop_id=TEXT,
         route_id=TEXT,
         trip_id=TEXT,
@@ -197,28 +192,28 @@ ARCHIVE_DEPARTURES = TableSpec(
         ingestion_id=LONG,
     ),
     key=("departure_id",),
-    partition=_scheduled_week,
+    partition=_SCHEDULED_DAY,
 )
 ARCHIVE_ROUTES = TableSpec(ARCHIVE, "archive_routes", key=("route_id",))
 ARCHIVE_STOPS = TableSpec(ARCHIVE, "archive_stops", key=("stop_id",))
 
 # Live: what the streaming jobs keep.
 FIRST_REPORTS = TableSpec(
-    LIVE, "first_reports", schemas.LANDING_DEPARTURES, key=("id",), partition=_week_of("consumed_at")
+    LIVE, "first_reports", schemas.LANDING_DEPARTURES, key=("id",), partition=Periods("consumed_at", weekly=True)
 )
 LAST_PREDICTIONS = TableSpec(
     LIVE,
     "last_predictions",
     record(trip_key=TEXT, departure_time=EPOCH, consumed_at=TIMESTAMP),
     key=("trip_key",),
-    partition=_week_of("consumed_at"),
+    partition=Periods("consumed_at", weekly=True),
 )
 HOURLY_COUNTS = TableSpec(
     LIVE,
     "hourly_counts",
     record(agency=TEXT, hour_start=TIMESTAMP, departures=LONG, realtime_departures=LONG, delayed_departures=LONG),
     key=("hour_start", "agency"),
-    partition=_week_of("hour_start"),
+    partition=Periods("hour_start", weekly=True),
 )
 STREAM_ACTIVITY = TableSpec(
     LIVE, "stream_activity", record(agency=TEXT, seen_at=TIMESTAMP, reports=LONG, latest_at=TIMESTAMP)
@@ -234,5 +229,10 @@ STORED_OBJECTS = TableSpec(
     "stored_objects",
     record(MESSAGE_POSITION, record_index=INT, bucket_name=TEXT, object_key=TEXT, received_at=TIMESTAMP),
     key=(*MESSAGE_POSITION.names, "record_index"),
-    partition=_week_of("received_at"),
+    partition=Periods("received_at", weekly=True),
 )
+
+
+def files_read_by(reader: str) -> TableSpec:
+    """The input files that one step of the jobs has taken in."""
+    return TableSpec("progress", reader, record(path=TEXT, modified_at=TIMESTAMP, size=LONG))

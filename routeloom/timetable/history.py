@@ -45,7 +45,10 @@ class Backfill:
 
 def backfill_departures(warehouse: Warehouse, landed: TableSource, backfill: Backfill) -> None:
     """Add the scheduled departures that the archive's departures table lacks."""
-    insert_missing(warehouse.table(tables.ARCHIVE_DEPARTURES), dated_departures(landed, backfill))
+    table = warehouse.table(tables.ARCHIVE_DEPARTURES)
+    departures = dated_departures(landed, backfill).withColumn("origin", F.lit(tables.SCHEDULED))
+    # An id ends with its time, so only these days can hold it.
+    insert_missing(table, departures, partitions=table.partitions_between(backfill.first_day, backfill.today))
 
 
 def dated_departures(landed: TableSource, backfill: Backfill) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import tables
+from routeloom.archive.backfill import archived_departures
 from routeloom.functions.agencies import ALL_AGENCIES
 from routeloom.functions.clock import utc_date
 from routeloom.raw.current import Timetable
@@ -57,7 +58,7 @@ def historical_departures(
     agency: str = ALL_AGENCIES,
     daily_cap: int | None = None,
 ) -> DataFrame:
-    """Backfill the archive with the scheduled departures of the past months; returns its departures.
+    """Backfill the archive with the scheduled departures of the past months; returns all of that origin.
 
     Each agency's newest timetable is laid over its service dates, which gives reports a history from before
     live data was collected. `daily_cap` keeps only an agency's earliest departures of a day.
@@ -65,7 +66,7 @@ def historical_departures(
     warehouse = Warehouse.at(spark, warehouse_dir)
     backfill = history.Backfill(utc_date(now), months_back, agency, daily_cap)
     history.backfill_departures(warehouse, open_tables(spark, data_dir), backfill)
-    return warehouse.read(tables.ARCHIVE_DEPARTURES).selectExpr(
+    return archived_departures(warehouse, tables.SCHEDULED).selectExpr(
         "departure_id",
         "agency",
         "route_id",

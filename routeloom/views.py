@@ -1,6 +1,6 @@
 """The warehouse's tables as views over a folder of inputs, for use without running any job first."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from routeloom.marts.summary import LiveMarts
 from routeloom.raw.current import TIMETABLE_SOURCES, current_departures, current_rows
 from routeloom.sources.inputs import Inputs
 from routeloom.staging import models
-from routeloom.storage.warehouse import TableSource, TableSpec, Warehouse
+from routeloom.storage.warehouse import TableSpec, Warehouse
 
 # Each view's function, followed by the inputs or other views that it takes.
 _DEFINITIONS = {
@@ -33,7 +33,7 @@ class Views:
     """Computes a table from the inputs whenever it is read."""
 
     def __init__(self, inputs: Inputs):
-        self._inputs = inputs
+        self.inputs = inputs
 
     def read(self, spec: TableSpec, since: datetime | None = None) -> DataFrame:
         """A table keeps the row of each key that arrived last, so `since` can be applied to its input."""
@@ -47,16 +47,19 @@ class Views:
 
         return view(spec.name)
 
+    def read_from(self, spec: TableSpec, first_day: date) -> DataFrame:
+        return self.read(spec).where(spec.partition.is_from(first_day))
+
     def stores(self, spec: TableSpec) -> bool:
         return False
 
     def _input(self, name: str, since: datetime | None) -> DataFrame:
         is_polled = schemas.INPUT_TABLES[name] == schemas.POLLED_FILES
-        rows = self._inputs.documents(name) if is_polled else self._inputs.read(name)
+        rows = self.inputs.documents(name) if is_polled else self.inputs.read(name)
         return rows if since is None else rows.where(F.col(schemas.arrival_column(name)) >= since)
 
 
-def open_tables(spark: SparkSession, folder: str) -> TableSource:
+def open_tables(spark: SparkSession, folder: str) -> Views | Warehouse:
     """Views over the inputs in `folder` or, if it is a warehouse, its stored tables."""
     inputs = Inputs(spark, folder)
     if any(map(inputs.has, schemas.INPUT_TABLES)):

@@ -2,6 +2,7 @@
 
 import io
 import json
+import uuid
 import zipfile
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
@@ -67,6 +68,11 @@ def report(report_id: str, scheduled: str = "11-20 08:00", delay: int = 0, lande
     } | more
 
 
+def reports(scheduled: str, *delays: int | None, **more) -> list[dict]:
+    """A report with an id of its own for each delay."""
+    return [report(uuid.uuid4().hex, scheduled, delay or 0, delay_seconds=delay, **more) for delay in delays]
+
+
 def landed(agency: str = "A", day: str = "11-01", **columns) -> dict:
     """A row of any landed timetable or calendar table, in the agency's feed of that day."""
     feed = {"agency": agency, "feed_id": f"{agency}_{at(day):%Y%m%d}", "loaded_at": at(day)}

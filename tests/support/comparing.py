@@ -29,6 +29,12 @@ def tuples_of(rows: DataFrame, *names: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rounded(rows: DataFrame, *names: str) -> list[tuple]:
+    """Like `tuples_of`, with doubles to two decimals."""
+    found = tuples_of(rows, *names)
+    return [tuple(round(value, 2) if isinstance(value, float) else value for value in row) for row in found]
+
+
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process connection that knows each input table in `folder` by its name."""
     connection = duckdb.connect()

@@ -147,6 +147,23 @@ def test_folders_of_zips_and_of_extracted_members_are_archives_too(spark, tmp_pa
     assert tuples_of(parsed, "agency", "stop_id") == [("LOOSE", "l"), ("ZIPPED", "z")]
 
 
+def test_extracted_folders_load_without_being_zipped_and_as_a_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(zip_members, "pack")
+    for agency, members in {"SOUND": feed(), "GARBLED": feed(routes=LATIN_1_STOPS)}.items():
+        (folder := tmp_path / "feed_archives" / "gtfs" / agency).mkdir(parents=True)
+        for name, text in members.items():
+            (folder / name).write_bytes(text if isinstance(text, bytes) else text.encode())
+    assert tuples_of(queries.feed_landing_load(spark, str(tmp_path)), "agency", "records_loaded") == [("SOUND", 4)]
+
+
+def test_the_preview_of_stop_times_can_be_lifted_and_always_says_how_many_there_are(spark, inputs, warehouse):
+    inputs.add(feed_archives=[download("A", "11-01", feed(stop_times="trip_id\n" + "t\n" * 1_200))])
+    for wanted, kept in {1_000: 1_000, 0: 1_200}.items():
+        sizes = queries.feed_documents_load(spark, inputs.path, warehouse.root.uri, stop_times=wanted)
+        assert tuples_of(sizes, "stop_time_count") == [(kept,)]
+        assert warehouse.read(tables.RAW_FEEDS).first().row_counts["stop_times"] == 1_200
+
+
 def test_downloaded_calendars_are_enough_to_backfill_departures(spark, inputs, warehouse_dir):
     calendars = {
         "calendar": "service_id,saturday,sunday,start_date,end_date\ndaily,1,1,20251122,20251130\n",

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from routeloom.forecasting import delay, hourly, queries
 from routeloom.forecasting.trend_model import TrendModel, predict
 from routeloom.functions.clock import days_from
-from routeloom.marts.queries import route_performance_by_trip
+from routeloom.marts.queries import route_performance
+from routeloom.plans.queries import schedule_batch_run
 from routeloom.sources.inputs import DEFAULT_NOW
 from tests.support.building import at, frame, landed, report, sample_rows
 from tests.support.comparing import assert_same_rows, defined_rows, duckdb_over, tuples_of, values_of
@@ -127,31 +128,51 @@ def test_sample_delay_forecast_covers_every_series_and_is_served_by_horizon(spar
 
     agency = published.first().agency
     expected = published.where(f"agency = '{agency}' AND forecast_date <= '2025-12-03'")
-    expected = expected.drop("lower_bound", "upper_bound").withColumn("source", F.lit("forecast"))
+    expected = expected.withColumn("generated_at", F.lit(DEFAULT_NOW))
     reordered = {name: reversed(sample_rows(sample, name)) for name in ("landing_departures", "landing_routes")}
     for folder in (warehouse_dir, inputs.add(**reordered)):
         assert_same_rows(queries.delay_outlook(spark, folder, hours=24, agency=agency), expected)
 
 
-def test_demand_is_forecast_from_the_performance_mart_that_the_warehouse_stores(spark, inputs, warehouse_dir):
+def test_the_demand_forecast_names_its_basis_whichever_mart_was_built_last(spark, inputs, warehouse_dir):
     inputs.add(
         landing_routes=[landed(route_id="served"), landed(route_id="idle")],
         landing_trips=[landed(trip_id="t", route_id="served")],
         landing_stop_times=[landed(trip_id="t", stop_id=stop_id) for stop_id in "ab"],
     )
-    route_performance_by_trip(spark, inputs.path, warehouse_dir)
-    for folder, expected in {inputs.path: {"served": 2, "idle": 2}, warehouse_dir: {"served": 2}}.items():
-        assert dict(tuples_of(queries.demand_outlook(spark, folder), "route_id", "predicted_departures")) == expected
+    by_agency = [("idle", 2, "route_performance"), ("served", 2, "route_performance")]
+    for build_mart in (schedule_batch_run, route_performance):
+        build_mart(spark, inputs.path, warehouse_dir)
+        for by_trip, expected in {False: by_agency, True: [("served", 2, "route_performance_by_trip")]}.items():
+            queries.demand_forecast_7d(spark, warehouse_dir, warehouse_dir, by_trip=by_trip)
+            today = queries.demand_outlook(spark, warehouse_dir).where(F.col("forecast_date") == TODAY)
+            assert tuples_of(today, "route_id", "predicted_departures", "basis") == expected
 
 
-def test_without_a_forecast_the_outlook_lists_the_least_punctual_routes(spark, inputs):
+def test_without_a_forecast_the_outlook_has_no_rows(spark, inputs):
     inputs.add(
         landing_routes=[landed(route_id="r", route_long_name="Harbour line")],
         landing_trips=[landed(trip_id="t", route_id="r")],
         landing_stop_times=[landed(trip_id="t", stop_id="s")],
     )
-    outlook = queries.delay_outlook(spark, inputs.path)
-    assert tuples_of(outlook) == [("r", "Harbour line", "A", TODAY, 0, 0, "route_health")]
+    assert queries.delay_outlook(spark, inputs.path).isEmpty()
+
+
+def test_a_steady_series_of_one_week_forecasts_its_own_level(spark, inputs):
+    days = [f"{DEFAULT_NOW - timedelta(age):%m-%d}" for age in range(7)]
+    inputs.add(landing_departures=[report(f"{day} {n}", f"{day} 08:0{n}") for day in days for n in range(10)])
+    demand = queries.hourly_forecast_models(spark, inputs.path).where("measure = 'demand'")
+    predicted = dict(tuples_of(demand, "forecast_time", "predicted"))
+    assert predicted.pop(at("12-02 08:00")) == pytest.approx(10)
+    assert list(predicted.values()) == pytest.approx([0] * 23, abs=1e-6)
+
+
+def test_every_observed_series_has_an_hourly_forecast(spark, inputs):
+    times = {"ancient": "01-05 08:00", "recent": "12-01 17:00", "coming": "12-01 19:00"}
+    inputs.add(landing_departures=[report(name, time, global_stop_id=name) for name, time in times.items()])
+    demand = queries.hourly_forecast_models(spark, inputs.path).where("measure = 'demand'")
+    plausible = demand.where("predicted BETWEEN 0 AND 1")
+    assert dict(tuples_of(plausible.groupBy("stop_id").count())) == dict.fromkeys(times, 24)
 
 
 def test_hourly_models_learn_a_daily_pattern(spark, inputs):

@@ -99,3 +99,10 @@ def test_roots_are_found_through_long_chains_but_not_through_loops(spark):
     links = spark.createDataFrame([*chain, *loops, (200, None)], "node int, parent int")
     with Scratch(spark) as scratch:
         assert tuples_of(resolve_roots(links, scratch)) == [*((node, 0, node) for node in range(40)), (200, 200, 0)]
+
+
+def test_the_filter_of_fixed_size_passes_every_match_and_few_others(spark):
+    rows = spark.range(400_000).selectExpr("nullif(CAST(id AS string), '0') AS key", "id")
+    passed = probably_matching(rows, rows.where("id % 4 = 0").select("key"))
+    assert passed.where("id % 4 = 0").count() == 100_000
+    assert passed.count() < 100_300

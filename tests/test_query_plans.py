@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from routeloom.catalog import named_queries
 from routeloom.operators.joins import lookup
+from routeloom.raw.current import Timetable
+from routeloom.reports.network import Network
 from routeloom.session import configure
+from routeloom.views import open_tables
+from tests.support.building import landed
+from tests.support.comparing import values_of
 
 
 @pytest.fixture
@@ -40,6 +45,15 @@ def test_counting_stop_times_reads_only_their_key(plan):
     )
 
 
+def test_one_agencys_trips_are_chosen_before_they_meet_the_stop_times(spark, inputs):
+    inputs.add(
+        landing_routes=[landed("A", route_id="own"), landed("B", route_id="other")],
+        landing_trips=[landed("B", trip_id=name, route_id=name) for name in ("own", "other")],
+        landing_stop_times=[landed("B", trip_id=name) for name in ("own", "other")],
+    )
+    assert values_of(Network(Timetable(open_tables(spark, inputs.path)), "A").calls, "trip_id") == ["own"]
+
+
 def test_planning_a_load_does_not_read_the_archives(plan):
     assert "zip_bytes" not in scan_of(plan("feed_load_plan"), "feed_archives")
 

@@ -46,7 +46,7 @@ def test_a_restarted_batch_ends_with_the_defined_tables(after_batch, loaded_by_h
     definitions = {
         **{f"{spec.name}_merge": spec for spec in (*tables.RAW_TIMETABLE, tables.RAW_DEPARTURES)},
         **{spec.name: spec for spec in (*tables.LIVE_MARTS, tables.ROUTE_DEPARTURES_BY_TRIP)},
-        "route_performance_by_trip": tables.ROUTE_PERFORMANCE,
+        "route_performance_by_trip": tables.ROUTE_PERFORMANCE_BY_TRIP,
         "route_summary": tables.DECISION_SUPPORT,
     }
     for name, spec in definitions.items():

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from routeloom.schemas import DATE, INT, TEXT, record
 from routeloom.storage import merge
 from routeloom.storage.scratch import Scratch
-from routeloom.storage.warehouse import TableSpec
+from routeloom.storage.warehouse import Periods, TableSpec
 from tests.support.comparing import tuples_of
 from tests.support.failing import crashing_at
 
 SCHEMA = record(key=TEXT, revision=INT, day=DATE)
-NOTES = TableSpec("test", "notes", SCHEMA, key=("key",), partition=lambda: F.col("day"))
+NOTES = TableSpec("test", "notes", SCHEMA, key=("key",), partition=Periods("day"))
 COPIES = TableSpec("test", "copies", SCHEMA)
 
 

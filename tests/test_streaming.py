@@ -46,11 +46,11 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, sample_data, inputs
 def test_a_mart_follows_files_that_come_in_any_order(spark, sample_data, inputs, warehouse_dir):
     sample = sample_data / "sf0.001"
     rows = sample_rows(sample, "landing_departures")
-    queries.stream_reliability_refresh(spark, inputs.add(landing_departures=rows[1::2]), warehouse_dir, 0)
+    queries.stream_reliability_refresh(spark, inputs.add(landing_departures=rows[1::2]), warehouse_dir)
     inputs.add(landing_departures=rows[::2])
     with crashing_at("reliability_metrics"):
-        queries.stream_reliability_refresh(spark, inputs.path, warehouse_dir, replay_batches=0)
-    mart = queries.stream_reliability_refresh(spark, inputs.path, warehouse_dir, replay_batches=0)
+        queries.stream_reliability_refresh(spark, inputs.path, warehouse_dir)
+    mart = queries.stream_reliability_refresh(spark, inputs.path, warehouse_dir)
     assert_same_rows(mart, defined_rows(duckdb_over(sample), "reliability_metrics"))
 
 
@@ -125,13 +125,13 @@ def test_only_recent_timed_and_unknown_messages_enter_the_archive(spark, inputs,
     assert queries.stream_recent_merge(spark, inputs.add(queue_messages=messages), warehouse_dir).isEmpty()
 
 
-def test_hours_stay_open_for_a_week_and_later_reports_cause_a_warning(spark, inputs, warehouse_dir, caplog):
-    queries.stream_hourly_counts(spark, inputs.add(landing_departures=[report("a", "11-20")]), warehouse_dir)
-    assert "not counted" not in caplog.text
-    inputs.add(landing_departures=[report("in time", "11-14"), report("too late", "11-01")])
+def test_reports_are_counted_however_late_they_come(spark, inputs, warehouse_dir):
+    inputs.add(landing_departures=[report("a", "11-20"), report("b", "10-01")])
+    queries.stream_hourly_counts(spark, inputs.path, warehouse_dir)
+    inputs.add(landing_departures=[report("late", "11-14"), report("very late", "10-01 00:59", delay=5)])
     counts = queries.stream_hourly_counts(spark, inputs.path, warehouse_dir)
-    assert tuples_of(counts, "hour_start") == [(at("11-14"),), (at("11-20"),)]
-    assert "not counted" in caplog.text
+    expected = [(at("10-01"), 2, 1), (at("11-14"), 1, 0), (at("11-20"), 1, 0)]
+    assert tuples_of(counts, "hour_start", "departures", "delayed_departures") == expected
 
 
 def test_an_agency_goes_inactive_as_time_passes(spark, inputs, warehouse_dir):
