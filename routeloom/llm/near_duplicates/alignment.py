@@ -8,7 +8,7 @@ import numpy as np
 
 
 def allowed_edits(lengths: np.ndarray | int, threshold: float) -> np.ndarray:
-    """The most insertions and deletions that leave two sequences, `lengths` long together, as similar as `threshold`."""
+    """The most insertions and deletions at which two sequences, `lengths` long together, reach `threshold`."""
     return np.floor(lengths * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.int64)
 
 

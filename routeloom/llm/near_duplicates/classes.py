@@ -9,23 +9,17 @@ So the classes are exactly those that aligning all pairs of every bucket would g
 of candidates are ever shuffled.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.llm.near_duplicates import candidates
-from routeloom.llm.near_duplicates.alignment import is_similar
-from routeloom.llm.near_duplicates.sketches import OrderMinHash, parity_bitmaps, with_occurrence_labels
-from routeloom.llm.support.batches import binary_column, decoded, list_column, map_batches, slices
+from routeloom.llm.near_duplicates.corpus import SketchedCorpus
+from routeloom.llm.near_duplicates.leaders import bucket_members, links_to_leaders
+from routeloom.llm.near_duplicates.sketches import OrderMinHash
+from routeloom.llm.near_duplicates.strays import links_of_strays
 from routeloom.llm.support.components import connected_components
-from routeloom.llm.support.frames import broadcast_if_small, stored, text_bytes, text_digest, unused_name
+from routeloom.llm.support.frames import broadcast_if_small, stored, text_digest, unused_name
 from routeloom.storage.scratch import Scratch
 
-_SKETCHED = "doc_id long, digest binary, length long, bitmap binary, sketches array<long>"
-
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """A row for each row of `docs`: `doc_id`, `class_id` (the smallest id in its class) and `class_size`.
@@ -62,61 +56,20 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 
 def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
     """Every row's `doc_id` and `digest`; and the class of each digest whose class has more than one row."""
-    texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), text_bytes().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        sketched = map_batches(texts.toDF("doc_id", "digest", "text"), _sketch, _SKETCHED, method)
-        sketched = stored(sketched.withColumn("node", F.monotonically_increasing_id()), scratch)
-        firsts = (F.min(column).alias(column) for column in ("node", "doc_id"))
-        nodes = stored(sketched.groupBy("digest").agg(*firsts, F.count("*").alias("copies")), scratch)
-        members = candidates.bucket_members(sketched.join(nodes, "node", "left_semi"), scratch)
-        bitmaps = sketched.select("node", "length", "bitmap")
-
-        def verified(pairs: DataFrame) -> DataFrame:
-            return _verified(stored(pairs, scratch), nodes, texts, method, scratch)
-
-        led = connected_components(verified(candidates.leader_pairs(members, bitmaps, method.threshold)))
-        bridges = verified(candidates.remaining_pairs(members, bitmaps, led, method.threshold, scratch))
-        classes = _described(nodes, connected_components(led.union(bridges)), scratch)
-        return stored(sketched.select("doc_id", "digest")), stored(classes)
-
+        corpus = SketchedCorpus(docs, method, scratch)
+        members = bucket_members(corpus)
+        led = connected_components(links_to_leaders(corpus, members))
+        components = connected_components(led.union(links_of_strays(corpus, members, led)))
+        return stored(corpus.rows.select("doc_id", "digest")), stored(_described(corpus, components))
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
-    ends = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
-    wanted = stored(nodes.join(ends, "node").select("node", "digest"), scratch)
-    fetched = texts.join(broadcast_if_small(wanted, 64), "digest").select("node", "text")
-    fetched = stored(fetched.dropDuplicates(["node"]), scratch)
-    for end in ("one", "other"):
-        pairs = pairs.join(fetched.toDF(end, f"{end}_text"), end)
-    return map_batches(pairs, _align, candidates.PAIR, method)
 
-
-def _described(nodes: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    shared = nodes.join(components, "node", "left").where("component IS NOT NULL OR copies > 1")
-    shared = stored(shared.withColumn("component", F.coalesce("component", "node")), scratch)
+def _described(corpus: SketchedCorpus, components: DataFrame) -> DataFrame:
+    shared = corpus.nodes.join(components, "node", "left").where("component IS NOT NULL OR copies > 1")
+    shared = corpus.keep(shared.withColumn("component", F.coalesce("component", "node")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
-    classes = stored(shared.groupBy("component").agg(first, F.sum("copies").alias("class_size")), scratch)
+    classes = corpus.keep(shared.groupBy("component").agg(first, F.sum("copies").alias("class_size")))
     is_first = (F.col("digest") == F.col("first.digest")).alias("is_first")
     return shared.join(classes, "component").select(
         "digest", F.col("first.doc_id").alias("class_id"), "class_size", is_first
     )
-
-
-def _sketch(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[dict]:
-    for batch in slices(batches, "text"):
-        kmers, bounds = method.kmers(decoded(batch["text"]))
-        labelled = with_occurrence_labels(kmers, bounds)
-        yield {
-            "doc_id": batch["doc_id"],
-            "digest": batch["digest"],
-            "length": np.diff(bounds),
-            "bitmap": binary_column(*parity_bitmaps(labelled, bounds)),
-            "sketches": list_column(method.sketch(labelled, bounds).ravel(), np.arange(len(bounds)) * method.sketches),
-        }
-
-
-def _align(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[dict]:
-    for batch in slices(batches, "one_text"):
-        kmers, bounds = method.kmers(decoded(batch["one_text"]) + decoded(batch["other_text"]))
-        sequences = np.split(kmers, bounds[1:-1])
-        similar = [is_similar(one, other, method.threshold) for one, other in zip(sequences, sequences[len(batch) :])]
-        yield {end: batch[end].filter(similar) for end in ("one", "other")}

@@ -34,6 +34,10 @@ class OrderMinHash:
         starts = words.bounds[:-1] + self.words * np.arange(len(texts))
         return shingles(spaced, self.words)[ranges(starts, counts)], bounds_of(counts)
 
+    def sequences(self, texts: Sequence[str]) -> list[np.ndarray]:
+        kmers, bounds = self.kmers(texts)
+        return np.split(kmers, bounds[1:-1])
+
     def sketch(self, labelled: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A row for each text: under each permutation, a hash of its smallest labelled k-mers in text order."""
         seeds = scrambled(np.arange(1, self.sketches + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 from weakref import WeakSet
 
@@ -60,6 +61,11 @@ def map_batches(rows: DataFrame, work: Callable[..., Iterable[dict | list]], sch
     return rows.mapInArrow(run, schema)
 
 
+def in_batches(rows: Iterator[tuple], size: int = 4096) -> Iterator[list]:
+    while batch := list(islice(rows, size)):
+        yield batch
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice has at most `size` bytes in `column`, plus one row."""
     for batch in batches:
