@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.support.batches import arrow_schema, ship_library
@@ -29,19 +29,15 @@ def fit_dictionaries(labelled: DataFrame, samples: int = 512, max_languages: int
     more than `max_languages` of them is an error.
     """
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    texts = texts.select("lang", "text", F.xxhash64("text").alias("draw"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = stored(texts.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= samples))
-    if (languages := chosen.where("rank = 1").count()) > max_languages:
-        raise ValueError(f"The labels name {languages} languages; raise max_languages if that is intended")
-
+    texts = texts.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"))
+    chosen = _likely_sample(stored(texts.select("lang", "draw").distinct()), samples, max_languages)
     start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int") + 1
     excerpt = F.substring("text", start, _EXCERPT_CHARACTERS).cast("binary")
-    excerpts = texts.join(F.broadcast(chosen), ["lang", "draw"]).select("lang", "rank", excerpt).distinct()
+    excerpts = texts.join(F.broadcast(chosen), ["lang", "draw"]).select("lang", "draw", excerpt).distinct()
     by_language: dict[str, list[bytes]] = {}
     for language, _, content in sorted(excerpts.collect()):
         by_language.setdefault(language, []).append(content)
-    return {language: _lower_case(b" ".join(contents)).encode() for language, contents in by_language.items()}
+    return {language: _lower_case(b" ".join(found[:samples])).encode() for language, found in by_language.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -75,6 +71,15 @@ def drop_rejected(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin
     return identify_languages(wrapped, dictionaries, min_margin).where("NOT rejected").select("row.*")
 
 
+def _likely_sample(draws: DataFrame, samples: int, max_languages: int) -> DataFrame:
+    """Each language's smallest draws: about twice `samples`, by a filter, so that no task has to rank a language."""
+    counts = stored(draws.groupBy("lang").count())
+    if (languages := counts.count()) > max_languages:
+        raise ValueError(f"The labels name {languages} languages; raise max_languages if that is intended")
+    is_small = F.col("draw") / float(1 << 63) * F.col("count") < 2 * samples + 32
+    return stored(draws.join(F.broadcast(counts), "lang").where(is_small).drop("count"))
+
+
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._compressors = {language: _compressor(content) for language, content in dictionaries.items()}
