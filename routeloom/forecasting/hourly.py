@@ -47,7 +47,7 @@ class HourlyModel:
     measure: str
     horizon_hours: int
     mean_of: Callable[[], Column] | None = None
-    prior_hours: tuple[float, float] = (8, 16)
+    prior_hours: tuple[float, float] = (16, 64)
     lowest: float = float("-inf")
     highest: float = float("inf")
 
@@ -57,7 +57,7 @@ def _occupancy() -> Column:
 
 
 MODELS = (
-    HourlyModel("demand", 24, prior_hours=(2, 32), lowest=0.0),
+    HourlyModel("demand", 24, prior_hours=(64, 256), lowest=0.0),
     HourlyModel("delay", 48, mean_of=lambda: F.col("delay_seconds")),
     HourlyModel("crowding", 24, mean_of=_occupancy, prior_hours=(1, 8), lowest=0.0, highest=1.0),
 )

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from routeloom import tables
 from routeloom.ingest import queries
+from routeloom.ingest.landing import import_landing
 from routeloom.sources import feeds, zip_members
+from routeloom.sources.inputs import Inputs
 from routeloom.timetable.queries import historical_departures
 from tests.support import plain_feeds
 from tests.support.building import at, download, feed, frame, landed, sample_rows, zipped
@@ -118,6 +120,7 @@ def test_an_agency_loads_until_an_archive_brings_stops_and_whole_or_not_at_all(s
             download("BARE", "11-04", {"readme.md": ""}),
         ],
     )
+    import_landing(warehouse, Inputs(spark, inputs.path))
     with crashing_at("_commits"):
         queries.feed_landing_load(spark, inputs.path, warehouse.root.uri)
     assert [warehouse.read(spec).count() for spec in tables.LANDED_TIMETABLE] == [1, 1, 0, 0]

@@ -103,6 +103,6 @@ def test_roots_are_found_through_long_chains_but_not_through_loops(spark):
 
 def test_the_filter_of_fixed_size_passes_every_match_and_few_others(spark):
     rows = spark.range(400_000).selectExpr("nullif(CAST(id AS string), '0') AS key", "id")
-    passed = probably_matching(rows, rows.where("id % 4 = 0").select("key"))
+    passed = joins.probably_matching(rows, rows.where("id % 4 = 0").select("key"))
     assert passed.where("id % 4 = 0").count() == 100_000
     assert passed.count() < 100_300
