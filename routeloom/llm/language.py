@@ -7,7 +7,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.llm.support.batches import arrow_schema, ship_library
+from routeloom.llm.support.batches import arrow_schema, prepare_executors
 from routeloom.llm.support.frames import stored, text_bytes, unused_name
 
 UNDETERMINED = "und"
@@ -48,7 +48,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     runner-up, or against no dictionary if there is only one. A score below `min_margin` is rejected. A text
     that is null or has no letter, and any text if there is no dictionary, is `und`, scores 0 and is rejected.
     """
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     model, result_type = docs.sparkSession.sparkContext.broadcast(dict(dictionaries)), pa.struct(arrow_schema(_RESULT))
 
     @F.arrow_udf(_RESULT)

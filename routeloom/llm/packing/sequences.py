@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, islice
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from routeloom.llm.packing.best_fit import best_fit_decreasing
 from routeloom.llm.packing.tokenizing import Encoder, Vocabulary, load_encoder
-from routeloom.llm.support.batches import flat_bytes, map_batches, slices
+from routeloom.llm.support.batches import BATCH_BYTES, flat_bytes, in_batches, map_batches, slices
 from routeloom.llm.support.frames import text_bytes, total
 from routeloom.session import shuffle_width
 
@@ -22,7 +22,6 @@ POOL_TOKENS = 1 << 23
 POOL_SEGMENTS = 1 << 17
 
 _SMALLEST_SHARD_BYTES = 1 << 20
-_ENCODED_TOGETHER_BYTES = 4 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _PACKED = (
     "shard int, sequence long, length int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
@@ -88,13 +87,12 @@ def _pack_shard(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, length
         for items in best_fit_decreasing([len(segment.ids) for segment in pool], length)
     )
     rows = ((shard, number, length, *_row(one, encoder, counting)) for number, one in enumerate(sequences))
-    while batch := list(islice(rows, _TOKENS_PER_BATCH // length + 1)):
-        yield batch
+    return in_batches(rows, _TOKENS_PER_BATCH // length + 1)
 
 
 def _segments(batches: Iterator[pa.RecordBatch], encoder: Encoder, length: int) -> Iterator[_Segment]:
     number = 0
-    for batch in slices(batches, "text", _ENCODED_TOGETHER_BYTES):
+    for batch in slices(batches, "text", BATCH_BYTES):
         ids, bounds = encoder.encode(batch["text"])
         ids, bounds = np.insert(ids, bounds[1:], encoder.end_id), (bounds + np.arange(len(bounds))).tolist()
         for doc_id, start, end in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):

@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.personal_data.identifiers import Mention, find_identifiers
-from routeloom.llm.support.batches import arrow_schema, decoded, map_batches, slices
+from routeloom.llm.support.batches import BATCH_BYTES, arrow_schema, decoded, map_batches, slices
 from routeloom.llm.support.frames import broadcast_if_small, stored, text_bytes, text_digest, unused_name
 from routeloom.llm.support.words import Words, split_words
 from routeloom.storage.scratch import Scratch
 
-_COUNTED_TOGETHER_BYTES = 8 << 20
 _NEIGHBOURS = "digest binary, entity long, terms array<long>, stems array<long>"
 _RESULT = "spans array<struct<kind: string, start: long, end: long>>, sanitised string"
 
@@ -150,7 +149,7 @@ def _outside(words: Words, mentions: Sequence[Mention], length: int) -> np.ndarr
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], stem_characters: int) -> Iterator[dict]:
-    for portion in slices(batches, "text", _COUNTED_TOGETHER_BYTES):
+    for portion in slices(batches, "text", BATCH_BYTES):
         present = []
         for batch in slices([portion], "text"):
             words = split_words(decoded(batch["text"]))

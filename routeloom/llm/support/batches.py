@@ -19,14 +19,23 @@ from routeloom.storage.scratch import Scratch
 
 # Arrays over this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 18
+# A batch exists several times over outside the JVM's heap, so Spark's default costs an executor hundreds of megabytes.
+BATCH_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed on them."""
-    if spark.sparkContext in _supplied_contexts:
-        return
+def prepare_executors(spark: SparkSession) -> None:
+    """Keep the batches sent to Python small, unless the session says otherwise, and make this library importable."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    if spark.sparkContext not in _supplied_contexts:
+        _ship_library(spark)
+        _supplied_contexts.add(spark.sparkContext)
+
+
+def _ship_library(spark: SparkSession) -> None:
     package, content = Path(routeloom.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
@@ -39,7 +48,6 @@ def ship_library(spark: SparkSession) -> None:
     finally:
         stream.close()
     spark.sparkContext.addPyFile(target.qualified_uri())
-    _supplied_contexts.add(spark.sparkContext)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -48,7 +56,7 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def map_batches(rows: DataFrame, work: Callable[..., Iterable[dict | list]], schema: str, *arguments) -> DataFrame:
     """Run `work(batches, *arguments)` on every partition. It yields dicts of columns, or lists of row tuples."""
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,6 +64,8 @@ def map_batches(rows: DataFrame, work: Callable[..., Iterable[dict | list]], sch
             if result:
                 columns = result if isinstance(result, dict) else dict(zip(fields.names, zip(*result)))
                 yield pa.RecordBatch.from_pydict(columns, fields)
+        # The worker process outlives the task.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = work.__name__
     return rows.mapInArrow(run, schema)
