@@ -32,8 +32,9 @@ from routeloom.storage.scratch import Scratch
 
 # The most pieces that share a key and a salt, about.
 GROUP_PIECES = 4096
+# The pieces, of many keys, that are in memory at a time.
+SORTED_TOGETHER = 1 << 14
 
-_PIECES_PER_SORT = 1 << 14
 _REFINEMENT = 8
 # Documents are ordered by these two. The second tells different texts with the same id apart.
 _DOCUMENT = ["doc", "twin"]
@@ -117,9 +118,10 @@ def _sorted_in_groups(pieces: DataFrame, count: int, window: int) -> DataFrame:
         return _findings(group, window)
 
     salt = F.pmod(F.xxhash64(*_DOCUMENT, "anchor", "salts"), "salts")
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("key", salt), F.lit(count // _PIECES_PER_SORT + 1)))
-    tasks = shuffle_width(pieces.sparkSession)
-    return dealt.repartition(tasks, "group").groupBy("group").applyInArrow(find_repeats, _FINDING)
+    group = F.pmod(F.xxhash64("key", salt), F.lit(count // SORTED_TOGETHER + 1)).cast("int")
+    # The groups are even already. Hashing their numbers again would give some tasks twice their share.
+    dealt = pieces.withColumn("group", group).repartitionById(shuffle_width(pieces.sparkSession), "group")
+    return dealt.groupBy("group").applyInArrow(find_repeats, _FINDING)
 
 
 def _cut_finer(pieces: DataFrame, offsets: int, window: int) -> DataFrame:
@@ -155,7 +157,7 @@ def _wanted_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[d
         entries = np.searchsorted(keys, pieces.keys).clip(max=len(keys) - 1)
         wanted = np.flatnonzero(keys[entries] == pieces.keys)
         shifts = batch["origin"].to_numpy() - bounds[:-1]
-        for chosen in np.array_split(wanted, len(wanted) // _PIECES_PER_SORT + 1):
+        for chosen in np.array_split(wanted, len(wanted) // SORTED_TOGETHER + 1):
             texts, starts, anchors = pieces.texts[chosen], pieces.starts[chosen], pieces.anchors[chosen]
             lengths = pieces.ends[chosen] - starts
             yield {name: batch[name].take(texts) for name in _DOCUMENT} | {
