@@ -18,7 +18,11 @@ _WINDOWS_PER_SEARCH = 1 << 14
 
 @dataclass(frozen=True)
 class WindowMatching:
-    """A window within `radius` bits of an item is a leak if it has `threshold` of the weight of the item's shingles."""
+    """A window within `radius` bits of an item is a leak if it has `threshold` of the weight of the item's shingles.
+
+    The search costs in proportion to the benchmark's size. It is eight times cheaper at a radius of 7
+    than at 11, and 137 times at 3, but then overlooks more of the items that have a changed word.
+    """
 
     words: int = 5
     threshold: float = 0.8
@@ -79,4 +83,5 @@ class Matcher:
                 windows, entries = index.search(sliding.fingerprints(size)[:_WINDOWS_PER_SEARCH])
                 within_text = texts[origin + windows] == texts[origin + windows + size]
                 windows, entries = origin + windows[within_text], entries[within_text]
-                yield from zip(numbers[entries].tolist(), (windows - offsets[entries]).tolist(), texts[windows].tolist())
+                starts = windows - offsets[entries]
+                yield from zip(numbers[entries].tolist(), starts.tolist(), texts[windows].tolist())

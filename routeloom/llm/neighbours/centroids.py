@@ -46,7 +46,7 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def _assign_under_capacity(distances: np.ndarray) -> np.ndarray:
-    """Vectors apply to their nearest cluster with room, which takes the nearest of them, up to a tenth over its share."""
+    """Vectors apply to the nearest cluster with room. It takes the nearest, up to a tenth over its share."""
     rows, clusters = distances.shape
     labels, room = np.full(rows, -1), np.full(clusters, math.ceil(1.1 * rows / clusters))
     while len(waiting := np.flatnonzero(labels < 0)):

@@ -37,7 +37,8 @@ def search(index: PostingIndex, queries: DataFrame, k: int = 10) -> DataFrame:
 
 def measure_recall(index: PostingIndex, queries: DataFrame, k: int = 10) -> float:
     """The share of the true neighbours that `search` finds, against a scan of all vectors; 1 if there are none."""
-    everywhere = _distinct_queries(index, queries).withColumn("lists", F.sequence(F.lit(0), F.lit(len(index.sizes) - 1)))
+    all_lists = F.sequence(F.lit(0), F.lit(len(index.sizes) - 1))
+    everywhere = _distinct_queries(index, queries).withColumn("lists", all_lists)
     true = _nearest(index.postings.where("is_home"), index.home_sizes, everywhere, k).select("query_id", "vec_id")
     compared = true.join(search(index, queries, k), ["query_id", "vec_id"], "left")
     return compared.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
@@ -79,7 +80,7 @@ def _select_lists(
     batches: Iterator[pa.RecordBatch], graph: Broadcast, ratio: float, sizes: np.ndarray, needed: int
 ) -> Iterator[dict]:
     for batch in filter(len, batches):
-        lists = [graph.value.select(query, ratio, sizes, needed).astype(np.int32) for query in as_matrix(batch["query"])]
+        lists = [graph.value.select(query, ratio, sizes, needed).tolist() for query in as_matrix(batch["query"])]
         yield {"query_id": batch["query_id"], "query": batch["query"], "lists": lists}
 
 

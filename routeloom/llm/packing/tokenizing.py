@@ -1,4 +1,4 @@
-"""Encoding texts with a published vocabulary: a tiktoken rank file, a `tokenizers` JSON file or a SentencePiece model."""
+"""Encoding texts with a published vocabulary: tiktoken ranks, `tokenizers` JSON or a SentencePiece model."""
 
 import base64
 from array import array
@@ -24,7 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _END_OF_TEXT = "<|endoftext|>"
 _REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 32
-# The regular expression engine overflows its stack on a run of about a million characters.
+# The regular expression engine overflows its stack on a run of about a million characters, so a
+# word longer than this is encoded in parts. Its ids still decode to the same text.
 _LONGEST_RUN = 100_000
 
 

@@ -66,8 +66,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
     @F.arrow_udf(_RESULT)
     def redact(texts: pa.Array, decided: pa.Array) -> pa.Array:
-        rows = ((text.as_py().decode(errors="replace"), dict(terms.as_py() or ())) for text, terms in zip(texts, decided))
-        return pa.array([_redacted(text, terms, policy) for text, terms in rows], result_type)
+        rows = zip(decoded(texts), decided.to_pylist())
+        return pa.array([_redacted(text, dict(terms or ()), policy) for text, terms in rows], result_type)
 
     decided = docs.join(decisions, text_digest() == F.col(digest), "left")
     redacted = decided.withColumn(result, redact.asNondeterministic()(text_bytes(), actions))
@@ -78,8 +78,9 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 def _disclosing_pairs(texts: DataFrame, neighbours: DataFrame, policy: DisclosurePolicy, scratch: Scratch) -> DataFrame:
     """Each `entity` with every `term` that discloses too much of it. Stems are judged as terms of their own."""
     together = neighbours.select("digest", "entity", F.explode(F.array_union("terms", "stems")).alias("term"))
-    pairs = together.groupBy("entity", "term").agg(F.count("*").alias("with_both"), F.count_distinct("digest").alias("n"))
-    pairs = stored(pairs.where(F.col("n") >= policy.min_texts), scratch)
+    witnesses = F.count_distinct("digest").alias("witnesses")
+    pairs = together.groupBy("entity", "term").agg(F.count("*").alias("with_both"), witnesses)
+    pairs = stored(pairs.where(F.col("witnesses") >= policy.min_texts), scratch)
     entities = stored(neighbours.groupBy("entity").agg(F.count("*").alias("with_entity")), scratch)
     counts = map_batches(texts.select("text"), _count_terms, "term long, documents long", policy.stem_characters)
     counts = counts.join(broadcast_if_small(stored(pairs.select("term").distinct(), scratch), 32), "term")

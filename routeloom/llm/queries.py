@@ -47,7 +47,8 @@ def production_vocabulary(spark: SparkSession, path: str | None = None) -> packi
     """The vocabulary at `path`, or else `VOCABULARY_FILE` in the local folder that `TOKENIZER_DIR` names."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"Give the path of a vocabulary, or set TOKENIZER_DIR to a folder with {VOCABULARY_FILE}")
-    return packing.read_vocabulary(spark, path or f"file:{Path(os.environ['TOKENIZER_DIR'], VOCABULARY_FILE).absolute()}")
+    path = path or f"file:{Path(os.environ['TOKENIZER_DIR'], VOCABULARY_FILE).absolute()}"
+    return packing.read_vocabulary(spark, path)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """All documents as training sequences of 2,048 token ids."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), production_vocabulary(spark, vocabulary_path))
+    vocabulary = production_vocabulary(spark, vocabulary_path)
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

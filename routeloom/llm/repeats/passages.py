@@ -62,8 +62,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     found, result = unused_name(), unused_name()
     with Scratch(docs.sparkSession) as scratch:
         spans = _repeated_spans(_sections(texts, min_bytes), min_bytes, scratch)
-        spans = spans.groupBy(_DOCUMENT).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-        spans = stored(spans.select(F.struct("*").alias(found)))
+        lists = F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
+        spans = stored(spans.groupBy(_DOCUMENT).agg(*lists).select(F.struct("*").alias(found)))
     joined = docs.join(spans, (doc == F.col(found).doc) & (twin == F.col(found).twin), "left")
     cut_out = F.arrow_udf(_cut_out, _RESULT).asNondeterministic()
     cut = joined.withColumn(result, cut_out(text_bytes(), F.col(found).starts, F.col(found).ends))
@@ -170,7 +170,7 @@ def _wanted_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[d
 
 
 def _findings(group: pa.Table, window: int) -> pa.Table:
-    """Each piece's repeated stretch, and the piece itself if another salt's group may hold its other windows earlier."""
+    """Each piece's repeated stretch, and the piece itself if another group may hold its other windows earlier."""
     group = group.sort_by([(name, "ascending") for name in ("key", *_DOCUMENT, "anchor")])
     keys, salts, anchors, leads = (group[name].to_numpy() for name in ("key", "salts", "anchor", "lead"))
     data, bounds = flat_bytes(group["piece"].combine_chunks())
@@ -196,9 +196,9 @@ def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         run_ends += closing
         counts.append(len(opening))
         kept.append(b"".join(text[start:end] for start, end in zip([0, *closing], [*opening, len(text)])))
-    spans = pa.StructArray.from_arrays([pa.array(side, pa.int64()) for side in (run_starts, run_ends)], ["start", "end"])
-    columns = [list_column(spans, bounds_of(counts)), pa.array(kept, pa.binary())]
-    return pa.StructArray.from_arrays(columns, ["removed", "kept"])
+    sides = [pa.array(side, pa.int64()) for side in (run_starts, run_ends)]
+    removed = list_column(pa.StructArray.from_arrays(sides, ["start", "end"]), bounds_of(counts))
+    return pa.StructArray.from_arrays([removed, pa.array(kept, pa.binary())], ["removed", "kept"])
 
 
 def _merged(starts: pa.ListScalar, ends: pa.ListScalar) -> tuple[list[int], list[int]]:

@@ -73,7 +73,8 @@ def _nodes(docs: DataFrame) -> DataFrame:
         (F.length(text_bytes()).cast("long") + 1).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
     )
-    return stored(measured.withColumns({"draw": F.xxhash64("doc_id", "digest"), "node": F.monotonically_increasing_id()}))
+    drawn = measured.withColumn("draw", F.xxhash64("doc_id", "digest"))
+    return stored(drawn.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -90,7 +91,7 @@ def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, shards: int, step: int) -> DataFrame:
-    """Add the shard with most of a node's neighbours as `goal`, and the links that moving there would mend as `gain`."""
+    """Add the shard with most of a node's neighbours as `goal`, and the links that a move would mend as `gain`."""
     homes = placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("goal"))
     votes = edges.join(homes, "neighbour").groupBy("node", "goal").count()
     tallies = votes.groupBy("node").agg(F.collect_list(F.struct("goal", "count")).alias("votes"))
