@@ -21,8 +21,9 @@ class SketchedCorpus:
     """Equal texts are one node.
 
     Attributes:
-        rows: Each input row's `doc_id`, `digest`, `length` in k-mers, `bitmap`, `sketches`, and a number as `node`.
-        nodes: Each distinct `digest` with the `node` that stands for it, its smallest `doc_id` and its `copies`.
+        rows: Each input row's `doc_id` and `digest`.
+        nodes: Each distinct `digest` with a number as `node`, its smallest `doc_id`, its `copies`, its
+            `length` in k-mers, its `bitmap` and its `sketches`.
     """
 
     def __init__(self, docs: DataFrame, method: OrderMinHash, scratch: Scratch):
@@ -30,17 +31,18 @@ class SketchedCorpus:
         self._texts = docs.select(
             F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"), text_bytes().alias("text")
         )
-        sketched = map_batches(self._texts, _sketch, _SKETCHED, method)
-        self.rows = self.keep(sketched.withColumn("node", F.monotonically_increasing_id()))
-        firsts = (F.min(column).alias(column) for column in ("node", "doc_id"))
-        self.nodes = self.keep(self.rows.groupBy("digest").agg(*firsts, F.count("*").alias("copies")))
+        sketched = self.keep(map_batches(self._texts, _sketch, _SKETCHED, method))
+        common = (F.first(column).alias(column) for column in ("length", "bitmap", "sketches"))
+        nodes = sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *common)
+        self.rows = sketched.select("doc_id", "digest")
+        self.nodes = self.keep(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result for as long as the sketches."""
         return stored(rows, self._scratch)
 
     def bitmaps(self) -> DataFrame:
-        return self.rows.select("node", "length", "bitmap")
+        return self.nodes.select("node", "length", "bitmap")
 
     def texts_of(self, rows: DataFrame) -> DataFrame:
         """`node` and `text`, once for every node that these rows name."""

@@ -16,7 +16,7 @@ from routeloom.llm.support.frames import broadcast_if_small
 
 def bucket_members(corpus: SketchedCorpus) -> DataFrame:
     """`bucket`, `node` and `leader` for each text in each bucket of equal sketches, but for the first, which leads."""
-    entries = corpus.rows.join(corpus.nodes, "node", "left_semi").select("node", F.explode("sketches").alias("bucket"))
+    entries = corpus.nodes.select("node", F.explode("sketches").alias("bucket"))
     leaders = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     shared = corpus.keep(leaders.where("leader < last").drop("last"))
     return corpus.keep(entries.join(broadcast_if_small(shared, 64), "bucket").where("node != leader"))
@@ -24,7 +24,8 @@ def bucket_members(corpus: SketchedCorpus) -> DataFrame:
 
 def links_to_leaders(corpus: SketchedCorpus, members: DataFrame) -> DataFrame:
     """Pairs that their bitmaps do not rule out are aligned. There are at most as many as members."""
-    pairs = members.select(F.col("leader").alias("one"), F.col("node").alias("other")).distinct()
+    # A text has at most one leader for each sketch, so this partitioning is even. The first join reuses it.
+    pairs = members.select(F.col("node").alias("one"), F.col("leader").alias("other")).repartition("one").distinct()
     for end in ("one", "other"):
         pairs = pairs.join(corpus.bitmaps().toDF(end, f"{end}_length", f"{end}_bitmap"), end)
     measured = pairs.select("one", "other", F.col("one_length") + F.col("other_length"), "one_bitmap", "other_bitmap")

@@ -21,6 +21,7 @@ from routeloom.llm.near_duplicates.corpus import LINK, SketchedCorpus
 from routeloom.llm.near_duplicates.loners import find_loners
 from routeloom.llm.near_duplicates.sketches import OrderMinHash, folded
 from routeloom.llm.support.batches import in_batches, map_batches, runs
+from routeloom.llm.support.frames import broadcast_if_small
 from routeloom.session import shuffle_width
 
 # A block has about this many texts, of which one counts double for every `_LONG_TEXT` k-mers.
@@ -33,6 +34,7 @@ _TILED = "bucket long, low long, high long, length long, node long, component lo
 
 def links_of_strays(corpus: SketchedCorpus, members: DataFrame, classes: DataFrame) -> DataFrame:
     """Links that join the `classes` just as far as aligning all pairs of every bucket would."""
+    classes = broadcast_if_small(classes, 48)
     for end in ("leader", "node"):
         members = members.join(classes.toDF(end, f"{end}_class"), end, "left")
     component = F.coalesce("node_class", "node")
@@ -43,12 +45,13 @@ def links_of_strays(corpus: SketchedCorpus, members: DataFrame, classes: DataFra
     buckets = corpus.keep(_open_buckets(members))
     crowded = buckets.where("stray_blocks > 1").select("bucket", F.lit(True).alias("crowded"))
     if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded, 32)
         loners = find_loners(corpus, members.join(crowded, "bucket")).withColumn("loner", F.lit(True))
-        marked = members.join(crowded, "bucket", "left").join(loners, "node", "left")
-        members = corpus.keep(marked.where("crowded IS NULL OR loner IS NULL").select(members.columns))
+        marked = members.join(crowded, "bucket", "left").join(broadcast_if_small(loners, 32), "node", "left")
+        members = marked.where("crowded IS NULL OR loner IS NULL").select(members.columns)
         buckets = corpus.keep(_open_buckets(members))
 
-    tiles = _by_tile(_tiled(members.join(buckets, "bucket")))
+    tiles = _by_tile(_tiled(members.join(broadcast_if_small(buckets, 64), "bucket")))
     needed = corpus.keep(map_batches(tiles, _needed_texts, _TILED, corpus.method.threshold))
     with_texts = needed.join(corpus.keep(corpus.texts_of(needed)), "node").select(*needed.columns, "text")
     return map_batches(_by_tile(with_texts), _joining_links, LINK, corpus.method)

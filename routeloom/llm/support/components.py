@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.support.frames import stored
+from routeloom.operators.joins import lookup
 from routeloom.storage.scratch import Scratch
 
 
@@ -12,15 +13,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Loops and edges with a null end are ignored, so nodes without any other edge have no row.
     The number of steps grows with the logarithm of the longest path. Each takes minima, which are
-    aggregated before the shuffle, so a node's neighbours never have to meet in one task.
+    aggregated before the shuffle, and joins them back so that a hub's links can be split over tasks.
     """
     high, low = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
     with Scratch(edges.sparkSession) as scratch:
-        links = stored(edges.select(high, low).where("high > low").distinct(), scratch)
+        links = stored(edges.select(high, low).where("high > low"), scratch)
         while not _only_stars(links):
             links = stored(_small_star(_large_star(links)), scratch)
-        centres = links.select("low").distinct().select("low", "low")
-        return stored(links.union(centres).toDF("node", "component"))
+        return stored(links.select(F.explode(F.array("high", "low")), "low").toDF("node", "component").distinct())
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
@@ -30,17 +30,17 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its smallest one."""
     onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    return lookup(links, onward, ["low"]).select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node keeps its smallest neighbour, and hands its other smaller neighbours on to that one."""
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_smallest_neighbours(links), "high").select(high, "smallest").toDF("high", "low").distinct()
+    handed_on = lookup(links, _smallest_neighbours(links), ["high"], "inner")
+    return handed_on.select(high, "smallest").toDF("high", "low").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
-    """Whether each node with a smaller neighbour has no other neighbour."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    roles = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return roles.where("is_high = 1 AND degree > 1").count() == 0
+    """Whether all links of each node have the same low end."""
+    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    return ends.groupBy("node").agg((F.min("low") < F.max("low")).alias("differs")).where("differs").count() == 0
