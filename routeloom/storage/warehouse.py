@@ -229,10 +229,10 @@ class Table:
         """The partitions with a row that equals one of `keys` in all of its columns."""
         if self.is_empty():
             return set()
-        stored = probably_matching(self.read().select(*keys.columns, self._partition().alias("part")), keys)
+        stored = self.read().select(*keys.columns, self._partition().alias("part"))
         # Other columns than the table's key, such as a feed's id, can have one value in countless rows.
         is_unique = tuple(keys.columns) == self.spec.key
-        return _distinct_names(matching(stored if is_unique else stored.distinct(), keys))
+        return _distinct_names(matching(probably_matching(stored, keys) if is_unique else stored.distinct(), keys))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not affect the result."""
