@@ -4,8 +4,14 @@ It is the share of matching columns in their best alignment by insertions and de
 shared k-mers stand in the same order, that is their Jaccard similarity; moved passages lower it.
 """
 
+from bisect import bisect_left
+
 import numpy as np
 
+# How far the bands, tried in turn, reach beyond the diagonals of the two corners.
+_REACHES = 8 ** np.arange(2, 12)
+_NEVER = np.iinfo(np.int64).max
+
 
 def allowed_edits(lengths: np.ndarray | int, threshold: float) -> np.ndarray:
     """The most insertions and deletions at which two sequences, `lengths` long together, reach `threshold`."""
@@ -21,22 +27,41 @@ def is_similar(one: np.ndarray, other: np.ndarray, threshold: float) -> bool:
     head = _common_start(one, other)
     one, other = one[head:][::-1], other[head:][::-1]
     tail = _common_start(one, other)
-    return _aligns_in_band(one[tail:], other[tail:], needed - head - tail)
+    return _aligns(one[tail:], other[tail:], needed - head - tail)
 
 
-def _aligns_in_band(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
-    """Whether `needed` symbols can be matched. Such an alignment cannot stray from the diagonals filled in here."""
-    below, above = len(one) - needed, len(other) - needed
-    if needed <= 0 or min(below, above) < 0:
+def _aligns(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
+    """Whether `needed` symbols can be matched. Narrow bands come first, and no such alignment can leave the last."""
+    shorter, width = min(len(one), len(other)), len(other)
+    if not 0 < needed <= shorter:
         return needed <= 0
-    matched = np.zeros(len(other) + 1, np.int32)
-    for row, symbol in enumerate(one):
-        start, end = max(row - below, 0), min(row + above + 1, len(other))
-        reached = np.maximum(matched[start + 1 : end + 1], matched[start:end] + (other[start:end] == symbol))
-        np.maximum.accumulate(reached, out=matched[start + 1 : end + 1])
-        if matched[end] >= needed:
+    # With the columns sorted by symbol and then by number, a row's matches within a band are one stretch of them.
+    symbols = np.unique(np.concatenate([other, one]), return_inverse=True)[1] * width
+    columns, rows = np.sort(symbols[:width] + np.arange(width)), np.arange(len(one))
+    for reach in np.unique(np.minimum(_REACHES, shorter - needed)):
+        band = rows - (len(one) - shorter + reach), rows + (width - shorter + reach) + 1
+        starts, ends = (np.searchsorted(columns, symbols[width:] + edge.clip(0, width)) for edge in band)
+        if _aligns_in_band(columns % width, starts, ends, needed):
+            return True
+    return False
+
+
+def _aligns_in_band(columns: np.ndarray, starts: np.ndarray, ends: np.ndarray, needed: int) -> bool:
+    """Fill in only the matching cells (Hunt and Szymanski, 1977): for each row, `columns` from its start to its end.
+
+    In prose that is about one cell a row, however wide the band is.
+    """
+    # For one match, two matches and so on: the first column at which an alignment of the rows so far has them.
+    earliest, spare_rows = np.full(needed, _NEVER), len(starts) - needed
+    earliest_at, column_at = memoryview(earliest), memoryview(columns)
+    for row, (start, end) in enumerate(zip(memoryview(starts), memoryview(ends))):
+        if end == start + 1:
+            earliest_at[bisect_left(earliest_at, column_at[start])] = column_at[start]
+        elif end > start:
+            np.minimum.at(earliest, earliest.searchsorted(columns[start:end]), columns[start:end])
+        if earliest_at[-1] != _NEVER:
             return True
-        if row + 1 - matched[end] > below:
+        if row >= spare_rows and earliest_at[row - spare_rows] == _NEVER:
             break
     return False
 

@@ -46,6 +46,20 @@ def test_the_band_gives_the_answer_of_a_full_alignment(one, other, threshold):
     assert is_similar(np.array(one), np.array(other), threshold) == (plain_similarity(one, other) >= threshold)
 
 
+@pytest.mark.parametrize(("moved", "similar"), [(50, True), (700, True), (1_000, True), (1_001, False)])
+def test_the_band_widens_as_far_as_a_moved_passage_needs(moved, similar):
+    one = np.arange(9_000)
+    assert is_similar(one, np.roll(one, moved), 0.8) == is_similar(np.roll(one, moved), one, 0.8) == similar
+
+
+@pytest.mark.parametrize("period", [7, 1_000_000])
+def test_book_length_texts_with_recurring_kmers_are_aligned(period):
+    chance = np.random.default_rng(period)
+    book = np.where(chance.random(200_000) < 0.02, 0, np.arange(200_000) % period)
+    one, other = (book[chance.random(len(book)) > 0.002] for _ in range(2))
+    assert is_similar(one, other, 0.8)
+
+
 def test_sketches_agree_as_often_as_texts_are_similar_and_notice_order():
     method, parts = OrderMinHash(sketches=2_000), [prose(number, 60) for number in range(8)]
     text, backward = " ".join(parts), " ".join(parts[::-1])
