@@ -7,11 +7,12 @@ from functools import cache, lru_cache
 
 import numpy as np
 
-from routeloom.llm.support.batches import bounds_of
+from routeloom.llm.support.batches import bounds_of, runs
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _MIX_1, _MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+_BLOCK_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,7 @@ def split_words(texts: Sequence[str], keep_punctuation: bool = False) -> Words:
     inside = symbols != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    powers, inverse_powers = _powers(max(len(joined).bit_length(), 19))
-    hashes = scrambled(np.add.reduceat(symbols * powers[: len(joined)], starts) * inverse_powers[starts])
+    hashes = scrambled(_polynomials(symbols, starts, ends))
     origins = bounds_of([len(text) + 1 for text in texts]) + 1
     bounds = np.searchsorted(starts, origins)
     owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
@@ -68,6 +68,16 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _polynomials(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial of each word's symbols. They are taken in blocks, so a long text needs no long table of powers."""
+    values = np.empty(len(starts), np.uint64)
+    for first, end in runs(starts >> _BLOCK_BITS):
+        block, places = symbols[starts[first] : ends[end - 1]], starts[first:end] - starts[first]
+        powers, inverse_powers = _powers(max(len(block).bit_length(), _BLOCK_BITS + 1))
+        values[first:end] = np.add.reduceat(block * powers[: len(block)], places) * inverse_powers[places]
+    return values
+
+
 @cache
 def _alphabet(keep_punctuation: bool) -> np.ndarray:
     """For every code point, zero if it separates words, and else its lower-case form plus one."""

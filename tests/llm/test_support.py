@@ -26,6 +26,12 @@ def test_words_hash_alike_exactly_if_they_are_equal_but_for_case(texts):
         assert len(pairs) == len({value for value, _ in pairs}) == len({word for _, word in pairs})
 
 
+def test_a_word_hashes_alike_wherever_it_stands_in_a_very_long_text():
+    spelled = ["first", *["again"] * 200_000, "x" * 1_200_000, "first"]
+    alone = {word: split_words([word]).hashes[0] for word in set(spelled)}
+    assert split_words([" ".join(spelled)]).hashes.tolist() == [alone[word] for word in spelled]
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     chance = random.Random(1)
     chain = chance.sample(range(300), 300)
