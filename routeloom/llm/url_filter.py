@@ -21,6 +21,18 @@ _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _REFRESH = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?+['"]?([^'"]+)""", re.IGNORECASE)
 
+_REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>?"""
+# Text, comments, the elements whose content is not markup, and the tags that name no address of their page.
+_WITHOUT_LINKS = (
+    r"[^<]++",
+    r"<!--.*?(?:-->|\Z)",
+    r"<(?![a-z])",
+    *(rf"<{name}[\s>].*?(?:</{name}|\Z)" for name in ("script", "style", "textarea", "title")),
+    rf"<(?!(?:base|link|meta)[\s/]){_REST_OF_TAG}",
+)
+# Passing over all that in one match is many times faster than having the parser report it piece by piece.
+_NEXT_LINKING_TAG = re.compile(rf"(?ais)(?:{'|'.join(_WITHOUT_LINKS)})*+(<{_REST_OF_TAG})?")
+
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict` and `alias_group` to rows with a `url`.
@@ -59,7 +71,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 def page_links(pages: DataFrame) -> DataFrame:
     """`url` and `target` for each canonical link and each refresh redirect in the pages' `html`.
 
-    Relative targets are resolved. Comments, scripts, unreadable targets and null pages give no link.
+    Relative targets are resolved against the page's first `base`, or else its url. Comments, scripts,
+    unreadable targets and null pages give no link.
     """
     may_link = pages.where(F.col("url").contains("://") & F.col("html").rlike("(?i)canonical|refresh"))
     sources = may_link.select(text_bytes("url").alias("url"), text_bytes("html").alias("html"))
@@ -124,27 +137,30 @@ def _group_verdicts(groups: DataFrame, links: DataFrame, ruled: DataFrame) -> Da
 def _parse_links(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in slices(batches, "html"):
         pages = zip(decoded(batch["url"]), decoded(batch["html"]))
-        yield [(url, target) for url, html in pages for target in _LinkParser(url).targets_in(html)]
+        yield [(url, target) for url, html in pages for target in _targets(url, html)]
+
+
+def _targets(url: str, html: str) -> Iterator[str]:
+    parser = _LinkParser()
+    parser.feed("".join(_NEXT_LINKING_TAG.findall(html)))
+    with suppress(ValueError):
+        url = urljoin(url, parser.base)
+    for target in dict.fromkeys(parser.targets):
+        with suppress(ValueError):
+            yield urljoin(url, target)
 
 
 class _LinkParser(HTMLParser):
-    def __init__(self, url: str):
+    def __init__(self):
         super().__init__()
-        self._base, self._targets = url, []
-
-    def targets_in(self, html: str) -> list[str]:
-        # The parser gives up on some malformed declarations; the links before them still count.
-        with suppress(AssertionError):
-            self.feed(html)
-        return self._targets
+        self.base, self.targets = "", []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: (value or "").strip() for name, value in reversed(attrs)}
-        with suppress(ValueError):
-            if tag == "base":
-                self._base = urljoin(self._base, values.get("href", ""))
-            elif tag == "link" and "canonical" in values.get("rel", "").lower().split() and values.get("href"):
-                self._targets.append(urljoin(self._base, values["href"]))
-            elif tag == "meta" and values.get("http-equiv", "").lower() == "refresh":
-                if redirect := _REFRESH.match(values.get("content", "")):
-                    self._targets.append(urljoin(self._base, redirect[1].strip()))
+        if tag == "base":
+            self.base = self.base or values.get("href", "")
+        elif tag == "link" and "canonical" in values.get("rel", "").lower().split() and values.get("href"):
+            self.targets.append(values["href"])
+        elif tag == "meta" and values.get("http-equiv", "").lower() == "refresh":
+            if redirect := _REFRESH.match(values.get("content", "")):
+                self.targets.append(redirect[1].strip())

@@ -71,6 +71,10 @@ def test_links_are_read_from_markup_only(spark):
         '<!-- <link rel="canonical" href="/x"> --><script>"<link rel=canonical href=/y>"</script>': [],
         '<meta http-equiv="refresh" content="30"><link rel="canonical" href="http://[">': [],
         "<p>filler</p>" * 50_000 + '<link rel="canonical" href="/last">': ["http://a.test/last"],
+        '<a title="<link rel=canonical href=/x>"><textarea><link rel=canonical href=/y></textarea>': [],
+        '<![broken[> 1 < 2 <p title=it\'s><link title=">" rel=canonical href=/after>': ["http://a.test/after"],
+        '<link rel=canonical href=e><base href="/first/"><base href="/second/">' * 2: ["http://a.test/first/e"],
+        "canonical" + '<link rel="' * 50_000 + "<script <!--" * 50_000: [],
         None: [],
     }
     rows = [*(("http://a.test/b/page", html) for html in pages), (None, '<link rel="canonical" href="/z">')]
