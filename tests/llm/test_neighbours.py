@@ -5,7 +5,15 @@ import math
 import numpy as np
 import pytest
 
-from routeloom.llm.neighbours import IndexSettings, build_index, measure_recall, search, searching
+from routeloom.llm.neighbours import (
+    IndexSettings,
+    build_index,
+    load_index,
+    measure_recall,
+    save_index,
+    search,
+    searching,
+)
 from routeloom.llm.neighbours.centroids import CentroidGraph, balanced_centroids
 from tests.llm.support import table, with_clashing_columns
 from tests.support.comparing import tuples_of
@@ -82,6 +90,16 @@ def test_vectors_outside_a_small_sample_are_indexed_too(spark):
     assert index.home_sizes.sum() == 2_000
 
 
+@pytest.mark.parametrize("count", [0, 600])
+def test_a_saved_index_answers_as_before(spark, tmp_path, count):
+    embeddings = table(spark, enumerate(clustered(count)), VECTORS)
+    index, queries = build_index(embeddings, SMALL_LISTS), embeddings.where("vec_id % 20 = 0")
+    save_index(index, str(tmp_path))
+    found = tuples_of(search(load_index(spark, str(tmp_path)), queries))
+    assert len(found) == count // 2
+    assert found == tuples_of(search(index, queries))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]]
     rows = [(1, [1, 0]), (1, [1, 0]), (2, [4, 4]), (2, [9, 9]), (3, [1, 1]), (None, [1, 0]), *enumerate(unusable, 10)]
