@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import get_args, get_origin
@@ -52,8 +52,14 @@ def run_sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFram
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    """Run one job, report or tool, and return the exit status."""
+    tools = {"tables": list_tables, "superseded": list_superseded, "sql": run_sql}
+    return run_command(command_parser("routeloom", __doc__, named_queries() | tools), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Run the command that `arguments` choose from a `command_parser`, and return the exit status."""
+    options = vars(parser.parse_args(arguments))
     command, master, output, file_format, rows = map(options.pop, ("command", "master", "output", "format", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("routeloom").setLevel(logging.INFO)
@@ -69,20 +75,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def command_parser(name: str, about: str, functions: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    """A program with a command for each function, whose help is the function's docstring."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="the Spark master, unless spark-submit names it")
     shared.add_argument("--output", help="write the whole result to this new folder instead of showing it")
     shared.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="of the output")
     shared.add_argument("--rows", type=int, default=50, help="how many rows to show (default: %(default)s)")
 
-    parser = argparse.ArgumentParser(prog="routeloom", description=__doc__)
+    parser = argparse.ArgumentParser(prog=name, description=about)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    tools = {"tables": list_tables, "superseded": list_superseded, "sql": run_sql}
-    for name, function in (named_queries() | tools).items():
+    for command, function in functions.items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
-        _add_parameters(commands.add_parser(name, parents=[shared], help=summary, description=description), function)
+        _add_parameters(commands.add_parser(command, parents=[shared], help=summary, description=description), function)
     return parser
 
 
