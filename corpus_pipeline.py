@@ -4,11 +4,14 @@ Every stage takes the session, what the stage before it kept, and the folder of
 All but the last return the columns that they were given.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.llm import decontamination, language, mixing, near_duplicates, packing
 from routeloom.llm.queries import mix_targets, production_vocabulary, read_table
 from routeloom.llm.support.frames import stored
+from routeloom.storage.scratch import Scratch
 
 
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +49,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` table. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the `documents` table. Each result is written to the shared folder and read back.
+
+    A result is freed once the next is written, so that folder never holds more than two of them.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), nullcontext()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        current = Scratch(spark)
+        with previous:
+            docs = stored(stage(spark, docs, sf_dir), current)
+        previous = current
     return docs
