@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from routeloom.llm import queries
 from routeloom.llm.support.frames import stored
+from routeloom.storage.location import Location
 from tests.llm.support import SYLLABLES, edited, prose, table, with_clashing_columns
 from tests.llm.test_packing import unpacked
 from tests.llm.test_personal_data import plain_identifiers
@@ -126,3 +127,16 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     mixed = Counter(values_of(docs, "doc_id"))
     assert {mixed[number] for number in range(0, 90, 2)} == {2}
     assert Counter(doc_id for doc_id, _ in unpacked(corpus_pipeline.run(spark, str(tmp_path)).toArrow())) == mixed
+
+
+def test_the_pipeline_keeps_only_its_input_and_its_last_result(spark, tmp_path, monkeypatch):
+    table(spark, [(1, "text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    read = []
+
+    def pass_on(spark, docs, sf_dir):
+        read.append(Location(spark, docs.inputFiles()[0]))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pass_on", pass_on)] * 3)
+    assert tuples_of(corpus_pipeline.run(spark, str(tmp_path))) == [(1, "text")]
+    assert [file.exists() for file in read] == [True, False, False]
