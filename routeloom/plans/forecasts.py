@@ -13,6 +13,7 @@ from routeloom.forecasting.windows import history_start
 from routeloom.functions.clock import utc_date
 from routeloom.raw.current import current_departures
 from routeloom.raw.merges import departures_are_merged
+from routeloom.session import run_together
 from routeloom.storage.scratch import Scratch
 from routeloom.storage.warehouse import TableSource, Warehouse
 
@@ -26,9 +27,12 @@ def run_forecasts(warehouse: Warehouse, service: DataFrame, departures: DataFram
     `departures` are the raw ones. A model with too little data publishes nothing.
     """
     today = utc_date(now)
-    demand = publish(warehouse.table(tables.DEMAND_FORECAST), forecast_scheduled_demand(service, today), now)
     with Scratch(warehouse.spark) as scratch:
-        series = scratch.keep(daily_delays(departures, today))
+        steps = [
+            lambda: publish(warehouse.table(tables.DEMAND_FORECAST), forecast_scheduled_demand(service, today), now),
+            lambda: scratch.keep(daily_delays(departures, today)),
+        ]
+        demand, series = run_together(warehouse.spark, steps)
         delay = publish(warehouse.table(tables.DELAY_FORECAST), forecast_delays(series, service, today), now)
     return {"demand": demand, "delay": delay}
 

@@ -1,6 +1,7 @@
 """The runs that pass messages through a topic."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from routeloom import tables
 from routeloom.operators.joins import matching
 from routeloom.raw.merges import merge_landed_departures
+from routeloom.session import run_together
 from routeloom.sources.streams import Stream
 from routeloom.storage.warehouse import Warehouse
 from routeloom.streaming.consumers import land_reports
@@ -17,14 +19,15 @@ from routeloom.streaming.running import run_available
 from routeloom.streaming.topics import KafkaTopic, Topic, of_topic
 
 
-def run_live(warehouse: Warehouse, files: Stream, topic: Topic) -> None:
+def run_live(warehouse: Warehouse, files: Stream, topic: Topic, *meanwhile: Callable[[], None]) -> None:
     """Publish what is new in a stream of polled files, consume it and merge it; then stop.
 
     Reports are dated by their poll, not by when a broker happens to receive them, so the outcome is
     the same however the files fall into runs. Each of the three steps resumes where it stopped.
+    The steps of `meanwhile` run beside the publishing, and end before anything is consumed.
     """
     consumed_at = polled_at() if isinstance(topic, KafkaTopic) else None
-    run_available(produce, [files], warehouse, topic)
+    run_together(warehouse.spark, [partial(run_available, produce, [files], warehouse, topic), *meanwhile])
     run_available(land_reports, topic.subscribe(), warehouse, topic.name, consumed_at)
     merge_landed_departures(warehouse, warehouse)
 

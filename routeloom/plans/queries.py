@@ -5,6 +5,7 @@ A warehouse takes in each file of the landing tables in `data_dir` once, if ther
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,9 +64,9 @@ def live_stream_run(
     Without `kafka_servers`, the messages pass through a folder of the warehouse.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    import_landing(warehouse, inputs, [tables.LANDING_DEPARTURES])
+    import_reports = partial(import_landing, warehouse, inputs, [tables.LANDING_DEPARTURES])
     through = open_topic(warehouse, topic, kafka_servers, files_per_batch, messages_per_batch)
-    run_live(warehouse, inputs.document_stream("departure_files", files_per_batch), through)
+    run_live(warehouse, inputs.document_stream("departure_files", files_per_batch), through, import_reports)
     return warehouse.read(tables.RAW_DEPARTURES)
 
 
