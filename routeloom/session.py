@@ -53,6 +53,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.ui.showConsoleProgress", "false")
         # Incremental runs and streams repeat more plans than the default cache of 100 classes holds.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Recording the Python line of every column expression multiplies the calls that building a plan takes.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
     )
     if master:
