@@ -11,6 +11,7 @@ from routeloom.marts.recommendations import worded_recommendations
 from routeloom.marts.refresh import ALL_MARTS, Mart, refresh_marts
 from routeloom.marts.summary import LiveMarts
 from routeloom.raw.merges import merge_landed_departures, merge_landed_timetable
+from routeloom.storage.versions import Marks
 from routeloom.storage.warehouse import TableSpec, Warehouse
 from routeloom.views import Views
 
@@ -40,11 +41,20 @@ def rebuild_if_stale(
     warehouse: Warehouse, spec: TableSpec, sources: Sequence[TableSpec], build: Callable[[Warehouse], DataFrame]
 ) -> None:
     """Replace a table as a whole, unless neither it nor any of the `sources` that it is built from has changed."""
-    table = warehouse.table(spec)
-    versions = {source.name: warehouse.table(source).version() for source in sources}
-    if any(table.mark(name) != version for name, version in (versions | {spec.name: table.version()}).items()):
+    table, versions = warehouse.table(spec), _versions(warehouse, sources)
+    if is_stale(warehouse, spec, sources):
         table.overwrite(build(warehouse), versions | {spec.name: table.version() + 1})
 
 
+def is_stale(warehouse: Warehouse, spec: TableSpec, sources: Sequence[TableSpec]) -> bool:
+    """Whether a table, or any of these of its sources, has changed since `rebuild_if_stale` built it."""
+    table = warehouse.table(spec)
+    return any(table.mark(name) != version for name, version in _versions(warehouse, (*sources, spec)).items())
+
+
+def _versions(warehouse: Warehouse, specs: Sequence[TableSpec]) -> Marks:
+    return {spec.name: warehouse.table(spec).version() for spec in specs}
+
+
 def _recommendations(warehouse: Warehouse) -> DataFrame:
     return worded_recommendations(LiveMarts.of(warehouse))

@@ -28,6 +28,11 @@ def service_by_trip(routes: DataFrame, departures_by_trip: DataFrame) -> DataFra
     return _with_totals(routes, departures_by_trip, _ROUTE)
 
 
+def service_of(mart: DataFrame) -> DataFrame:
+    """The routes and totals that a performance mart was made from."""
+    return mart.select(*_ROUTE, "route_short_name", "route_long_name", *_TOTALS)
+
+
 def performance_mart(service: DataFrame, departures: DataFrame) -> DataFrame:
     """Add live figures to routes' scheduled service. A route without real-time reports is on time."""
     live = (

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from routeloom import tables
 from routeloom.ingest.feed_loading import load_feeds
-from routeloom.marts.building import rebuild_if_stale, refresh_recommendations
-from routeloom.marts.performance import performance_mart, service_by_trip
+from routeloom.marts.building import is_stale, rebuild_if_stale, refresh_recommendations
+from routeloom.marts.performance import performance_mart, service_by_trip, service_of
 from routeloom.raw.current import Timetable
 from routeloom.raw.merges import merge_stored_landing
 from routeloom.session import run_together
@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 STAGES = ("landing", "raw", "facts", "marts")
 
 _DECLARED = (*tables.LANDING_TABLES, *tables.RAW_TIMETABLE, tables.RAW_DEPARTURES, tables.ROUTE_PERFORMANCE_BY_TRIP)
-_PERFORMANCE_SOURCES = (tables.RAW_ROUTES, tables.ROUTE_DEPARTURES_BY_TRIP, tables.RAW_DEPARTURES)
+_SERVICE_SOURCES = (tables.RAW_ROUTES, tables.ROUTE_DEPARTURES_BY_TRIP)
+_PERFORMANCE_SOURCES = (*_SERVICE_SOURCES, tables.RAW_DEPARTURES)
 
 
 def run_batch(warehouse: Warehouse, archives: DataFrame, stages: Collection[str] = STAGES) -> None:
@@ -59,5 +60,9 @@ def _facts(warehouse: Warehouse) -> DataFrame:
 
 
 def _performance(warehouse: Warehouse) -> DataFrame:
-    routes, facts, departures = map(warehouse.read, _PERFORMANCE_SOURCES)
-    return performance_mart(service_by_trip(routes, facts), departures)
+    """Reports arrive far more often than timetables, and leave the stored scheduled totals as they are."""
+    if is_stale(warehouse, tables.ROUTE_PERFORMANCE_BY_TRIP, _SERVICE_SOURCES):
+        service = service_by_trip(*map(warehouse.read, _SERVICE_SOURCES))
+    else:
+        service = service_of(warehouse.read(tables.ROUTE_PERFORMANCE_BY_TRIP))
+    return performance_mart(service, warehouse.read(tables.RAW_DEPARTURES))

@@ -60,6 +60,15 @@ def test_one_large_member_is_parsed_in_several_blocks(spark):
     assert tuples_of(totals) == [(15_000, 15_000)]
 
 
+def test_many_small_members_are_shared_between_tasks_and_keep_their_downloads(spark):
+    names = [f"A{number}" for number in range(1_200)]
+    archives = frame(spark, "feed_archives", [download(name, "11-01", feed(name)) for name in names])
+    stops = feeds.landing_rows(feeds.unpack(archives, [feeds.STOPS]), feeds.STOPS)
+    parsed = tuples_of(stops.select("agency", "stop_id", F.spark_partition_id()))
+    assert [(agency, stop_id) for agency, stop_id, _ in parsed] == [(name, name) for name in sorted(names)]
+    assert len({task for *_, task in parsed}) == spark.sparkContext.defaultParallelism
+
+
 def test_cells_are_read_by_header_name_and_numbers_strictly(spark, inputs):
     stop_times = (
         "\ufeff\r\nstop_sequence,note,trip_id,stop_headsign,timepoint\r\n"
