@@ -1,29 +1,36 @@
 """Backfill dated departures by laying timetables over the days on which they ran.
 
 The result is many times the size of the timetables, so it is never shuffled. Up to the last step a
-call is one row, which holds the days on which it is made as the bits of a number.
+call is one row, which holds the days on which it is made as the bits of a number. Stored ids are
+brought to the same form, so finding out which departures are new does not shuffle them either.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom import tables
 from routeloom.functions.agencies import ALL_AGENCIES, global_id, of_agency
-from routeloom.functions.clock import DAY, clock_seconds
+from routeloom.functions.clock import DAY, clock_seconds, epoch_date
 from routeloom.functions.keys import event_key
 from routeloom.operators.joins import lookup, matching
 from routeloom.operators.ranking import top_per_group
-from routeloom.session import shuffle_width
 from routeloom.storage.merge import insert_missing
+from routeloom.storage.scratch import Scratch
 from routeloom.storage.warehouse import TableSource, Warehouse
 from routeloom.timetable.calendars import SERVICE, running_dates
 
 DAYS_PER_MONTH = 30
+DEPARTURES_PER_TASK = 1_000_000
 _DAYS_PER_BITMAP = 64
+_DAYS_PER_STRETCH = 16
 _TRIP = ("trip_id", "agency", "feed_id")
+# Rows that agree in these give the same departure id on the same day of their bitmap.
+_SAME_IDS = ("time_of_day", "call_id", "first_day")
 
 
 @dataclass(frozen=True)
@@ -46,32 +53,81 @@ class Backfill:
 def backfill_departures(warehouse: Warehouse, landed: TableSource, backfill: Backfill) -> None:
     """Add the scheduled departures that the archive's departures table lacks."""
     table = warehouse.table(tables.ARCHIVE_DEPARTURES)
-    departures = dated_departures(landed, backfill).withColumn("origin", F.lit(tables.SCHEDULED))
-    # An id ends with its time, so only these days can hold it.
-    insert_missing(table, departures, partitions=table.partitions_between(backfill.first_day, backfill.today))
+    with Scratch(warehouse.spark) as scratch:
+        departures = partial(dated_departures, scratch.keep(scheduled_calls(landed, backfill)), backfill)
+        # An id ends with its time, so only these days can hold it.
+        insert_missing(table, departures, partitions=table.partitions_between(backfill.first_day, backfill.today))
 
 
-def dated_departures(landed: TableSource, backfill: Backfill) -> DataFrame:
-    """Every call of each agency's newest landed feed on every date that its trip runs, once per id."""
+def scheduled_calls(landed: TableSource, backfill: Backfill) -> DataFrame:
+    """Every call of each agency's newest landed feed, with the `days` on which its trip runs."""
     specs = (tables.LANDING_TRIPS, tables.LANDING_STOP_TIMES, tables.FEED_CALENDAR, tables.FEED_CALENDAR_DATES)
     trips, stop_times, calendar, exceptions = (landed.read(spec).where(of_agency(backfill.agency)) for spec in specs)
     service_dates = running_dates(calendar, exceptions, backfill.first_day, backfill.today - timedelta(1))
     newest_feeds = trips.groupBy("agency").agg(F.max("feed_id").alias("feed_id"))
     runs = _runs(matching(trips, newest_feeds), _day_bitmaps(service_dates, backfill.first_day))
-    calls = _calls(matching(stop_times, newest_feeds), runs)
+    return _calls(matching(stop_times, newest_feeds), runs)
+
+
+def dated_departures(calls: DataFrame, backfill: Backfill, stored: DataFrame) -> DataFrame:
+    """Every call on each of its days, once per id, except for those whose `departure_id` is among the `stored`."""
+    marked = calls.join(_stored_bitmaps(stored, backfill.first_day), list(_SAME_IDS), "left")
     dated = (
-        calls.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_BITMAP - 1))))
+        _dealt_out(marked, _tasks_for(calls))
+        .withColumn("bit", F.col("first_bit") + F.col("day_in_stretch"))
         .where("getbit(days, bit) = 1")
         .withColumn("day", F.date_add("first_day", "bit"))
         .withColumn("scheduled_departure_time", F.unix_date("day").cast("long") * DAY + F.col("time_of_day"))
         .withColumn("departure_id", event_key("call_id", "scheduled_departure_time"))
     )
+    # Stored departures count towards the cap, so they are dropped only after it.
     if backfill.daily_cap is not None:
         earliest_first = ["scheduled_departure_time", "departure_id"]
         dated = top_per_group(dated, ["call.agency", "day"], earliest_first, backfill.daily_cap, "place")
-    return dated.selectExpr(
+    departures = dated.where("getbit(coalesce(stored_days, 0), bit) = 0").selectExpr(
         "departure_id", "call.*", "scheduled_departure_time", "0 AS delay_seconds", "false AS is_real_time"
     )
+    return departures.withColumn("origin", F.lit(tables.SCHEDULED))
+
+
+def _stored_bitmaps(stored: DataFrame, origin: date) -> DataFrame:
+    """Departure ids taken apart into their call and its `stored_days`. Ids of any other form match no call."""
+    moment = F.substring_index("departure_id", "_", -1).try_cast("long")
+    call_id = F.expr("left(departure_id, length(departure_id) - length(CAST(moment AS string)) - 1)")
+    day_no = F.floor(F.col("moment") / DAY) - F.unix_date(F.lit(origin))
+    return (
+        stored.withColumn("moment", moment)
+        .withColumn("call_id", call_id)
+        .where(F.col("departure_id") == event_key("call_id", "moment"))
+        .withColumn("time_of_day", F.pmod("moment", F.lit(DAY)).cast("int"))
+        .withColumn("bit", F.pmod(day_no, F.lit(_DAYS_PER_BITMAP)).cast("int"))
+        .withColumn("first_day", epoch_date(F.try_subtract("moment", F.col("bit") * DAY)))
+        .groupBy(*_SAME_IDS)
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS stored_days"))
+    )
+
+
+def _tasks_for(calls: DataFrame) -> int:
+    """Enough tasks that each can sort its departures into their daily files in memory."""
+    departures = calls.agg(F.zeroifnull(F.sum(F.bit_count("days")))).first()[0]
+    return max(calls.sparkSession.sparkContext.defaultParallelism, math.ceil(departures / DEPARTURES_PER_TASK))
+
+
+def _dealt_out(calls: DataFrame, tasks: int) -> DataFrame:
+    """Each call once for every day of its bitmap, which is its `day_in_stretch` counted from a `first_bit`.
+
+    A task gets neighbouring calls over one stretch of days, so it writes few files, and those compress well.
+    """
+    first_bits, days = list(range(0, _DAYS_PER_BITMAP, _DAYS_PER_STRETCH)), list(range(_DAYS_PER_STRETCH))
+    order = ("first_day", "first_bit", "call_id", "time_of_day")
+    # A fixed count, because adaptive execution would size the tasks by the rows before they multiply.
+    return (
+        calls.withColumn("first_bit", F.explode(F.lit(first_bits)))
+        .where(f"(shiftright(days, first_bit) & {2**_DAYS_PER_STRETCH - 1}) != 0")
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions("call_id", "time_of_day")
+        .withColumn("day_in_stretch", F.explode(F.lit(days)))
+    )
 
 
 def _day_bitmaps(service_dates: DataFrame, origin: date) -> DataFrame:
@@ -100,13 +156,12 @@ def _calls(stop_times: DataFrame, runs: DataFrame) -> DataFrame:
         global_id("agency", "stop_id").alias("stop_id"),
         F.explode(F.array(clock_seconds("departure_time"))).alias("seconds"),
     )
-    seconds, same_ids = F.col("seconds"), ["time_of_day", "call_id", "first_day"]
+    seconds = F.col("seconds")
     split = timed.distinct().withColumns({"after_midnight": seconds >= DAY, "time_of_day": seconds % DAY})
-    # A fixed count, because adaptive execution would size the tasks by the rows before they multiply.
     return (
         lookup(split, runs, [*_TRIP, "after_midnight"], "inner")
         .withColumn("call_id", event_key("route_id", "stop_id", "trip_id"))
-        .repartition(shuffle_width(runs.sparkSession), *same_ids)
-        .groupBy(*same_ids)
+        .repartition(*_SAME_IDS)
+        .groupBy(*_SAME_IDS)
         .agg(F.min(F.struct("agency", "route_id", "stop_id", "trip_id")).alias("call"), F.bit_or("days").alias("days"))
     )

@@ -1,11 +1,14 @@
 """Service calendars, the departure backfill, schedule facts and stations."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
+from routeloom import tables
 from routeloom.schemas import WEEKDAYS
-from routeloom.timetable import queries
+from routeloom.storage.warehouse import Table
+from routeloom.timetable import history, queries
 from tests.support.building import at, epoch, landed
 from tests.support.comparing import assert_same_rows, tuples_of
 
@@ -71,6 +74,33 @@ def test_a_daily_cap_keeps_the_earliest_departures_of_each_agency(spark, inputs,
     assert_same_rows(queries.historical_departures(spark, nightly_line, daily_cap=1), uncapped)
 
 
+def test_stored_departures_count_towards_a_daily_cap(spark, inputs, nightly_line, warehouse_dir):
+    inputs.add(landing_stop_times=[landed(trip_id="t", stop_id="later", departure_time="9:00")])
+    first = queries.historical_departures(spark, nightly_line, warehouse_dir, daily_cap=1)
+    assert_same_rows(queries.historical_departures(spark, nightly_line, warehouse_dir, daily_cap=1), first)
+
+
+def test_a_backfill_skips_exactly_the_stored_ids_without_shuffling_departures(spark, nightly_line, warehouse, capsys):
+    nights = range(epoch("10-02 01:00"), epoch("12-01 02:00"), 86_400)
+    endings = (nights[0], nights[-1], f"0{nights[1]}", f"+{nights[2]}", f"{nights[3]} ", "None", -(2**63), 2**63 - 1)
+    ids = [*(f"A:r_A:s_t_{ending}" for ending in endings), str(nights[4]), None]
+    columns = "departure_id string, origin string, scheduled_departure_time long"
+    stored = spark.createDataFrame([(one, tables.POLLED, nights[0]) for one in ids], columns)
+    warehouse.table(tables.ARCHIVE_DEPARTURES).append(stored)
+
+    with patch.object(Table, "append", autospec=True, side_effect=Table.append) as append:
+        added = queries.historical_departures(spark, nightly_line, warehouse.root.uri, agency="A")
+    assert tuples_of(added, "departure_id") == [(f"A:r_A:s_t_{night}",) for night in nights[1:-1]]
+    append.call_args.args[1].explain()
+    after_multiplying = capsys.readouterr().out.partition("Generate")[0]
+    assert "Join" not in after_multiplying and "Exchange" not in after_multiplying
+
+
+def test_a_backfill_takes_more_tasks_for_more_departures(spark):
+    calls = spark.range(history.DEPARTURES_PER_TASK).selectExpr("1023L AS days")
+    assert [history._tasks_for(rows) for rows in (calls, calls.union(calls))] == [10, 20]
+
+
 def test_the_two_fact_tables_place_a_stop_time_differently(spark, inputs):
     inputs.add(
         landing_routes=[landed(route_id="own"), landed(route_id="other")],
