Drop repeated passes over departures in incremental_marts_run

Symptom: incremental_marts_run read 16.4 million rows to take in one million landed reports.
Evidence: A merge that replaced 186 reports scanned its batch of 312,487 nine times. Each mart refresh scanned the raw departures eight times, and each mart's stored weeks twice.
Fix: Reuse what earlier steps already know. A merge compares only rows whose id is stored. A refresh finds its days and weeks once, replaces mart rows by day, and takes counts without a route from the crowding mart. Unique join keys are not deduplicated again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1532 -> 1337 s, shuffle 8.81 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.24 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5874 -> 4705 s, shuffle 62.57 -> 45.34 GB, spill 0.00 -> 0.00 GB, read 31.36 -> 27.72 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1597 -> 1324 s, shuffle 9.04 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 4.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,7 +13,7 @@ from routeloom.functions.basics import clamp
 from routeloom.functions.clock import DAY
 from routeloom.marts.grain import ROUTE_DAY, with_route_hour
 from routeloom.marts.reliability import LONGEST_HEADWAY
-from routeloom.operators.joins import matching
+from routeloom.operators.joins import matching, probably_matching
 from routeloom.storage.scratch import Scratch
 from routeloom.storage.warehouse import Table
 
@@ -30,9 +30,10 @@ class RouteDays(NamedTuple):
 
     @classmethod
     def of(cls, raw: Table, days: DataFrame) -> "RouteDays":
+        """`days` has each route-day once."""
         midnights = days.select((F.unix_date("departure_date").cast("long") * DAY).alias("scheduled_departure_time"))
         partitions, days = raw.partitions_of(midnights), days.select(*ROUTE_DAY)
-        departures = matching(with_route_hour(raw.read(partitions)), days)
+        departures = matching(with_route_hour(raw.read(partitions)), days, unique=True)
         return cls(days, departures.select(*raw.spec.schema.names))
 
 
@@ -41,16 +42,15 @@ def days_of(changed: DataFrame) -> DataFrame:
     return with_route_hour(changed).select(*ROUTE_DAY).distinct()
 
 
-def days_by_headway(changed: DataFrame, raw: Table, scratch: Scratch) -> tuple[RouteDays, RouteDays]:
-    """The route-days whose headways change: alone, and with the days that recomputing them needs.
+def days_by_headway(changed: DataFrame, raw: Table, scratch: Scratch) -> tuple[RouteDays, DataFrame]:
+    """The route-days whose headways change, and the departures that those headways are measured between.
 
     A changed departure also alters the headway of its successor, which may be scheduled on another
-    day. Recomputing a day in turn needs the days that hold the predecessors of its departures.
+    day. Recomputing a day in turn needs the predecessors of its departures, whatever their day.
     Both are looked for only among the departures that left at about the same time.
     """
-    altered = RouteDays.of(raw, scratch.keep(_involved(changed, departures_near(changed, raw)).where("is_changed")))
-    nearby = departures_near(changed.unionByName(altered.departures.select(changed.columns)), raw)
-    return altered, RouteDays.of(raw, scratch.keep(_involved(changed, nearby)))
+    altered = RouteDays.of(raw, scratch.keep(_involved(changed, departures_near(changed, raw))))
+    return altered, _with_predecessors(altered.departures, raw, scratch)
 
 
 def departures_near(departures: DataFrame, raw: Table) -> DataFrame:
@@ -74,24 +74,36 @@ def _left_between(first_day: int, last_day: int) -> Column:
     return F.col("actual_departure_time").between(start, end - 1)
 
 
+def _with_predecessors(departures: DataFrame, raw: Table, scratch: Scratch) -> DataFrame:
+    """At least each route's raw departures of the days on which these left, or their predecessors can have."""
+    left = F.col("actual_departure_time")
+    day, day_of_predecessor = (F.floor(moment / DAY) for moment in (left, F.try_subtract(left, F.lit(LONGEST_HEADWAY))))
+    timed = departures.dropna(subset=["route_id", "scheduled_departure_time", "actual_departure_time"])
+    days = timed.withColumn("day", F.explode(F.array(day, day_of_predecessor))).groupBy("route_id", "day")
+    wanted = scratch.keep(days.agg(F.every(left == 0).alias("is_placeholder")))
+    # Any file can hold the placeholder time 0, so it is searched for only if something can precede it.
+    if not wanted.where("is_placeholder").isEmpty() and raw.read().where(left.between(-LONGEST_HEADWAY, -1)).isEmpty():
+        wanted = wanted.where("NOT is_placeholder")
+    noons = wanted.select(((F.col("day") + 0.5) * DAY).alias("actual_departure_time"))
+    nearby = departures_near(noons, raw).withColumn("day", day)
+    # Further departures cannot alter these headways, so an exact match would not be worth its shuffle.
+    return probably_matching(nearby, wanted.select("route_id", "day")).drop("day")
+
+
 def _involved(changed: DataFrame, departures: DataFrame) -> DataFrame:
-    """The route-days of `departures` that a change involves, and whether each `is_changed` itself.
+    """The route-days of the changes, and of those `departures` that can follow one.
 
     Neighbours are found by slots of actual time, each as long as the longest headway. A route has
     only a dozen of those a day, however many departures it has, so the windows here stay small.
     """
     slots = _slots(changed, is_logged=True).union(_slots(departures, is_logged=False))
-    along_route = Window.partitionBy("route_global_id").orderBy("slot")
-    behind, ahead = along_route.rangeBetween(-1, 0), along_route.rangeBetween(0, 1)
+    behind = Window.partitionBy("route_global_id").orderBy("slot").rangeBetween(-1, 0)
     # This keeps the reports with the placeholder time 0, which precede none of one another, from linking all days.
     follows = F.col("latest") > F.min("earliest").over(behind)
     return (
         slots.withColumns({"follows": follows, "is_after_change": F.bool_or("is_logged").over(behind)})
-        .withColumn("is_changed", F.expr("is_logged OR follows AND is_after_change"))
-        .withColumn("is_changed", F.bool_or("is_changed").over(Window.partitionBy(*ROUTE_DAY)))
-        .withColumn("precedes_change", F.bool_or(F.expr("is_changed AND follows")).over(ahead))
-        .where("is_changed OR precedes_change")
-        .select(*ROUTE_DAY, "is_changed")
+        .where("is_logged OR follows AND is_after_change")
+        .select(*ROUTE_DAY)
         .distinct()
     )
 

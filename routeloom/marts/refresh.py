@@ -2,7 +2,7 @@
 
 Every merge into the raw departures logs the routes and hours of the rows that it added or replaced,
 and every mart remembers how much of that log it has applied. A refresh turns the rest of the log
-into route-days, recomputes those from all of their raw rows, and merges the result by id. Medians,
+into route-days, recomputes those from all of their raw rows, and replaces their stored rows. Medians,
 late reports and reports that moved to another day therefore come out exact.
 """
 
@@ -61,6 +61,15 @@ REVENUE = Mart(tables.REVENUE_METRICS, revenue_mart, upstream=(RELIABILITY,))
 ALL_MARTS = (RELIABILITY, DEMAND, CROWDING, REVENUE)
 
 
+class _Pending(NamedTuple):
+    """What a refresh has to recompute, worked out once for all marts."""
+
+    changed: RouteDays
+    with_predecessors: DataFrame | None
+    # The marts' partitions that the changed days fall into.
+    weeks: set[str]
+
+
 def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = ALL_MARTS, source: TableSource | None = None) -> None:
     """Bring marts up to date with the raw tables, each after the marts that it reads.
 
@@ -78,18 +87,22 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = ALL_MARTS, sourc
         pending = _pending_days(warehouse, involved, oldest, scratch) if oldest < log_version else None
 
         def refresh(chain: Sequence[Mart]) -> None:
-            for mart in chain:
-                if applied[mart.table.name] is None:
-                    _build(warehouse, mart, source or warehouse, {_LOG.name: log_version})
-                elif applied[mart.table.name] < log_version:
-                    _merge(warehouse, mart, *pending, {_LOG.name: log_version})
-                _follow_dimensions(warehouse, mart)
+            *upstream, mart = chain
+            run_together(warehouse.spark, [partial(refresh, [earlier]) for earlier in upstream])
+            if applied[mart.table.name] is None:
+                _build(warehouse, mart, source or warehouse, {_LOG.name: log_version})
+            elif applied[mart.table.name] < log_version:
+                _merge(warehouse, mart, pending, {_LOG.name: log_version})
+            _follow_dimensions(warehouse, mart)
 
         run_together(warehouse.spark, [partial(refresh, chain) for chain in chains])
 
 
 def _chains(marts: Sequence[Mart]) -> list[tuple[Mart, ...]]:
-    """Independent sequences in which each mart comes after those that it reads."""
+    """Independent sequences in which the last mart reads the others."""
+    if CROWDING in marts:
+        # Being brought up to date anyway, it spares the revenue mart a pass over the departures.
+        marts = [mart._replace(upstream=(*mart.upstream, CROWDING)) if mart == REVENUE else mart for mart in marts]
     upstream = [earlier for mart in marts for earlier in mart.upstream]
     return [(*mart.upstream, mart) for mart in marts if mart not in upstream]
 
@@ -109,15 +122,15 @@ def _build(warehouse: Warehouse, mart: Mart, source: TableSource, marks: Marks)
     warehouse.table(mart.table).overwrite(mart.build(*map(source.read, mart.inputs)), marks)
 
 
-def _merge(warehouse: Warehouse, mart: Mart, changed: RouteDays, with_predecessors: RouteDays, marks: Marks) -> None:
-    """Replace the ids of the changed days. An id that lost all its reports is not written again."""
-    table = warehouse.table(mart.table)
-    build = partial(mart.build, with_predecessors=with_predecessors.departures) if mart.uses_headways else mart.build
-    weeks = table.partitions_of(changed.days)
-    upstream = (warehouse.table(earlier.table).read(weeks) for earlier in mart.upstream)
-    rows = matching(build(changed.departures, *upstream, *map(warehouse.read, mart.dimensions)), changed.days)
-    outdated = matching(table.read(weeks), changed.days).select(*_ROW)
-    replace_matching(table, outdated, rows, partitions=weeks, marks=marks)
+def _merge(warehouse: Warehouse, mart: Mart, pending: _Pending, marks: Marks) -> None:
+    """Replace the rows of the changed days. A row that lost all its reports is not written again."""
+    changed, with_predecessors, weeks = pending
+    build = partial(mart.build, with_predecessors=with_predecessors) if mart.uses_headways else mart.build
+    upstream = (
+        matching(warehouse.table(earlier.table).read(weeks), changed.days, unique=True) for earlier in mart.upstream
+    )
+    rows = build(changed.departures, *upstream, *map(warehouse.read, mart.dimensions))
+    replace_matching(warehouse.table(mart.table), changed.days, rows, partitions=weeks, marks=marks, unique=True)
 
 
 def _follow_dimensions(warehouse: Warehouse, mart: Mart) -> None:
@@ -130,12 +143,11 @@ def _follow_dimensions(warehouse: Warehouse, mart: Mart) -> None:
             replace_matching(table, outdated, renewed, partitions=table.partitions_of(renewed), marks=versions)
 
 
-def _pending_days(
-    warehouse: Warehouse, marts: Sequence[Mart], applied: int, scratch: Scratch
-) -> tuple[RouteDays, RouteDays]:
-    """The days that changed after a version of the log: alone, and with those that their headways need."""
+def _pending_days(warehouse: Warehouse, marts: Sequence[Mart], applied: int, scratch: Scratch) -> _Pending:
+    """The days that changed after a version of the log. All live marts are partitioned alike."""
     raw, logged = warehouse.table(tables.RAW_DEPARTURES), warehouse.table(_LOG).written_since(applied)
-    if not any(mart.uses_headways for mart in marts):
-        changed = RouteDays.of(raw, scratch.keep(days_of(logged)))
-        return changed, changed
-    return days_by_headway(logged, raw, scratch)
+    if any(mart.uses_headways for mart in marts):
+        changed, with_predecessors = days_by_headway(logged, raw, scratch)
+    else:
+        changed, with_predecessors = RouteDays.of(raw, scratch.keep(days_of(logged))), None
+    return _Pending(changed, with_predecessors, warehouse.table(marts[0].table).partitions_of(changed.days))

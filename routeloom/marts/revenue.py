@@ -16,18 +16,15 @@ ON_TIME_TARGET_PCT = 95
 PUNCTUALITY_ELASTICITY = 0.08
 
 
-def revenue_mart(departures: DataFrame, reliability: DataFrame) -> DataFrame:
+def revenue_mart(departures: DataFrame, reliability: DataFrame, crowding: DataFrame | None = None) -> DataFrame:
     """Each route's daily revenue, what delays cost it, and what punctuality would add.
 
     The reliability mart has counted the departures already, except for those without a route.
+    The `crowding` mart has counted those too, so with it the departures are not read.
     """
     measures = ("on_time_pct", "avg_delay_seconds", "reliability_score")
-    unrouted = with_route_hour(departures.where("route_id IS NULL AND scheduled_departure_time IS NOT NULL"))
-    uncounted = unrouted.selectExpr(
-        *ROUTE_DAY, "route_short_name", "1L AS total_departures", "load_timestamp AS last_update"
-    )
     days = (
-        reliability.unionByName(uncounted, allowMissingColumns=True)
+        reliability.unionByName(_unrouted_counts(departures, crowding), allowMissingColumns=True)
         .groupBy(*ROUTE_DAY)
         .agg(
             *(F.max(name).alias(name) for name in ("route_short_name", "last_update")),
@@ -66,3 +63,11 @@ def delay_loss_share(mean_delay: Column) -> Column:
 def punctuality_gain_share(on_time_pct: Column) -> Column:
     shortfall = ON_TIME_TARGET_PCT - on_time_pct
     return F.when(shortfall > 0, PUNCTUALITY_ELASTICITY * shortfall / 100).otherwise(0.0)
+
+
+def _unrouted_counts(departures: DataFrame, crowding: DataFrame | None) -> DataFrame:
+    named_day = (*ROUTE_DAY, "route_short_name")
+    if crowding is not None:
+        return crowding.where("route_global_id IS NULL").select(*named_day, "total_departures", "last_update")
+    unrouted = with_route_hour(departures.where("route_id IS NULL AND scheduled_departure_time IS NOT NULL"))
+    return unrouted.selectExpr(*named_day, "1L AS total_departures", "load_timestamp AS last_update")

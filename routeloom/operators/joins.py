@@ -27,14 +27,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
     return _join_null_safe(facts, dimension.dropna(subset=list(key)), key, how)
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of `keys` in all of its columns. Null equals null."""
-    return _join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
+def matching(rows: DataFrame, keys: DataFrame, *, unique: bool = False) -> DataFrame:
+    """The rows that equal some row of `keys` in all of its columns. Null equals null.
+
+    Repeated keys are dropped first, only to keep the join balanced. Keys that are `unique` are spared that shuffle.
+    """
+    return _join_null_safe(rows, keys if unique else keys.distinct(), keys.columns, "left_semi")
 
 
-def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def not_matching(rows: DataFrame, keys: DataFrame, *, unique: bool = False) -> DataFrame:
     """The rows that `matching` leaves out."""
-    return _join_null_safe(rows, keys.distinct(), keys.columns, "left_anti")
+    return _join_null_safe(rows, keys if unique else keys.distinct(), keys.columns, "left_anti")
 
 
 def probably_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -25,19 +25,22 @@ class Changes(NamedTuple):
 
     added: DataFrame
     replaced: DataFrame
+    # Keys that all of the replaced rows have, and no other stored row.
+    outdated: DataFrame
     # The partitions of the replaced rows, which are the only ones to rewrite.
     partitions: set[str]
 
     @classmethod
-    def of(cls, table: Table, added: DataFrame, rivals: DataFrame) -> "Changes":
-        """`rivals` are stored rows, among which are all that have a key of `added`."""
-        replaced = matching(rivals, added.select(*table.spec.key))
-        return cls(added, replaced, set() if table.is_empty() else table.partitions_of(replaced))
+    def of(cls, table: Table, added: DataFrame, rivals: DataFrame, *, exact: bool = False) -> "Changes":
+        """`rivals` are stored rows, among which are all that have a key of `added`; if `exact`, only those."""
+        outdated = (rivals if exact else added).select(*table.spec.key)
+        replaced = rivals if exact else matching(rivals, outdated)
+        return cls(added, replaced, outdated, set() if table.is_empty() else table.partitions_of(replaced))
 
     def apply_to(self, table: Table, marks: Marks | None = None) -> None:
         rows = self.added
         if self.partitions:
-            remaining = not_matching(table.read(self.partitions), self.added.select(*table.spec.key))
+            remaining = not_matching(table.read(self.partitions), self.outdated)
             rows = rows.unionByName(remaining, allowMissingColumns=True)
         table.rewrite(self.partitions, rows, marks)
 
@@ -73,14 +76,21 @@ def find_changes(
     keep: RowChooser = last_per_key,
     partitions: Collection[str] | None = None,
 ) -> Changes:
-    """What `upsert` would change in a table that has rows."""
+    """What `upsert` would change in a table that has rows.
+
+    Only the rows whose key is stored are compared. All others are added as they are.
+    """
     key, rows = table.spec.key, scratch.keep(keep(rows, table.spec.key, order))
-    holding = table.partitions_holding(rows.select(*key)) if partitions is None else partitions
+    keys = rows.select(*key)
+    holding = table.partitions_holding(keys, unique=True) if partitions is None else partitions
     if not holding:
-        return Changes(rows, table.read(()), set())
-    rivals = scratch.keep(matching(table.read(holding), rows.select(*key)))
-    added = scratch.keep(not_matching(keep(rows.unionByName(rivals, allowMissingColumns=True), key, order), rivals))
-    return Changes.of(table, added, rivals)
+        return Changes(rows, table.read(()), keys, set())
+    rivals = scratch.keep(matching(table.read(holding), keys, unique=True))
+    challengers = matching(rows, rivals.select(*key), unique=True)
+    winners = keep(challengers.unionByName(rivals, allowMissingColumns=True), key, order)
+    unchanged = scratch.keep(matching(winners, rivals, unique=True).select(*key))
+    added, replaced = (not_matching(side, unchanged, unique=True) for side in (rows, rivals))
+    return Changes.of(table, added, replaced, exact=True)
 
 
 def insert_missing(table: Table, rows: DataFrame | RowMaker, *, partitions: Collection[str] | None = None) -> None:
@@ -103,11 +113,15 @@ def replace_matching(
     *,
     partitions: Collection[str] | None = None,
     marks: Marks | None = None,
+    unique: bool = False,
 ) -> None:
-    """Delete the stored rows that match a row of `outdated` in all of its columns, and add `rows`."""
-    touched = table.partitions_holding(outdated) if partitions is None else partitions
+    """Delete the stored rows that match a row of `outdated` in all of its columns, and add `rows`.
+
+    `unique` is as for `matching`.
+    """
+    touched = table.partitions_holding(outdated, unique=unique) if partitions is None else partitions
     if touched and not table.is_empty():
-        remaining = not_matching(table.read(touched), outdated)
+        remaining = not_matching(table.read(touched), outdated, unique=unique)
         table.rewrite(touched, rows.unionByName(remaining, allowMissingColumns=True), marks)
     else:
         table.append(rows, marks)

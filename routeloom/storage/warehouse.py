@@ -225,14 +225,15 @@ class Table:
         """The partitions that `rows` belong to: one short name for each week or day among them."""
         return _distinct_names(rows.select(self._partition().alias("part")))
 
-    def partitions_holding(self, keys: DataFrame) -> set[str]:
-        """The partitions with a row that equals one of `keys` in all of its columns."""
+    def partitions_holding(self, keys: DataFrame, *, unique: bool = False) -> set[str]:
+        """The partitions with a row that equals one of `keys` in all of its columns. `unique` is as for `matching`."""
         if self.is_empty():
             return set()
         stored = self.read().select(*keys.columns, self._partition().alias("part"))
         # Other columns than the table's key, such as a feed's id, can have one value in countless rows.
-        is_unique = tuple(keys.columns) == self.spec.key
-        return _distinct_names(matching(probably_matching(stored, keys) if is_unique else stored.distinct(), keys))
+        is_key = tuple(keys.columns) == self.spec.key
+        candidates = probably_matching(stored, keys) if is_key else stored.distinct()
+        return _distinct_names(matching(candidates, keys, unique=unique))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not affect the result."""

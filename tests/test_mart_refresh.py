@@ -72,6 +72,19 @@ def test_reports_with_a_placeholder_time_do_not_make_old_weeks_change(deliver, w
     assert [folder[-10:] for folder in old_folders & set(mart.folders())] == ["2025-09-29"]
 
 
+def test_ties_across_days_null_keys_repeats_and_times_around_zero(deliver):
+    def leaving(name, scheduled, actual):
+        return report(name, scheduled, departure_time=actual)
+
+    night, unrouted = epoch("11-20 02:00") - 1, {"global_route_id": None}
+    tie = [report("before the tie", "11-10 07:50"), report("a wins the tie", "11-10 08:00")]
+    edges = [leaving("a whole headway before", "10-01", night - 7_200), leaving("before zero", "10-02", -600)]
+    deliver([*tie, *edges, report(None, "11-05"), report("u", "11-20 07:00", route_short_name="b", **unrouted)])
+    later = [leaving("b loses the tie", "11-20", epoch("11-10 08:00")), leaving("night", "11-20", night)]
+    odd = [leaving("zero", "11-20", 0), leaving("never", "11-20", None), report(None, "11-20 09:00", **unrouted)]
+    deliver([*later, *odd, *odd, *tie])
+
+
 def test_a_row_that_loses_its_reports_disappears_even_if_the_refresh_stopped(spark, deliver, warehouse):
     deliver([report("moves", "11-03 08:00"), report("stays", "11-04 08:00")])
     moved = report("moves", "11-20 09:00", global_route_id="A:q")

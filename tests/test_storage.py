@@ -50,6 +50,17 @@ def test_upsert_rewrites_only_the_partitions_that_hold_its_keys(warehouse, notes
     assert "2025-01-01" not in table.partitions()
 
 
+def test_only_new_keys_and_winners_count_as_changes(spark, warehouse, notes):
+    table = warehouse.table(NOTES)
+    table.append(notes(("wins", 1, 1), ("loses", 2, 2), ("equal", 1, 3), (None, 2, 4)))
+    batch = notes(("wins", 2, 5), ("wins", 2, 5), ("loses", 1, 5), ("equal", 1, 3), (None, 1, 5), ("", 1, 5))
+    with Scratch(spark) as scratch:
+        changes = merge.find_changes(table, batch, ["revision"], scratch)
+        assert tuples_of(changes.added, "key", "revision") == [("", 1), ("wins", 2)]
+        assert tuples_of(changes.replaced, "key", "revision") == [("wins", 1)]
+        assert changes.partitions == {"2025-01-01"}
+
+
 def test_insert_missing_leaves_stored_rows_alone(warehouse, notes):
     table = warehouse.table(NOTES)
     table.append(notes(("a", 1, 1)))
