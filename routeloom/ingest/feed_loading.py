@@ -13,7 +13,7 @@ from routeloom.functions.clock import dashed_date
 from routeloom.functions.keys import feed_id
 from routeloom.ingest.rejects import report_files
 from routeloom.operators.dedup import last_per_key
-from routeloom.operators.joins import lookup, matching, not_matching
+from routeloom.operators.joins import lookup, matching, not_matching, possibly_among
 from routeloom.session import run_together
 from routeloom.sources import feeds
 from routeloom.storage.merge import replace_matching
@@ -124,10 +124,13 @@ def _replace_feeds(
     warehouse: Warehouse, unpacked: DataFrame, chosen: DataFrame, members: Sequence[feeds.Member]
 ) -> None:
     """Land the members of the `chosen` downloads in place of their feeds, and report the unreadable ones."""
+    feed_ids, is_chosen = chosen.select("feed_id"), possibly_among(chosen, "feed_id")
 
     def replace(member: feeds.Member) -> None:
-        rows = feeds.landing_rows(matching(unpacked, chosen.select("source_file")), member)
-        replace_matching(warehouse.table(_LANDING_TABLES[member]), chosen.select("feed_id"), rows)
+        table = warehouse.table(_LANDING_TABLES[member])
+        rows = feeds.landing_rows(matching(unpacked, chosen.select("source_file"), unique=True), member)
+        holding = table.partitions_holding(feed_ids, unique=True, where=is_chosen)
+        replace_matching(table, feed_ids, rows, partitions=holding, unique=True)
 
     unreadable = unpacked.where("member IS NULL AND NOT readable")
     report = partial(report_files, warehouse, "feed_load", unreadable, "loaded_at", "damaged or not UTF-8")

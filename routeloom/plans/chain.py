@@ -15,19 +15,34 @@ from routeloom.plans.batch import run_batch
 from routeloom.plans.forecasts import departures_as_of, run_forecasts
 from routeloom.plans.live import run_live
 from routeloom.sources.inputs import Inputs
+from routeloom.storage.versions import Marks
 from routeloom.storage.warehouse import TableSpec, Warehouse
 from routeloom.streaming.topics import open_topic
 
+# The forecasts learn from the reports, and from the scheduled totals that the batch counts in the last two.
+_TRAINING_TABLES = (
+    tables.LANDING_DEPARTURES,
+    tables.RAW_DEPARTURES,
+    tables.RAW_ROUTES,
+    tables.ROUTE_DEPARTURES_BY_TRIP,
+)
 
-def run_cycle(warehouse: Warehouse, inputs: Inputs, now: datetime) -> None:
+
+def run_cycle(warehouse: Warehouse, inputs: Inputs, now: datetime, trained_on: Marks | None = None) -> Marks:
     """Run each stage on what is stored so far. What the live run adds reaches the marts in the next cycle.
 
     A stage that fails raises, so later ones do not start, and every stage can be repeated.
+
+    Returns the table versions that the published forecasts are `trained_on`. Given those, a further cycle
+    with the same `now` trains again only if one has changed, as it would otherwise publish the same rows.
     """
     import_landing(warehouse, inputs)
     run_batch(warehouse, inputs.downloads())
     run_live(warehouse, inputs.document_stream("departure_files"), open_topic(warehouse))
-    run_forecasts(warehouse, scheduled_totals(warehouse, by_trip=True), departures_as_of(warehouse, now), now)
+    versions = {spec.name: warehouse.table(spec).version() for spec in _TRAINING_TABLES}
+    if versions != trained_on:
+        run_forecasts(warehouse, scheduled_totals(warehouse, by_trip=True), departures_as_of(warehouse, now), now)
+    return versions
 
 
 def route_overview(warehouse: Warehouse, now: datetime) -> DataFrame:

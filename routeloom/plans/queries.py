@@ -78,8 +78,9 @@ def warehouse_chain_run(
     A cycle loads only what is new. The second of the `cycles` brings the first one's live reports into the marts.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    trained_on = None
     for _ in range(cycles):
-        chain.run_cycle(warehouse, inputs, now)
+        trained_on = chain.run_cycle(warehouse, inputs, now, trained_on)
     return chain.route_overview(warehouse, now)
 
 

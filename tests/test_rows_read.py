@@ -1,26 +1,34 @@
 """The stored jobs pass over their large tables no more often than they must. All rows are made up."""
 
+from unittest.mock import patch
+
+import pytest
+
 from routeloom import tables
+from routeloom.ingest.feed_loading import load_feeds
 from routeloom.marts.changes import days_by_headway
 from routeloom.marts.refresh import refresh_marts
+from routeloom.operators.joins import MAX_LISTED_VALUES, possibly_among
+from routeloom.plans import batch, chain
+from routeloom.plans.queries import warehouse_chain_run
 from routeloom.raw.merges import merge_departures
 from routeloom.storage.scratch import Scratch
-from tests.support.building import frame, report, reports
-from tests.support.comparing import values_of
+from tests.support.building import download, entry, feed, frame, item, landed, polled, report, reports, route
+from tests.support.comparing import tuples_of, values_of
 from tests.support.measuring import rows_read
 
 # So many rows that the small tables beside them do not add up to another pass.
 MANY = 1_000
 
 
-def merge(warehouse, batch):
-    merge_departures(warehouse, frame(warehouse.spark, "landing_departures", batch))
+def merge(warehouse, rows):
+    merge_departures(warehouse, frame(warehouse.spark, "landing_departures", rows))
 
 
 def test_one_replaced_report_does_not_put_the_whole_batch_through_the_comparison(spark, warehouse):
     merge(warehouse, [report("replaced")])
-    batch = [report("replaced", landed="11-21"), *reports("11-20 09:00", *range(MANY))]
-    assert rows_read(spark, lambda: merge(warehouse, batch)) // MANY <= 6
+    later = [report("replaced", landed="11-21"), *reports("11-20 09:00", *range(MANY))]
+    assert rows_read(spark, lambda: merge(warehouse, later)) // MANY <= 6
     assert warehouse.read(tables.RAW_DEPARTURES).count() == MANY + 1
 
 
@@ -44,3 +52,45 @@ def test_headways_need_no_other_routes_and_no_old_days_for_untimed_reports(spark
         logged, raw = warehouse.read(tables.DEPARTURE_CHANGES), warehouse.table(tables.RAW_DEPARTURES)
         _, needed = days_by_headway(logged, raw, scratch)
         assert sorted(values_of(needed, "id")) == ["before", "new", "unscheduled"]
+
+
+def test_loading_a_feed_skips_the_landed_rows_of_other_feeds(spark, warehouse):
+    calls = [landed(agency, trip_id=str(number)) for number in range(MANY) for agency in ("A", "Z")]
+    warehouse.table(tables.LANDING_STOP_TIMES).append(frame(spark, "landing_stop_times", calls))
+    archives = frame(spark, "feed_archives", [download("NEW", "11-01", feed())])
+    assert rows_read(spark, lambda: load_feeds(warehouse, archives)) < MANY
+    assert warehouse.read(tables.LANDING_STOP_TIMES).count() == len(calls) + 1
+
+
+@pytest.mark.parametrize(
+    ("listed", "passing"),
+    [
+        ([], []),
+        (["a", "a"], ["a"]),
+        ([None, ""], [None, ""]),
+        ([str(number) for number in range(MAX_LISTED_VALUES + 1)], [None, "", "a"]),
+    ],
+)
+def test_the_list_of_feeds_to_scan_for_loses_no_match(spark, listed, passing):
+    def feeds(ids):
+        return frame(spark, "landing_stops", [landed(feed_id=one) for one in ids])
+
+    passed = feeds([None, "", "a"]).where(possibly_among(feeds(listed), "feed_id"))
+    assert tuples_of(passed, "feed_id") == [(one,) for one in passing]
+
+
+def test_a_later_cycle_trains_the_forecasts_only_on_new_reports_or_timetables(spark, inputs, warehouse_dir):
+    arrivals = [
+        {"departure_files": [polled(1, entry(route(item())))]},
+        {"landing_stop_times": [landed(trip_id="t", stop_id="s")]},
+        {"landing_routes": [landed(route_id="A:r")]},
+    ]
+
+    def deliver_meanwhile(*_):
+        if arrivals:
+            inputs.add(**arrivals.pop())
+
+    training = patch.object(chain, "run_forecasts", side_effect=deliver_meanwhile)
+    with training as trained, patch.object(batch, "refresh_recommendations"), patch.object(chain, "route_overview"):
+        warehouse_chain_run(spark, inputs.path, warehouse_dir, cycles=5)
+    assert trained.call_count == 4
