@@ -12,8 +12,11 @@ from routeloom.operators.joins import MAX_LISTED_VALUES, possibly_among
 from routeloom.plans import batch, chain
 from routeloom.plans.queries import warehouse_chain_run
 from routeloom.raw.merges import merge_departures
+from routeloom.sources.inputs import Inputs
 from routeloom.storage.scratch import Scratch
-from tests.support.building import download, entry, feed, frame, item, landed, polled, report, reports, route
+from routeloom.streaming.consumers import land_reports
+from routeloom.streaming.running import run_available
+from tests.support.building import download, entry, feed, frame, item, landed, message, polled, report, reports, route
 from tests.support.comparing import tuples_of, values_of
 from tests.support.measuring import rows_read
 
@@ -94,3 +97,12 @@ def test_a_later_cycle_trains_the_forecasts_only_on_new_reports_or_timetables(sp
     with training as trained, patch.object(batch, "refresh_recommendations"), patch.object(chain, "route_overview"):
         warehouse_chain_run(spark, inputs.path, warehouse_dir, cycles=5)
     assert trained.call_count == 4
+
+
+def test_the_consumer_does_not_look_for_its_messages_among_imported_reports(spark, inputs, warehouse):
+    imported = frame(spark, "landing_departures", reports("12-01 09:00", *range(MANY)))
+    warehouse.table(tables.LANDING_DEPARTURES).append(imported)
+    for _ in range(2):
+        stream = Inputs(spark, inputs.add(queue_messages=[message(1, {"agency": "A"})])).stream("queue_messages")
+        assert rows_read(spark, lambda: run_available(land_reports, [stream], warehouse)) < MANY
+        assert warehouse.read(tables.LANDING_DEPARTURES).count() == MANY + 1

@@ -71,6 +71,17 @@ def test_insert_missing_leaves_stored_rows_alone(warehouse, notes):
     assert tuples_of(table.written_since(1), "key") == [("b",)]
 
 
+def test_rows_written_without_a_key_hold_the_null_key_until_they_are_replaced(warehouse, notes):
+    table = warehouse.table(NOTES)
+    table.append(notes(("dropped", 1, 1)).drop("key"))
+    for _ in range(2):
+        merge.insert_missing(table, notes((None, 2, 1), ("", 2, 1)))
+        assert tuples_of(table.read(), "key", "revision") == [(None, 1), ("", 2)]
+    table.overwrite(notes(("a", 3, 1)))
+    merge.insert_missing(table, notes((None, 4, 1), ("a", 4, 1)))
+    assert tuples_of(table.read(), "key", "revision") == [(None, 4), ("a", 3)]
+
+
 def test_replace_matching_also_removes_rows_without_a_replacement(warehouse, notes):
     table = warehouse.table(NOTES)
     table.append(notes(("a", 1, 1), ("b", 1, 1), ("c", 1, 1)))
